@@ -41,5 +41,5 @@ def shown_value(value: Column) -> Column:
     number = payloads.if_number(value)
     is_floating = number.isNotNull() & payloads.if_integer(value).isNull()
     return F.when(is_floating, F.format_string("%.4f", number)).otherwise(
-        F.coalesce(payloads.as_text(value), F.lit("None"))
+        F.coalesce(value.try_cast("string"), F.lit("None"))
     )

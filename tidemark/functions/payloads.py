@@ -1,96 +1,93 @@
 """Strict JSON reading and canonical JSON writing with Spark's built-in functions.
 
-Fields are read as variants, which remember their JSON type: 7, "7" and {"id": 7} stay distinguishable.
+A field that should be text is read as a string. That is fast, but it turns 7 and {"id": 7} into text too; `is_nested`
+and `if_string` recover the difference. A field whose JSON type carries meaning is read as a variant, which keeps it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+# The texts that Spark can make of a JSON value that is not a string.
+_MAYBE_NO_STRING = r'\A([{\["]|(true|false|[-+.\dE]+)\z)'
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
-    """Parse text that is exactly one JSON value of the given Spark type; null otherwise.
+def _parse_object(text: Column, object_type: str) -> Column:
+    """Parse text that is exactly one JSON object; null for any other text.
 
-    Spark stops after the first value and ignores what follows. The text is therefore parsed inside an envelope that
-    ends with the text's own hash, a seal that the parser only reaches in its proper place if nothing was left over.
+    Spark stops after the first value and ignores whatever follows. The text is therefore parsed as the first element of
+    a list whose second is a seal, the text's own hash. The parser only finds it there if nothing was left over.
     """
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"body":{"value":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
-    parsed = F.from_json(envelope, f"body map<string,array<{value_type}>>, corrupt string", _STRICT)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(envelope, f"body array<{object_type}>, corrupt string", _STRICT)
 
     def unwrap(read: Column) -> Column:
-        values = read["body"]["value"]
-        sealed = read["corrupt"].isNull() & (F.map_keys(read["body"]) == F.array(F.lit("value"), seal))
-        return F.when(sealed & (F.array_size(values) == 1), F.get(values, 0))
+        sealed = F.get(read["body"], 1)["_seal"].cast("string") == seal
+        return F.when(read["corrupt"].isNull() & sealed, F.get(read["body"], 0))
 
     # Passing the envelope through a lambda parses it once, however many of its fields are looked at.
     return F.get(F.transform(F.array(parsed), unwrap), 0)
 
 
-def parse_fields(text: Column, fields: Sequence[str]) -> Column:
-    """A struct with one variant per named field, or null unless the text is one strict JSON object."""
-    return _parse_whole(text, "struct<" + ",".join(f"`{name}`:variant" for name in fields) + ">")
+def parse_fields(text: Column, schema: str) -> Column:
+    """The fields in `schema`, each a string or a variant, as a struct; null unless the text is one strict JSON object."""
+    return _parse_object(text, f"struct<{schema}, _seal string>")
 
 
 def parse_entries(text: Column) -> Column:
     """All entries of a strict JSON object as a map of variants, or null for any other text."""
-    return _parse_whole(text, "map<string,variant>")
+    return _parse_object(text, "map<string,variant>")
 
 
 def holds_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value other than `null`."""
-    return _parse_whole(text, "string").isNotNull()
-
+    """Whether the text is exactly one strict JSON value of any type."""
+    as_entry = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.array_size(F.map_keys(_parse_object(as_entry, "map<string,string>"))).eqNullSafe(1)
 
-def is_absent(field: Column) -> Column:
-    """Whether the field is missing or JSON null."""
-    return field.isNull() | F.is_variant_null(field)
 
+def _was_string(payload: Column, name: str) -> Column:
+    """Parse the payload a second time to learn a field's type. Only worth asking when its text leaves a doubt."""
+    return F.schema_of_variant(F.from_json(payload, f"`{name}` variant")[name]).eqNullSafe("STRING")
 
-def is_nested(field: Column) -> Column:
-    """Whether the field is an object or an array."""
-    return F.coalesce(F.schema_of_variant(field).endswith(">"), F.lit(False))
 
+def is_nested(payload: Column, name: str, text: Column) -> Column:
+    """Whether the field `name`, which was read as `text`, is an object or an array."""
+    return F.when(text.startswith("{") | text.startswith("["), ~_was_string(payload, name)).otherwise(False)
 
-def as_text(field: Column) -> Column:
-    """A string as it is, and a number or boolean as its text."""
-    return field.try_cast("string")
 
+def if_string(payload: Column, name: str, text: Column) -> Column:
+    """The `text` read from the field `name`, if that field is a JSON string."""
+    return F.when(~text.rlike(_MAYBE_NO_STRING), text).when(text.isNotNull() & _was_string(payload, name), text)
 
-def if_string(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", as_text(field))
 
-
-def if_integer(field: Column) -> Column:
-    """The field if it is written as an integer and fits 64 bits."""
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("bigint"))
+def as_int32(text: Column) -> Column:
+    """A decimal number cut toward zero; null if the text is anything else or the result needs more than 32 bits."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
 
 
-def if_number(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)"), field.try_cast("double"))
+def if_integer(value: Column) -> Column:
+    """A variant's value if it is written as an integer and fits 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_int32(field: Column) -> Column:
-    """A number or numeric string cut toward zero; null if it is anything else or needs more than 32 bits."""
-    text = as_text(field)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
+def if_number(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
-def canonical_json(field: Column) -> Column:
-    """The field as compact JSON with sorted keys."""
+def canonical_json(value: Column) -> Column:
+    """A variant as compact JSON with sorted keys; null for JSON null."""
 
     def by_key(left: Column, right: Column) -> Column:
         return F.when(left["key"] < right["key"], -1).when(left["key"] > right["key"], 1).otherwise(0)
 
     # Variants keep their keys in UTF-16 order; `counts_json` sorts by code point, and the two must agree.
-    entries = F.array_sort(F.map_entries(field.try_cast("map<string,variant>")), by_key)
-    return F.coalesce(F.to_json(F.map_from_entries(entries)), F.to_json(field))
+    entries = F.array_sort(F.map_entries(value.try_cast("map<string,variant>")), by_key)
+    return F.when(~F.is_variant_null(value), F.coalesce(F.to_json(F.map_from_entries(entries)), F.to_json(value)))
 
 
 def quoted(text: str) -> Column:

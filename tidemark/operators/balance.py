@@ -37,11 +37,13 @@ class Cuts:
 
         This is a binary search with one projection per step, which keeps it inside whole-stage code generation.
         """
-        passed, point = F.col("_slice"), F.struct(*columns)
+        passed, points, point = F.col("_slice"), self.points, F.struct(*columns)
+        if len(columns) == 1:
+            points, point = points[columns[0]], F.col(columns[0])
         rows = rows.withColumn("_slice", F.when(where, 0))
         for bit in reversed(range(self.per_key.total().bit_length())):
             step = 1 << bit
-            reaches_cut = F.get(self.points, passed + (step - 1)) <= point
+            reaches_cut = F.get(points, passed + (step - 1)) <= point
             rows = rows.withColumn("_slice", passed + F.when(reaches_cut, step).otherwise(0))
         return rows
 

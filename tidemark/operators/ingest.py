@@ -26,24 +26,37 @@ ACCEPTED = "accepted"
 ARRIVAL = ("arrival_seq", "arrived_at")
 
 
-def _with_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add `fields`, the parsed payload, which is null for a malformed message."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if not messages.isStreaming and messages.rdd.getNumPartitions() < cores:
-        # Parsing costs far more than moving a log that is too small to occupy every core.
-        messages = messages.repartition(cores, "arrival_seq")
-    # Catalyst would copy a plain projection into every filter on it; a generator makes it parse each payload once.
-    return messages.withColumn("fields", F.explode(F.array(payloads.parse_fields(F.col("payload"), fields))))
+def _computed_once(messages: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns. Catalyst would copy them into every later filter, but it stops at a one-row generator."""
+    packed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return messages.withColumn("_packed", packed).select("*", F.inline(F.array("_packed"))).drop("_packed")
+
+
+def _inspect(
+    messages: DataFrame, fields: Sequence[str], decoded: Mapping[str, Column], variants: Sequence[str] = ()
+) -> DataFrame:
+    """Parse each payload's `fields`, as text unless they are among `variants`, and add the `decoded` columns."""
+    schema = ", ".join(f"{name} {'variant' if name in variants else 'string'}" for name in fields)
+    parsed = _computed_once(messages, {"fields": payloads.parse_fields(F.col("payload"), schema)})
+    return _computed_once(parsed, decoded).drop("fields")
 
 
 def _field(name: str) -> Column:
     return F.col(f"fields.{name}")
 
 
+def _is_nested(name: str) -> Column:
+    return payloads.is_nested(F.col("payload"), name, _field(name))
+
+
+def _string(name: str) -> Column:
+    return payloads.if_string(F.col("payload"), name, _field(name))
+
+
 def _outcome(required: Iterable[str], faults: Iterable[Column]) -> Column:
     return (
         F.when(F.isnull("fields"), "malformed")
-        .when(reduce(or_, (payloads.is_absent(_field(name)) for name in required), F.lit(False)), "missing_field")
+        .when(reduce(or_, (_field(name).isNull() for name in required), F.lit(False)), "missing_field")
         .when(reduce(or_, faults, F.lit(False)), "bad_field")
         .otherwise(ACCEPTED)
     )
@@ -55,24 +68,26 @@ def inspect_events(messages: DataFrame) -> DataFrame:
     An unreadable timestamp does not reject an event: it is timed by its arrival and marked `time_is_fallback`.
     """
     dwell = payloads.as_int32(_field("dwell_time_ms"))
-    sent_at = parse_instant(payloads.as_text(_field("timestamp")))
-    faults = [payloads.is_nested(_field(name)) for name in EVENT_FIELDS if name != "dwell_time_ms"]
-    faults.append(dwell.isNull() & ~payloads.is_absent(_field("dwell_time_ms")))
+    faults = [_is_nested(name) for name in EVENT_FIELDS if name != "dwell_time_ms"]
     decoded = {
-        **{name: payloads.as_text(_field(name)) for name in ("user_id", "content_id", "event_type")},
+        **{name: _field(name) for name in ("user_id", "content_id", "event_type")},
         "dwell_time_ms": dwell,
-        "event_time": F.coalesce(sent_at, cut_to_millis("arrived_at")),
-        "time_is_fallback": sent_at.isNull(),
-        "outcome": _outcome(["user_id", "timestamp"], faults),
+        "event_time": parse_instant(_field("timestamp")),
+        "outcome": _outcome(["user_id", "timestamp"], [*faults, _field("dwell_time_ms").isNotNull() & dwell.isNull()]),
     }
-    return _with_fields(messages, EVENT_FIELDS).withColumns(decoded).drop("fields")
+    return _inspect(messages, EVENT_FIELDS, decoded).withColumns(
+        {
+            "event_time": F.coalesce("event_time", cut_to_millis("arrived_at")),
+            "time_is_fallback": F.isnull("event_time"),
+        }
+    )
 
 
 def inspect_metadata(messages: DataFrame) -> DataFrame:
     """Add an `outcome` and the decoded catalogue row to every message."""
-    decoded = {name: payloads.as_text(_field(name)) for name in METADATA_FIELDS}
-    decoded["outcome"] = _outcome(["content_id"], (payloads.is_nested(_field(name)) for name in METADATA_FIELDS))
-    return _with_fields(messages, METADATA_FIELDS).withColumns(decoded).drop("fields")
+    decoded = {name: _field(name) for name in METADATA_FIELDS}
+    decoded["outcome"] = _outcome(["content_id"], map(_is_nested, METADATA_FIELDS))
+    return _inspect(messages, METADATA_FIELDS, decoded)
 
 
 def inspect_features(messages: DataFrame) -> DataFrame:
@@ -81,27 +96,29 @@ def inspect_features(messages: DataFrame) -> DataFrame:
     A numeric value goes to `value_double` and any other to `value_json`. `computed_at_text` and `shown` keep the time
     and the value the way a listing displays them.
     """
-    names = {name: payloads.if_string(_field(name)) for name in ("entity_id", "feature_name")}
-    value = _field("feature_value")
-    number = payloads.if_number(value)
-    computed_at = payloads.if_string(_field("computed_at"))
+    names = {name: _string(name) for name in ("entity_id", "feature_name")}
     decoded = {
         **names,
-        "computed_at": parse_instant(computed_at),
+        "value": _field("feature_value"),
+        "computed_at_text": _string("computed_at"),
+        "outcome": _outcome(names, (F.coalesce(text, F.lit("")) == "" for text in names.values())),
+    }
+    value = F.col("value")
+    number = payloads.if_number(value)
+    typed = {
+        "computed_at": parse_instant(F.col("computed_at_text")),
         "value_double": number,
-        "value_json": F.when(number.isNull() & ~payloads.is_absent(value), payloads.canonical_json(value)),
-        "computed_at_text": computed_at,
+        "value_json": F.when(number.isNull(), payloads.canonical_json(value)),
         "shown": shown_value(value),
-        "outcome": _outcome(names, (text.isNull() | (text == "") for text in names.values())),
     }
-    return _with_fields(messages, FEATURE_FIELDS).withColumns(decoded).drop("fields")
+    return _inspect(messages, FEATURE_FIELDS, decoded, variants=["feature_value"]).withColumns(typed).drop("value")
 
 
 def inspect_metrics(messages: DataFrame) -> DataFrame:
     """Add an `outcome` and the health fields to every message; a field that is no 64-bit integer is null."""
     decoded = {name: payloads.if_integer(_field(name)) for name in METRIC_FIELDS}
     decoded["outcome"] = _outcome([], [])
-    return _with_fields(messages, METRIC_FIELDS).withColumns(decoded).drop("fields")
+    return _inspect(messages, METRIC_FIELDS, decoded, variants=METRIC_FIELDS)
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def hourly_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly user features, recomputed from the raw event messages."""
-    return jobs.recompute_user_features(EVENT_MESSAGES.read_from(spark, data_dir), new_folder(spark, "user-features"))
+    return jobs.recompute_user_features(inputs.messages(spark, EVENT_MESSAGES, data_dir), new_folder(spark, "user-features"))
 
 
 def content_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:

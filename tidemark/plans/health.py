@@ -12,7 +12,7 @@ from tidemark.sources.tables import FEATURE_MESSAGES, METRIC_MESSAGES
 
 def health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row overview: store size, freshness, late events and watermark lag."""
-    return health.overview(FEATURE_MESSAGES.read_from(spark, data_dir), METRIC_MESSAGES.read_from(spark, data_dir))
+    return health.overview(inputs.messages(spark, FEATURE_MESSAGES, data_dir), inputs.messages(spark, METRIC_MESSAGES, data_dir))
 
 
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,12 @@ def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the watermark stood still."""
-    return health.watermark_stalls(decode_metrics(METRIC_MESSAGES.read_from(spark, data_dir)))
+    return health.watermark_stalls(decode_metrics(inputs.messages(spark, METRIC_MESSAGES, data_dir)))
 
 
 def late_counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall late total and the downtime of a job whose counter resets on every restart."""
-    return health.counter_runs(decode_metrics(METRIC_MESSAGES.read_from(spark, data_dir)))
+    return health.counter_runs(decode_metrics(inputs.messages(spark, METRIC_MESSAGES, data_dir)))
 
 
 def approx_active_entities(spark: SparkSession, data_dir: str) -> DataFrame:

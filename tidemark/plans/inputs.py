@@ -29,3 +29,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic(table: InputTable, data_dir: str) -> FolderTopic:
     return FolderTopic(table.path_in(data_dir))
+
+
+def messages(spark: SparkSession, table: InputTable, data_dir: str) -> DataFrame:
+    return topic(table, data_dir).read(spark)

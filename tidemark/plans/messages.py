@@ -15,30 +15,30 @@ from tidemark.sources.tables import EVENT_MESSAGES, FEATURE_MESSAGES, METADATA_M
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event message, decoded and given an event time."""
-    return ingest.decode_events(EVENT_MESSAGES.read_from(spark, data_dir)).drop("arrived_at")
+    return ingest.decode_events(inputs.messages(spark, EVENT_MESSAGES, data_dir)).drop("arrived_at")
 
 
 def ingest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid metadata message, decoded."""
-    return ingest.decode_metadata(METADATA_MESSAGES.read_from(spark, data_dir)).drop("arrived_at")
+    return ingest.decode_metadata(inputs.messages(spark, METADATA_MESSAGES, data_dir)).drop("arrived_at")
 
 
 def ingest_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid feature message as a typed record."""
-    decoded = logs.decode_feature_log(FEATURE_MESSAGES.read_from(spark, data_dir), new_folder(spark, "records"))
+    decoded = logs.decode_feature_log(inputs.messages(spark, FEATURE_MESSAGES, data_dir), new_folder(spark, "records"))
     return decoded.select("arrival_seq", *RECORD_COLUMNS)
 
 
 def ingest_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid health message with its watermark lag."""
-    return ingest.with_lag(ingest.decode_metrics(METRIC_MESSAGES.read_from(spark, data_dir))).drop("arrived_at")
+    return ingest.with_lag(ingest.decode_metrics(inputs.messages(spark, METRIC_MESSAGES, data_dir))).drop("arrived_at")
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many input messages were accepted or rejected each day, and why. The rejected ones are kept."""
     inspected = {
-        EVENT_MESSAGES.name: ingest.inspect_events(EVENT_MESSAGES.read_from(spark, data_dir)),
-        METADATA_MESSAGES.name: ingest.inspect_metadata(METADATA_MESSAGES.read_from(spark, data_dir)),
+        EVENT_MESSAGES.name: ingest.inspect_events(inputs.messages(spark, EVENT_MESSAGES, data_dir)),
+        METADATA_MESSAGES.name: ingest.inspect_metadata(inputs.messages(spark, METADATA_MESSAGES, data_dir)),
     }
     return logs.quarantine_rejects(inspected, new_folder(spark, "rejects"))
 
@@ -52,7 +52,7 @@ def publish_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata and feature logs, each reduced to the last message of every key."""
     metadata, features = (
-        logs.compact_log(table.read_from(spark, data_dir), new_folder(spark, table.name)).select(
+        logs.compact_log(inputs.messages(spark, table, data_dir), new_folder(spark, table.name)).select(
             F.lit(table.name).alias("source"), "message_key", *ingest.ARRIVAL, "payload"
         )
         for table in (METADATA_MESSAGES, FEATURE_MESSAGES)

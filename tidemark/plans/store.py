@@ -13,7 +13,7 @@ from tidemark.sources.tables import FEATURE_MESSAGES, LOOKUP_REQUESTS
 
 def store_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store as a sorted, readable listing."""
-    return jobs.export_listing(FEATURE_MESSAGES.read_from(spark, data_dir), new_folder(spark, "listing"))
+    return jobs.export_listing(inputs.messages(spark, FEATURE_MESSAGES, data_dir), new_folder(spark, "listing"))
 
 
 def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

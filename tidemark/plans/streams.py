@@ -50,7 +50,7 @@ def stream_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job publishes if it is first started, from the latest event, as the log's last day begins."""
-    last_day = EVENT_MESSAGES.read_from(spark, data_dir).agg(utc_date(F.max("arrived_at"))).first()[0]
+    last_day = inputs.messages(spark, EVENT_MESSAGES, data_dir).agg(utc_date(F.max("arrived_at"))).first()[0]
     features = _new_topic(spark, "features")
     drain(_feature_job(spark, data_dir, features, None, midnight(last_day) if last_day else "earliest"))
     return _published_records(spark, features)

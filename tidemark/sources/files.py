@@ -27,6 +27,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self.exists():

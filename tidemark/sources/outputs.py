@@ -19,6 +19,7 @@ from tidemark.session import cached
 from tidemark.sources.files import Journal, Location
 from tidemark.sources.tables import stream_parquet
 
+# Into how many parts a keyed table is hashed. More make small upserts cheaper; a large part is still written in parallel.
 KEY_BUCKETS = 8
 
 
@@ -106,6 +107,14 @@ class VersionedTable:
         self._own_writes: dict[str, Location] = {}
         self._writes_in_use: deque[set[str]] = deque(maxlen=keep)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """Open a table that some job has written, for reading."""
+        entry = Journal(spark, f"{path}/versions").last()
+        if not entry:
+            raise FileNotFoundError(f"no table has been written to {path}")
+        return cls(spark, path, entry["schema"])
+
     def versions(self) -> list[int]:
         return self._journal.numbers()
 
@@ -119,11 +128,13 @@ class VersionedTable:
     def read(self, version: int | None = None, parts: Collection[Any] | None = None) -> DataFrame:
         """The newest or the given version, whole or only the given values of its split. Empty before any write."""
         stored = self._entry(version).get("parts", {})
-        wanted = stored.keys() if parts is None else stored.keys() & {f"{self._split.name}={part}" for part in parts}
-        if not wanted:
-            return self._empty
-        folders = (f"{self._data.path}/{stored[part]}/{part}" for part in sorted(wanted))
-        return self._data.spark.read.schema(self._schema).parquet(*folders)
+        wanted = None if parts is None else set(map(str, parts))
+        folders = [
+            f"{self._data.path}/{write}/{part}"
+            for part, write in stored.items()
+            if wanted is None or part.partition("=")[2] in wanted
+        ]
+        return self._data.spark.read.schema(self._schema).parquet(*folders) if folders else self._empty
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make `rows` the whole table."""
@@ -131,11 +142,11 @@ class VersionedTable:
 
     def replace_parts(self, rows: DataFrame, **note: Any) -> None:
         """Replace the parts into which `rows` fall, and keep the others."""
-        self._commit(rows, self._entry().get("parts", {}), note)
+        self._commit(rows, self._current_parts(), note)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any) -> None:
         """Upsert: `combine` reduces the stored rows and `updates` together. Only the parts touched are rewritten."""
-        kept = self._entry().get("parts", {})
+        kept = self._current_parts()
         if not kept or self._split is None:
             self.replace(combine(self.read().unionByName(updates.select(self._empty.columns))), **note)
             return
@@ -148,12 +159,19 @@ class VersionedTable:
     def _entry(self, version: int | None = None) -> dict[str, Any]:
         return self._journal.last() if version is None else self._journal.entry(version)
 
+    def _current_parts(self) -> dict[str, str]:
+        """The write that holds each part. Parts can only be kept by a writer that splits the table the same way."""
+        parts = self._entry().get("parts", {})
+        if any(part.partition("=")[0] != (self._split.name if self._split else "") for part in parts):
+            raise ValueError(f"the table in {self._data.path} was written with a different split")
+        return parts
+
     def _commit(self, rows: DataFrame, kept: dict[str, str], note: dict[str, Any]) -> None:
         version, write = max(self.versions(), default=0) + 1, uuid.uuid4().hex
         folder = self._data / write
         _write(rows, self._empty, self._split, folder)
         parts = {**kept, **dict.fromkeys(folder.names() if self._split else [""], write)}
-        self._journal.add(version, {"parts": parts, "note": note})
+        self._journal.add(version, {"schema": self._schema, "parts": parts, "note": note})
 
         self._own_writes[write] = folder
         self._writes_in_use.append(set(parts.values()))

@@ -19,9 +19,13 @@ from tidemark.sources.tables import MESSAGE_SCHEMA, read_parquet, stream_parquet
 # Where a stream without saved progress begins: at the first message, after the last, or as if started at an instant.
 Start = Literal["earliest", "latest"] | datetime
 
+KAFKA_CONNECTOR = "kafka"
+
 # A Kafka message's arrival number is its millisecond followed by this many low bits of its offset.
 OFFSET_BITS = 21
 
+BYTES_TO_OCCUPY_A_CORE = 8 * 1024 * 1024
+
 
 class Topic(Protocol):
     """A log of messages: `arrival_seq`, `arrived_at`, `message_key` and `payload`."""
@@ -50,10 +54,10 @@ class FolderTopic:
         return cls(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, self.path, MESSAGE_SCHEMA)
+        return self._spread(read_parquet(spark, self.path, MESSAGE_SCHEMA))
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        messages = self._spread(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
         if start == "earliest":
             return messages
         if state_dir is None:
@@ -72,6 +76,12 @@ class FolderTopic:
             messages = _numbered(messages, order, _next_free_seq(log))
         log.append(messages.withColumn("arrived_at", F.current_timestamp()), batch_id)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share out a log that is too small to occupy every core. Parsing it costs far more than moving it."""
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        is_small = Location(messages.sparkSession, self.path).size() < cores * BYTES_TO_OCCUPY_A_CORE
+        return messages.repartition(cores, "arrival_seq") if is_small else messages
+
 
 def _next_free_seq(log: BatchLog) -> int:
     lasts = (log.read(batch_id).agg(F.max("arrival_seq")).first()[0] for batch_id in reversed(log.batches()))
@@ -99,11 +109,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self._connection(), subscribe=self.name)
+        reader = spark.read.format(KAFKA_CONNECTOR).options(**self._connection(), subscribe=self.name)
         return _as_messages(reader.options(startingOffsets="earliest", endingOffsets="latest").load())
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._connection(), subscribe=self.name)
+        reader = spark.readStream.format(KAFKA_CONNECTOR).options(**self._connection(), subscribe=self.name)
         if isinstance(start, datetime):
             start_ms = round(start.timestamp() * 1000)
             reader = reader.options(startingTimestamp=start_ms, startingOffsetsByTimestampStrategy="latest")
@@ -114,7 +124,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, order: str, batch_id: int) -> None:
         in_order = messages.repartition("message_key").sortWithinPartitions(order)
         records = in_order.selectExpr("binary(message_key) AS key", "binary(payload) AS value")
-        records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
+        records.write.format(KAFKA_CONNECTOR).options(**self._connection(), topic=self.name).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -129,11 +139,12 @@ def _as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str, files_per_batch: int | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else in the file or folder `address`."""
+def open_topic(address: str) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]` or at `path[?files_per_batch=n]`."""
     parts = urlsplit(address)
+    options = dict(parse_qsl(parts.query))
     if parts.scheme != "kafka":
-        return FolderTopic(address, files_per_batch)
+        return FolderTopic(address.partition("?")[0], **{name: int(value) for name, value in options.items()})
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"{address} must name both a broker and a topic")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
