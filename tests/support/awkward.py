@@ -68,7 +68,11 @@ def awkward_logs(seed: int = 7, events: int = 900) -> dict[str, list[tuple]]:
                 "dwell_time_ms": random.choice([500, 1200, 9000, 0, -5, 2**31 - 1, None]),
                 "timestamp": clock - timedelta(seconds=random.choice(LAGS)) if random.random() > 0.02 else None,
             }
-        oddities = {"user_id": [7, True, {"a": 1}], "dwell_time_ms": ["12", -3.9, "brief", 2**31], "timestamp": ["soon"]}
+        oddities = {
+            "user_id": [7, True, {"a": 1}],
+            "dwell_time_ms": ["12", -3.9, "brief", 2**31],
+            "timestamp": ["soon"],
+        }
         add("user_events", (seq, clock, *event.values()))
         add("event_messages", _message(random, (seq, clock), event["user_id"], event, oddities))
 

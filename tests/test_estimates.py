@@ -44,7 +44,8 @@ def test_active_entities(spark, data_dir):
 def test_content_audience(spark, data_dir):
     query = f"""{STORED} SELECT content_id, window_end, count(*), count(DISTINCT user_id)
         FROM assigned WHERE window_kind = 'content' GROUP BY ALL"""
-    estimates, exact = sorted(rows_of(health.approx_content_audience(spark, data_dir))), sorted(sql_rows(query, data_dir))
+    estimates = sorted(rows_of(health.approx_content_audience(spark, data_dir)))
+    exact = sorted(sql_rows(query, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert [row[3] for row in estimates] == pytest.approx([row[3] for row in exact], rel=0.03)
 
@@ -61,9 +62,11 @@ def test_arrival_delays(spark, data_dir):
 
 
 def test_served_percentiles(spark, data_dir):
-    served = grouped(f"WITH {RECORDS} SELECT feature_name, value_double FROM store WHERE isfinite(value_double)", data_dir)
+    query = f"WITH {RECORDS} SELECT feature_name, value_double FROM store WHERE isfinite(value_double)"
+    served = grouped(query, data_dir)
     estimates = sorted(rows_of(health.approx_feature_quantiles(spark, data_dir)))
-    assert [row[:3] for row in estimates] == [(name, pct, len(served[name])) for name in served for pct in range(1, 100)]
+    listed = [(name, pct, len(values)) for name, values in served.items() for pct in range(1, 100)]
+    assert [row[:3] for row in estimates] == listed
     for name, pct, _, estimate in estimates:
         assert_quantile(estimate, served[name], pct / 100)
 

@@ -7,7 +7,13 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.support.compare import rows_of
 from tests.support.logs import at, frame
@@ -24,7 +30,7 @@ def broker(spark, tmp_path, monkeypatch):
     def records(options):
         files = sorted(Path(options["kafka.bootstrap.servers"]).glob(f"{options['subscribe']}.*"))
         sent = [record for file in files for record in json.loads(file.read_text())]
-        return [(key and key.encode(), value and value.encode(), offset, noon) for offset, (key, value) in enumerate(sent)]
+        return [(*(text and text.encode() for text in record), offset, noon) for offset, record in enumerate(sent)]
 
     class Client(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -89,7 +95,8 @@ def test_a_key_is_sent_in_order_and_read_back_in_that_order(spark, broker):
 
 def test_the_main_job_between_topics(spark, broker):
     def click(time):
-        return "u", json.dumps({"user_id": "u", "content_id": "c", "event_type": "click", "timestamp": f"2024-01-01T{time}Z"})
+        fields = {"user_id": "u", "content_id": "c", "event_type": "click", "timestamp": f"2024-01-01T{time}Z"}
+        return "u", json.dumps(fields)
 
     (broker / "metadata.0").write_text(json.dumps([("c", '{"content_id": "c", "category": "News"}'), ("c", None)]))
     (broker / "events.0").write_text(json.dumps([click("10:59:00"), click("11:00:30"), click("10:58:00")]))

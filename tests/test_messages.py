@@ -112,7 +112,7 @@ def test_watermark_lag(spark):
         (50000, 31500): 0.0,
         (0, 31500): None,
         (1000, "31500"): None,
-        (1000.0, 31500): None,
+        (2000.0, 31500): None,
         (-(2**63), 31500): None,
         (1 - 2**63, 2**63 - 1): (2**64 - 2) / 1000,
     }

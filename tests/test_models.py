@@ -70,7 +70,8 @@ def test_the_recommender_fills_every_list_and_beats_popularity(spark, data_dir):
         baseline = [item for item in popular if item not in seen][:10]
         items, scores = {item for _, item, _ in lists[user]}, [score for *_, score in lists[user]]
         assert [place for place, *_ in lists[user]] == list(range(1, len(baseline) + 1))
-        assert len(items) == len(baseline) and items <= users_of.keys() - seen and scores == sorted(scores, reverse=True)
+        assert len(items) == len(baseline) and items <= users_of.keys() - seen
+        assert scores == sorted(scores, reverse=True)
         hits += sum((user, item) in future for item in items)
         baseline_hits += sum((user, item) in future for item in baseline)
     if len(popular) >= 200:
@@ -119,10 +120,10 @@ def test_click_probabilities_match_a_regression_on_the_click_rate(spark, data_di
     assert loss <= 1.005 * baseline
 
 
-@pytest.mark.parametrize("past_types", [["click"] * 4, ["click", "view", "click", "view"]], ids=["constant", "separable"])
+@pytest.mark.parametrize("past_types", [["click"] * 4, ["click", "view"] * 2], ids=["constant", "separable"])
 def test_probabilities_stay_inside_the_open_interval(spark, past_types):
     times = [*(at(f"0{hour}:30") for hour in range(4)), at("12:00", day=3)]
-    rows = [(n, time, "u", "c", kind, 5, time) for n, (kind, time) in enumerate(zip([*past_types, "view"], times, strict=True))]
+    rows = [(n, times[n], "u", "c", kind, 5, times[n]) for n, kind in enumerate([*past_types, "view"])]
     (scored,) = predict.click_probabilities(frame(spark, rows, USER_EVENTS.schema)).collect()
     assert 0 < scored.probability < 1
 
@@ -147,8 +148,8 @@ def test_the_forecast_is_close_to_fixed_shrinkage_or_better(spark, data_dir):
     ]
     forecast = rows_of(models.engagement_forecast(spark, data_dir))
     assert_same_rows([row[:3] for row in forecast], [row[:3] for row in baseline])
-    error, baseline_error = (sum(n * (rate - guess) ** 2 for _, n, rate, guess in rows) for rows in (forecast, baseline))
-    assert error <= 1.1 * baseline_error
+    error, allowed = (sum(n * (rate - guess) ** 2 for _, n, rate, guess in rows) for rows in (forecast, baseline))
+    assert error <= 1.1 * allowed
 
 
 def test_the_forecast_never_sees_the_last_day(spark, medium_dir):

@@ -85,7 +85,8 @@ def test_as_of_join_takes_the_last_arrival_among_earlier_positions(spark):
         for count in (300, 60)
     )
     schema = "arrival_seq bigint, key string, position int"
-    joined = as_of_join(frame(spark, facts, schema), frame(spark, versions, schema), ["key"], [], "position", "position")
+    sides = frame(spark, facts, schema), frame(spark, versions, schema)
+    joined = as_of_join(*sides, ["key"], [], fact_position="position", version_position="position")
     expected = [
         (seq, max((found for found, of, since in versions if key and of == key and since <= position), default=None))
         for seq, key, position in facts

@@ -30,7 +30,8 @@ class Rig:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.out, self.state = f"{folder}/out", f"{folder}/state"
-        self.features, self.metrics = (FolderTopic.create(spark, f"{folder}/{name}") for name in ("features", "metrics"))
+        self.features = FolderTopic.create(spark, f"{folder}/features")
+        self.metrics = FolderTopic.create(spark, f"{folder}/metrics")
 
     def stream(self, table=tables.USER_EVENTS):
         return table.stream_from(self.spark, str(self.folder))
@@ -82,7 +83,8 @@ def rig(spark, tmp_path):
 
 def expected_metrics(data_dir):
     """The health records, one event at a time."""
-    query = f"{inputs_sql.streamed_where()} SELECT arrival_seq, epoch_us(arrived_at), epoch_ms(event_time) FROM valid_events"
+    query = f"""{inputs_sql.streamed_where()}
+        SELECT arrival_seq, epoch_us(arrived_at), epoch_ms(event_time) FROM valid_events"""
     records, newest, late_count = [], None, 0
     for seq, arrived_us, time in sorted(sql_rows(query, data_dir)):
         mark = None if newest is None else newest - 30_001
@@ -117,7 +119,8 @@ def test_the_main_job_survives_a_crash_between_any_two_writes(rig, awkward_dir,
     assert_matches_sql(rig.published().select(*RECORD_COLUMNS), streams_sql.STREAM_FEATURE_JOB, awkward_dir)
     assert_same_rows(decode_metrics(rig.metrics.read(rig.spark)).drop("arrived_at"), expected_metrics(awkward_dir))
 
-    log = sorted(rows_of(rig.published().select("entity_id", "feature_name", "arrival_seq", "computed_at", "message_key")))
+    columns = "entity_id", "feature_name", "arrival_seq", "computed_at", "message_key"
+    log = sorted(rows_of(rig.published().select(*columns)))
     assert len({seq for _, _, seq, _, _ in log}) == len(log)
     assert all(key == f"{entity}:{name}" for entity, name, _, _, key in log)
     assert log == sorted(log, key=lambda row: (row[0], row[1], row[3]))
@@ -162,10 +165,12 @@ def test_revisions_continue_across_batches_until_the_grace_ends(rig):
     log = late.revision_log(rig.spark, rig.out)
     batches = [[("u", "10:10"), ("x", "11:00:30"), ("u", "10:20")], [("u", "10:30"), ("x", "11:01:30"), ("u", "10:40")]]
     for number, batch in enumerate(batches):
-        rows = [(10 * number + n, at("12:00"), user, None, "click", 0, at(time)) for n, (user, time) in enumerate(batch)]
+        numbered = enumerate(batch, start=10 * number)
+        rows = [(seq, at("12:00"), user, None, "click", 0, at(time)) for seq, (user, time) in numbered]
         add_file(rig.folder, "user_events", rows)
         drain(late.allowed_lateness_job(rig.stream(), log, rig.state, grace_seconds=60))
-    assert_same_rows(log.read().select("user_id", "events", "is_update"), [("u", 1, False), ("u", 2, True), ("u", 3, True)])
+    emitted = log.read().select("user_id", "events", "is_update")
+    assert_same_rows(emitted, [("u", 1, False), ("u", 2, True), ("u", 3, True)])
 
 
 def test_archive(rig, awkward_dir):

@@ -35,7 +35,7 @@ def _parse_object(text: Column, object_type: str) -> Column:
 
 
 def parse_fields(text: Column, schema: str) -> Column:
-    """The fields in `schema`, each a string or a variant, as a struct; null unless the text is one strict JSON object."""
+    """A struct of the string or variant fields in `schema`; null unless the text is one strict JSON object."""
     return _parse_object(text, f"struct<{schema}, _seal string>")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.definitions import STANDARD, FeatureSpec
@@ -13,7 +13,7 @@ from tidemark.functions.instants import falls_on
 from tidemark.jobs.calendar import arrival_dates
 from tidemark.operators import features, skew
 from tidemark.operators.catalogue import with_category_on_arrival
-from tidemark.operators.ingest import ACCEPTED, inspect_events
+from tidemark.operators.ingest import decode_events
 from tidemark.operators.lateness import QUARANTINE_SCHEMA
 from tidemark.sources.outputs import Split, VersionedTable
 from tidemark.sources.tables import RECORD_SCHEMA
@@ -26,15 +26,13 @@ def recompute_user_features(messages: DataFrame, output: str, spec: FeatureSpec
 
     A message whose timestamp cannot be read is skipped: in a recomputation its arrival says nothing about its hour.
     """
-    usable = (F.col("outcome") == ACCEPTED) & ~F.col("time_is_fallback")
-    read = Observation()
-    inspected = inspect_events(messages).observe(read, F.count("*").alias("messages"), F.count_if(usable).alias("events"))
     values = "events bigint, click_rate double, avg_dwell_time double"
     schema = f"user_id string, window_start timestamp, window_end timestamp, {values}"
     table = VersionedTable(messages.sparkSession, output, schema)
-    table.replace(features.window_features(inspected.where(usable), spec.user))
-    log.info("read %(events)d usable events from %(messages)d messages", read.get)
-    return table.read()
+    table.replace(features.window_features(decode_events(messages).where("NOT time_is_fallback"), spec.user))
+    written = table.read()
+    log.info("read %d usable events from %d messages", written.agg(F.sum("events")).first()[0] or 0, messages.count())
+    return written
 
 
 def feature_history_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -49,7 +47,9 @@ def backfill(events: DataFrame, changelog: DataFrame, output: str, spec: Feature
     return table.read()
 
 
-def write_affinity_maps(events: DataFrame, changelog: DataFrame, output: str, spec: FeatureSpec = STANDARD) -> DataFrame:
+def write_affinity_maps(
+    events: DataFrame, changelog: DataFrame, output: str, spec: FeatureSpec = STANDARD
+) -> DataFrame:
     """Replace `output` with one `affinity` map of category to event count per user and window."""
     categorised = with_category_on_arrival(features.usable_events(events), changelog)
     counts = features.window_counters(categorised, spec.user, "category")
@@ -60,8 +60,10 @@ def write_affinity_maps(events: DataFrame, changelog: DataFrame, output: str, sp
     return table.read()
 
 
-def correct_late_windows(events: DataFrame, changelog: DataFrame, output: str, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Keep the events that windows dropped in `output/quarantine`, and those windows' true values in `output/corrections`."""
+def correct_late_windows(
+    events: DataFrame, changelog: DataFrame, output: str, spec: FeatureSpec = STANDARD
+) -> DataFrame:
+    """Write the dropped events to `output/quarantine`, and their windows' true values to `output/corrections`."""
     spark, events = events.sparkSession, features.usable_events(events)
     quarantine = VersionedTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
     quarantine.replace(skew.missed_events(events, spec))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, store
 from tidemark.operators.publish import with_feature_message
+from tidemark.session import checkpoint
 from tidemark.sources.outputs import VersionedTable
 from tidemark.sources.tables import FEATURE_RECORDS, MESSAGE_SCHEMA
-from tidemark.session import checkpoint
 
 
 def compact_log(messages: DataFrame, output: str) -> DataFrame:
@@ -25,7 +25,7 @@ def compact_log(messages: DataFrame, output: str) -> DataFrame:
 
 
 def quarantine_rejects(inspected: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Replace `output` with the rejected messages of the named sources, and return the daily account of all messages."""
+    """Replace `output` with the named sources' rejected messages, and return the daily account of all messages."""
     ledger = checkpoint(ingest.outcome_ledger(inspected))
     table = VersionedTable(ledger.sparkSession, output, f"source string, {MESSAGE_SCHEMA}, outcome string")
     table.replace(ledger.where(F.col("outcome") != ingest.ACCEPTED))

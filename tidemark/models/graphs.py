@@ -18,45 +18,79 @@ from tidemark.operators.joins import Lookup, Salting
 from tidemark.operators.ordered import Ordering
 from tidemark.session import cached, checkpoint, shuffle_partitions
 
+Step = Callable[[DataFrame], DataFrame]
+
+STEPS_PER_CHECKPOINT = 3
+
 
 @contextmanager
-def _flow_along(edges: DataFrame, source: str, target: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _flow_along(edges: DataFrame, source: str, target: str) -> Iterator[Step]:
     """Give a function that moves each `score` held by a `source` to its targets, times the edge's `weight`."""
     edges = checkpoint(edges.select(source, target, "weight"))
     salting = Salting(edges, [source])
     placed = salting.spread(edges, target).repartition(shuffle_partitions(edges.sparkSession), *salting.join_keys)
+
+    def flow(scores: DataFrame) -> DataFrame:
+        return salting.join(ready, scores).withColumn("score", F.expr("score * weight")).drop(source, "weight")
+
     with cached(placed.sortWithinPartitions(*salting.join_keys)) as ready:
-        yield lambda scores: salting.join(ready, scores).withColumn("score", F.expr("score * weight")).drop(source, "weight")
+        yield flow
 
 
-def move_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over the moves that users make from one item to the next. The scores add up to 1."""
+def _iterate(step: Step, scores: DataFrame, times: int) -> DataFrame:
+    for done in range(1, times + 1):
+        scores = step(scores)
+        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
+            scores = checkpoint(scores)
+    return scores
+
+
+def _count_moves(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `moves` from each `source` to each `target`, and every item with its `moves_in` and `moves_out`."""
     visits = events.select("user_id", "event_time", "arrival_seq", "content_id")
     steps = Ordering.balanced(visits, ["user_id"], ["event_time", "arrival_seq"]).with_previous(visits, "content_id")
-    # A visit that is no move keeps a null source, so that items nobody moves to or from still take part.
-    source = F.nullif(F.col("previous.content_id"), F.col("content_id")).alias("source")
-    counted = checkpoint(steps.groupBy(source, "content_id").agg(F.count("*").alias("moves")))
-    moves = counted.where("source IS NOT NULL")
-    ends = "stack(2, content_id, if(source IS NULL, 0, moves), 0L, source, 0L, moves) AS (content_id, moves_in, moves_out)"
-    items = checkpoint(
-        counted.selectExpr(ends).where("content_id IS NOT NULL").groupBy("content_id").agg(*sums(["moves_in", "moves_out"]))
+    # A visit that is no move counts 0 but keeps its row, so that items without any moves are listed too.
+    pairs = checkpoint(
+        steps.selectExpr("coalesce(previous.content_id, content_id) AS source", "content_id AS target")
+        .groupBy("source", "target")
+        .agg(F.expr("count_if(source != target) AS moves"))
+    )
+    ends = pairs.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (content_id, moves_in, moves_out)")
+    return pairs.where("moves > 0"), checkpoint(ends.groupBy("content_id").agg(*sums(["moves_in", "moves_out"])))
+
+
+def _rank_edges(moves: DataFrame, items: DataFrame, damping: float) -> DataFrame:
+    """One PageRank iteration as weighted edges between the items, named `#<id>`, and a pool, named by the empty text.
+
+    The pool holds what the items are about to share evenly: their undamped part, or everything at a dead end. Whatever
+    flows into an item flows into the pool in that proportion as well, so no iteration needs a separate total.
+    """
+    leaving = Lookup(items.selectExpr("content_id AS source", "moves_out"), "source").join(moves, spread_by="target")
+    along_moves = leaving.selectExpr("'#' || source AS source", "target", f"{damping}D * moves / moves_out AS weight")
+    from_pool = items.selectExpr("'' AS source", "content_id AS target", f"1D / {max(items.count(), 1)} AS weight")
+
+    shared = items.selectExpr("content_id AS target", f"if(moves_out = 0, 1D, 1 - {damping}D) AS shared")
+    return (
+        Lookup(shared, "target")
+        .join(along_moves.unionByName(from_pool), spread_by="source", costly=True)
+        .selectExpr("source", "stack(2, '#' || target, weight, '', weight * shared) AS (target, weight)")
+        .groupBy("source", "target")
+        .agg(*sums(["weight"]))
     )
-    count = max(items.count(), 1)
-    leaving = Lookup(items.selectExpr("content_id AS source", "moves_out"), "source")
-    edges = leaving.join(moves, spread_by="content_id").withColumn("weight", F.expr("moves / moves_out") * damping)
 
-    def topped_up(received: DataFrame) -> DataFrame:
-        # What did not travel along a move, through damping or at a dead end, is shared evenly.
-        travelled = received.agg(F.sum("score")).scalar()
-        return received.withColumn("score", F.col("score") + (1 - travelled) / count)
 
-    nothing = items.selectExpr("content_id", "0D AS score")
-    scores = topped_up(nothing)
-    with _flow_along(edges, "source", "content_id") as flow:
-        for _ in range(iterations):
-            arriving = flow(scores.withColumnRenamed("content_id", "source")).unionByName(nothing)
-            scores = topped_up(checkpoint(arriving.groupBy("content_id").agg(*sums(["score"]))))
-    return items.join(scores, "content_id")
+def move_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank over the moves that users make from one item to the next. The scores add up to 1."""
+    moves, items = _count_moves(events)
+
+    def step(scores: DataFrame) -> DataFrame:
+        return flow(scores).groupBy(F.col("target").alias("source")).agg(*sums(["score"]))
+
+    # Everything starts in the pool, and one extra step shares it out evenly.
+    pooled = events.sparkSession.range(1).selectExpr("'' AS source", "1D AS score")
+    with _flow_along(_rank_edges(moves, items, damping), "source", "target") as flow:
+        scores = _iterate(step, pooled, iterations + 1)
+    return items.join(scores.where("source != ''").selectExpr("substr(source, 2) AS content_id", "score"), "content_id")
 
 
 def spread_categories(events: DataFrame, changelog: DataFrame, iterations: int = 5) -> DataFrame:
@@ -65,8 +99,8 @@ def spread_categories(events: DataFrame, changelog: DataFrame, iterations: int =
     In each iteration a user takes the mean score of their events' items, and then each unknown item takes the mean
     score of its events' users. Known items stay at 1 for their own category.
     """
-    counted = checkpoint(events.groupBy("user_id", "content_id").agg(F.count("*").alias("events")))
-    pairs = with_current_category(counted, current_categories(changelog), "user_id")
+    counted = events.groupBy("user_id", "content_id").agg(F.count("*").alias("events"))
+    pairs = checkpoint(with_current_category(counted, current_categories(changelog), spread_by="user_id", costly=True))
     is_unknown = F.col("category") == UNKNOWN
 
     def shares_of(rows: DataFrame, owner: str, other: str) -> DataFrame:
@@ -76,14 +110,14 @@ def spread_categories(events: DataFrame, changelog: DataFrame, iterations: int =
     def add_up(scores: DataFrame, holder: str) -> DataFrame:
         return scores.groupBy(holder, "category").agg(*sums(["score"]))
 
+    def step(items: DataFrame) -> DataFrame:
+        users = add_up(to_users(items).unionByName(from_known), "user_id")
+        return add_up(to_items(users), "content_id")
+
     of_users = shares_of(pairs, "user_id", "content_id")
     from_known = checkpoint(add_up(of_users.where(~is_unknown).withColumnRenamed("weight", "score"), "user_id"))
     with (
         _flow_along(of_users.where(is_unknown), "content_id", "user_id") as to_users,
         _flow_along(shares_of(pairs.where(is_unknown), "content_id", "user_id"), "user_id", "content_id") as to_items,
     ):
-        items = pairs.selectExpr("content_id", "category", "0D AS score").limit(0)
-        for _ in range(iterations):
-            users = add_up(to_users(items).unionByName(from_known), "user_id")
-            items = checkpoint(add_up(to_items(users), "content_id"))
-    return items
+        return _iterate(step, pairs.selectExpr("content_id", "category", "0D AS score").limit(0), iterations)

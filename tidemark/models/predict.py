@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -18,8 +19,8 @@ from tidemark.operators.lateness import window_closings
 from tidemark.operators.skew import paired_counters
 from tidemark.session import checkpoint
 
-# Probabilities stay this far from 0 and 1, even if the past separates clicks perfectly.
-LEAST_PROBABILITY = 1e-9
+# Keeps probabilities off 0 and 1, even if the past separates clicks perfectly.
+MAX_LOG_ODDS = 20.0
 
 # How many views' worth of the overall engagement rate an item may start with. The first is used when there are fewer
 # than `LEAST_VALIDATION_VIEWS` views to choose by.
@@ -44,8 +45,8 @@ def click_probabilities(events: DataFrame, spec: FeatureSpec = STANDARD) -> Data
     The model is a logistic regression on the click rate, and on the dwell time too if the past shows that it helps.
     """
     is_past = F.col("event_time") <= last_day_cutoff(events)
-    labelled = with_counters(events).selectExpr("arrival_seq", "user_id", "event_time", "clicks = 1 AS clicked")
-    rows = with_features_in_force(labelled, events, spec.user).where("user_window_end IS NOT NULL")
+    with_inputs = with_features_in_force(events, spec.user).where("user_window_end IS NOT NULL")
+    rows = with_counters(with_inputs).withColumn("clicked", F.col("clicks") == 1)
     examples = checkpoint(
         rows.where(is_past).groupBy("click_rate", "avg_dwell_time", "clicked").agg(F.count("*").alias("events"))
     )
@@ -56,14 +57,14 @@ def click_probabilities(events: DataFrame, spec: FeatureSpec = STANDARD) -> Data
         _, log_odds = min(fits, key=lambda fit: fit[0])
     else:
         log_odds = F.lit(math.log((clicks + 1) / (total - clicks + 1)))
-    probability = F.least(F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
+    probability = 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))))
     return rows.where(~is_past).select(
         "arrival_seq", "click_rate", "avg_dwell_time", "clicked", probability.alias("probability")
     )
 
 
 def skewed_predictions(events: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Predict a user's next click rate with a line fitted to batch values, once from those and once from streamed ones."""
+    """Predict each user's next click rate from batch and from streamed values, with a line fitted to the former."""
     along = Window.partitionBy("user_id").orderBy("window_end")
     batch_rate = rates("user")[CLICK_RATE]
     hours = checkpoint(
@@ -95,8 +96,8 @@ def engagement_predictions(events: DataFrame) -> DataFrame:
         "_past": time <= cutoff,
         "": time > cutoff,
     }
-    counters = [total for suffix, held in periods.items() for total in sums(["views", "likes_shares"], held.cast("int"), suffix)]
-    items = checkpoint(with_counters(events).groupBy("content_id").agg(*counters))
+    counters = (sums(["views", "likes_shares"], within.cast("int"), suffix) for suffix, within in periods.items())
+    items = checkpoint(with_counters(events).groupBy("content_id").agg(*chain(*counters)))
     overall = items.agg(*sums(items.columns[1:])).fillna(0).first()
 
     def shrunk(suffix: str, weight: int) -> Column:
@@ -110,5 +111,8 @@ def engagement_predictions(events: DataFrame) -> DataFrame:
         errors = items.agg(*(F.sum(F.col("views_recent") * (shrunk("_early", w) - recent) ** 2) for w in PRIOR_WEIGHTS))
         _, weight = min(zip(errors.first(), PRIOR_WEIGHTS, strict=True), key=lambda tried: tried[0])
     return items.where("views > 0").select(
-        "content_id", "views", ratio("likes_shares", "views").alias("actual_rate"), shrunk("_past", weight).alias("predicted_rate")
+        "content_id",
+        "views",
+        ratio("likes_shares", "views").alias("actual_rate"),
+        shrunk("_past", weight).alias("predicted_rate"),
     )

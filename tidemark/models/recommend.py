@@ -27,7 +27,9 @@ AVERAGE_TASTE_WEIGHT = 5
 _PAST_THE_END = 2**62
 
 
-def first_unseen(items: DataFrame, merit: Sequence[Column], seen: DataFrame, tastes: DataFrame, places: int) -> DataFrame:
+def first_unseen(
+    items: DataFrame, merit: Sequence[Column], seen: DataFrame, tastes: DataFrame, places: int
+) -> DataFrame:
     """For each user and shelf in `tastes`, the shelf's best `places` items that the user has not seen.
 
     Items rank by `merit` descending, then by id. Unseen ranks are read from the gaps between seen ones, so the work
@@ -39,35 +41,35 @@ def first_unseen(items: DataFrame, merit: Sequence[Column], seen: DataFrame, tas
     ordering = Ordering.balanced(keyed, ["shelf"], [*keys, "content_id"])
     by_rank = Lookup(ordering.numbered(keyed, "rank").drop(*keys), "shelf", "rank")
 
-    taken = Lookup(by_rank.table.select("content_id", "shelf", "rank"), "content_id").join(seen, spread_by="user_id")
+    taken = by_rank.on("content_id").join(seen.select("user_id", "content_id"), spread_by="user_id")
     ends = tastes.select("user_id", "shelf", F.lit(_PAST_THE_END).alias("rank"))
     marks = checkpoint(taken.select(ends.columns).unionByName(ends))
-    gaps = (
+    low, high = F.zeroifnull("previous") + 1, F.least(F.col("rank") - 1, F.zeroifnull("skipped") + places)
+    free = (
         Ordering.balanced(marks, ["user_id", "shelf"], ["rank"])
-        .before(marks, previous=(F.max, F.col("rank")), seen=(F.sum, F.lit(1)))
-        .selectExpr(
-            "user_id", "shelf", "zeroifnull(previous) + 1 AS low", f"least(rank - 1, zeroifnull(seen) + {places}) AS high"
-        )
+        .before(marks, previous=(F.max, F.col("rank")), skipped=(F.sum, F.lit(1)))
+        .where(low <= high)
+        .join(tastes, ["user_id", "shelf"])
+        .select(*tastes.columns, F.explode(F.sequence(low, high)).alias("rank"))
     )
-    free = gaps.where("low <= high").selectExpr("user_id", "shelf", "explode(sequence(low, high)) AS rank")
-    return by_rank.join(free.join(tastes, ["user_id", "shelf"]), spread_by="user_id").drop("rank")
+    return by_rank.join(free, spread_by="user_id", costly=True).drop("rank")
 
 
 def by_affinity(events: DataFrame, changelog: DataFrame, places: int = 5) -> DataFrame:
     """Rank by the user's number of events in the item's current category times the item's all-time engagement rate."""
-    pairs = checkpoint(with_counters(events).groupBy("user_id", "content_id").agg(*sums(CONTENT_COUNTERS)))
-    shelved = with_current_category(pairs, current_categories(changelog), "user_id").withColumnRenamed("category", "shelf")
-    items = shelved.groupBy("content_id", "shelf").agg(*sums(["views", "likes_shares"]))
-    tastes = shelved.groupBy("user_id", "shelf").agg(F.sum("events").alias("affinity"))
+    counted = with_counters(events).groupBy("user_id", "content_id").agg(*sums(CONTENT_COUNTERS))
+    categorised = with_current_category(counted, current_categories(changelog), spread_by="user_id", costly=True)
+    pairs = checkpoint(categorised.withColumnRenamed("category", "shelf"))
+    items = pairs.groupBy("content_id", "shelf").agg(*sums(["views", "likes_shares"]))
+    tastes = pairs.groupBy("user_id", "shelf").agg(F.sum("events").alias("affinity"))
 
     views, likes = F.col("views"), F.col("likes_shares")
     engaging = items.where((views > 0) & (likes > 0))
     candidates = first_unseen(engaging, fraction_sort_key(likes, views), pairs, tastes, places)
     weighted = F.col("affinity").cast("decimal(18,0)") * likes.cast("decimal(18,0)")
-    order = [*(digit.desc() for digit in fraction_sort_key(weighted, views)), "content_id"]
-    return top(candidates, ["user_id"], order, places).select(
-        "user_id", "place", "content_id", F.col("shelf").alias("category"), (weighted.cast("double") / views).alias("score")
-    )
+    order = [*(digits.desc() for digits in fraction_sort_key(weighted, views)), "content_id"]
+    ranked = top(candidates, ["user_id"], order, places).withColumn("score", weighted.cast("double") / views)
+    return ranked.selectExpr("user_id", "place", "content_id", "shelf AS category", "score")
 
 
 def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
@@ -89,7 +91,7 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
         .count()
         .join(strongest, "content_id_alias")
         .groupBy("content_id")
-        .agg(F.sum("count").alias("users"), F.min_by("shelf", "content_id_alias").alias("shelf"))
+        .agg(F.sum("count").alias("users"), F.min_by("shelf", "content_id_alias").cast("int").alias("shelf"))
     )
 
 
@@ -101,13 +103,19 @@ def by_learned_taste(past: DataFrame, places: int = 10, shelves: int = TASTE_SHE
 
     items = Lookup(_learn_shelves(pairs, shelves), "content_id")
     sizes = dict(items.table.groupBy("shelf").sum("users").collect())
-    total = sum(sizes.values())
-    lifts = ", ".join(
-        f"struct({shelf}L AS shelf, (count_if(shelf = {shelf}) * {total / size}D + {AVERAGE_TASTE_WEIGHT})"
-        f" / (count(*) + {AVERAGE_TASTE_WEIGHT}) AS lift)"
-        for shelf, size in sizes.items()
+
+    def taste_for(shelf: int) -> Column:
+        scaled = F.count_if(F.col("shelf") == shelf) * (sum(sizes.values()) / sizes[shelf])
+        lift = (scaled + AVERAGE_TASTE_WEIGHT) / (F.count("*") + AVERAGE_TASTE_WEIGHT)
+        return F.struct(F.lit(shelf).alias("shelf"), lift.alias("lift"))
+
+    tastes = checkpoint(
+        items.join(pairs, spread_by="user_id")
+        .groupBy("user_id")
+        .agg(F.array(*map(taste_for, sizes)).alias("tastes"))
+        .select("user_id", F.inline("tastes"))
     )
-    per_user = items.join(pairs, spread_by="user_id").groupBy("user_id").agg(F.expr(f"array({lifts}) AS lifts"))
-    tastes = per_user.select("user_id", F.inline("lifts"))
-    scored = first_unseen(items.table, [F.col("users")], pairs, tastes, places).withColumn("score", F.expr("lift * users"))
-    return top(scored, ["user_id"], [F.desc("score"), "content_id"], places).select("user_id", "place", "content_id", "score")
+    candidates = first_unseen(items.table, [F.col("users")], pairs, tastes, places)
+    scored = candidates.selectExpr("user_id", "content_id", "lift * users AS score")
+    ranked = top(scored, ["user_id"], [F.desc("score"), "content_id"], places)
+    return ranked.select("user_id", "place", "content_id", "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import Lookup
@@ -13,31 +13,29 @@ from tidemark.session import checkpoint
 log = logging.getLogger(__name__)
 
 
-def _measure(shares: DataFrame, users: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Add each user's squared `distance` to the mean of their segment, and the segment whose mean is `nearest`."""
-    placed = shares.join(users.select("user_id", "segment"), "user_id")
-    means = Lookup(
-        placed.groupBy("category").agg(
-            *(F.expr(f"sum(if(segment = {segment}, share, 0)) / {size} AS mean_{segment}") for segment, size in sizes.items())
-        ),
-        "category",
-    )
-    lengths = means.table.selectExpr(*(f"sum(mean_{segment} * mean_{segment})" for segment in sizes)).first()
+def _measure(placed: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each user's squared `distance` to the mean of their `segment`, and the segment whose mean is `nearest`.
+
+    `placed` holds every user's segment and their `share` of each category; `sizes` counts the users of each segment.
+    """
+    mean_shares = (F.expr(f"sum(if(segment = {n}, share, 0)) / {size} AS mean_{n}") for n, size in sizes.items())
+    means = Lookup(placed.groupBy("category").agg(*mean_shares), "category")
+    squared_lengths = means.table.selectExpr(*(f"sum(mean_{n} * mean_{n})" for n in sizes)).first()
+
+    def option(segment: int, squared_length: float) -> Column:
+        # |p - m|² = |m|² + p·(p - 2m), in which the categories that a user lacks play no part.
+        distance = F.greatest(F.lit(0.0), F.expr(f"sum(share * (share - 2 * mean_{segment}))") + squared_length)
+        is_move = F.col("segment") != segment
+        return F.struct(distance.alias("distance"), is_move.alias("is_move"), F.lit(segment).alias("segment"))
 
-    # Categories that a user lacks add the same to every distance from a mean, so only their own rows are needed.
-    distances = ", ".join(
-        f"struct(greatest(0D, {length}D + sum(share * (share - 2 * mean_{segment}))) AS distance,"
-        f" segment != {segment} AS is_other, {segment} AS segment)"
-        for segment, length in zip(sizes, lengths, strict=True)
-    )
     return (
-        means.join(placed, spread_by="user_id")
+        means.join(placed, spread_by="user_id", costly=True)
         .groupBy("user_id", "segment")
-        .agg(F.expr(f"array({distances}) AS options"))
+        .agg(F.array(*map(option, sizes, squared_lengths)).alias("options"))
         .selectExpr(
             "user_id",
             "segment",
-            "filter(options, option -> NOT option.is_other)[0].distance AS distance",
+            "filter(options, option -> NOT option.is_move)[0].distance AS distance",
             "array_min(options).segment AS nearest",
         )
     )
@@ -58,18 +56,19 @@ def segment_users(
     shares = checkpoint(counts.join(profiles, "user_id").selectExpr("user_id", "category", "events / total AS share"))
 
     common = profiles.groupBy("top_category").count().orderBy(F.desc("count"), "top_category").take(segments - 1)
-    if not common:
-        return profiles.selectExpr("user_id", "top_category", "0 AS segment", "0D AS distance")
-    start = F.array_position(F.lit([row.top_category for row in common]), F.col("top_category")).cast("int")
-    users = profiles.select("user_id", start.alias("segment"))
+    seeds = F.lit([row.top_category for row in common]).cast("array<string>")
+    users = profiles.select("user_id", F.array_position(seeds, F.col("top_category")).cast("int").alias("segment"))
     sizes = dict(users.groupBy("segment").count().collect())
+    if not sizes:
+        return profiles.selectExpr("user_id", "top_category", "0 AS segment", "0D AS distance")
 
     for _ in range(max_iterations):
-        measured = checkpoint(_measure(shares, users, sizes))
+        measured = checkpoint(_measure(shares.join(users, "user_id"), sizes))
         tally = measured.groupBy("nearest").agg(F.count("*"), F.expr("count_if(nearest != segment)")).collect()
         if sum(moving for _, _, moving in tally) <= tolerance * sum(sizes.values()):
             break
-        users, sizes = measured.selectExpr("user_id", "nearest AS segment"), {segment: size for segment, size, _ in tally}
+        users = measured.selectExpr("user_id", "nearest AS segment")
+        sizes = {segment: size for segment, size, _ in tally}
     else:
         log.warning("the segments had not settled after %d iterations", max_iterations)
     return profiles.join(measured, "user_id").select("user_id", "top_category", "segment", "distance")

@@ -84,7 +84,9 @@ def daily_drift(records: DataFrame) -> DataFrame:
         .groupBy(*day, "value")
         .agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday"))
     )
-    totals = histogram.groupBy(*day).agg(F.sum("today").alias("value_count"), F.sum("yesterday").alias("previous_count"))
+    totals = histogram.groupBy(*day).agg(
+        F.sum("today").alias("value_count"), F.sum("yesterday").alias("previous_count")
+    )
     compared = Lookup(totals.where("value_count > 0 AND previous_count > 0"), *day)
     cumulative = Ordering.balanced(histogram, day, ["value"]).through(
         histogram, today=(F.sum, F.col("today")), yesterday=(F.sum, F.col("yesterday"))

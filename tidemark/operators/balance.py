@@ -5,18 +5,21 @@ The sample taken here only decides how work is divided. It never decides which r
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.session import shuffle_partitions
 
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 32_768
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -24,42 +27,48 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted points that cut a table into slices of about equal size; never much more than `MAX_SLICES`.
+    """Sorted points, fewer than `MAX_SLICES`, that cut a table into slices of about equal size.
 
     `per_key` counts the points by the hash of their key. A key without one is smaller than about one slice.
     """
 
-    points: Column
+    columns: StructType
+    points: list[dict[str, Any]]
     per_key: Counter[int]
 
-    def locate(self, rows: DataFrame, columns: Sequence[str], where: Column) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before each row, or null unless `where` holds.
+    def locate(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """Add `_slice`, the number of cuts at or before each row; it is null for rows that do not meet `where`.
 
-        This is a binary search with one projection per step, which keeps it inside whole-stage code generation.
+        This is a binary search with one projection per level, which keeps it inside whole-stage code generation.
         """
-        passed, points, point = F.col("_slice"), self.points, F.struct(*columns)
-        if len(columns) == 1:
-            points, point = points[columns[0]], F.col(columns[0])
-        rows = rows.withColumn("_slice", F.when(where, 0))
-        for bit in reversed(range(self.per_key.total().bit_length())):
+        passed, names = F.col("_slice"), self.columns.names
+        rows = rows.withColumn("_slice", F.lit(0) if where is None else F.when(where, 0))
+        for bit in reversed(range(len(self.points).bit_length())):
             step = 1 << bit
-            reaches_cut = F.get(points, passed + (step - 1)) <= point
+            text = json.dumps(self.points[step - 1 :: 2 * step])
+            level, point = F.from_json(F.lit(text), ArrayType(self.columns), _EXACT_TIMES), F.struct(*names)
+            if len(names) == 1:
+                level, point = level[names[0]], F.col(names[0])
+            reaches_cut = F.get(level, F.shiftright(passed, bit + 1)) <= point
             rows = rows.withColumn("_slice", passed + F.when(reaches_cut, step).otherwise(0))
         return rows
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts:
-    """Cut `rows`, sorted by `keys` and then `order`, into even slices."""
-    points = rows.select(F.struct(*keys, *order).alias("point"))
-    total = points.count()
-    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
-    fraction = min(1.0, min(wanted, MAX_SLICES) * SAMPLES_PER_SLICE / max(total, 1))
-    cuts = points.sample(fraction, seed=0).selectExpr(
-        f"filter(sort_array(collect_list(point)), (_, index) -> (index + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts"
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), slices: int | None = None) -> Cuts:
+    """Cut `rows`, sorted by `keys` and then `order`, into even slices: by default enough to keep every task busy."""
+    columns = rows.select(*keys, *order)
+    total = columns.count()
+    enough = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
+    slices = min(slices or enough, MAX_SLICES)
+    sample = columns.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
+
+    stride = F.greatest(F.ceil(F.array_size("sample") / slices), F.lit(2))
+    cuts = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample")).select(
+        F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0)).alias("cuts")
     )
     hashes = F.transform("cuts", lambda cut: F.xxhash64(*(cut[key] for key in keys)) if keys else F.lit(0))
-    text, key_hashes = cuts.select(F.to_json("cuts", _EXACT_TIMES), hashes).first()
-    return Cuts(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES), Counter(key_hashes))
+    points, key_hashes = cuts.select(F.to_json("cuts", _EXACT_TIMES), hashes).first()
+    return Cuts(columns.schema, json.loads(points), Counter(key_hashes))
 
 
 def key_is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:

@@ -62,18 +62,20 @@ def category_intervals(changelog: DataFrame) -> DataFrame:
     )
 
 
-def with_metadata_on_arrival(events: DataFrame, changelog: DataFrame, *attributes: str) -> DataFrame:
+def with_metadata_on_arrival(
+    events: DataFrame, changelog: DataFrame, *attributes: str, costly: bool = False
+) -> DataFrame:
     """Give each event the attributes its content had when the event arrived, and that row's `metadata_seq`.
 
     Metadata wins a tie in arrival order. An attribute that is missing or null becomes `Unknown`.
     """
-    matched = as_of_join(events, changelog, ["content_id"], attributes)
+    matched = as_of_join(events, changelog, ["content_id"], attributes, costly=costly)
     found = {name: or_unknown(f"match.{name}") for name in attributes}
     return matched.withColumns({**found, "metadata_seq": F.col("match.arrival_seq")}).drop("match")
 
 
-def with_category_on_arrival(events: DataFrame, changelog: DataFrame) -> DataFrame:
-    return with_metadata_on_arrival(events, changelog, "category")
+def with_category_on_arrival(events: DataFrame, changelog: DataFrame, costly: bool = False) -> DataFrame:
+    return with_metadata_on_arrival(events, changelog, "category", costly=costly)
 
 
 def current_categories(changelog: DataFrame) -> Lookup:
@@ -82,9 +84,11 @@ def current_categories(changelog: DataFrame) -> Lookup:
     return Lookup(items.select("content_id", or_unknown("category").alias("category")), "content_id")
 
 
-def with_current_category(rows: DataFrame, categories: Lookup, spread_by: str = "arrival_seq") -> DataFrame:
+def with_current_category(
+    rows: DataFrame, categories: Lookup, spread_by: str = "arrival_seq", costly: bool = False
+) -> DataFrame:
     """Give each row its content's category in the current catalogue, and say whether the content `is_listed`."""
-    joined = categories.join(rows, "left", spread_by)
+    joined = categories.join(rows, "left", spread_by, costly)
     return joined.withColumns({"category": or_unknown("category"), "is_listed": F.isnotnull("category")})
 
 
@@ -118,10 +122,11 @@ def miss_reasons(events: DataFrame, changelog: DataFrame) -> DataFrame:
 
 def restated_affinity(events: DataFrame, changelog: DataFrame, windowing: Windowing = STANDARD.user) -> DataFrame:
     """The affinity counts that differ between the categories on arrival and those of the current catalogue."""
-    restated = with_current_category(events, current_categories(changelog)).withColumnRenamed("category", "restated")
+    assigned = in_windows(events, windowing).select("arrival_seq", "user_id", "content_id", "window_end")
+    restated = with_current_category(assigned, current_categories(changelog)).withColumnRenamed("category", "restated")
     readings = "stack(2, category, 1, 0, restated, 0, 1) AS (category, original_events, restated_events)"
     return (
-        in_windows(with_category_on_arrival(restated, changelog), windowing)
+        with_category_on_arrival(restated, changelog, costly=True)
         .selectExpr("user_id", "window_end", readings)
         .groupBy("user_id", "window_end", "category")
         .agg(*sums(["original_events", "restated_events"]))

@@ -163,22 +163,28 @@ def trailing_features(hourly: DataFrame, span_seconds: int = DAY) -> DataFrame:
     return hourly.withColumns({**totals, "active_hours": F.count("*").over(span)}).withColumns(rates("user"))
 
 
-def with_features_in_force(events: DataFrame, history: DataFrame, windowing: Windowing) -> DataFrame:
-    """Attach the features of the newest window that ended at or before each event, and `<kind>_window_end`.
-
-    `history` must include `events`. The first window that holds an event then always exists, and the window wanted is
-    the one before it, which turns a range join into a step back along each entity's windows and an equi-join.
-    """
-    first_window = window_ends("event_time", windowing)[0]
+def _previous_windows(events: DataFrame, windowing: Windowing) -> Lookup:
+    """By entity and `window_end`, the features of the window before; only for windows that are some event's first."""
     keys = [windowing.entity, "window_end"]
-    windows = in_windows(history, windowing).groupBy(*keys).agg(
-        *sums(COUNTERS[windowing.kind]), F.bool_or(first_window == F.col("window_end")).alias("is_first")
-    )
+    is_first = F.bool_or(window_ends("event_time", windowing)[0] == F.col("window_end")).alias("is_first")
+    windows = in_windows(events, windowing).groupBy(*keys).agg(is_first, *sums(COUNTERS[windowing.kind]))
     along = Window.partitionBy(windowing.entity).orderBy("window_end")
     wanted = {f"{windowing.kind}_window_end": F.col("window_end"), **rates(windowing.kind)}
-    in_force = windows.withColumns({name: F.lag(value).over(along) for name, value in wanted.items()})
-    lookup = Lookup(in_force.where("is_first").select(*keys, *wanted), *keys)
-    return lookup.join(events.withColumn("window_end", first_window), "left").drop("window_end")
+    previous = windows.withColumns({name: F.lag(value).over(along) for name, value in wanted.items()})
+    return Lookup(previous.where("is_first").select(*keys, *wanted), *keys)
+
+
+def with_features_in_force(events: DataFrame, *windowings: Windowing) -> DataFrame:
+    """Attach the features of the newest window that ended at or before each event, and `<kind>_window_end`.
+
+    The first window that holds an event always exists, and the window wanted is the one before it. That turns a range
+    join into one step back along each entity's windows and an equi-join.
+    """
+    joined = events
+    for windowing in windowings:
+        keyed = joined.withColumn("window_end", window_ends("event_time", windowing)[0])
+        joined = _previous_windows(events, windowing).join(keyed, "left", costly=joined is not events)
+    return joined.drop("window_end")
 
 
 def resend_impact(events: DataFrame, windowing: Windowing = STANDARD.user) -> DataFrame:

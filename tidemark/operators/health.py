@@ -51,7 +51,7 @@ def overview(feature_messages: DataFrame, metric_messages: DataFrame, now: Colum
         F.zeroifnull(F.sum("updates")).alias("feature_updates"),
         F.count("*").alias("feature_types"),
         name_list(F.collect_list("feature_name")).alias("feature_names"),
-        *(F.max(F.when(F.col("feature_name") == name, F.col("last"))).alias(name) for name in WATCHED_FEATURES.values()),
+        *(F.max(F.when(F.col("feature_name") == name, F.col("last"))).alias(name) for name in FEATURE_NAMES),
     )
     job = latest_metrics(metrics).select(F.struct("late_events_dropped", "lag_seconds")).scalar()
     return store.withColumns({"now": now, "job": job}).select(
@@ -90,7 +90,9 @@ def store_growth(records: DataFrame) -> DataFrame:
     """The store's statistics after each hour, exactly: everything is counted in the hour in which it first appears."""
     hour = period_start("arrived_at", HOUR).alias("arrival_hour")
     seen = checkpoint(keyed_records(records).groupBy(*KEY, hour).agg(F.count("*").alias("updates")))
-    steps = seen.groupBy("arrival_hour").agg(*sums(["updates"]), F.count_distinct("entity_id").alias("updated_entities"))
+    steps = seen.groupBy("arrival_hour").agg(
+        F.sum("updates").alias("updates"), F.count_distinct("entity_id").alias("updated_entities")
+    )
 
     distinct = {"total_entities": ["entity_id"], "total_keys": KEY, "total_feature_types": ["feature_name"]}
     for total, columns in distinct.items():

@@ -148,7 +148,7 @@ def decode_metrics(messages: DataFrame) -> DataFrame:
 
 
 def with_lag(metrics: DataFrame) -> DataFrame:
-    """Read missing health fields as 0 and add `lag_seconds`, how far the watermark trails the clock, if both are set."""
+    """Read missing health fields as 0, and add `lag_seconds`: how far a known watermark trails a known clock."""
     mark, clock = F.col("current_watermark"), F.col("wall_clock_time")
     behind_ms = (clock.cast("decimal(20,0)") - mark).cast("double")
     lag = F.when((clock != 0) & ~mark.isin(0, NO_WATERMARK), F.greatest(behind_ms, F.lit(0.0)) / 1000)

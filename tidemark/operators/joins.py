@@ -1,12 +1,14 @@
 """Joins that hold up when one key owns a large share of the rows.
 
 Each join measures its smaller side first. Up to `spark.tidemark.broadcastLimitBytes` that side is broadcast and the
-facts stay where they are; beyond it both sides are shuffled in a way that splits hot keys.
+facts stay where they are; beyond it both sides are shuffled in a way that splits hot keys. Finding those takes
+extra scans of the key columns, so facts that are `costly` to compute, the result of another shuffle, are checkpointed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,10 +64,19 @@ class Lookup:
         self.keys = list(keys)
         self.fits_broadcast = self.table.agg(_total_bytes(table)).first()[0] <= _broadcast_limit(table.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner", spread_by: str = "arrival_seq") -> DataFrame:
+    def on(self, *keys: str) -> Lookup:
+        """The same table, joined on other keys."""
+        other = copy(self)
+        other.keys = list(keys)
+        return other
+
+    def join(
+        self, facts: DataFrame, how: str = "inner", spread_by: str = "arrival_seq", costly: bool = False
+    ) -> DataFrame:
         """Join with `facts` on the left. `how` may be any join type that keeps no unmatched rows of the table."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.table), self.keys, how)
+        facts = checkpoint(facts) if costly else facts
         salting = Salting(facts, self.keys)
         return salting.join(salting.spread(facts, spread_by), self.table, how)
 
@@ -78,6 +89,7 @@ def as_of_join(
     fact_position: str = "arrival_seq",
     version_position: str = "arrival_seq",
     fact_id: str = "arrival_seq",
+    costly: bool = False,
 ) -> DataFrame:
     """Give each fact the last-arrived version of its key among those positioned at or before the fact.
 
@@ -91,7 +103,7 @@ def as_of_join(
     size, longest = per_key.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("versions"))).first()
     if size <= _broadcast_limit(facts.sparkSession) and longest <= MAX_VERSIONS_TESTED:
         return _match_intervals(facts, offered, keys, fact_position)
-    return _match_in_sequence(facts, offered, keys, fact_position, fact_id)
+    return _match_in_sequence(checkpoint(facts) if costly else facts, offered, keys, fact_position, fact_id)
 
 
 def _match_intervals(facts: DataFrame, offered: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

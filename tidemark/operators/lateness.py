@@ -143,7 +143,8 @@ def _closers(events: DataFrame, spec: FeatureSpec, delays: Sequence[int]) -> Dat
         f"closer_{delay}": period_start(F.timestamp_seconds(F.unix_seconds("slot") - delay), step) for delay in delays
     }
     holding = [end for windowing in spec.windowings for end in window_ends("slot", windowing)]
-    closers = [F.min(F.when(F.col("window_end") == end, F.col("first"))).alias(name) for name, end in last_closed.items()]
+    at_end = F.col("window_end")
+    closers = [F.min(F.when(at_end == end, F.col("first"))).alias(name) for name, end in last_closed.items()]
     ends = slots.withColumn("window_end", F.explode(F.array(*last_closed.values(), *holding)))
 
     # An event that closes a window closes all earlier ones too.
@@ -154,9 +155,9 @@ def _closers(events: DataFrame, spec: FeatureSpec, delays: Sequence[int]) -> Dat
 
 def window_closings(events: DataFrame, spec: FeatureSpec = STANDARD) -> Lookup:
     """By `window_end`, the `closing_seq` and `closed_at` of the event that closed it; null while it is open."""
-    closer = F.col(f"closer_{spec.delay_seconds}")
-    closers = _closers(events, spec, [spec.delay_seconds])
-    return Lookup(closers.select("window_end", closer["seq"].alias("closing_seq"), closer["at"].alias("closed_at")), "window_end")
+    closer = f"closer_{spec.delay_seconds}"
+    closing = f"{closer}.seq AS closing_seq", f"{closer}.at AS closed_at"
+    return Lookup(_closers(events, spec, [spec.delay_seconds]).selectExpr("window_end", *closing), "window_end")
 
 
 def in_closing_windows(events: DataFrame, windowing: Windowing, closings: Lookup) -> DataFrame:

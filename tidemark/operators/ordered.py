@@ -38,7 +38,7 @@ class Ordering:
         """Slice by the spread of `rows`, which are scanned to find it: checkpoint them first if they are costly."""
         cuts = find_cuts(rows, keys, order)
         is_long = key_is_among(keys, cuts.per_key) if keys else F.lit(True)
-        return cls(keys, order, is_long, lambda table: cuts.locate(table, [*keys, *order], is_long))
+        return cls(keys, order, is_long, lambda table: cuts.locate(table, is_long))
 
     @classmethod
     def calendar(cls, instant: str, keys: Sequence[str] = (), backwards: bool = False) -> Ordering:

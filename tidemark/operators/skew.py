@@ -92,6 +92,6 @@ def corrected_records(
         damaged = named.select(F.col("entity_id").alias(windowing.entity), "window_end").distinct()
         return Lookup(damaged, *damaged.columns).join(in_windows(rows, windowing), "left_semi")
 
-    users = with_category_on_arrival(in_damaged_windows(events, spec.user), changelog)
+    users = with_category_on_arrival(in_damaged_windows(events, spec.user), changelog, costly=True)
     contents = in_damaged_windows(events, spec.content)
     return feature_records(count_windows(users, spec.user, "category"), count_windows(contents, spec.content))

@@ -56,7 +56,7 @@ def answer_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer each request with its entity's current features, numbered in name order."""
     by_name = Window.partitionBy("entity_id").orderBy("feature_name")
     served = current_values(records).select(*KEY, F.row_number().over(by_name).alias("name_position"), *VALUE)
-    answers = Lookup(served, "entity_id").join(_distinct_requests(requests), spread_by="request_id")
+    answers = Lookup(served, "entity_id").join(_distinct_requests(requests), spread_by="request_id", costly=True)
     return answers.select("request_id", "feature_name", "name_position", "entity_id", *VALUE)
 
 
@@ -64,15 +64,16 @@ def answer_past_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer each request with the features that the store held when it was made, and how old they were."""
     log = keyed_records(records)
     known_since = Lookup(log.groupBy(*KEY).agg(F.min("arrived_at").alias("since")), "entity_id")
-    asked = known_since.join(_distinct_requests(requests, "requested_at"), spread_by="request_id")
+    asked = known_since.join(_distinct_requests(requests, "requested_at"), spread_by="request_id", costly=True)
     answers = as_of_join(
-        checkpoint(asked.where("since <= requested_at").drop("since")),
+        asked.where("since <= requested_at").drop("since"),
         log,
         KEY,
         ["arrived_at", *VALUE],
         fact_position="requested_at",
         version_position="arrived_at",
         fact_id="request_id",
+        costly=True,
     )
     age = whole_seconds_between("match.arrived_at", "requested_at").alias("age_seconds")
     matched = (f"match.{name}" for name in ("arrival_seq", *VALUE))

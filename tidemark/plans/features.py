@@ -24,7 +24,8 @@ def hourly_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly user features, recomputed from the raw event messages."""
-    return jobs.recompute_user_features(inputs.messages(spark, EVENT_MESSAGES, data_dir), new_folder(spark, "user-features"))
+    messages = inputs.messages(spark, EVENT_MESSAGES, data_dir)
+    return jobs.recompute_user_features(messages, new_folder(spark, "user-features"))
 
 
 def content_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,5 @@ def resent_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the user and content features in force at its time, and nothing from its future."""
-    events = inputs.events(spark, data_dir)
-    with_user = features.with_features_in_force(events, events, STANDARD.user)
-    with_both = features.with_features_in_force(with_user, events, STANDARD.content)
-    return with_both.select("arrival_seq", "user_window_end", *_USER_RATES, "content_window_end", "engagement_rate")
+    joined = features.with_features_in_force(inputs.events(spark, data_dir), *STANDARD.windowings)
+    return joined.select("arrival_seq", "user_window_end", *_USER_RATES, "content_window_end", "engagement_rate")

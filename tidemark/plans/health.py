@@ -12,7 +12,8 @@ from tidemark.sources.tables import FEATURE_MESSAGES, METRIC_MESSAGES
 
 def health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row overview: store size, freshness, late events and watermark lag."""
-    return health.overview(inputs.messages(spark, FEATURE_MESSAGES, data_dir), inputs.messages(spark, METRIC_MESSAGES, data_dir))
+    features, metrics = (inputs.messages(spark, table, data_dir) for table in (FEATURE_MESSAGES, METRIC_MESSAGES))
+    return health.overview(features, metrics)
 
 
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

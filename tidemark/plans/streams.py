@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +24,41 @@ from tidemark.sources.tables import (
 )
 from tidemark.sources.topics import FolderTopic, Start
 from tidemark.streaming import events, late, upserts, windows
-from tidemark.streaming.runner import Stage, drain, running
+from tidemark.streaming.replay import in_steps
+from tidemark.streaming.runner import drain, running
 
 
 def _new_topic(spark: SparkSession, label: str) -> FolderTopic:
     return FolderTopic.create(spark, new_folder(spark, label))
 
 
-def _feature_job(
-    spark: SparkSession, data_dir: str, features: FolderTopic, metrics: FolderTopic | None, start: Start = "earliest"
-) -> list[Stage]:
-    sources = inputs.topic(EVENT_MESSAGES, data_dir), inputs.topic(METADATA_MESSAGES, data_dir)
-    return windows.feature_job(spark, *sources, features, metrics, new_folder(spark, "state"), events_start=start)
+def _raw_events(spark: SparkSession, data_dir: str) -> Iterator[FolderTopic]:
+    return map(FolderTopic, in_steps(spark, EVENT_MESSAGES, EVENT_MESSAGES.path_in(data_dir)))
+
+
+def _decoded_events(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return (USER_EVENTS.stream(spark, path) for path in in_steps(spark, USER_EVENTS, USER_EVENTS.path_in(data_dir)))
 
 
-def _published_records(spark: SparkSession, features: FolderTopic) -> DataFrame:
-    """All that the job published, including the records of empty ids that the store would turn away."""
+def _published_features(spark: SparkSession, data_dir: str, metrics: FolderTopic | None, start: Start) -> DataFrame:
+    """All that the main job publishes, including the records of empty ids that the store would turn away."""
+    metadata = inputs.topic(METADATA_MESSAGES, data_dir)
+    features, state = _new_topic(spark, "features"), new_folder(spark, "state")
+    for source in _raw_events(spark, data_dir):
+        drain(windows.feature_job(spark, source, metadata, features, metrics, state, events_start=start))
     return inspect_features(features.read(spark)).select(*RECORD_COLUMNS)
 
 
 def stream_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features as the main job publishes them from the raw event and metadata streams."""
-    features = _new_topic(spark, "features")
-    drain(_feature_job(spark, data_dir, features, _new_topic(spark, "metrics")))
-    return _published_records(spark, features)
+    return _published_features(spark, data_dir, _new_topic(spark, "metrics"), "earliest")
 
 
 def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job publishes if it is first started, from the latest event, as the log's last day begins."""
-    last_day = inputs.messages(spark, EVENT_MESSAGES, data_dir).agg(utc_date(F.max("arrived_at"))).first()[0]
-    features = _new_topic(spark, "features")
-    drain(_feature_job(spark, data_dir, features, None, midnight(last_day) if last_day else "earliest"))
-    return _published_records(spark, features)
+    last_day = EVENT_MESSAGES.read_from(spark, data_dir).agg(utc_date(F.max("arrived_at"))).first()[0]
+    position = last_day and inputs.topic(EVENT_MESSAGES, data_dir).last_seq(spark, before=midnight(last_day))
+    return _published_features(spark, data_dir, None, "earliest" if position is None else position)
 
 
 def live_broker_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,72 +67,80 @@ def live_broker_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The stages run side by side on their timers, as they do between Kafka topics. Here the data folder's logs stand in
     for the broker, and the job is stopped once it has caught up with them.
     """
-    topics = {name: _new_topic(spark, name) for name in ("features", "metrics")}
-    with running(_feature_job(spark, data_dir, **topics), trigger_seconds=1) as queries:
-        for query in queries:
-            query.processAllAvailable()
+    metadata, state = inputs.topic(METADATA_MESSAGES, data_dir), new_folder(spark, "state")
+    sent = {name: _new_topic(spark, name) for name in ("features", "metrics")}
+    for source in _raw_events(spark, data_dir):
+        with running(windows.feature_job(spark, source, metadata, *sent.values(), state), trigger_seconds=1) as queries:
+            for query in queries:
+                query.processAllAvailable()
     features, metrics = (
-        topic.read(spark).select(F.lit(name).alias("topic"), "message_key", "payload") for name, topic in topics.items()
+        topic.read(spark).select(F.lit(name).alias("topic"), "message_key", "payload") for name, topic in sent.items()
     )
     return features.unionByName(metrics)
 
 
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running late count and the watermark, at most once in two seconds."""
-    metrics = _new_topic(spark, "metrics")
-    drain(late.metrics_job(spark, inputs.topic(EVENT_MESSAGES, data_dir), metrics, new_folder(spark, "state")))
+    metrics, state = _new_topic(spark, "metrics"), new_folder(spark, "state")
+    for source in _raw_events(spark, data_dir):
+        drain(late.metrics_job(spark, source, metrics, state))
     return decode_metrics(metrics.read(spark)).drop("arrived_at")
 
 
 def stream_serving_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's features from its newest closed window."""
-    table = windows.serving_table(spark, new_folder(spark, "serving"))
-    sources = USER_EVENTS.stream_from(spark, data_dir), CONTENT_METADATA.stream_from(spark, data_dir)
-    drain(windows.serving_table_job(*sources, table, new_folder(spark, "state")))
+    table, state = windows.serving_table(spark, new_folder(spark, "serving")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(windows.serving_table_job(source, CONTENT_METADATA.stream_from(spark, data_dir), table, state))
     return table.read()
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's click rate and average dwell time, published once when the hour closes."""
-    log = windows.user_feature_log(spark, new_folder(spark, "user-features"))
-    drain(windows.user_features_job(USER_EVENTS.stream_from(spark, data_dir), log, new_folder(spark, "state")))
+    log, state = windows.user_feature_log(spark, new_folder(spark, "user-features")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(windows.user_features_job(source, log, state))
     return log.read()
 
 
 def stream_content_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window engagement on a watermark that moves once per micro-batch."""
-    log = windows.engagement_log(spark, new_folder(spark, "engagement"))
-    drain(windows.engagement_job(USER_EVENTS.stream_from(spark, data_dir), log, new_folder(spark, "state")))
+    log, state = windows.engagement_log(spark, new_folder(spark, "engagement")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(windows.engagement_job(source, log, state))
     return log.read()
 
 
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event, once for every window that had closed before it arrived."""
-    log = late.quarantine_log(spark, new_folder(spark, "quarantine"))
-    drain(late.quarantine_job(USER_EVENTS.stream_from(spark, data_dir), log, new_folder(spark, "state")))
+    log, state = late.quarantine_log(spark, new_folder(spark, "quarantine")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(late.quarantine_job(source, log, state))
     return log.read()
 
 
 def stream_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly user features on closing, and again after each event within five minutes of grace."""
-    log = late.revision_log(spark, new_folder(spark, "revisions"))
-    drain(late.allowed_lateness_job(USER_EVENTS.stream_from(spark, data_dir), log, new_folder(spark, "state")))
+    log, state = late.revision_log(spark, new_folder(spark, "revisions")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(late.allowed_lateness_job(source, log, state))
     return log.read()
 
 
 def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly summary of the archive in which the raw event stream was landed."""
     archive = events.event_archive(spark, new_folder(spark, "archive"))
-    rejects = events.reject_log(spark, new_folder(spark, "rejects"))
-    drain(events.archive_job(spark, inputs.topic(EVENT_MESSAGES, data_dir), archive, rejects, new_folder(spark, "state")))
+    rejects, state = events.reject_log(spark, new_folder(spark, "rejects")), new_folder(spark, "state")
+    for source in _raw_events(spark, data_dir):
+        drain(events.archive_job(spark, source, archive, rejects, state))
     return events.archive_summary(archive.read())
 
 
 def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its category from the live metadata changelog."""
-    log = events.enriched_log(spark, new_folder(spark, "enriched"))
-    sources = USER_EVENTS.stream_from(spark, data_dir), CONTENT_METADATA.stream_from(spark, data_dir)
-    drain(events.enrichment_job(*sources, log, new_folder(spark, "state")))
+    log, state = events.enriched_log(spark, new_folder(spark, "enriched")), new_folder(spark, "state")
+    for source in _decoded_events(spark, data_dir):
+        drain(events.enrichment_job(source, CONTENT_METADATA.stream_from(spark, data_dir), log, state))
     return log.read()
 
 

@@ -19,7 +19,7 @@ from tidemark.session import cached
 from tidemark.sources.files import Journal, Location
 from tidemark.sources.tables import stream_parquet
 
-# Into how many parts a keyed table is hashed. More make small upserts cheaper; a large part is still written in parallel.
+# Into how many parts a keyed table is hashed. More make small upserts cheaper; large parts are written in parallel.
 KEY_BUCKETS = 8
 
 

@@ -16,8 +16,9 @@ from tidemark.sources.files import Journal, Location
 from tidemark.sources.outputs import BatchLog
 from tidemark.sources.tables import MESSAGE_SCHEMA, read_parquet, stream_parquet
 
-# Where a stream without saved progress begins: at the first message, after the last, or as if started at an instant.
-Start = Literal["earliest", "latest"] | datetime
+# Where a stream without saved progress begins: at the first message, after the last, as if it had been started at an
+# instant, or after an `arrival_seq`.
+Start = Literal["earliest", "latest"] | datetime | int
 
 KAFKA_CONNECTOR = "kafka"
 
@@ -34,7 +35,7 @@ class Topic(Protocol):
         """All messages so far."""
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
-        """Follow the topic. A `start` other than the earliest is fixed on the first run, with the help of `state_dir`."""
+        """Follow the topic. Where it starts is fixed on the first run; `state_dir` may be used to remember it."""
 
     def publish(self, messages: DataFrame, order: str, batch_id: int) -> None:
         """Append a micro-batch at least once, keeping each key's messages in the order of the column `order`."""
@@ -58,15 +59,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
         messages = self._spread(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
-        if start == "earliest":
-            return messages
-        if state_dir is None:
-            raise ValueError("a folder topic needs a state folder to remember where it started")
-        saved = Journal(spark, state_dir)
-        if 0 not in saved:
-            passed = self.read(spark) if start == "latest" else self.read(spark).where(F.col("arrived_at") < start)
-            saved.add(0, {"after_seq": passed.agg(F.max("arrival_seq")).first()[0]})
-        after = saved.entry(0)["after_seq"]
+        after = self._start_position(spark, start, state_dir)
         return messages if after is None else messages.where(F.col("arrival_seq") > after)
 
     def publish(self, messages: DataFrame, order: str, batch_id: int) -> None:
@@ -76,6 +69,24 @@ class FolderTopic:
             messages = _numbered(messages, order, _next_free_seq(log))
         log.append(messages.withColumn("arrived_at", F.current_timestamp()), batch_id)
 
+    def last_seq(self, spark: SparkSession, before: datetime | None = None) -> int | None:
+        """The greatest `arrival_seq` so far, or among the messages that arrived before an instant."""
+        messages = read_parquet(spark, self.path, MESSAGE_SCHEMA)
+        passed = messages if before is None else messages.where(F.col("arrived_at") < before)
+        return passed.agg(F.max("arrival_seq")).first()[0]
+
+    def _start_position(self, spark: SparkSession, start: Start, state_dir: str | None) -> int | None:
+        if start == "earliest":
+            return None
+        if isinstance(start, int):
+            return start
+        if state_dir is None:
+            raise ValueError("a folder topic needs a state folder to remember where it started")
+        saved = Journal(spark, state_dir)
+        if 0 not in saved:
+            saved.add(0, {"after_seq": self.last_seq(spark, before=None if start == "latest" else start)})
+        return saved.entry(0)["after_seq"]
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share out a log that is too small to occupy every core. Parsing it costs far more than moving it."""
         cores = messages.sparkSession.sparkContext.defaultParallelism
@@ -114,6 +125,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
         reader = spark.readStream.format(KAFKA_CONNECTOR).options(**self._connection(), subscribe=self.name)
+        if isinstance(start, int):
+            raise ValueError("a Kafka topic has no single position; start it from an instant instead")
         if isinstance(start, datetime):
             start_ms = round(start.timestamp() * 1000)
             reader = reader.options(startingTimestamp=start_ms, startingOffsetsByTimestampStrategy="latest")

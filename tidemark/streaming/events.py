@@ -26,7 +26,9 @@ def reject_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, f"{MESSAGE_SCHEMA}, outcome string")
 
 
-def archive_job(spark: SparkSession, events: Topic, archive: BatchLog, rejects: BatchLog, state_dir: str) -> list[Stage]:
+def archive_job(
+    spark: SparkSession, events: Topic, archive: BatchLog, rejects: BatchLog, state_dir: str
+) -> list[Stage]:
     """Append accepted events to an `event_archive`, and all other messages, unchanged, to a `reject_log`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -57,9 +57,10 @@ def running_affinity_job(
 ) -> list[Stage]:
     """Keep an `affinity_table` current as events arrive, against the catalogue as it is when the job starts."""
     categories = current_categories(stored_changelog)
+    assigned = in_windows(usable_events(events), spec.user)
     return _fold_into(
         table,
-        in_windows(usable_events(events), spec.user).select("arrival_seq", "user_id", "content_id", "window_end", "events"),
+        assigned.select("arrival_seq", "user_id", "content_id", "window_end", "events"),
         lambda rows: rows.groupBy("user_id", "window_end", "category").agg(*sums(["events"])),
         state_dir,
         prepare=lambda batch: with_current_category(batch, categories),
@@ -71,7 +72,9 @@ def health_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, TALLY_SCHEMA, keep=KEPT_VERSIONS)
 
 
-def health_job(spark: SparkSession, features: Topic, metrics: Topic, table: VersionedTable, state_dir: str) -> list[Stage]:
+def health_job(
+    spark: SparkSession, features: Topic, metrics: Topic, table: VersionedTable, state_dir: str
+) -> list[Stage]:
     """Follow the feature and health topics together and keep a `health_table`."""
     tallies = message_tallies(inspect_features(features.stream(spark)), inspect_metrics(metrics.stream(spark)))
     return _fold_into(table, tallies, merge_tallies, state_dir)
