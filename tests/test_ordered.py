@@ -78,12 +78,12 @@ def test_lookup_measures_bytes_rather_than_rows(spark):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_as_of_join_takes_the_last_arrival_among_earlier_positions(spark):
+@pytest.mark.parametrize("history", [60, 1500], ids=["short", "long"])
+def test_as_of_join_takes_the_last_arrival_among_earlier_positions(spark, history):
     random = Random(1)
-    facts, versions = (
-        [(seq, random.choice(["hot", "hot", "a", "b", None]), random.randrange(30)) for seq in range(count)]
-        for count in (300, 60)
-    )
+    keys = ["hot", "hot", "hot", "a", "z", None]
+    facts = [(seq, random.choice([*keys, "new"]), random.randrange(-5, history // 2 + 10)) for seq in range(2000)]
+    versions = [(seq, random.choice(keys), seq // 2 + random.randrange(4)) for seq in range(history)]
     schema = "arrival_seq bigint, key string, position int"
     sides = frame(spark, facts, schema), frame(spark, versions, schema)
     joined = as_of_join(*sides, ["key"], [], fact_position="position", version_position="position")

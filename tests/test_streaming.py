@@ -15,10 +15,12 @@ from tidemark.operators.features import RECORD_COLUMNS
 from tidemark.operators.health import hourly_health
 from tidemark.operators.ingest import decode_metrics, inspect_features
 from tidemark.plans import inputs, inputs_sql, streams, streams_sql
+from tidemark.plans.lateness import metrics_replay
 from tidemark.sources import tables
 from tidemark.sources.files import Location
 from tidemark.sources.topics import FolderTopic
 from tidemark.streaming import events, late, upserts, windows
+from tidemark.streaming.replay import STEP_SETTING, in_steps
 from tidemark.streaming.runner import drain, run_forever
 
 LOGS = awkward_logs()
@@ -81,10 +83,10 @@ def rig(spark, tmp_path):
     return Rig(spark, tmp_path)
 
 
-def expected_metrics(data_dir):
-    """The health records, one event at a time."""
-    query = f"""{inputs_sql.streamed_where()}
-        SELECT arrival_seq, epoch_us(arrived_at), epoch_ms(event_time) FROM valid_events"""
+def expected_metrics(data_dir, decoded=False):
+    """The health records for the raw or the decoded event log, one event at a time."""
+    query = f"""{inputs_sql.STORED if decoded else inputs_sql.streamed_where()}
+        SELECT arrival_seq, epoch_us(arrived_at), epoch_us(event_time) // 1000 FROM valid_events"""
     records, newest, late_count = [], None, 0
     for seq, arrived_us, time in sorted(sql_rows(query, data_dir)):
         mark = None if newest is None else newest - 30_001
@@ -138,6 +140,17 @@ def test_user_features_from_a_backlog_taken_one_file_at_a_time(rig, awkward_dir)
     stream = tables.USER_EVENTS.stream(rig.spark, f"{rig.folder}/user_events.parquet", files_per_batch=1)
     drain(windows.user_features_job(stream, log, rig.state))
     assert_matches_sql(log.read(), streams_sql.STREAM_USER_FEATURES, awkward_dir)
+    assert Location(rig.spark, f"{rig.state}/stamped").names() == ["batch=000000000004"]
+
+
+@pytest.mark.parametrize("name", ["stream_user_features", "stream_start_from_latest"])
+def test_a_long_log_in_unordered_files_is_replayed_in_steps(spark, awkward_dir, name):
+    spark.conf.set(STEP_SETTING, "20000")
+    try:
+        assert len(list(in_steps(spark, tables.USER_EVENTS, tables.USER_EVENTS.path_in(awkward_dir)))) > 1
+        assert_matches_sql(getattr(streams, name)(spark, awkward_dir), getattr(streams_sql, name.upper()), awkward_dir)
+    finally:
+        spark.conf.unset(STEP_SETTING)
 
 
 def test_metadata_that_is_read_early_waits_for_its_turn(rig, awkward_dir):
@@ -247,6 +260,10 @@ def test_metrics_job(spark, small_dir):
     assert_same_rows(streams.stream_metrics_job(spark, small_dir), expected_metrics(small_dir))
 
 
+def test_metrics_can_be_replayed_in_batch(spark, awkward_dir):
+    assert_same_rows(metrics_replay(spark, awkward_dir), expected_metrics(awkward_dir, decoded=True))
+
+
 def test_stages_that_run_side_by_side_publish_the_same(spark, awkward_dir):
     sent = streams.live_broker_feature_job(spark, awkward_dir)
     records = inspect_features(sent.where("topic = 'features'")).select(*RECORD_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.definitions import STANDARD, FeatureSpec
+from tidemark.functions.display import lag_label
 from tidemark.jobs import features as feature_jobs
 from tidemark.jobs import logs as log_jobs
 from tidemark.jobs import store as store_jobs
@@ -185,16 +186,14 @@ def stream_affinity(
     spark: SparkSession, events: str, metadata: str, output: str, state: str, files_per_batch: int | None
 ) -> list[Stage]:
     """Keep hourly category counts current against a fixed catalogue."""
-    inputs = USER_EVENTS.stream(spark, events, files_per_batch), CONTENT_METADATA.read(spark, metadata)
+    inputs = USER_EVENTS.stream(spark, events, files_per_batch), _read(spark, CONTENT_METADATA, metadata)
     return upserts.running_affinity_job(*inputs, upserts.affinity_table(spark, output), state)
 
 
 @command
-def stream_store(
-    spark: SparkSession, records: str, output: str, state: str, files_per_batch: int | None
-) -> list[Stage]:
+def stream_store(spark: SparkSession, feature_topic: Topic, output: str, state: str) -> list[Stage]:
     """Keep a table of the last record of each entity and feature."""
-    stream = FEATURE_RECORDS.stream(spark, records, files_per_batch)
+    stream = ingest.decode_features(feature_topic.stream(spark))
     return upserts.store_job(stream, upserts.store_table(spark, output), state)
 
 
@@ -215,25 +214,26 @@ def user_features(spark: SparkSession, event_topic: Topic, output: str) -> None:
 @command
 def backfill(spark: SparkSession, events: str, metadata: str, output: str) -> None:
     """Write the history of all four features, late events included."""
-    feature_jobs.backfill(USER_EVENTS.read(spark, events), CONTENT_METADATA.read(spark, metadata), output)
+    feature_jobs.backfill(_read(spark, USER_EVENTS, events), _read(spark, CONTENT_METADATA, metadata), output)
 
 
 @command
 def affinity(spark: SparkSession, events: str, metadata: str, output: str) -> None:
     """Write one map of category counts per user and hour."""
-    feature_jobs.write_affinity_maps(USER_EVENTS.read(spark, events), CONTENT_METADATA.read(spark, metadata), output)
+    inputs = _read(spark, USER_EVENTS, events), _read(spark, CONTENT_METADATA, metadata)
+    feature_jobs.write_affinity_maps(*inputs, output)
 
 
 @command
 def daily_load(spark: SparkSession, events: str, output: str, through: date | None) -> None:
     """Merge each new day of arrivals into a table of hourly user counters."""
-    feature_jobs.load_user_features(USER_EVENTS.read(spark, events), output, through)
+    feature_jobs.load_user_features(_read(spark, USER_EVENTS, events), output, through)
 
 
 @command
 def correct(spark: SparkSession, events: str, metadata: str, output: str, spec: FeatureSpec) -> None:
     """Quarantine the events that windows dropped, and recompute those windows."""
-    inputs = USER_EVENTS.read(spark, events), CONTENT_METADATA.read(spark, metadata)
+    inputs = _read(spark, USER_EVENTS, events), _read(spark, CONTENT_METADATA, metadata)
     feature_jobs.correct_late_windows(*inputs, output, spec)
 
 
@@ -262,7 +262,7 @@ def decode_features(spark: SparkSession, feature_topic: Topic, output: str) -> N
 @command
 def encode_features(spark: SparkSession, records: str, output: str) -> None:
     """Turn typed feature records into keyed messages."""
-    log_jobs.encode_feature_log(FEATURE_RECORDS.read(spark, records), output)
+    log_jobs.encode_feature_log(_read(spark, FEATURE_RECORDS, records), output)
 
 
 @command
@@ -274,26 +274,26 @@ def listing(spark: SparkSession, feature_topic: Topic, output: str) -> None:
 @command
 def vectors(spark: SparkSession, records: str, output: str) -> None:
     """Export the store as one wide row per entity."""
-    store_jobs.export_vectors(FEATURE_RECORDS.read(spark, records), output)
+    store_jobs.export_vectors(_read(spark, FEATURE_RECORDS, records), output)
 
 
 @command
 def merge_backfill(spark: SparkSession, events: str, records: str, output: str) -> None:
     """Merge recomputed numeric features into the store without overwriting newer windows."""
-    store_jobs.merge_backfill(USER_EVENTS.read(spark, events), FEATURE_RECORDS.read(spark, records), output)
+    store_jobs.merge_backfill(_read(spark, USER_EVENTS, events), _read(spark, FEATURE_RECORDS, records), output)
 
 
 @command
 def daily_versions(spark: SparkSession, records: str, output: str, through: date | None) -> None:
     """Write one version of the store for each new day of the feature log."""
-    store_jobs.write_daily_versions(FEATURE_RECORDS.read(spark, records), output, through)
+    store_jobs.write_daily_versions(_read(spark, FEATURE_RECORDS, records), output, through)
 
 
 @command
 def health(spark: SparkSession, feature_topic: Topic, metrics_topic: Topic) -> None:
     """Print the store's size and freshness, the late count and the watermark lag."""
     report = overview(feature_topic.read(spark), metrics_topic.read(spark), now=F.current_timestamp())
-    report.show(truncate=False, vertical=True)
+    report.withColumn("lag", lag_label(F.col("lag_seconds"))).drop("lag_seconds").show(truncate=False, vertical=True)
 
 
 @command
@@ -315,6 +315,12 @@ def show(spark: SparkSession, table: str, version: int | None, rows: int) -> Non
     _print(VersionedTable.open(spark, table).read(version), rows)
 
 
+def _read(spark: SparkSession, log: InputTable, path: str) -> DataFrame:
+    """Read a log from plain Parquet, or from a versioned table that another command has written."""
+    versioned = VersionedTable(spark, path, log.schema)
+    return versioned.read() if versioned.versions() else log.read(spark, path)
+
+
 def _print(result: DataFrame, rows: int) -> None:
     result.show(rows, truncate=False)
 

@@ -15,6 +15,7 @@ WHITE_SPACE = (
 # What the health overview shows before there is anything to show, and where its ages switch to minutes.
 NEVER_UPDATED = "Awaiting"
 NO_FEATURES = "Waiting..."
+NO_LAG = "N/A"
 MINUTES_FROM_SECONDS = 120
 
 
@@ -31,6 +32,11 @@ def age_label(seconds: Column) -> Column:
     )
 
 
+def lag_label(seconds: Column) -> Column:
+    """A watermark lag like `30.5s`; a null lag is not known yet."""
+    return F.when(seconds.isNull(), NO_LAG).otherwise(F.format_string("%.1fs", seconds))
+
+
 def name_list(names: Column) -> Column:
     """An array of names as one sorted, comma-separated line."""
     return F.when(F.array_size(names) > 0, F.array_join(F.sort_array(names), ", ")).otherwise(NO_FEATURES)

@@ -36,6 +36,10 @@ class Cuts:
     points: list[dict[str, Any]]
     per_key: Counter[int]
 
+    def hot_keys(self) -> dict[int, int]:
+        """The hashes of the keys that fill more than a slice, hottest first, with about how many each fills."""
+        return {key: slices for key, slices in self.per_key.most_common() if slices > 1}
+
     def locate(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Add `_slice`, the number of cuts at or before each row; it is null for rows that do not meet `where`.
 

@@ -20,8 +20,9 @@ from tidemark.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.tidemark.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A broadcast as-of join tests every version of a fact's key, so it is only used while no key has more than this.
+# A broadcast as-of join tests each fact against every version of its key, so longer histories are cut into slices.
 MAX_VERSIONS_TESTED = 256
+VERSIONS_PER_SLICE = 64
 
 _FIELD_BYTES = 16
 
@@ -41,7 +42,7 @@ class Salting:
     """A plan for spreading the hot keys of `facts` over tasks, each in proportion to its share of the rows."""
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        hot = {key: slices for key, slices in find_cuts(facts, keys).per_key.most_common() if slices > 1}
+        hot = find_cuts(facts, keys).hot_keys()
         salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())).cast("array<int>"))
         self._salts = F.when(key_is_among(keys, hot), salts[F.xxhash64(*keys)]).otherwise(1)
         self.join_keys = [*keys, "_salt"]
@@ -100,24 +101,27 @@ def as_of_join(
         *keys, F.col(version_position).alias("_position"), F.struct("arrival_seq", *values).alias("match")
     )
     per_key = offered.groupBy(*keys).agg(_total_bytes(offered).alias("bytes"), F.count("*").alias("versions"))
-    size, longest = per_key.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("versions"))).first()
-    if size <= _broadcast_limit(facts.sparkSession) and longest <= MAX_VERSIONS_TESTED:
-        return _match_intervals(facts, offered, keys, fact_position)
-    return _match_in_sequence(checkpoint(facts) if costly else facts, offered, keys, fact_position, fact_id)
+    size, total, longest = per_key.selectExpr("sum(bytes)", "sum(versions)", "max(versions)").fillna(0).first()
+    if size > _broadcast_limit(facts.sparkSession):
+        return _match_in_sequence(checkpoint(facts) if costly else facts, offered, keys, fact_position, fact_id)
+    slices = total // VERSIONS_PER_SLICE if longest > MAX_VERSIONS_TESTED else 1
+    return _match_spans(facts, offered, keys, fact_position, slices)
 
 
-def _match_intervals(facts: DataFrame, offered: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def _match_spans(facts: DataFrame, offered: DataFrame, keys: Sequence[str], position: str, slices: int) -> DataFrame:
     """Broadcast the span of positions over which each version is the answer."""
     history = Window.partitionBy(*keys).orderBy("_position")
-    spans = offered.select(
-        *(F.col(key).alias(f"_{key}") for key in keys),
-        F.col("_position").alias("_from"),
-        F.lead("_position").over(history).alias("_until"),
-        F.max("match").over(history).alias("match"),
-    )
-    within = F.expr(f"_from <= {position} AND (_until IS NULL OR {position} < _until)")
-    same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
-    return facts.join(F.broadcast(spans), [*same_key, within], "left").select(*facts.columns, "match")
+    spans = offered.withColumns({"_until": F.lead("_position").over(history), "match": F.max("match").over(history)})
+    asking = facts.withColumn("_position", F.col(position))
+    if slices > 1:
+        # Every cut is the start of a span, so no span lies in two slices.
+        cuts = find_cuts(offered, keys, ["_position"], slices)
+        is_long = key_is_among(keys, cuts.hot_keys())
+        asking, spans, keys = cuts.locate(asking, is_long), cuts.locate(spans, is_long), [*keys, "_slice"]
+    within = F.expr("span._position <= fact._position AND (_until IS NULL OR fact._position < _until)")
+    same_key = [F.expr(f"fact.{key} <=> span.{key}") for key in keys]
+    joined = asking.alias("fact").join(F.broadcast(spans.alias("span")), [*same_key, within], "left")
+    return joined.select(*(f"fact.{name}" for name in facts.columns), "match")
 
 
 def _match_in_sequence(

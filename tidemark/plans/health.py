@@ -16,6 +16,11 @@ def health_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.overview(features, metrics)
 
 
+def metrics_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's last health record and its watermark lag: a cheap probe that leaves the feature log unread."""
+    return health.latest_metrics(decode_metrics(inputs.messages(spark, METRIC_MESSAGES, data_dir)))
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before the end of the log each feature was last updated."""
     return health.freshness(inputs.records(spark, data_dir))

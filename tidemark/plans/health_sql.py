@@ -43,6 +43,13 @@ SELECT count(*) AS feature_updates, count(DISTINCT entity_id) AS active_entities
     (SELECT lag_seconds FROM last_metric) AS lag_seconds
 FROM aged"""
 
+METRICS_LATEST = f"""WITH {METRIC_MESSAGES}
+SELECT coalesce(last(late ORDER BY arrival_seq), 0) AS late_events_dropped,
+    coalesce(last(mark ORDER BY arrival_seq), 0) AS current_watermark,
+    coalesce(last(clock ORDER BY arrival_seq), 0) AS wall_clock_time,
+    last(lag_seconds ORDER BY arrival_seq) AS lag_seconds
+FROM sent_metrics WHERE is_valid"""
+
 FEATURE_FRESHNESS = f"""WITH {RECORDS},
 names AS (
     SELECT unnest(['click_rate', 'avg_dwell_time', 'category_affinity_score', 'engagement_rate']) AS feature_name

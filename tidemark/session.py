@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,8 +29,15 @@ def build_session(name: str = "tidemark", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where adaptive execution cannot choose. Spark's default suits only a cluster."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out, in which case a temporary folder is used.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidemark-"))
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and (in_use is None or posixpath.normpath(urlsplit(named).path) not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None and _is_single_machine(spark):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    elif in_use is None:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return context.getCheckpointDir()
 
 

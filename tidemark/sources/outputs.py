@@ -59,6 +59,7 @@ class BatchLog:
         self._schema = schema
         self._empty = no_rows(spark, schema)
         self._split = split
+        self._own_batches: dict[int, Location] = {}
 
     def batches(self) -> list[int]:
         return [int(name.removeprefix("batch=")) for name in self._folder.names()]
@@ -71,6 +72,12 @@ class BatchLog:
             draft = self._folder / f"_draft-{uuid.uuid4().hex}"
             _write(rows, self._empty, self._split, draft)
             draft.publish_as(self._batch(batch_id))
+            self._own_batches[batch_id] = self._batch(batch_id)
+
+    def discard(self, batch_id: int) -> None:
+        """Remove a batch that nobody needs any more, provided that this writer appended it."""
+        if batch_id in self._own_batches:
+            self._own_batches.pop(batch_id).remove()
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The whole log, or one batch of it. A split log also has its split column, to prune by."""

@@ -10,13 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import PARTITIONS_SETTING, shuffle_partitions
+
 TRIGGER_SECONDS = 2
 
 # How many of its own table versions and progress entries an endless job keeps, for slow readers and for restarts.
 KEPT_VERSIONS = 100
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Window state lives on disk rather than on the heap. Counting its rows would cost a read for every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -28,12 +35,13 @@ class Stage:
     checkpoint_dir: str
 
     def start(self, **trigger: Any) -> StreamingQuery:
-        """Start the query. Its state is kept in RocksDB rather than on the heap, unless the session says otherwise."""
-        settings = self.stream.sparkSession.conf
+        """Start the query, with defaults that suit it for the settings that the session leaves open."""
+        spark = self.stream.sparkSession
         with ExitStack() as undo:
-            if settings.get(_STATE_STORE_SETTING, None) is None:
-                settings.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-                undo.callback(settings.unset, _STATE_STORE_SETTING)
+            for name, value in {**_STATE_SETTINGS, PARTITIONS_SETTING: shuffle_partitions(spark)}.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                    undo.callback(spark.conf.unset, name)
             writer = self.stream.writeStream.foreachBatch(self.handle).trigger(**trigger)
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 

@@ -15,9 +15,9 @@ from tidemark.definitions import STANDARD, FeatureSpec
 from tidemark.operators.catalogue import current_categories, with_current_category
 from tidemark.operators.features import in_windows, sums, usable_events
 from tidemark.operators.health import TALLY_SCHEMA, merge_tallies, message_tallies
-from tidemark.operators.ingest import inspect_features, inspect_metrics
+from tidemark.operators.ingest import ARRIVAL, inspect_features, inspect_metrics
 from tidemark.operators.ordered import latest
-from tidemark.operators.store import KEY, keyed_records
+from tidemark.operators.store import KEY, VALUE, keyed_records
 from tidemark.sources.outputs import Split, VersionedTable
 from tidemark.sources.tables import RECORD_SCHEMA
 from tidemark.sources.topics import Topic
@@ -43,7 +43,7 @@ def store_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def store_job(records: DataFrame, table: VersionedTable, state_dir: str) -> list[Stage]:
     """Follow a feature log and keep a `store_table` of each key's last record and number of updates."""
-    updates = keyed_records(records).withColumn("updates", F.lit(1))
+    updates = keyed_records(records).select(*KEY, *VALUE, *ARRIVAL, F.lit(1).alias("updates"))
     return _fold_into(table, updates, lambda rows: latest(rows, KEY, updates=F.sum("updates")), state_dir)
 
 
