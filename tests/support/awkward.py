@@ -11,6 +11,8 @@ from random import Random
 from typing import Any
 
 START = datetime(2025, 3, 8, 21, tzinfo=UTC)
+# The very first event comes from a device whose clock was reset to just before the epoch.
+RESET_CLOCK = datetime(1969, 12, 31, 22, 58, tzinfo=UTC)
 
 USERS = ["ann", "Ann", "ann ", "a:b", "zoë", "", "both", *(f"u{n}" for n in range(5)), None]
 ITEMS = ["clip", "Clip", "", "both", "unlisted", *(f"c{n}" for n in range(20)), None]
@@ -68,6 +70,8 @@ def awkward_logs(seed: int = 7, events: int = 900) -> dict[str, list[tuple]]:
                 "dwell_time_ms": random.choice([500, 1200, 9000, 0, -5, 2**31 - 1, None]),
                 "timestamp": clock - timedelta(seconds=random.choice(LAGS)) if random.random() > 0.02 else None,
             }
+        if not logs:
+            event = {**event, "user_id": "ann", "content_id": "hit", "timestamp": RESET_CLOCK}
         oddities = {
             "user_id": [7, True, {"a": 1}],
             "dwell_time_ms": ["12", -3.9, "brief", 2**31],

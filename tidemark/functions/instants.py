@@ -18,6 +18,11 @@ def cut_to_millis(instant: Column | str) -> Column:
     return F.timestamp_millis(F.unix_millis(instant))
 
 
+def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
+    """Add elapsed time. Spark's own intervals count days by the session's clock, which has some of 23 or 25 hours."""
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("bigint") * 1_000_000)
+
+
 def period_start(instant: Column | str, seconds: int) -> Column:
     """The start of the epoch-aligned period of the given length that holds `instant`."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(instant), seconds))

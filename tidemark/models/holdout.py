@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.definitions import DAY
-
-
-def earlier_by(instant: Column, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) - seconds * 1_000_000)
+from tidemark.functions.instants import plus_seconds
 
 
 def last_day_cutoff(events: DataFrame) -> Column:
     """The instant 24 hours before the newest event, as a constant. Events up to and including it are the past."""
     newest = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
-    return earlier_by(F.timestamp_micros(F.lit(newest).cast("bigint")), DAY)
+    return plus_seconds(F.timestamp_micros(F.lit(newest).cast("bigint")), -DAY)

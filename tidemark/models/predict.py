@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.definitions import CLICK_RATE, DAY, STANDARD, FeatureSpec
 from tidemark.functions.arithmetic import ratio
-from tidemark.models.holdout import earlier_by, last_day_cutoff
+from tidemark.functions.instants import plus_seconds
+from tidemark.models.holdout import last_day_cutoff
 from tidemark.operators.features import rates, sums, with_counters, with_features_in_force
 from tidemark.operators.lateness import window_closings
 from tidemark.operators.skew import paired_counters
@@ -91,8 +92,8 @@ def engagement_predictions(events: DataFrame) -> DataFrame:
     """
     cutoff, time = last_day_cutoff(events), F.col("event_time")
     periods = {
-        "_early": time <= earlier_by(cutoff, DAY),
-        "_recent": (time > earlier_by(cutoff, DAY)) & (time <= cutoff),
+        "_early": time <= plus_seconds(cutoff, -DAY),
+        "_recent": (time > plus_seconds(cutoff, -DAY)) & (time <= cutoff),
         "_past": time <= cutoff,
         "": time > cutoff,
     }

@@ -23,7 +23,7 @@ from tidemark.definitions import (
     Windowing,
 )
 from tidemark.functions.arithmetic import ratio
-from tidemark.functions.instants import period_number, utc_date
+from tidemark.functions.instants import period_number, plus_seconds, utc_date
 from tidemark.functions.payloads import counts_json
 from tidemark.functions.windows import event_window, window_ends
 from tidemark.operators.joins import Lookup
@@ -91,7 +91,7 @@ def window_counters(events: DataFrame, windowing: Windowing, *also_by: str) -> D
 
 def window_features(events: DataFrame, windowing: Windowing) -> DataFrame:
     """The counters and numeric features of every window that holds any of an entity's events."""
-    start = F.timestamp_seconds(F.unix_seconds("window_end") - windowing.size_seconds)
+    start = plus_seconds("window_end", -windowing.size_seconds)
     return window_counters(events, windowing).withColumns({"window_start": start, **rates(windowing.kind)})
 
 
@@ -140,7 +140,7 @@ def newest_numeric_records(events: DataFrame, spec: FeatureSpec = STANDARD) -> D
 
 def daily_rollup(hourly_categories: DataFrame) -> DataFrame:
     """Merge counters per user, hour and category into daily features; rates come from the day's own totals."""
-    hour_start = F.timestamp_seconds(F.unix_seconds("window_end") - HOUR)
+    hour_start = plus_seconds("window_end", -HOUR)
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(period_number(hour_start, HOUR), F.lit(24)).cast("int"))
     per_category = hourly_categories.groupBy("user_id", utc_date(hour_start).alias("event_date"), "category").agg(
         F.bit_or(hour_bit).alias("hours"), *sums(USER_COUNTERS)

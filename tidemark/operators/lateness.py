@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.definitions import METRICS_INTERVAL_MS, MINUTE, STANDARD, FeatureSpec, Windowing
-from tidemark.functions.instants import period_start
+from tidemark.functions.instants import period_start, plus_seconds
 from tidemark.functions.windows import is_closed, is_late, watermark, window_ends
 from tidemark.operators.features import in_windows
 from tidemark.operators.joins import Lookup
@@ -139,9 +139,7 @@ def _closers(events: DataFrame, spec: FeatureSpec, delays: Sequence[int]) -> Dat
     first = F.struct(F.min("arrival_seq").alias("seq"), F.min_by("arrived_at", "arrival_seq").alias("at"))
     slots = events.groupBy(period_start("event_time", math.gcd(step, *delays)).alias("slot")).agg(first.alias("first"))
 
-    last_closed = {
-        f"closer_{delay}": period_start(F.timestamp_seconds(F.unix_seconds("slot") - delay), step) for delay in delays
-    }
+    last_closed = {f"closer_{delay}": period_start(plus_seconds("slot", -delay), step) for delay in delays}
     holding = [end for windowing in spec.windowings for end in window_ends("slot", windowing)]
     at_end = F.col("window_end")
     closers = [F.min(F.when(at_end == end, F.col("first"))).alias(name) for name, end in last_closed.items()]

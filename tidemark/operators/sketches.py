@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.definitions import DAY, HOUR, STANDARD, Windowing
 from tidemark.functions.arithmetic import is_finite
-from tidemark.functions.instants import period_start
+from tidemark.functions.instants import period_start, plus_seconds
 from tidemark.operators.features import in_windows
 from tidemark.operators.ordered import Ordering
 from tidemark.operators.store import current_values, keyed_records
@@ -47,7 +47,7 @@ def active_entities(records: DataFrame) -> DataFrame:
     return (
         running.withColumn("ever", F.hll_sketch_estimate("ever"))
         .withColumn("ahead", F.explode(F.lit(list(range(0, DAY, HOUR)))))
-        .groupBy(F.timestamp_seconds(F.unix_seconds("arrival_hour") + F.col("ahead")).alias("arrival_hour"))
+        .groupBy(plus_seconds("arrival_hour", F.col("ahead")).alias("arrival_hour"))
         .agg(
             F.max(F.when(own_hour, F.col("updates"))).alias("updates"),
             F.hll_sketch_estimate(_merge_sketches("entities")).alias("entities_24h"),
