@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_logs
 from tests.support.logs import write_logs
-from tidemark.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.support.settings import NO_BROADCAST, configured
 from tidemark.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, for which the optimising compiler costs more than it gains.
@@ -33,13 +33,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every join take the path that it takes on large data."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    with configured(spark, NO_BROADCAST):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.logs import frame
+from tests.support.settings import configured
 from tidemark.functions.arithmetic import fraction_sort_key
 from tidemark.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, Salting, as_of_join
 from tidemark.operators.ordered import Ordering, latest
@@ -69,12 +70,9 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 def test_lookup_measures_bytes_rather_than_rows(spark):
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "1000")
-    try:
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert Lookup(spark.range(2).withColumn("text", F.lit("x")), "id").fits_broadcast
         assert not Lookup(spark.range(2).withColumn("text", F.lit("x" * 600)), "id").fits_broadcast
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
 @pytest.mark.usefixtures("either_join")

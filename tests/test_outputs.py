@@ -71,9 +71,9 @@ def test_a_merge_can_empty_a_part(spark, tmp_path):
 
 
 def test_parts_cannot_be_mixed_with_those_of_another_split(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_key("id", 2)).replace(ones(spark, 1))
+    VersionedTable(spark, str(tmp_path), SCHEMA, by_tens()).replace(ones(spark, 1))
     with pytest.raises(ValueError, match="different split"):
-        VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_key("id", 4)).merge(ones(spark, 1), add_up)
+        VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_key(spark, "id")).merge(ones(spark, 1), add_up)
 
 
 def test_a_writer_expires_only_its_own_unused_files(spark, tmp_path):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import NO_BROADCAST, configured
 from tidemark.plans.registry import named_queries
 
 QUERIES = named_queries()
@@ -17,21 +19,47 @@ STATEMENTS = {
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
 
 
+def check_side_by_side(request, spark, data_dir):
+    """Check the queries of all selected tests that use the requesting fixture. Each one's result is its row count.
+
+    On data this small a query mostly waits for its own planning, so running several at once saves minutes.
+    """
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        return assert_matches_sql(result, STATEMENTS[name], data_dir) if STATEMENTS[name] else result.count()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in reversed(names)}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_data(request, spark, small_dir):
+    return check_side_by_side(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    with configured(spark, NO_BROADCAST):
+        return check_side_by_side(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_dir):
+    return check_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_ordinary_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def test_ordinary_data(on_ordinary_data, name):
+    on_ordinary_data[name].result()
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_data_without_broadcasts(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+def test_awkward_data_without_broadcasts(on_awkward_data, name):
+    assert on_awkward_data[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_data(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if STATEMENTS[name]:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.isEmpty()
+def test_empty_data(on_empty_data, name):
+    assert on_empty_data[name].result() == 0 or name in EXACT

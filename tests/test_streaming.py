@@ -11,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support.awkward import awkward_logs
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.logs import add_file, at
+from tests.support.settings import configured
+from tidemark.definitions import FeatureSpec, Windowing
 from tidemark.operators.features import RECORD_COLUMNS
 from tidemark.operators.health import hourly_health
-from tidemark.operators.ingest import decode_metrics, inspect_features
+from tidemark.operators.ingest import decode_events, decode_metadata, decode_metrics, inspect_features
+from tidemark.operators.skew import on_time_records
 from tidemark.plans import inputs, inputs_sql, streams, streams_sql
 from tidemark.plans.lateness import metrics_replay
 from tidemark.sources import tables
@@ -145,12 +148,18 @@ def test_user_features_from_a_backlog_taken_one_file_at_a_time(rig, awkward_dir)
 
 @pytest.mark.parametrize("name", ["stream_user_features", "stream_start_from_latest"])
 def test_a_long_log_in_unordered_files_is_replayed_in_steps(spark, awkward_dir, name):
-    spark.conf.set(STEP_SETTING, "20000")
-    try:
+    with configured(spark, {STEP_SETTING: "20000"}):
         assert len(list(in_steps(spark, tables.USER_EVENTS, tables.USER_EVENTS.path_in(awkward_dir)))) > 1
         assert_matches_sql(getattr(streams, name)(spark, awkward_dir), getattr(streams_sql, name.upper()), awkward_dir)
-    finally:
-        spark.conf.unset(STEP_SETTING)
+
+
+def test_batch_and_stream_agree_under_other_windows_and_delays(rig):
+    spec = FeatureSpec(Windowing("user", "user_id", 1800, 900), Windowing("content", "content_id", 240, 120), 7)
+    list(rig.pieces(1))
+    drain(rig.feature_job(spec=spec))
+    sent = decode_events(rig.topic().read(rig.spark))
+    changelog = decode_metadata(rig.topic(tables.METADATA_MESSAGES).read(rig.spark))
+    assert_same_rows(rig.published().select(*RECORD_COLUMNS), on_time_records(sent, changelog, spec))
 
 
 def test_metadata_that_is_read_early_waits_for_its_turn(rig, awkward_dir):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,10 @@ def _start(text: str) -> Start:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _day(text: str) -> date:
+    return datetime.now(UTC).date() - timedelta(days=1) if text == "yesterday" else date.fromisoformat(text)
+
+
 def _spec(text: str) -> FeatureSpec:
     return FeatureSpec(delay_seconds=int(text))
 
@@ -67,7 +71,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "files_per_batch": {"type": int, "metavar": "N", "help": "take at most N input files per micro-batch"},
     "spec": {"flag": "--delay", "type": _spec, "default": STANDARD, "metavar": "SECONDS", "help": "watermark delay"},
     "grace": {"type": int, "default": late.GRACE_SECONDS, "metavar": "SECONDS", "help": "how long closed hours stay"},
-    "through": {"type": date.fromisoformat, "metavar": "DATE", "help": "the last complete day of arrivals"},
+    "through": {"type": _day, "default": "yesterday", "metavar": "DATE", "help": "the last complete day (yesterday)"},
     "entity": {"required": True, "help": "a user or content id"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "version": {"type": int, "help": "an earlier version instead of the newest"},

@@ -7,11 +7,12 @@ extra scans of the key columns, so facts that are `costly` to compute, the resul
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tidemark.operators.balance import find_cuts, key_is_among
 from tidemark.operators.ordered import Ordering
@@ -31,11 +32,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        yield f"{_FIELD_BYTES}L"
+        if isinstance(field.dataType, StructType):
+            yield from _field_sizes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
+            yield f"zeroifnull(octet_length(string({name})))"
+
+
 def _total_bytes(table: DataFrame) -> Column:
     """An aggregate that estimates, on the high side, how much memory the rows take."""
-    varying = (name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
-    sizes = (f"zeroifnull(octet_length(string(`{name}`)))" for name in varying)
-    return F.zeroifnull(F.sum(F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *sizes]))))
+    return F.zeroifnull(F.sum(F.expr(" + ".join(_field_sizes(table.schema)))))
 
 
 class Salting:

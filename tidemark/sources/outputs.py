@@ -20,7 +20,8 @@ from tidemark.sources.files import Journal, Location
 from tidemark.sources.tables import stream_parquet
 
 # Into how many parts a keyed table is hashed. More make small upserts cheaper; large parts are written in parallel.
-KEY_BUCKETS = 8
+BUCKETS_SETTING = "spark.tidemark.keyBuckets"
+DEFAULT_BUCKETS = 8
 
 
 class Split(NamedTuple):
@@ -34,7 +35,8 @@ class Split(NamedTuple):
         return cls(name, utc_date(instant))
 
     @classmethod
-    def by_key(cls, key: str, buckets: int = KEY_BUCKETS) -> Split:
+    def by_key(cls, spark: SparkSession, key: str) -> Split:
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 

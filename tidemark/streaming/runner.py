@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so they are only changed for that moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Stage:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the query, with defaults that suit it for the settings that the session leaves open."""
         spark = self.stream.sparkSession
-        with ExitStack() as undo:
+        with _STARTING, ExitStack() as undo:
             for name, value in {**_STATE_SETTINGS, PARTITIONS_SETTING: shuffle_partitions(spark)}.items():
                 if spark.conf.get(name, None) is None:
                     spark.conf.set(name, value)

@@ -38,7 +38,7 @@ def _fold_into(
 
 def store_table(spark: SparkSession, path: str) -> VersionedTable:
     schema = f"{RECORD_SCHEMA}, arrival_seq bigint, arrived_at timestamp, updates bigint"
-    return VersionedTable(spark, path, schema, Split.by_key("entity_id"), KEPT_VERSIONS)
+    return VersionedTable(spark, path, schema, Split.by_key(spark, "entity_id"), KEPT_VERSIONS)
 
 
 def store_job(records: DataFrame, table: VersionedTable, state_dir: str) -> list[Stage]:
