@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from random import Random
+
+import pytest
 
 from tests.support.awkward import awkward_logs
 from tests.support.compare import rows_of
@@ -36,6 +39,24 @@ def test_only_one_strict_object_is_well_formed(spark):
     assert decoded(spark, ingest.inspect_events, payloads, "outcome") == ["malformed"] * len(payloads)
 
 
+@pytest.mark.parametrize("inspect", [ingest.inspect_events, ingest.inspect_features, ingest.inspect_metrics])
+def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark, inspect):
+    random, half_pair = Random(5), chr(0xD800)
+    odd = {"A": [1, None], half_pair: -2.5e-9, f"{half_pair}b": "text"}
+    intact = json.dumps({"user_id": "u", "content_id": odd, "feature_value": odd, "wall_clock_time": odd})
+    cuts = (random.randrange(len(intact)) for _ in range(2000))
+    payloads = [intact[:cut] + random.choice('{}[]",:.0e \t\\') + intact[cut + random.randrange(3) :] for cut in cuts]
+
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    rows = inspect(frame(spark, as_messages(payloads), MESSAGE_SCHEMA)).collect()
+    assert {row.payload: row.outcome != "malformed" for row in rows} == {text: is_object(text) for text in payloads}
+
+
 def test_event_outcomes(spark):
     cases = {
         f"\n {event()}\t": "accepted",

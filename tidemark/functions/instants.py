@@ -53,9 +53,8 @@ def parse_instant(text: Column) -> Column:
 
 def format_instant(instant: Column | str) -> Column:
     """Write an instant in UTC to the second, like `2025-03-08T10:00:00Z`."""
-    second = F.pmod(F.unix_seconds(instant), F.lit(DAY))
-    clock = F.format_string("T%02d:%02d:%02dZ", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
-    return F.concat(utc_date(instant).cast("string"), clock)
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:

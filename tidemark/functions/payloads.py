@@ -2,10 +2,15 @@
 
 A field that should be text is read as a string. That is fast, but it turns 7 and {"id": 7} into text too; `is_nested`
 and `if_string` recover the difference. A field whose JSON type carries meaning is read as a variant, which keeps it.
+
+Text beyond the parser's limits counts as malformed: more than 1,000 levels of nesting, a number of more than 1,000
+digits, or a key that is repeated inside a variant.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,9 +55,14 @@ def holds_json(text: Column) -> Column:
     return F.array_size(F.map_keys(_parse_object(as_entry, "map<string,string>"))).eqNullSafe(1)
 
 
+def _scalar_type(value: Column, as_type: str) -> Column:
+    """The type of a variant that can be cast to `as_type`. Spark fails when asked that of some valid objects."""
+    return F.when(value.try_cast(as_type).isNotNull(), F.schema_of_variant(value))
+
+
 def _was_string(payload: Column, name: str) -> Column:
     """Parse the payload a second time to learn a field's type. Only worth asking when its text leaves a doubt."""
-    return F.schema_of_variant(F.from_json(payload, f"`{name}` variant")[name]).eqNullSafe("STRING")
+    return F.substring(F.to_json(F.from_json(payload, f"`{name}` variant")[name]), 1, 1).eqNullSafe('"')
 
 
 def is_nested(payload: Column, name: str, text: Column) -> Column:
@@ -72,11 +82,11 @@ def as_int32(text: Column) -> Column:
 
 def if_integer(value: Column) -> Column:
     """A variant's value if it is written as an integer and fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(_scalar_type(value, "bigint") == "BIGINT", value.try_cast("bigint"))
 
 
 def if_number(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    return F.when(_scalar_type(value, "double").rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
 def canonical_json(value: Column) -> Column:
@@ -87,12 +97,20 @@ def canonical_json(value: Column) -> Column:
 
     # Variants keep their keys in UTF-16 order; `counts_json` sorts by code point, and the two must agree.
     entries = F.array_sort(F.map_entries(value.try_cast("map<string,variant>")), by_key)
-    return F.when(~F.is_variant_null(value), F.coalesce(F.to_json(F.map_from_entries(entries)), F.to_json(value)))
+    members = F.transform(entries, lambda entry: F.concat(quoted(entry["key"]), F.lit(":"), F.to_json(entry["value"])))
+    as_object = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return F.when(~F.is_variant_null(value), F.coalesce(as_object, F.to_json(value)))
+
+
+def quoted(text: Column) -> Column:
+    """Text as a JSON string, or as `null`."""
+    return F.coalesce(F.to_json(text.cast("variant")), F.lit("null"))
 
 
-def quoted(text: str) -> Column:
-    """A text column as a JSON string, or as `null`."""
-    return F.coalesce(F.to_json(F.col(text).cast("variant")), F.lit("null"))
+def object_of(members: Mapping[str, Column]) -> Column:
+    """A JSON object whose values, in the order given, are JSON text already."""
+    written = (F.concat(F.lit(f'"{name}":'), text) for name, text in members.items())
+    return F.concat(F.lit("{"), F.concat_ws(",", *written), F.lit("}"))
 
 
 def counts_json(name: str, count: str) -> Column:

@@ -68,8 +68,9 @@ def broken_rules(records: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
         unless(on_grid, "bad_window"),
         F.when(F.expr("computed_at > arrived_at"), "early"),
     )
-    rules = F.explode(F.when(fatal.isNull(), others).otherwise(F.array(fatal)))
-    return records.select("arrival_seq", rules.alias("broken_rule"), *KEY).where("broken_rule IS NOT NULL")
+    checked = records.withColumn("rules", F.when(fatal.isNull(), others).otherwise(F.array(fatal)))
+    verdicts = checked.select("arrival_seq", F.explode_outer("rules").alias("broken_rule"), *KEY)
+    return verdicts.where("broken_rule IS NOT NULL")
 
 
 def daily_drift(records: DataFrame) -> DataFrame:
