@@ -224,6 +224,14 @@ def test_the_store_does_not_depend_on_the_order_of_batches(rig, awkward_dir):
     assert_matches_sql(table.read(), streams_sql.STREAM_STORE_UPSERT, awkward_dir)
 
 
+def test_new_state_on_an_old_output_is_refused_rather_than_skipped(rig):
+    add_file(rig.folder, "feature_records", LOGS["feature_records"])
+    stream, table = rig.stream(tables.FEATURE_RECORDS), upserts.store_table(rig.spark, rig.out)
+    drain(upserts.store_job(stream, table, rig.state))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        drain(upserts.store_job(stream, table, f"{rig.state}-new"))
+
+
 def test_periodic_engagement_lies_between_on_time_and_full_counts(rig, awkward_dir):
     log = windows.engagement_log(rig.spark, rig.out)
     rig.run(lambda: windows.engagement_job(rig.stream(), log, rig.state))

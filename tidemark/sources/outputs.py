@@ -53,6 +53,18 @@ def _write(rows: DataFrame, empty: DataFrame, split: Split | None, folder: Locat
         rows.withColumn(*split).hint("rebalance", split.name).write.partitionBy(split.name).parquet(folder.path)
 
 
+def _claim_for_stream(folder: Location) -> None:
+    """Tie an output to the streaming query that is running.
+
+    A query with new state numbers its batches from 0 again, and they would all be skipped as already written.
+    """
+    query_id, claim = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), folder / "_stream.json"
+    if query_id and not claim.exists():
+        claim.create_json(query_id)
+    elif query_id and claim.read_json() != query_id:
+        raise RuntimeError(f"{folder.path} belongs to another stream; resume with that one's state or use a new output")
+
+
 class BatchLog:
     """An append-only table with one folder per micro-batch. Appending a batch a second time changes nothing."""
 
@@ -70,6 +82,7 @@ class BatchLog:
         return self._batch(batch_id).exists()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        _claim_for_stream(self._folder)
         if batch_id not in self:
             draft = self._folder / f"_draft-{uuid.uuid4().hex}"
             _write(rows, self._empty, self._split, draft)
@@ -132,6 +145,7 @@ class VersionedTable:
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a version was written with this micro-batch, or a later one, as the `batch_id` of its note."""
+        _claim_for_stream(self._data)
         return self.note().get("batch_id", -1) >= batch_id
 
     def read(self, version: int | None = None, parts: Collection[Any] | None = None) -> DataFrame:
