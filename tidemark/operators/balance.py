@@ -21,6 +21,8 @@ ROWS_PER_SLICE = 2_000_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
+# A table this small, such as a quiet stream's micro-batch, is not worth the jobs that cutting it would take.
+ROWS_LEFT_WHOLE = 100
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -62,6 +64,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), s
     """Cut `rows`, sorted by `keys` and then `order`, into even slices: by default enough to keep every task busy."""
     columns = rows.select(*keys, *order)
     total = columns.count()
+    if total <= ROWS_LEFT_WHOLE:
+        return Cuts(columns.schema, [], Counter())
     enough = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
     slices = min(slices or enough, MAX_SLICES)
     sample = columns.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.definitions import METRICS_INTERVAL_MS, MINUTE, STANDARD, FeatureSpec, Windowing
-from tidemark.functions.instants import period_start, plus_seconds
+from tidemark.definitions import HOUR, METRICS_INTERVAL_MS, MINUTE, STANDARD, FeatureSpec, Windowing
+from tidemark.functions.instants import cut_to_millis, period_start, plus_seconds
 from tidemark.functions.windows import is_closed, is_late, watermark, window_ends
 from tidemark.operators.features import in_windows
 from tidemark.operators.joins import Lookup
@@ -35,9 +35,14 @@ def arrival_order(events: DataFrame) -> Ordering:
 
 
 def with_frontier(events: DataFrame, carried_ms: int | None = None) -> DataFrame:
-    """Add `frontier_ms`, the greatest event time among earlier arrivals; `carried_ms` covers those before `events`."""
-    stamped = arrival_order(events).before(events, frontier_ms=(F.max, F.unix_millis("event_time")))
-    return stamped.withColumn("frontier_ms", F.greatest("frontier_ms", F.lit(carried_ms).cast("bigint")))
+    """Add `frontier_ms`, the greatest event time among earlier arrivals; `carried_ms` covers those before `events`.
+
+    Also add `clock`, which is `arrived_at` to the millisecond but stands still wherever that steps back.
+    """
+    greatest = {"frontier_ms": (F.max, F.unix_millis("event_time")), "clock": (F.max, F.col("arrived_at"))}
+    stamped = arrival_order(events).before(events, **greatest)
+    frontier_ms = F.greatest("frontier_ms", F.lit(carried_ms).cast("bigint"))
+    return stamped.withColumns({"frontier_ms": frontier_ms, "clock": cut_to_millis(F.greatest("clock", "arrived_at"))})
 
 
 def _windows_missed(windowing: Windowing, frontier_ms: Column, delay_seconds: int) -> Column:
@@ -83,21 +88,21 @@ def metric_records(
     `late_before` and `last_record_ms` continue from earlier events.
     """
     late = is_late("event_time", F.col("frontier_ms"), spec.delay_seconds).cast("int")
-    readings = stamped.select(
-        "arrival_seq",
-        late.alias("late"),
-        watermark(F.col("frontier_ms"), spec.delay_seconds).alias("current_watermark"),
-        F.unix_millis("arrived_at").alias("tick"),
+    # Only an event that moves the clock can be due, so each millisecond needs just its first event and its late count.
+    ticks = checkpoint(
+        stamped.groupBy("clock", F.unix_millis("clock").alias("tick")).agg(
+            F.min("arrival_seq").alias("arrival_seq"),
+            F.min_by("frontier_ms", "arrival_seq").alias("frontier_ms"),
+            F.min_by(late, "arrival_seq").alias("first_is_late"),
+            F.sum(late).alias("late"),
+        )
     )
-    running = arrival_order(readings).before(readings, count=(F.sum, F.col("late")), clock=(F.max, F.col("tick")))
-
-    # The clock can step back, but an event that does not move it forward can never be due.
-    due = running.where("clock IS NULL OR tick > clock")
-    due = checkpoint(due if last_record_ms is None else due.where(F.col("tick") >= last_record_ms + interval_ms))
-    return due.join(throttle(due, interval_ms), "tick", "left_semi").select(
+    due = ticks if last_record_ms is None else ticks.where(F.col("tick") >= last_record_ms + interval_ms)
+    counted = Ordering.calendar("clock", HOUR).before(ticks, late=(F.sum, F.col("late")))
+    return counted.join(throttle(due, interval_ms), "tick", "left_semi").select(
         "arrival_seq",
-        (F.zeroifnull("count") + F.col("late") + late_before).alias("late_events_dropped"),
-        "current_watermark",
+        (F.zeroifnull("late") + F.col("first_is_late") + late_before).alias("late_events_dropped"),
+        watermark(F.col("frontier_ms"), spec.delay_seconds).alias("current_watermark"),
         F.col("tick").alias("wall_clock_time"),
     )
 

@@ -16,8 +16,6 @@ from tidemark.session import checkpoint
 # An aggregate function that can also merge its own results, such as `F.max` or `F.sum`, and the value it is given.
 Running = tuple[Callable[[str], Column], Column]
 
-CALENDAR_SLICE_SECONDS = 30 * DAY
-
 
 @dataclass(frozen=True)
 class Ordering:
@@ -37,15 +35,15 @@ class Ordering:
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
         """Slice by the spread of `rows`, which are scanned to find it: checkpoint them first if they are costly."""
         cuts = find_cuts(rows, keys, order)
-        is_long = key_is_among(keys, cuts.per_key) if keys else F.lit(True)
+        is_long = key_is_among(keys, cuts.per_key) if keys else F.lit(bool(cuts.points))
         return cls(keys, order, is_long, lambda table: cuts.locate(table, is_long))
 
     @classmethod
-    def calendar(cls, instant: str, keys: Sequence[str] = (), backwards: bool = False) -> Ordering:
-        """Slice a table with one row per minute, hour or similar by the calendar, which needs no scan."""
-        month = period_number(instant, CALENDAR_SLICE_SECONDS) * (-1 if backwards else 1)
+    def calendar(cls, instant: str, slice_seconds: int = 30 * DAY, backwards: bool = False) -> Ordering:
+        """Slice a table with one row per minute, hour or other period into stretches of time, which needs no scan."""
+        stretch = period_number(instant, slice_seconds) * (-1 if backwards else 1)
         order = F.desc(instant) if backwards else instant
-        return cls(keys, [order], F.lit(True), lambda table: table.withColumn("_slice", month))
+        return cls([], [order], F.lit(True), lambda table: table.withColumn("_slice", stretch))
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each named aggregate over the earlier rows of the sequence; null for its first row."""
