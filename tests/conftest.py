@@ -22,7 +22,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, for which the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # No result may depend on the session's zone. This one is off the hour and changes its clocks within the data.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

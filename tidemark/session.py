@@ -16,9 +16,16 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Shares an input of a few megabytes, such as a micro-batch, between cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # An endless job repeats a few hundred generated classes and leaves small checkpoints in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where in Python each column was made makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -22,7 +22,8 @@ def in_steps(spark: SparkSession, table: InputTable, path: str) -> Iterator[str]
 
     Taken in one micro-batch, a long history would keep all its windows open until the end. Its files cannot be taken a
     few at a time either, since they may be in any order. A log of more than `spark.tidemark.replayStepBytes` is
-    therefore copied once, without a shuffle, into stretches of arrival order. A smaller one is read where it is.
+    therefore copied once, without a shuffle, into stretches of arrival order, and the copy is removed at the end. A
+    smaller log is read where it is.
     """
     step_bytes = int(spark.conf.get(STEP_SETTING, str(DEFAULT_BYTES_PER_PARTITION * shuffle_partitions(spark))))
     steps = math.ceil(Location(spark, path).size() / step_bytes)
@@ -39,3 +40,5 @@ def in_steps(spark: SparkSession, table: InputTable, path: str) -> Iterator[str]
     for stretch in waiting.names():
         (waiting / stretch).publish_as(fed / stretch)
         yield fed.path
+    waiting.remove()
+    fed.remove()
