@@ -40,7 +40,7 @@ def test_only_one_strict_object_is_well_formed(spark):
 
 
 @pytest.mark.parametrize("inspect", [ingest.inspect_events, ingest.inspect_features, ingest.inspect_metrics])
-def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark, inspect):
+def test_randomly_damaged_payloads_are_sorted_as_by_a_strict_parser(spark, inspect):
     random, half_pair = Random(5), chr(0xD800)
     odd = {"A": [1, None], half_pair: -2.5e-9, f"{half_pair}b": "text"}
     intact = json.dumps({"user_id": "u", "content_id": odd, "feature_value": odd, "wall_clock_time": odd})

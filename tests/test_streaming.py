@@ -101,24 +101,30 @@ def expected_metrics(data_dir, decoded=False):
 
 
 def test_the_main_job_survives_a_crash_between_any_two_writes(rig, awkward_dir, monkeypatch):
-    publish, allowed, crashes = Location.publish_as, [], 0
+    publish = Location.publish_as
 
-    def publish_if_allowed(draft, target):
-        if not allowed:
-            raise RuntimeError("made-up crash")
-        allowed.pop()
-        publish(draft, target)
+    def finishes_with_one_write():
+        stages, allowed = rig.feature_job(), [publish]
 
-    monkeypatch.setattr(Location, "publish_as", publish_if_allowed)
-    for piece in rig.pieces():
-        while True:
-            allowed[:] = [True] * (1 if piece == 1 else 100)
+        def publish_or_crash(draft, target):
+            if not allowed:
+                raise RuntimeError("made-up crash")
+            allowed.pop()(draft, target)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "publish_as", publish_or_crash)
             try:
-                drain(rig.feature_job())
-                break
+                drain(stages)
             except StreamingQueryException as error:
                 assert "made-up crash" in str(error)
-                crashes += 1
+                return False
+        return True
+
+    for piece in rig.pieces():
+        if piece == 1:
+            crashes = next(attempt for attempt in range(20) if finishes_with_one_write())
+        else:
+            drain(rig.feature_job())
 
     assert crashes >= 5
     assert_matches_sql(rig.published().select(*RECORD_COLUMNS), streams_sql.STREAM_FEATURE_JOB, awkward_dir)
@@ -153,6 +159,17 @@ def test_a_long_log_in_unordered_files_is_replayed_in_steps(spark, awkward_dir,
         assert_matches_sql(getattr(streams, name)(spark, awkward_dir), getattr(streams_sql, name.upper()), awkward_dir)
 
 
+def test_windows_that_were_due_at_a_stop_come_out_without_new_input(rig, awkward_dir):
+    list(rig.pieces(1))
+    log = windows.user_feature_log(rig.spark, rig.out)
+    # Stops the job just before the empty micro-batch in which Spark would have emitted them.
+    with configured(rig.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        drain(windows.user_features_job(rig.stream(), log, rig.state))
+    assert log.read().isEmpty()
+    drain(windows.user_features_job(rig.stream(), log, rig.state))
+    assert_matches_sql(log.read(), streams_sql.STREAM_USER_FEATURES, awkward_dir)
+
+
 def test_batch_and_stream_agree_under_other_windows_and_delays(rig):
     spec = FeatureSpec(Windowing("user", "user_id", 1800, 900), Windowing("content", "content_id", 240, 120), 7)
     list(rig.pieces(1))

@@ -111,13 +111,15 @@ def spread_categories(events: DataFrame, changelog: DataFrame, iterations: int =
         return scores.groupBy(holder, "category").agg(*sums(["score"]))
 
     def step(items: DataFrame) -> DataFrame:
-        users = add_up(to_users(items).unionByName(from_known), "user_id")
-        return add_up(to_items(users), "content_id")
+        from_unknown = to_items(add_up(to_users(items), "user_id"))
+        return add_up(from_unknown.unionByName(from_known), "content_id")
 
     of_users = shares_of(pairs, "user_id", "content_id")
-    from_known = checkpoint(add_up(of_users.where(~is_unknown).withColumnRenamed("weight", "score"), "user_id"))
+    known_shares = add_up(of_users.where(~is_unknown).withColumnRenamed("weight", "score"), "user_id")
     with (
         _flow_along(of_users.where(is_unknown), "content_id", "user_id") as to_users,
         _flow_along(shares_of(pairs.where(is_unknown), "content_id", "user_id"), "user_id", "content_id") as to_items,
     ):
-        return _iterate(step, pairs.selectExpr("content_id", "category", "0D AS score").limit(0), iterations)
+        # What comes from the known items is the whole of the first iteration, and the same in every later one.
+        from_known = checkpoint(add_up(to_items(known_shares), "content_id"))
+        return _iterate(step, from_known, iterations - 1)

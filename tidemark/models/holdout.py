@@ -1,4 +1,4 @@
-"""The split into a past to learn from and a last day to be judged on."""
+"""The split into a past to learn from and a last day to predict."""
 
 from __future__ import annotations
 

@@ -21,8 +21,9 @@ from tidemark.operators.ordered import Ordering, top
 from tidemark.session import checkpoint, shuffle_partitions
 
 TASTE_SHELVES = 16
-# A user starts with the average taste, weighted like this many items of their own.
-AVERAGE_TASTE_WEIGHT = 5
+# A user starts with the average taste, weighted like one of these numbers of items. The last is close to popularity.
+AVERAGE_TASTE_WEIGHTS = (2, 5, 15, 50, 200, 100_000)
+HELD_OUT_SHARE = 0.1
 
 _PAST_THE_END = 2**62
 
@@ -76,7 +77,8 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
     """Each item's number of `users` and its `shelf`: the strongest of its non-negative ALS factors.
 
     ALS wants integer ids and handles all pairs of one id in one task. Ids are therefore hashed, and a hot one takes
-    part under several aliases. A hash collision can misplace an item but cannot lose it.
+    part under several aliases. A hash collision can misplace an item but cannot lose it. Items with only held-out
+    pairs go on shelf 0.
     """
     aliased = pairs
     for column, other in (("user_id", "content_id"), ("content_id", "user_id")):
@@ -84,37 +86,58 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
     blocks = shuffle_partitions(pairs.sparkSession)
     als = ALS(userCol="user_id_alias", itemCol="content_id_alias", numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
     als.setParams(rank=shelves, implicitPrefs=True, nonnegative=True, alpha=10.0, regParam=0.1, maxIter=6)
-    factors = als.fit(aliased.withColumn("rating", F.lit(1.0))).itemFactors
+    factors = als.fit(aliased.where("NOT is_held_out").withColumn("rating", F.lit(1.0))).itemFactors
     strongest = factors.selectExpr("id AS content_id_alias", "array_position(features, array_max(features)) AS shelf")
     return (
         aliased.groupBy("content_id", "content_id_alias")
         .count()
-        .join(strongest, "content_id_alias")
+        .join(strongest, "content_id_alias", "left")
+        .fillna(0, "shelf")
         .groupBy("content_id")
         .agg(F.sum("count").alias("users"), F.min_by("shelf", "content_id_alias").cast("int").alias("shelf"))
     )
 
 
-def by_learned_taste(past: DataFrame, places: int = 10, shelves: int = TASTE_SHELVES) -> DataFrame:
-    """Rank by an item's number of users times how much more than average the user favours its learned shelf."""
-    pairs = checkpoint(past.select("user_id", "content_id").distinct())
-    if pairs.isEmpty():
-        return pairs.selectExpr("user_id", "1 AS place", "content_id", "0D AS score")
+def _learn_tastes(pairs: DataFrame, items: Lookup) -> DataFrame:
+    """Each user's `lift` for every shelf: how much more of their items it holds than of everybody's.
 
-    items = Lookup(_learn_shelves(pairs, shelves), "content_id")
+    How far to trust a user's own items is chosen by how well that predicts the held-out pairs.
+    """
     sizes = dict(items.table.groupBy("shelf").sum("users").collect())
 
-    def taste_for(shelf: int) -> Column:
-        scaled = F.count_if(F.col("shelf") == shelf) * (sum(sizes.values()) / sizes[shelf])
-        lift = (scaled + AVERAGE_TASTE_WEIGHT) / (F.count("*") + AVERAGE_TASTE_WEIGHT)
-        return F.struct(F.lit(shelf).alias("shelf"), lift.alias("lift"))
+    def counts_on(shelf: int) -> Column:
+        average = F.lit(sizes[shelf] / sum(sizes.values())).alias("average")
+        counts = f"count_if(shelf = {shelf}) AS seen", f"count_if(shelf = {shelf} AND is_held_out) AS held"
+        return F.struct(F.lit(shelf).alias("shelf"), average, *map(F.expr, counts))
 
-    tastes = checkpoint(
+    def lift(seen: str, total: str, weight: int) -> Column:
+        return (F.expr(seen) / F.col("average") + weight) / (F.expr(total) + weight)
+
+    totals = F.count("*").alias("all_seen"), F.count_if("is_held_out").alias("all_held")
+    counted = checkpoint(
         items.join(pairs, spread_by="user_id")
         .groupBy("user_id")
-        .agg(F.array(*map(taste_for, sizes)).alias("tastes"))
-        .select("user_id", F.inline("tastes"))
+        .agg(*totals, F.array(*map(counts_on, sizes)).alias("shelves"))
+        .select("user_id", "all_seen", "all_held", F.inline("shelves"))
+    )
+    likelihoods = counted.agg(
+        *(F.sum(F.col("held") * F.log(lift("seen - held", "all_seen - all_held", w))) for w in AVERAGE_TASTE_WEIGHTS)
     )
+    _, weight = max(zip(likelihoods.first(), AVERAGE_TASTE_WEIGHTS, strict=True))
+    return counted.select("user_id", "shelf", lift("seen", "all_seen", weight).alias("lift"))
+
+
+def by_learned_taste(past: DataFrame, places: int = 10, shelves: int = TASTE_SHELVES) -> DataFrame:
+    """Rank by an item's number of users times how much more than average the user favours its learned shelf."""
+    is_held_out = F.hash("user_id", "content_id") / 2**32 + 0.5 < HELD_OUT_SHARE
+    pairs = checkpoint(past.select("user_id", "content_id").distinct().withColumn("is_held_out", is_held_out))
+    if pairs.isEmpty():
+        return pairs.selectExpr("user_id", "1 AS place", "content_id", "0D AS score")
+    if pairs.where("NOT is_held_out").isEmpty():
+        pairs = pairs.withColumn("is_held_out", F.lit(False))
+
+    items = Lookup(_learn_shelves(pairs, shelves), "content_id")
+    tastes = _learn_tastes(pairs, items)
     candidates = first_unseen(items.table, [F.col("users")], pairs, tastes, places)
     scored = candidates.selectExpr("user_id", "content_id", "lift * users AS score")
     ranked = top(scored, ["user_id"], [F.desc("score"), "content_id"], places)

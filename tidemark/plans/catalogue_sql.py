@@ -29,7 +29,7 @@ SELECT e.arrival_seq, user_id, content_id, event_type, dwell_time_ms, event_time
 FROM valid_events e LEFT JOIN catalogue c USING (content_id)"""
 
 ENRICHMENT_MISS_REPORT = f"""{STORED},
-judged AS (
+explained AS (
     SELECT event_time::DATE AS event_date, content_id,
         CASE WHEN content_id IS NULL THEN 'no_content_id'
             WHEN content_id NOT IN (SELECT content_id FROM changelog) THEN 'never_listed'
@@ -39,7 +39,7 @@ judged AS (
 )
 SELECT event_date, outcome, count(*) AS events, count(DISTINCT content_id) AS contents,
     count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
-FROM judged GROUP BY event_date, outcome"""
+FROM explained GROUP BY event_date, outcome"""
 
 AFFINITY_RESTATEMENT = f"""{STORED},
 original AS (SELECT user_id, hour_end, category, count(*) AS n FROM enriched GROUP BY ALL),

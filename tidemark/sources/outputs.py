@@ -19,10 +19,13 @@ from tidemark.session import cached
 from tidemark.sources.files import Journal, Location
 from tidemark.sources.tables import stream_parquet
 
-# Into how many parts a keyed table is hashed. More make small upserts cheaper; large parts are written in parallel.
+# Into how many parts a keyed table is hashed. More of them make small upserts cheaper.
 BUCKETS_SETTING = "spark.tidemark.keyBuckets"
 DEFAULT_BUCKETS = 8
 
+# Over how many tasks a part is spread before adaptive execution merges the small shares and splits the large ones.
+WRITERS_PER_PART = 8
+
 
 class Split(NamedTuple):
     """How a table is divided into folders: a name, and a date or integer that follows from each row."""
@@ -49,8 +52,10 @@ def _write(rows: DataFrame, empty: DataFrame, split: Split | None, folder: Locat
     rows = empty.unionByName(rows.select(empty.columns))
     if split is None:
         rows.write.parquet(folder.path)
-    else:
-        rows.withColumn(*split).hint("rebalance", split.name).write.partitionBy(split.name).parquet(folder.path)
+        return
+    writer = F.pmod(F.xxhash64(*empty.columns), F.lit(WRITERS_PER_PART))
+    placed = rows.withColumns({split.name: split.value, "_writer": writer}).hint("rebalance", split.name, "_writer")
+    placed.drop("_writer").write.partitionBy(split.name).parquet(folder.path)
 
 
 def _claim_for_stream(folder: Location) -> None:

@@ -31,7 +31,7 @@ def _fold_into(
 ) -> list[Stage]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has_applied(batch_id):
-            table.merge(prepare(batch) if prepare else batch, combine, batch_id=batch_id)
+            table.merge(combine(prepare(batch) if prepare else batch), combine, batch_id=batch_id)
 
     return [Stage(stream, handle, f"{state_dir}/upsert")]
 
