@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib import resources
+from pathlib import Path
 from urllib.parse import urlsplit
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -30,6 +39,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(name: str = "tidemark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on them, so any session will do."""
@@ -68,6 +80,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, unless it was submitted as an archive and already is."""
+    package = resources.files(__package__)
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not isinstance(package, Path):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        copy = Location(spark, f"{new_folder(spark, package.name)}.zip")
+        copy.create(content.getvalue())
+        spark.sparkContext.addPyFile(copy.path)
+        _shipped_to.add(spark.sparkContext)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)

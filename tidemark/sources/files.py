@@ -48,16 +48,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, document: Any) -> None:
+    def create(self, content: bytes) -> None:
         """Create the file in one step, so that nobody reads half of it."""
         draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.publish_as(self)
 
+    def create_json(self, document: Any) -> None:
+        self.create(json.dumps(document).encode())
+
     def publish_as(self, target: Location) -> None:
         """Rename a finished draft to its final name, which must be free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
