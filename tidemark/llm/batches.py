@@ -7,7 +7,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,16 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(function, slices(batches, limit)), schema)
 
 
+def map_column(spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column of type `kind` computed from one other, a slice at a time. The rest of each row stays in the JVM."""
+    ship_library(spark)
+
+    def run(array: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part[0]) for part in slices(iter([pa.record_batch([array], ["value"])]))])
+
+    return F.arrow_udf(run, kind)(values)
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, in order, into slices of at most `limit` bytes. A larger row is a slice of its own."""
     for batch in batches:
