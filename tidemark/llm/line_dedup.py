@@ -49,9 +49,20 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Rows without an id come last. Different texts under one id are ordered by a hash of the text; rows equal in both id
     and text are one document, and all get the same result.
     """
+    docs = docs.drop(*_COUNTS)
+    lines, staying, near = (F.size(name).cast("bigint") for name in ("lines", "staying", "near"))
+    counts = (count.alias(name) for count, name in zip((lines, lines - staying - near, near), _COUNTS))
+    return _decide(docs, max_edits).select(*with_text(docs, "row", F.col("remaining")), *counts)
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+    """`dedup_lines` without the counts: exactly the columns of `docs`."""
+    return _decide(docs, max_edits).select(*with_text(docs, "row", F.col("remaining")))
+
+
+def _decide(docs: DataFrame, max_edits: int) -> DataFrame:
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
-    docs = docs.drop(*_COUNTS)
     keyed = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_rank"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
@@ -62,7 +73,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits:
         repeats = stage(_near_repeats(stage(_sharing_a_half(keyed, firsts), "similar-lines")), "near-repeats")
         marks = marks.unionByName(repeats.withColumn("is_near", F.lit(True)))
-    return _rewrite(docs, keyed, marks)
+    return _rewrite(keyed, marks)
 
 
 def within_one_edit(a: str, b: str) -> bool:
@@ -192,7 +203,7 @@ def _verify(batch: pa.RecordBatch) -> Columns:
     return (batch["later"].filter(np.fromiter(is_near, bool)),)
 
 
-def _rewrite(docs: DataFrame, keyed: DataFrame, marks: DataFrame) -> DataFrame:
+def _rewrite(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     """Keep each document's blank lines, and its first occurrences that are not near repeats."""
     decisions = marks.groupBy(*_DOCUMENT).agg(
         F.expr("collect_list(line_number) FILTER (WHERE NOT is_near) AS firsts"),
@@ -200,12 +211,9 @@ def _rewrite(docs: DataFrame, keyed: DataFrame, marks: DataFrame) -> DataFrame:
     )
     nothing = F.array().cast("array<int>")
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
-    decided = (
+    return (
         keyed.join(decisions, _DOCUMENT, "left")
         .select("row", _lines().alias("lines"), *(F.coalesce(name, nothing).alias(name) for name in ("firsts", "near")))
         .withColumn("staying", F.sort_array(F.concat(F.array_except("firsts", "near"), blanks)))
         .withColumn("remaining", F.expr(r"array_join(transform(staying, n -> lines[n]), '\n')"))
     )
-    lines, staying, near = (F.size(name).cast("bigint") for name in ("lines", "staying", "near"))
-    counts = (count.alias(name) for count, name in zip((lines, lines - staying - near, near), _COUNTS))
-    return decided.select(*with_text(docs, "row", F.col("remaining")), *counts)

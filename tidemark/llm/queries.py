@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, simhash
-from tidemark.llm.corpus import DOCUMENTS
+from tidemark.llm import byte_bpe, secret_scan, simhash, toxicity
+from tidemark.llm.corpus import DOCUMENTS, LABELS
+from tidemark.llm.cross_polytope import CrossPolytope
+from tidemark.llm.embedding_dedup import near_duplicate_vectors
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.license_scan import scan_licenses
+from tidemark.llm.license_templates import BASE_PHRASES, NOTICES
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.packing import Packer, token_pieces
+from tidemark.llm.secret_examples import starter_findings
+from tidemark.llm.secret_rules import RULES
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizing import vocabulary_path
 from tidemark.session import new_folder
@@ -22,6 +28,31 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(DOCUMENTS.read_from(spark, data_dir))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many secrets each rule finds, a digest of those spans, and all spans as text."""
+    docs = DOCUMENTS.read_from(spark, data_dir)
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    def counted(kind: str) -> Column:
+        return F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}")
+
+    return secret_scanner(docs).scan(docs).select(
+        "doc_id",
+        *map(counted, RULES),
+        F.sha2(listed(f"filter(spans, s -> s.kind != '{secret_scan.LEARNED}')"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        counted(secret_scan.LEARNED),
+        F.array_max("spans.probability").alias("max_probability"),
+    )
+
+
+def secret_scanner(docs: DataFrame) -> secret_scan.SecretScanner:
+    """A scanner trained on the starter findings, set into passages of `docs`."""
+    return secret_scan.train(starter_findings(docs))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
     return packing_plan(DOCUMENTS.read_from(spark, data_dir))
@@ -33,6 +64,22 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return Packer(SEQUENCE_TOKENS).pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether it is in the third whose labels are held out of the training."""
+    docs = DOCUMENTS.read_from(spark, data_dir)
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on those of `docs` whose label in the data folder is not held out."""
+    return toxicity.train(docs, LABELS.read_from(docs.sparkSession, data_dir).where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group of documents linked within 3 bits."""
     groups = simhash.near_duplicates(DOCUMENTS.read_from(spark, data_dir), shingle_words=3, max_distance=3)
@@ -60,3 +107,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links at a cosine of 0.95 or more and the group that they put it in."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), CrossPolytope(threshold=0.95))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it names one of three common licences, all its labels, and its best match's score."""
+    scanned = scan_licenses(DOCUMENTS.read_from(spark, data_dir), BASE_PHRASES + NOTICES)
+    return scanned.withColumn("base", F.expr(f"filter(matches, m -> m.template < {len(BASE_PHRASES)})")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
