@@ -37,9 +37,12 @@ WORDS_PER_SAMPLE = 2
 TOXIC_LIFT, ORDINARY_LIFT = 3.0, 1.25
 CALIBRATION_SHARE = 4
 
-_LEVEL = 3
+# The lowest level that tries every position, so that no word is skipped by chance.
+_LEVEL = 5
 # Zstandard stores a window as it is unless compression gains enough. This run of zeros always does.
 _PADDING = bytes(32)
+# It does not look for matches at the very ends of a dictionary.
+_BOOKEND = b"\xff" * 16
 _WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # The first byte and the size in UTF-8 of the blocks of punctuation and symbols beyond ASCII.
 _WIDE_PUNCTUATION = {0xC2: 2, 0xE2: 3}
@@ -60,7 +63,7 @@ def word_codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two trained dictionaries. One without training samples is empty."""
+    """The two trained dictionaries."""
 
     toxic: bytes
     ordinary: bytes
@@ -78,7 +81,7 @@ class Dictionaries:
 
 
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
-    loaded = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    loaded = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(_LEVEL, dict_data=loaded, write_dict_id=False)
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64)
 
@@ -149,7 +152,7 @@ def _train_dictionaries(vocabularies: DataFrame, max_samples: int) -> Dictionari
     classes = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_ordinary")
     toxic_docs, ordinary_docs = vocabularies.agg(*classes).first()
     if not toxic_docs or not ordinary_docs:
-        return Dictionaries(b"", b"")
+        return Dictionaries(_train_one([]), _train_one([]))
     occurrences = vocabularies.select("doc_id", "toxic", F.explode("words").alias("word"))
     in_toxic, in_ordinary, prior_odds = F.col("in_toxic"), F.col("in_ordinary"), toxic_docs / ordinary_docs
     leans_toxic = in_toxic > in_ordinary * prior_odds
@@ -177,4 +180,4 @@ def _cautious_odds(hits: Column, misses: Column) -> Column:
 def _train_one(samples: Sequence[Sequence[int]]) -> bytes:
     """A content-only dictionary: each word of the samples once, the most useful last, where a match costs least."""
     words = dict.fromkeys(word for sample in samples for word in sample)
-    return _PADDING + np.array([*reversed(words)], np.int64).tobytes() + _PADDING
+    return _BOOKEND + np.array([*reversed(words)], np.int64).tobytes() + _BOOKEND
