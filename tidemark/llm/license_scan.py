@@ -58,7 +58,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
         rows = []
         for band in batch.to_pylist():
             template, pattern = templates[band["template"]], patterns[band["template"]]
-            first, end, edits = best_span(pattern, _known_words(band["hits"]))
+            first, end, edits = best_span(pattern, _known_words(band["hits"]), band["diagonal"])
             if edits <= _edits_allowed(template, pattern):
                 rows.append((band["row"], first, end, band["template"], template.label, 1 - edits / len(pattern)))
         return [[row[column] for row in rows] for column in range(6)]
@@ -69,12 +69,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     return found.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
-def best_span(pattern: list[str], known: dict[int, str]) -> tuple[int, int, int]:
-    """The start and end of the run of `known` positions that is the fewest word edits from `pattern`, and that number."""
+def best_span(pattern: list[str], known: dict[int, str], diagonal: int) -> tuple[int, int, int]:
+    """The start and end of the run of `known` positions that is the fewest word edits from `pattern`, and that number.
+
+    Of equally good runs the one nearest to `diagonal` is taken, since the words around a hit may hold a second copy.
+    """
     base = min(known)
     words = np.array([known.get(position) for position in range(base, max(known) + 1)], object)
     by_end = _edit_distances(pattern, words)
-    end = int(by_end.argmin())
+    ends = np.flatnonzero(by_end == by_end.min())
+    end = int(ends[np.abs(base + ends - len(pattern) - diagonal).argmin()])
     length = int(_edit_distances(pattern[::-1], words[:end][::-1]).argmin())
     return base + end - length, base + end, int(by_end[end])
 
@@ -155,7 +159,11 @@ def _bands(hits: DataFrame) -> DataFrame:
         diagonals.withColumn("is_apart", is_apart)
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy("row", "template", "quorum", "band")
-        .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("hits")).alias("hits"))
-        .where("votes >= quorum")
-        .select("row", "template", "hits")
+        .agg(
+            F.sum("votes").alias("total"),
+            F.max_by("diagonal", F.struct("votes", "diagonal")).alias("diagonal"),
+            F.flatten(F.collect_list("hits")).alias("hits"),
+        )
+        .where("total >= quorum")
+        .select("row", "template", "diagonal", "hits")
     )
