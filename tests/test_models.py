@@ -15,6 +15,7 @@ from tests.support.logs import at, frame
 from tidemark.models import predict
 from tidemark.models.holdout import last_day_cutoff
 from tidemark.models.recommend import by_learned_taste, first_unseen
+from tidemark.models.segments import segment_users
 from tidemark.plans import inputs, models
 from tidemark.plans.features_sql import POINT_IN_TIME_FEATURES
 from tidemark.plans.inputs_sql import STORED
@@ -78,14 +79,24 @@ def test_the_recommender_fills_every_list_and_beats_popularity(spark, data_dir):
         assert hits >= 1.2 * baseline_hits
 
 
-def test_without_tastes_the_recommender_stays_close_to_popularity(spark):
-    random = Random(4)
-    pairs = {(f"u{random.randrange(300)}", f"i{int(random.expovariate(0.03))}") for _ in range(6000)}
+@pytest.mark.parametrize("seed", range(3))
+def test_without_tastes_the_recommender_keeps_the_order_of_popularity(spark, seed):
+    random = Random(seed)
+    pairs = {(f"u{random.randrange(300)}", f"i{int(random.expovariate(0.007))}") for _ in range(6000)}
     users_of = Counter(item for _, item in pairs)
+    popular = sorted(users_of, key=lambda item: (-users_of[item], item))
     listed = rows_of(by_learned_taste(frame(spark, sorted(pairs), "user_id string, content_id string")))
+    unseen = {user: [item for item in popular if (user, item) not in pairs][:10] for user in dict(pairs)}
+    expected = [(user, place, item) for user, items in unseen.items() for place, item in enumerate(items, 1)]
+    assert_same_rows([row[:3] for row in listed], expected)
     assert np.median([abs(score / users_of[item] - 1) for _, _, item, score in listed]) < 0.1
 
 
+def test_segments_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        segment_users(frame(spark, [("u", "News")], "user_id string, category string"), tolerance=-1, max_iterations=1)
+
+
 def test_segments_are_settled_and_no_worse_than_top_categories(spark, data_dir):
     query = f"""{STORED} SELECT user_id, coalesce(category, 'Unknown')
         FROM valid_events LEFT JOIN catalogue USING (content_id)"""

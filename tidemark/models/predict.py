@@ -23,10 +23,10 @@ from tidemark.session import checkpoint
 # Keeps probabilities off 0 and 1, even if the past separates clicks perfectly.
 MAX_LOG_ODDS = 20.0
 
-# How many views' worth of the overall engagement rate an item may start with. The first is used when there are fewer
-# than `LEAST_VALIDATION_VIEWS` views to choose by.
+# How many views' worth of the overall engagement rate an item may start with. The first holds unless another does
+# better by more than this many standard errors.
 PRIOR_WEIGHTS = (10, 5, 20, 40)
-LEAST_VALIDATION_VIEWS = 2000
+STANDARD_ERRORS = 2
 
 
 def _fit_clicks(examples: DataFrame, inputs: Sequence[Column], events: int) -> tuple[float, Column]:
@@ -106,11 +106,12 @@ def engagement_predictions(events: DataFrame) -> DataFrame:
         prior = overall[likes] / overall[views] if overall[views] else 0.0
         return (F.col(likes) + weight * prior) / (F.col(views) + weight)
 
-    weight = PRIOR_WEIGHTS[0]
-    if min(overall.views_early, overall.views_recent) >= LEAST_VALIDATION_VIEWS:
-        recent = ratio("likes_shares_recent", "views_recent")
-        errors = items.agg(*(F.sum(F.col("views_recent") * (shrunk("_early", w) - recent) ** 2) for w in PRIOR_WEIGHTS))
-        _, weight = min(zip(errors.first(), PRIOR_WEIGHTS, strict=True), key=lambda tried: tried[0])
+    def error(weight: int) -> Column:
+        return F.col("views_recent") * (shrunk("_early", weight) - ratio("likes_shares_recent", "views_recent")) ** 2
+
+    gains = (error(PRIOR_WEIGHTS[0]) - error(weight) for weight in PRIOR_WEIGHTS)
+    assured = items.agg(*(F.zeroifnull(F.sum(gain) - STANDARD_ERRORS * F.sqrt(F.sum(gain**2))) for gain in gains))
+    _, weight = max(zip(assured.first(), PRIOR_WEIGHTS, strict=True), key=lambda tried: tried[0])
     return items.where("views > 0").select(
         "content_id",
         "views",

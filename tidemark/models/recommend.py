@@ -21,9 +21,11 @@ from tidemark.operators.ordered import Ordering, top
 from tidemark.session import checkpoint, shuffle_partitions
 
 TASTE_SHELVES = 16
-# A user starts with the average taste, weighted like one of these numbers of items. The last is close to popularity.
-AVERAGE_TASTE_WEIGHTS = (2, 5, 15, 50, 200, 100_000)
+# A user starts with the average taste, weighted like one of these numbers of items.
+AVERAGE_TASTE_WEIGHTS = (2, 5, 15, 50, 200)
 HELD_OUT_SHARE = 0.1
+# Tastes are used only if they predict the held-out pairs better than popularity by this many standard errors.
+STANDARD_ERRORS = 3
 
 _PAST_THE_END = 2**62
 
@@ -73,12 +75,12 @@ def by_affinity(events: DataFrame, changelog: DataFrame, places: int = 5) -> Dat
     return ranked.selectExpr("user_id", "place", "content_id", "shelf AS category", "score")
 
 
-def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
+def _learn_shelves(pairs: DataFrame, shelves: int) -> Lookup:
     """Each item's number of `users` and its `shelf`: the strongest of its non-negative ALS factors.
 
     ALS wants integer ids and handles all pairs of one id in one task. Ids are therefore hashed, and a hot one takes
-    part under several aliases. A hash collision can misplace an item but cannot lose it. Items with only held-out
-    pairs go on shelf 0.
+    part under several aliases. A hash collision can misplace an item but cannot lose it. While pairs are held
+    out, an item that has no others goes on shelf 0.
     """
     aliased = pairs
     for column, other in (("user_id", "content_id"), ("content_id", "user_id")):
@@ -88,7 +90,7 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
     als.setParams(rank=shelves, implicitPrefs=True, nonnegative=True, alpha=10.0, regParam=0.1, maxIter=6)
     factors = als.fit(aliased.where("NOT is_held_out").withColumn("rating", F.lit(1.0))).itemFactors
     strongest = factors.selectExpr("id AS content_id_alias", "array_position(features, array_max(features)) AS shelf")
-    return (
+    items = (
         aliased.groupBy("content_id", "content_id_alias")
         .count()
         .join(strongest, "content_id_alias", "left")
@@ -96,13 +98,11 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> DataFrame:
         .groupBy("content_id")
         .agg(F.sum("count").alias("users"), F.min_by("shelf", "content_id_alias").cast("int").alias("shelf"))
     )
+    return Lookup(items, "content_id")
 
 
-def _learn_tastes(pairs: DataFrame, items: Lookup) -> DataFrame:
-    """Each user's `lift` for every shelf: how much more of their items it holds than of everybody's.
-
-    How far to trust a user's own items is chosen by how well that predicts the held-out pairs.
-    """
+def _count_by_shelf(pairs: DataFrame, items: Lookup) -> DataFrame:
+    """For each user and shelf, their items on it and in all, how many of those are held out, and its `average` share."""
     sizes = dict(items.table.groupBy("shelf").sum("users").collect())
 
     def counts_on(shelf: int) -> Column:
@@ -110,35 +110,48 @@ def _learn_tastes(pairs: DataFrame, items: Lookup) -> DataFrame:
         counts = f"count_if(shelf = {shelf}) AS seen", f"count_if(shelf = {shelf} AND is_held_out) AS held"
         return F.struct(F.lit(shelf).alias("shelf"), average, *map(F.expr, counts))
 
-    def lift(seen: str, total: str, weight: int) -> Column:
-        return (F.expr(seen) / F.col("average") + weight) / (F.expr(total) + weight)
-
     totals = F.count("*").alias("all_seen"), F.count_if("is_held_out").alias("all_held")
-    counted = checkpoint(
+    return checkpoint(
         items.join(pairs, spread_by="user_id")
         .groupBy("user_id")
         .agg(*totals, F.array(*map(counts_on, sizes)).alias("shelves"))
         .select("user_id", "all_seen", "all_held", F.inline("shelves"))
     )
-    likelihoods = counted.agg(
-        *(F.sum(F.col("held") * F.log(lift("seen - held", "all_seen - all_held", w))) for w in AVERAGE_TASTE_WEIGHTS)
-    )
-    _, weight = max(zip(likelihoods.first(), AVERAGE_TASTE_WEIGHTS, strict=True))
-    return counted.select("user_id", "shelf", lift("seen", "all_seen", weight).alias("lift"))
+
+
+def _lift(weight: int) -> Column:
+    """How much more of a user's items a shelf holds than of everybody's, by the pairs that are not held out."""
+    return F.expr(f"((seen - held) / average + {weight}) / (all_seen - all_held + {weight})")
+
+
+def _tune_weight(pairs: DataFrame, shelves: int) -> int | None:
+    """The weight of the average taste that best predicts held-out pairs, or None if none clearly beats popularity."""
+    trial = pairs.withColumn("is_held_out", F.hash("user_id", "content_id") / 2**32 + 0.5 < HELD_OUT_SHARE)
+    if trial.where("NOT is_held_out").isEmpty():
+        return None
+    gains, held = (F.log(_lift(weight)) for weight in AVERAGE_TASTE_WEIGHTS), F.col("held")
+    assured = (F.sum(held * gain) - STANDARD_ERRORS * F.sqrt(F.sum(held * gain**2)) for gain in gains)
+    results = _count_by_shelf(trial, _learn_shelves(trial, shelves)).agg(*assured).first()
+    gain, weight = max(zip(results, AVERAGE_TASTE_WEIGHTS, strict=True))
+    return weight if gain > 0 else None
 
 
 def by_learned_taste(past: DataFrame, places: int = 10, shelves: int = TASTE_SHELVES) -> DataFrame:
-    """Rank by an item's number of users times how much more than average the user favours its learned shelf."""
-    is_held_out = F.hash("user_id", "content_id") / 2**32 + 0.5 < HELD_OUT_SHARE
-    pairs = checkpoint(past.select("user_id", "content_id").distinct().withColumn("is_held_out", is_held_out))
-    if pairs.isEmpty():
-        return pairs.selectExpr("user_id", "1 AS place", "content_id", "0D AS score")
-    if pairs.where("NOT is_held_out").isEmpty():
-        pairs = pairs.withColumn("is_held_out", F.lit(False))
-
-    items = Lookup(_learn_shelves(pairs, shelves), "content_id")
-    tastes = _learn_tastes(pairs, items)
-    candidates = first_unseen(items.table, [F.col("users")], pairs, tastes, places)
+    """Rank by an item's number of users times how much more than average the user favours its learned shelf.
+
+    How far to trust a user's own items is tuned on held-out pairs, and the model is then fitted again on all pairs.
+    Where tastes do not show, the order is exactly that of popularity, and the score is scaled by how much is known of
+    the user.
+    """
+    pairs = checkpoint(past.select("user_id", "content_id").distinct().withColumn("is_held_out", F.lit(False)))
+    if (weight := _tune_weight(pairs, shelves)) is None:
+        items = pairs.groupBy("content_id").agg(F.count("*").alias("users"), F.lit(0).alias("shelf"))
+        tastes = pairs.groupBy("user_id").agg(F.lit(0).alias("shelf"), F.expr("count(*) / (count(*) + 1) AS lift"))
+    else:
+        shelved = _learn_shelves(pairs, shelves)
+        items = shelved.table
+        tastes = _count_by_shelf(pairs, shelved).select("user_id", "shelf", _lift(weight).alias("lift"))
+    candidates = first_unseen(items, [F.col("users")], pairs, tastes, places)
     scored = candidates.selectExpr("user_id", "content_id", "lift * users AS score")
     ranked = top(scored, ["user_id"], [F.desc("score"), "content_id"], places)
     return ranked.select("user_id", "place", "content_id", "score")

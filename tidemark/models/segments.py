@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import Lookup
 from tidemark.session import checkpoint
 
-log = logging.getLogger(__name__)
-
 
 def _measure(placed: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Each user's squared `distance` to the mean of their `segment`, and the segment whose mean is `nearest`.
@@ -48,7 +44,7 @@ def segment_users(
 
     This is k-means on sparse rows, so the number of categories is not limited. It starts from one segment for each of
     the most common top categories and one for everybody else, can only improve on that, and stops once at most
-    `tolerance` of the users are nearer to another mean.
+    `tolerance` of the users are nearer to another mean. If that takes more than `max_iterations`, it fails.
     """
     counts = checkpoint(categorised.groupBy("user_id", "category").agg(F.count("*").alias("events")))
     favourite = F.expr("min_by(category, struct(-events, category)) AS top_category")
@@ -70,5 +66,5 @@ def segment_users(
         users = measured.selectExpr("user_id", "nearest AS segment")
         sizes = {segment: size for segment, size, _ in tally}
     else:
-        log.warning("the segments had not settled after %d iterations", max_iterations)
+        raise RuntimeError(f"the segments have not settled after {max_iterations} iterations")
     return profiles.join(measured, "user_id").select("user_id", "top_category", "segment", "distance")
