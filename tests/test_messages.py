@@ -7,10 +7,13 @@ import math
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support.awkward import awkward_logs
 from tests.support.compare import rows_of
 from tests.support.logs import as_messages, at, frame
+from tidemark.functions.exact_json import read_fields
 from tidemark.operators import ingest
 from tidemark.operators.publish import with_feature_message, with_metric_message
 from tidemark.plans.messages import publish_feature_messages
@@ -81,6 +84,33 @@ def test_scalars_become_untrimmed_text(spark):
     assert decoded(spark, ingest.inspect_events, payloads, "user_id") == list(cases.values())
 
 
+def test_numbers_become_their_text_as_written(spark):
+    written = ["12345678.5", "1e3", "1.50", "1.5", "1e999", "-0", "0", "9" * 1001]
+    assert decoded(spark, ingest.inspect_events, [event(user_id=text) for text in written], "user_id") == written
+    payloads = [f'{{"content_id": {text}, "category": "1.50"}}' for text in written]
+    assert decoded(spark, ingest.inspect_metadata, payloads, "content_id", "category") == [(n, "1.50") for n in written]
+
+
+def test_no_parser_limit_rejects_a_valid_message(spark):
+    extras = [{"extra": "[" * depth + "]" * depth} for depth in (998, 50_000)] + [{"extra": "1" * 5001}, {"k" * 50_001: "1"}]
+    payloads = [event(**extra, dwell_time_ms="7.9", wall_clock_time="5") for extra in extras]
+    assert decoded(spark, ingest.decode_events, payloads, "user_id", "dwell_time_ms") == [("u", 7)] * 4
+    assert decoded(spark, ingest.decode_metrics, payloads, "wall_clock_time") == [5] * 4
+    faulty = [event(**extras[0], content_id="[]"), event(**extras[0], user_id="null"), event(**extras[0], more="01")]
+    assert decoded(spark, ingest.inspect_events, faulty, "outcome") == ["bad_field", "missing_field", "malformed"]
+
+
+@given(st.lists(st.sampled_from([*'{}[],: "\\', '"a"', '"a":', '"b":', "1", "-", ".5", "e3", "true", "null", "{}"])))
+def test_the_exact_reader_accepts_what_a_strict_parser_accepts(tokens):
+    payload = '{"a":' + "".join(tokens) + "}"
+    try:
+        expected = {"a": json.loads(payload)["a"]}
+    except ValueError:
+        expected = None
+    fields = read_fields(payload, ["a"])
+    assert (fields and {"a": json.loads(fields["a"])}) == expected
+
+
 def test_dwell_is_cut_toward_zero_or_rejects(spark):
     kept = {"null": None, '"12"': 12, "12.9": 12, "-12.9": -12, "1e3": 1000, "2147483647.9": 2**31 - 1}
     refused = ["2147483648", "-2147483649", "1e999", '"abc"', '""', '"NaN"', '"12d"', "true", "[1]", "{}"]
@@ -117,6 +147,10 @@ def test_feature_values_keep_their_type(spark):
         "0.14285714285714285": (1 / 7, None, "0.1429"),
         "2.0": (2.0, None, "2.0000"),
         "3": (3.0, None, "3"),
+        "12345678901234567890": (12345678901234567890.0, None, "12345678901234567890"),
+        "1e19": (1e19, None, "10000000000000000000.0000"),
+        '{"a": 1, "a": 2}': (None, '{"a":2}', '{"a":2}'),
+        "[" * 2000 + "]" * 2000: (None, *["[" * 2000 + "]" * 2000] * 2),
         '"0.5"': (None, '"0.5"', "0.5"),
         "true": (None, "true", "true"),
         "null": (None, None, "None"),

@@ -42,10 +42,12 @@ def name_list(names: Column) -> Column:
     return F.when(F.array_size(names) > 0, F.array_join(F.sort_array(names), ", ")).otherwise(NO_FEATURES)
 
 
+def shown_number(number: Column) -> Column:
+    return F.format_string("%.4f", number)
+
+
 def shown_value(value: Column) -> Column:
     """A JSON feature value for people: floating-point numbers to four places, objects as JSON, the rest as text."""
     number = payloads.if_number(value)
     is_floating = number.isNotNull() & payloads.if_integer(value).isNull()
-    return F.when(is_floating, F.format_string("%.4f", number)).otherwise(
-        F.coalesce(value.try_cast("string"), F.lit("None"))
-    )
+    return F.when(is_floating, shown_number(number)).otherwise(F.coalesce(value.try_cast("string"), F.lit("None")))

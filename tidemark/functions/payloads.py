@@ -3,8 +3,7 @@
 A field that should be text is read as a string. That is fast, but it turns 7 and {"id": 7} into text too; `is_nested`
 and `if_string` recover the difference. A field whose JSON type carries meaning is read as a variant, which keeps it.
 
-Text beyond the parser's limits counts as malformed: more than 1,000 levels of nesting, a number of more than 1,000
-digits, or a key that is repeated inside a variant.
+The parser has limits, beyond which text looks malformed here. `exact_json` reads the messages that are in doubt.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 # The texts that Spark can make of a JSON value that is not a string.
 _MAYBE_NO_STRING = r'\A([{\["]|(true|false|[-+.\dE]+)\z)'
+# The texts that Spark can make of a number that was written differently.
+_MAYBE_REWRITTEN = r'\A(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
 
 
 def _parse_object(text: Column, object_type: str) -> Column:
@@ -75,6 +76,19 @@ def if_string(payload: Column, name: str, text: Column) -> Column:
     return F.when(~text.rlike(_MAYBE_NO_STRING), text).when(text.isNotNull() & _was_string(payload, name), text)
 
 
+def looks_like_object(text: Column) -> Column:
+    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+
+
+def may_be_rewritten(text: Column) -> Column:
+    return text.rlike(_MAYBE_REWRITTEN)
+
+
+def may_be_long_integer(value: Column) -> Column:
+    """Whether a variant is so large that it no longer shows if it was written as an integer."""
+    return F.abs(value.try_cast("double")) >= float(2**63)
+
+
 def as_int32(text: Column) -> Column:
     """A decimal number cut toward zero; null if the text is anything else or the result needs more than 32 bits."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))

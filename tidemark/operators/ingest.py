@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import payloads
-from tidemark.functions.display import shown_value
+from tidemark.functions.display import shown_number, shown_value
+from tidemark.functions.exact_json import exact_fields
 from tidemark.functions.instants import cut_to_millis, parse_instant, utc_date
+from tidemark.session import ship_library
 
 # The fields of each kind of message.
 EVENT_FIELDS = ("user_id", "content_id", "event_type", "dwell_time_ms", "timestamp")
@@ -33,29 +35,58 @@ def _computed_once(messages: DataFrame, columns: Mapping[str, Column]) -> DataFr
 
 
 def _inspect(
-    messages: DataFrame, fields: Sequence[str], decoded: Mapping[str, Column], variants: Sequence[str] = ()
+    messages: DataFrame,
+    fields: Sequence[str],
+    decoded: Mapping[str, Column],
+    doubts: Iterable[Column] = (),
+    variants: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse each payload's `fields`, as text unless they are among `variants`, and add the `decoded` columns."""
+    """Parse each payload's `fields`, as text unless they are among `variants`, and add the `decoded` columns.
+
+    Spark's parser reads every payload. Only those that it refuses although they look like an object, and those for
+    which one of the `doubts` holds, are read again by the exact reader in Python.
+    """
+    ship_library(messages.sparkSession)
     schema = ", ".join(f"{name} {'variant' if name in variants else 'string'}" for name in fields)
-    parsed = _computed_once(messages, {"fields": payloads.parse_fields(F.col("payload"), schema)})
-    return _computed_once(parsed, decoded).drop("fields")
+    payload = F.col("payload")
+    parsed = _computed_once(messages, {"fields": payloads.parse_fields(payload, schema)})
+    in_doubt = reduce(or_, doubts, F.isnull("fields") & payloads.looks_like_object(payload))
+    checked = parsed.withColumn("exact", exact_fields(F.when(in_doubt, payload), fields))
+    return _computed_once(checked, decoded).drop("fields", "exact")
 
 
-def _field(name: str) -> Column:
+def _parsed(name: str) -> Column:
     return F.col(f"fields.{name}")
 
 
+def _field(name: str) -> Column:
+    return F.expr(f"if(exact IS NULL, fields.{name}, exact.{name}.text)")
+
+
+def _exact(name: str, pattern: str, part: str = "text") -> Column:
+    """A field as the exact reader saw it, if its JSON matches `pattern`."""
+    return F.expr(f"if(exact.{name}.json RLIKE r'{pattern}', exact.{name}.{part}, NULL)")
+
+
+def _either(parsed: Column, exact: Column) -> Column:
+    return F.when(F.isnull("exact"), parsed).otherwise(exact)
+
+
+def _may_be_rewritten(name: str) -> Column:
+    return payloads.may_be_rewritten(_parsed(name))
+
+
 def _is_nested(name: str) -> Column:
-    return payloads.is_nested(F.col("payload"), name, _field(name))
+    return _either(payloads.is_nested(F.col("payload"), name, _parsed(name)), _exact(name, r"^[{\[]").isNotNull())
 
 
 def _string(name: str) -> Column:
-    return payloads.if_string(F.col("payload"), name, _field(name))
+    return _either(payloads.if_string(F.col("payload"), name, _parsed(name)), _exact(name, '^"'))
 
 
 def _outcome(required: Iterable[str], faults: Iterable[Column]) -> Column:
     return (
-        F.when(F.isnull("fields"), "malformed")
+        F.when(F.expr("fields IS NULL AND exact IS NULL"), "malformed")
         .when(reduce(or_, (_field(name).isNull() for name in required), F.lit(False)), "missing_field")
         .when(reduce(or_, faults, F.lit(False)), "bad_field")
         .otherwise(ACCEPTED)
@@ -69,13 +100,14 @@ def inspect_events(messages: DataFrame) -> DataFrame:
     """
     dwell = payloads.as_int32(_field("dwell_time_ms"))
     faults = [_is_nested(name) for name in EVENT_FIELDS if name != "dwell_time_ms"]
+    texts = "user_id", "content_id", "event_type"
     decoded = {
-        **{name: _field(name) for name in ("user_id", "content_id", "event_type")},
+        **{name: _field(name) for name in texts},
         "dwell_time_ms": dwell,
         "event_time": parse_instant(_field("timestamp")),
         "outcome": _outcome(["user_id", "timestamp"], [*faults, _field("dwell_time_ms").isNotNull() & dwell.isNull()]),
     }
-    return _inspect(messages, EVENT_FIELDS, decoded).withColumns(
+    return _inspect(messages, EVENT_FIELDS, decoded, map(_may_be_rewritten, texts)).withColumns(
         {
             "event_time": F.coalesce("event_time", cut_to_millis("arrived_at")),
             "time_is_fallback": F.isnull("event_time"),
@@ -87,7 +119,7 @@ def inspect_metadata(messages: DataFrame) -> DataFrame:
     """Add an `outcome` and the decoded catalogue row to every message."""
     decoded = {name: _field(name) for name in METADATA_FIELDS}
     decoded["outcome"] = _outcome(["content_id"], map(_is_nested, METADATA_FIELDS))
-    return _inspect(messages, METADATA_FIELDS, decoded)
+    return _inspect(messages, METADATA_FIELDS, decoded, map(_may_be_rewritten, METADATA_FIELDS))
 
 
 def inspect_features(messages: DataFrame) -> DataFrame:
@@ -99,24 +131,32 @@ def inspect_features(messages: DataFrame) -> DataFrame:
     names = {name: _string(name) for name in ("entity_id", "feature_name")}
     decoded = {
         **names,
-        "value": _field("feature_value"),
+        "value": _parsed("feature_value"),
+        "exact_value": F.col("exact.feature_value"),
         "computed_at_text": _string("computed_at"),
         "outcome": _outcome(names, (F.coalesce(text, F.lit("")) == "" for text in names.values())),
     }
-    value = F.col("value")
-    number = payloads.if_number(value)
+    value, exact = F.col("value"), F.col("exact_value")
+    exact_number = F.when(exact["json"].rlike(r"^[-\d]"), exact["json"].cast("double"))
+    number = F.coalesce(exact_number, payloads.if_number(value))
+    exact_shown = F.when(exact["json"].rlike(r"^-?\d+[.eE]"), shown_number(exact_number)).otherwise(exact["text"])
     typed = {
         "computed_at": parse_instant(F.col("computed_at_text")),
         "value_double": number,
-        "value_json": F.when(number.isNull(), payloads.canonical_json(value)),
-        "shown": shown_value(value),
+        "value_json": F.when(number.isNull(), F.coalesce(exact["json"], payloads.canonical_json(value))),
     }
-    return _inspect(messages, FEATURE_FIELDS, decoded, variants=["feature_value"]).withColumns(typed).drop("value")
+    shown = F.when(F.col("value_json").startswith("{"), F.col("value_json")).otherwise(shown_value(value))
+    doubts = [payloads.may_be_long_integer(_parsed("feature_value"))]
+    inspected = _inspect(messages, FEATURE_FIELDS, decoded, doubts, variants=["feature_value"])
+    return inspected.withColumns(typed).withColumn("shown", F.coalesce(exact_shown, shown)).drop("value", "exact_value")
 
 
 def inspect_metrics(messages: DataFrame) -> DataFrame:
     """Add an `outcome` and the health fields to every message; a field that is no 64-bit integer is null."""
-    decoded = {name: payloads.if_integer(_field(name)) for name in METRIC_FIELDS}
+    decoded = {
+        name: _either(payloads.if_integer(_parsed(name)), _exact(name, r"^-?\d+$").try_cast("bigint"))
+        for name in METRIC_FIELDS
+    }
     decoded["outcome"] = _outcome([], [])
     return _inspect(messages, METRIC_FIELDS, decoded, variants=METRIC_FIELDS)
 
