@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_logs
 from tests.support.logs import write_logs
 from tests.support.settings import NO_BROADCAST, configured
+from tidemark.operators.balance import FEW_ROWS_SETTING
 from tidemark.session import build_session
 
 
@@ -19,6 +20,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "2",
+        # Even the small tables of the tests are then cut up like large ones.
+        FEW_ROWS_SETTING: "100",
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, for which the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

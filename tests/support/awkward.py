@@ -114,4 +114,18 @@ def awkward_logs(seed: int = 7, events: int = 900) -> dict[str, list[tuple]]:
             typed = _pick(random, [*USERS, "ANN", " ann\t", "\N{NO-BREAK SPACE}u1\N{IDEOGRAPHIC SPACE}", " "], "kiosk")
             for _ in range(random.choice([1, 1, 1, 2])):
                 add("lookup_requests", (seq, clock, typed))
+    logs["event_deliveries"] = _delivered(random, logs["event_messages"], partitions=3)
+    logs["metadata_deliveries"] = _delivered(random, logs["metadata_messages"], partitions=1)
     return logs
+
+
+def _delivered(random: Random, messages: list[tuple], partitions: int) -> list[tuple]:
+    """The messages as deliveries, with offsets that tie across partitions, come again, and come after higher ones."""
+    rows, reached = [], [0] * partitions
+    for seq, clock, key, payload in messages:
+        partition = random.randrange(partitions)
+        reached[partition] += 2
+        offset = 2**33 + reached[partition] - random.choice([0] * 12 + [2, 5, 41])
+        sent_at = clock - timedelta(seconds=random.choice([0, 0, 0, 0.0005, 59, 60, 4000, -90]))
+        rows.append((seq, clock, partition, offset, sent_at, key, payload))
+    return rows

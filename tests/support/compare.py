@@ -12,6 +12,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_SPARK_TYPES = {
+    **{name: name for name in ("string", "double", "timestamp")},
+    "int64": "bigint",
+    "int32": "int",
+    "bool": "boolean",
+    "date32": "date",
+    "decimal128": "decimal",
+}
+
 
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime):
@@ -61,8 +70,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
-    """Check a DataFrame's columns and rows against a statement. Returns the number of rows."""
+    """Check a DataFrame's columns, types and rows against a statement. Returns the number of rows."""
     expected = _run_sql(sql, data_dir)
-    assert frame.columns == expected.column_names
+    assert frame.dtypes == [(field.name, _SPARK_TYPES[str(field.type).partition("[")[0]]) for field in expected.schema]
     assert_same_rows(frame, _tuples(expected))
     return expected.num_rows

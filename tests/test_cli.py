@@ -8,9 +8,12 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tidemark.cli import main
+from tidemark.operators.catalogue import with_category_on_arrival
 from tidemark.operators.features import RECORD_COLUMNS
+from tidemark.operators.ingest import decode_events, decode_metadata
 from tidemark.plans import features_sql, inputs_sql, streams_sql
-from tidemark.sources.outputs import VersionedTable
+from tidemark.sources.outputs import open_table
+from tidemark.sources.topics import FolderTopic
 
 EVENTS = "--events {data}/user_events.parquet"
 METADATA = "--metadata {data}/content_metadata.parquet"
@@ -36,12 +39,12 @@ def test_from_raw_messages_to_a_lookup(spark, run, awkward_dir, tmp_path, capsys
     both = published, "--metrics-topic {out}/metrics"
     run("stream-features --events-from earliest", EVENT_TOPIC, METADATA_TOPIC, *both, ONCE)
     run("stream-store", published, "--output {out}/store --state {out}/store-state --once")
-    stored = VersionedTable.open(spark, f"{tmp_path}/store").read().select(*RECORD_COLUMNS)
+    stored = open_table(spark, f"{tmp_path}/store").read().select(*RECORD_COLUMNS)
     newest = f"""SELECT DISTINCT ON (entity_id, feature_name) * FROM ({streams_sql.STREAM_FEATURE_JOB})
         WHERE entity_id <> '' ORDER BY computed_at DESC"""
     assert_matches_sql(stored, newest, awkward_dir)
 
-    run("lookup --entity ' kiosk '", published)
+    run("lookup --entity ' kiosk ' --store {out}/store")
     run("health", *both)
     run("show --table {out}/store --rows 1")
     printed = capsys.readouterr().out
@@ -50,19 +53,41 @@ def test_from_raw_messages_to_a_lookup(spark, run, awkward_dir, tmp_path, capsys
     assert "only showing top 1 row" in printed
 
 
+def test_the_overview_is_shown_from_its_table(run, capsys):
+    run("stream-overview", FEATURE_TOPIC, METRICS_TOPIC, "--output {out}/overview", ONCE)
+    run("current-health --table {out}/overview")
+    kept = capsys.readouterr().out
+    run("health", FEATURE_TOPIC, METRICS_TOPIC)
+    timeless = [line.strip() for line in capsys.readouterr().out.splitlines() if "|" in line and "fresh" not in line]
+    assert len(timeless) == 6 and all(line in kept for line in timeless)
+
+
+def test_merged_partitions_and_landed_metadata_feed_a_side_job(spark, run, tmp_path):
+    deliveries = (f"--{kind}-deliveries {{data}}/{kind}_deliveries.parquet" for kind in ("event", "metadata"))
+    run("merge-partitions", *deliveries, "--output {out}/merged")
+    run("stream-catalogue --metadata-topic {out}/merged/metadata --output {out}/landed", ONCE)
+    sources = "--events {out}/merged/events?format=messages --metadata {out}/landed/changelog"
+    run("stream-enriched", sources, "--output {out}/enriched --once --state {out}/enriching")
+    events, changelog = (FolderTopic(f"{tmp_path}/merged/{name}").read(spark) for name in ("events", "metadata"))
+    expected = with_category_on_arrival(decode_events(events), decode_metadata(changelog))
+    enriched = spark.read.parquet(f"{tmp_path}/enriched").drop("batch")
+    assert_same_rows(enriched, expected.select(enriched.columns))
+    assert expected.count() > 500
+
+
 def test_the_archive_feeds_a_backfill(spark, run, awkward_dir, tmp_path):
     run("stream-archive", EVENT_TOPIC, "--output {out}/archive", ONCE)
     run("query --name ingest_metadata --data {data} --output {out}/metadata")
     run("backfill --events {out}/archive/events --metadata {out}/metadata --output {out}/history")
     expected = inputs_sql.streamed_where() + inputs_sql.features_where("true")
-    assert_matches_sql(VersionedTable.open(spark, f"{tmp_path}/history").read(), expected, awkward_dir)
+    assert_matches_sql(open_table(spark, f"{tmp_path}/history").read(), expected, awkward_dir)
 
 
 def test_decoding_and_encoding_again_loses_no_message(spark, run, awkward_dir, tmp_path):
     run("decode-features", FEATURE_TOPIC, "--output {out}/records")
     run("encode-features --records {out}/records --output {out}/messages")
     valid = f"WITH {inputs_sql.FEATURE_MESSAGES} SELECT arrival_seq FROM sent_features WHERE is_valid"
-    encoded = VersionedTable.open(spark, f"{tmp_path}/messages").read()
+    encoded = open_table(spark, f"{tmp_path}/messages").read()
     assert_same_rows(encoded.select("arrival_seq"), sql_rows(valid, awkward_dir))
 
 
@@ -83,6 +108,7 @@ def test_a_long_enough_delay_gives_the_batch_values(spark, run, awkward_dir, tmp
         ("stream-revisions", "--grace 60", EVENTS, ONCE),
         ("stream-affinity", "--files-per-batch 2", EVENTS, METADATA, ONCE),
         ("stream-health", FEATURE_TOPIC, METRICS_TOPIC, ONCE),
+        ("stream-lookups", FEATURE_TOPIC, "--requests {data}/lookup_requests.parquet --store {out}/store", ONCE),
         ("user-features", EVENT_TOPIC),
         ("affinity", EVENTS, METADATA),
         ("daily-load", EVENTS, "--through 2025-03-08"),

@@ -7,13 +7,15 @@ import logging
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tidemark.functions.instants import falls_on
 from tidemark.jobs import features, logs, store
 from tidemark.operators.ingest import inspect_events
 from tidemark.plans import features_sql, inputs, inputs_sql, lateness_sql, store_sql, streams_sql
-from tidemark.sources.outputs import VersionedTable
+from tidemark.sources.outputs import open_table
 from tidemark.sources.tables import EVENT_MESSAGES, FEATURE_MESSAGES
 
 FIRST_DAY = date(2025, 3, 8)
@@ -33,13 +35,23 @@ def test_recomputing_reports_what_it_read_and_replaces_its_table(spark, awkward_
     assert f"read {table.agg(F.sum('events')).first()[0]} usable events from 900 messages" in caplog.text
 
 
-def test_a_backfill_replaces_the_dates_it_writes_and_no_others(spark, awkward_dir, tmp_path):
-    events, changelog = inputs.events(spark, awkward_dir), inputs.changelog(spark, awkward_dir)
-    last_day = F.expr("event_time >= timestamp'2025-03-10 00:00:00Z'")
-    wrong = events.withColumn("user_id", F.when(last_day, "nobody").otherwise(F.col("user_id")))
-    features.backfill(wrong, changelog, str(tmp_path))
-    table = features.backfill(events.where(last_day), changelog, str(tmp_path))
-    assert_matches_sql(table, features_sql.FEATURE_BACKFILL_JOB, awkward_dir)
+@pytest.mark.parametrize("day", [FIRST_DAY, date(2025, 3, 9), date(2025, 3, 10)])
+def test_a_backfill_of_one_date_mends_it_and_leaves_the_others(spark, small_dir, tmp_path, day):
+    events, changelog = inputs.events(spark, small_dir), inputs.changelog(spark, small_dir)
+    is_morning = F.expr(f"event_time BETWEEN timestamp'{day} 00:00:00Z' AND timestamp'{day} 12:00:00Z'")
+    wrong = events.withColumn("user_id", F.when(is_morning, "nobody").otherwise(F.col("user_id")))
+    assert not features.backfill(wrong, changelog, str(tmp_path)).where("entity_id = 'nobody'").isEmpty()
+    table = features.backfill(events, changelog, str(tmp_path), dates=(day, day))
+    assert_matches_sql(table, features_sql.FEATURE_BACKFILL_JOB, small_dir)
+
+
+def test_one_day_of_events_is_not_taken_for_the_whole_history(spark, small_dir, tmp_path):
+    events, changelog = inputs.events(spark, small_dir), inputs.changelog(spark, small_dir)
+    for _ in range(2):
+        features.backfill(events, changelog, str(tmp_path))
+    with pytest.raises(ValueError, match="name the parts"):
+        features.backfill(events.where(falls_on(F.col("event_time"), FIRST_DAY)), changelog, str(tmp_path))
+    assert_matches_sql(open_table(spark, str(tmp_path)).read(), features_sql.FEATURE_BACKFILL_JOB, small_dir)
 
 
 def test_daily_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_path):
@@ -59,7 +71,7 @@ def test_correcting_twice_doubles_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         corrections = features.correct_late_windows(events, changelog, str(tmp_path))
     assert_matches_sql(corrections, lateness_sql.LATE_WINDOW_CORRECTION, awkward_dir)
-    quarantine = VersionedTable.open(spark, f"{tmp_path}/quarantine").read()
+    quarantine = open_table(spark, f"{tmp_path}/quarantine").read()
     assert_matches_sql(quarantine, streams_sql.STREAM_LATE_QUARANTINE, awkward_dir)
 
 
@@ -77,7 +89,7 @@ def test_rejected_messages_are_kept_unchanged(spark, awkward_dir, tmp_path):
     expected = f"""WITH {inputs_sql.EVENT_MESSAGES}
         SELECT 'e' AS source, event_messages.*, outcome FROM event_messages JOIN sent_events USING (arrival_seq)
         WHERE outcome <> 'accepted'"""
-    assert assert_matches_sql(VersionedTable.open(spark, str(tmp_path)).read(), expected, awkward_dir) > 0
+    assert assert_matches_sql(open_table(spark, str(tmp_path)).read(), expected, awkward_dir) > 0
 
 
 def test_encoded_messages_are_stored_in_arrival_order_by_key(spark, awkward_dir, tmp_path):

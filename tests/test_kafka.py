@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -15,22 +18,34 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.logs import at, frame
+from tidemark.jobs.logs import compact_log
+from tidemark.operators.ingest import decode_metadata
 from tidemark.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tidemark.streaming.runner import running
+from tidemark.streaming.runner import catch_up
+from tidemark.streaming.upserts import catalogue_job, catalogue_table, landed_changelog
 from tidemark.streaming.windows import feature_job
 
 
 @pytest.fixture
 def broker(spark, tmp_path, monkeypatch):
-    """A made-up broker: the folder that `kafka.bootstrap.servers` names, with a JSON file of records per write."""
+    """A made-up broker: the folder that `kafka.bootstrap.servers` names, with a JSON file of records per write.
+
+    A record is a key and a value, and perhaps a partition and its timestamp in seconds after noon. Every partition's
+    offsets start at the same number, just below a power of two.
+    """
     noon = at("12:00")
 
     def records(options):
+        offsets = defaultdict(lambda: count(2**21 - 2))
+
+        def stored(key, value, partition=0, seconds=0):
+            texts = (text and text.encode() for text in (key, value))
+            return *texts, partition, next(offsets[partition]), noon + timedelta(seconds=seconds)
+
         files = sorted(Path(options["kafka.bootstrap.servers"]).glob(f"{options['subscribe']}.*"))
-        sent = [record for file in files for record in json.loads(file.read_text())]
-        return [(*(text and text.encode() for text in record), offset, noon) for offset, record in enumerate(sent)]
+        return [stored(*record) for file in files for record in json.loads(file.read_text())]
 
     class Client(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -61,7 +76,7 @@ def broker(spark, tmp_path, monkeypatch):
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, offset bigint, timestamp timestamp"
+            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
         def reader(self, schema):
             return Client(self.options)
@@ -89,10 +104,35 @@ def test_a_key_is_sent_in_order_and_read_back_in_that_order(spark, broker):
     topic = KafkaTopic(str(broker), "values")
     messages = frame(spark, [("zoë", str(n), n) for n in (3, 1, 2, 0)], "message_key string, payload string, n int")
     topic.publish(messages.repartition(3), "n", batch_id=0)
-    read = topic.read(spark).orderBy("arrival_seq").drop("arrival_seq")
+    read = topic.read(spark).orderBy("arrival_seq").select("arrived_at", "message_key", "payload")
     assert rows_of(read) == [(at("12:00"), "zoë", str(n)) for n in range(4)]
 
 
+def versions(numbers, seconds):
+    """The same versions of three items, one item in each partition."""
+    return json.dumps(
+        [
+            (item, json.dumps({"content_id": item, "category": str(number)}), partition, second)
+            for number, second in zip(numbers, seconds, strict=True)
+            for partition, item in enumerate("abc")
+        ]
+    )
+
+
+def test_tied_and_backward_timestamps_lose_nothing_and_keep_each_partition_in_order(spark, broker):
+    topic, compacted = KafkaTopic(str(broker), "items"), f"{broker}/compacted"
+    changelog, table = landed_changelog(spark, f"{broker}/changelog"), catalogue_table(spark, f"{broker}/catalogue")
+    for name, numbers, seconds in (("items.0", [0, 1, 2, 3], [0, 9, 9, -5]), ("items.1", [4, 5], [9, -60])):
+        (broker / name).write_text(versions(numbers, seconds))
+        catch_up(catalogue_job(spark, topic, changelog, table, f"{broker}/state"), trigger_seconds=1)
+        sent = [(item, str(number)) for item in "abc" for number in range(numbers[-1] + 1)]
+        for log in (changelog.read(), decode_metadata(topic.read(spark))):
+            assert rows_of(log.orderBy("content_id", "arrival_seq").select("content_id", "category")) == sent
+            assert log.select("arrival_seq").distinct().count() == len(sent)
+        for newest in (table.read(), decode_metadata(compact_log(topic.read(spark), compacted))):
+            assert_same_rows(newest.select("content_id", "category"), [(item, str(numbers[-1])) for item in "abc"])
+
+
 def test_the_main_job_between_topics(spark, broker):
     def click(time):
         fields = {"user_id": "u", "content_id": "c", "event_type": "click", "timestamp": f"2024-01-01T{time}Z"}
@@ -101,9 +141,7 @@ def test_the_main_job_between_topics(spark, broker):
     (broker / "metadata.0").write_text(json.dumps([("c", '{"content_id": "c", "category": "News"}'), ("c", None)]))
     (broker / "events.0").write_text(json.dumps([click("10:59:00"), click("11:00:30"), click("10:58:00")]))
     topics = [KafkaTopic(str(broker), name) for name in ("events", "metadata", "features", "metrics")]
-    with running(feature_job(spark, *topics, f"{broker}/state"), trigger_seconds=1) as queries:
-        for query in queries:
-            query.processAllAvailable()
+    catch_up(feature_job(spark, *topics, f"{broker}/state"), trigger_seconds=1)
 
     values = {row.message_key: json.loads(row.payload)["feature_value"] for row in topics[2].read(spark).collect()}
     user_values = {"u:click_rate": 1.0, "u:avg_dwell_time": 0.0, "u:category_affinity_score": {"News": 1}}

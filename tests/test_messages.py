@@ -92,7 +92,8 @@ def test_numbers_become_their_text_as_written(spark):
 
 
 def test_no_parser_limit_rejects_a_valid_message(spark):
-    extras = [{"extra": "[" * depth + "]" * depth} for depth in (998, 50_000)] + [{"extra": "1" * 5001}, {"k" * 50_001: "1"}]
+    extras = [{"extra": "[" * depth + "]" * depth} for depth in (998, 50_000)]
+    extras += [{"extra": "1" * 5001}, {"k" * 50_001: "1"}]
     payloads = [event(**extra, dwell_time_ms="7.9", wall_clock_time="5") for extra in extras]
     assert decoded(spark, ingest.decode_events, payloads, "user_id", "dwell_time_ms") == [("u", 7)] * 4
     assert decoded(spark, ingest.decode_metrics, payloads, "wall_clock_time") == [5] * 4

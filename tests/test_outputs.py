@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tidemark.session import shared_folder
 from tidemark.sources.files import Journal
-from tidemark.sources.outputs import BatchLog, Split, VersionedTable
+from tidemark.sources.outputs import BatchLog, KeyedTable, Merge, Split, VersionedTable, open_table
 
 SCHEMA = "id bigint, n bigint"
 
@@ -50,7 +50,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(failing(spark), step="second")
     assert table.note() == {"step": "first"}
-    assert_same_rows(VersionedTable.open(spark, str(tmp_path)).read(), [(1, 1)])
+    assert_same_rows(open_table(spark, str(tmp_path)).read(), [(1, 1)])
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
@@ -73,7 +73,7 @@ def test_a_merge_can_empty_a_part(spark, tmp_path):
 def test_parts_cannot_be_mixed_with_those_of_another_split(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), SCHEMA, by_tens()).replace(ones(spark, 1))
     with pytest.raises(ValueError, match="different split"):
-        VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_key(spark, "id")).merge(ones(spark, 1), add_up)
+        VersionedTable(spark, str(tmp_path), SCHEMA, Split.by_key("id", 8)).merge(ones(spark, 1), add_up)
 
 
 def test_a_writer_expires_only_its_own_unused_files(spark, tmp_path):
@@ -87,6 +87,26 @@ def test_a_writer_expires_only_its_own_unused_files(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 4), (11, 1)])
 
 
+def test_an_upsert_writes_its_own_rows_and_small_layers_are_compacted(spark, tmp_path):
+    def stored_rows():
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/data").count()
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, Merge(["id"], summed=["n"]))
+    table.upsert(spark.range(200_000).selectExpr("id", "1 AS n"))
+    forty = ones(spark, *range(40))
+    table.upsert(forty)
+    assert stored_rows() == 200_040
+    with pytest.raises(Exception, match="made-up failure"):
+        table.upsert(failing(spark))
+    for _ in range(8):
+        table.upsert(forty)
+    # The eighth small layer went straight into a compacted one, so that no version needs it.
+    assert stored_rows() == 200_360 and table.changes().count() == 200_080
+    assert_same_rows(open_table(spark, str(tmp_path)).read().groupBy("n").count(), [(1, 199_960), (10, 40)])
+    assert_same_rows(table.read(version=2).where("n > 1"), [(key, 2) for key in range(40)])
+    assert_same_rows(table.read_key(F.lit(7).cast("bigint")), [(7, 10)])
+
+
 def test_a_journal_entry_is_never_overwritten(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.add(3, {"a": 1})

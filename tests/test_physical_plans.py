@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidemark import cli
 from tidemark.operators.store import features_of
 from tidemark.plans import catalogue, features, inputs, lateness, messages, models
 
@@ -31,9 +32,14 @@ def test_user_features_prune_filter_and_shuffle_once(spark, small_dir, plan_of):
     assert shuffles(plan) == [["user_id", "window_end"]]
 
 
-def test_each_payload_is_parsed_once_and_in_the_jvm(spark, small_dir, plan_of):
+def test_each_payload_is_parsed_once_and_only_doubtful_ones_reach_python(spark, small_dir, plan_of):
     plan = plan_of(messages.ingest_events(spark, small_dir).where("user_id != '' AND NOT time_is_fallback"))
-    assert plan.count("from_json(StructField(body") == 1 and "Python" not in plan
+    assert plan.count("from_json(StructField(body") == 1 and plan.count("read(CASE WHEN") == 1
+    assert "BatchEvalPython" not in plan
+
+
+def test_sliding_windows_are_summed_from_panes(spark, small_dir, plan_of):
+    assert "Expand" not in plan_of(features.content_engagement_rate(spark, small_dir))
 
 
 @pytest.mark.parametrize("query", [catalogue.enrich_as_of_arrival, catalogue.enrich_from_snapshot])
@@ -59,3 +65,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 
 def test_a_single_lookup_reaches_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(entity_id,guest)" in plan_of(features_of(inputs.records(spark, small_dir), " guest\t"))
+
+
+def test_the_lookup_command_reads_one_bucket_with_a_pushed_filter(spark, small_dir, tmp_path, plan_of, monkeypatch):
+    printed, store = [], f"--store={tmp_path}/store"
+    folders = f"--feature-topic={small_dir}/feature_messages.parquet", f"--state={tmp_path}/state"
+    cli.main(["stream-store", "--once", *folders, f"--output={tmp_path}/store"], spark)
+    monkeypatch.setattr(cli, "_print", lambda result, rows: printed.append(result))
+    cli.main(["lookup", store, "--entity= guest\t"], spark)
+    assert "EqualTo(entity_id,guest)" in plan_of(printed[0])
+    assert len({file.split("/")[-2] for file in printed[0].inputFiles()}) == 1

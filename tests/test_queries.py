@@ -9,7 +9,9 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 from tests.support.settings import NO_BROADCAST, configured
+from tidemark.definitions import DAY
 from tidemark.plans.registry import named_queries
+from tidemark.streaming.replay import STEP_SETTING
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -17,6 +19,50 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
+# The columns of the queries that have no statement to take them from.
+SCHEMAS = {
+    "publish_feature_messages": "arrival_seq bigint, message_key string, computed_at_text string, payload string",
+    "metrics_replay": (
+        "arrival_seq bigint, late_events_dropped bigint, current_watermark bigint, wall_clock_time bigint"
+    ),
+    "store_listing_job": (
+        "entity_id string, feature_name string, list_position bigint, value_double double, value_json string,"
+        " computed_at string, shown string"
+    ),
+    "approx_active_entities": "arrival_hour timestamp, updates bigint, entities_24h bigint, entities_ever bigint",
+    "approx_content_audience": "content_id string, window_end timestamp, events bigint, users bigint",
+    "approx_feature_quantiles": "feature_name string, pct int, entities bigint, estimate double",
+    "approx_hot_keys": "key_kind string, entity_id string, estimated_events bigint, total_events bigint",
+    "approx_lateness_quantiles": (
+        "arrival_hour timestamp, events bigint, over_30s bigint, max_ms bigint, p50_ms bigint, p90_ms bigint,"
+        " p95_ms bigint, p99_ms bigint"
+    ),
+    "live_broker_feature_job": "topic string, message_key string, payload string",
+    "stream_content_engagement": (
+        "content_id string, window_end timestamp, events bigint, views bigint, likes_shares bigint,"
+        " engagement_rate double"
+    ),
+    "stream_metrics_job": (
+        "arrival_seq bigint, late_events_dropped bigint, current_watermark bigint, wall_clock_time bigint"
+    ),
+    "click_model": "arrival_seq bigint, click_rate double, avg_dwell_time double, clicked boolean, probability double",
+    "content_recommender": "user_id string, place int, content_id string, score double",
+    "engagement_forecast": "content_id string, views bigint, actual_rate double, predicted_rate double",
+    "user_affinity_segments": "user_id string, top_category string, segment int, distance double",
+}
+REPLAYED = [
+    "stream_feature_job",
+    "stream_feature_job_out_of_order",
+    "stream_start_from_latest",
+    "live_broker_feature_job",
+    "stream_metrics_job",
+    "stream_serving_table_job",
+    "stream_user_features",
+    "stream_content_engagement",
+    "stream_late_quarantine",
+    "stream_allowed_lateness",
+    "stream_enrich_events",
+]
 
 
 def check_side_by_side(request, spark, data_dir):
@@ -27,7 +73,10 @@ def check_side_by_side(request, spark, data_dir):
 
     def check(name):
         result = QUERIES[name](spark, data_dir)
-        return assert_matches_sql(result, STATEMENTS[name], data_dir) if STATEMENTS[name] else result.count()
+        if STATEMENTS[name]:
+            return assert_matches_sql(result, STATEMENTS[name], data_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == SCHEMAS[name]
+        return result.count()
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -50,6 +99,12 @@ def on_empty_data(request, spark, empty_dir):
     return check_side_by_side(request, spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def in_several_steps(request, spark, awkward_dir):
+    with configured(spark, {STEP_SETTING: str(2 * DAY)}):
+        return check_side_by_side(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_ordinary_data(on_ordinary_data, name):
     on_ordinary_data[name].result()
@@ -63,3 +118,8 @@ def test_awkward_data_without_broadcasts(on_awkward_data, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_data(on_empty_data, name):
     assert on_empty_data[name].result() == 0 or name in EXACT
+
+
+@pytest.mark.parametrize("name", REPLAYED)
+def test_a_log_in_unordered_files_is_replayed_in_several_steps(in_several_steps, name):
+    assert in_several_steps[name].result() > 0

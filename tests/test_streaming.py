@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -12,9 +13,11 @@ from tests.support.awkward import awkward_logs
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.logs import add_file, at
 from tests.support.settings import configured
-from tidemark.definitions import FeatureSpec, Windowing
+from tidemark.definitions import DAY, FeatureSpec, Windowing
+from tidemark.operators.balance import DEFAULT_FEW_ROWS, FEW_ROWS_SETTING
+from tidemark.operators.catalogue import current_catalogue
 from tidemark.operators.features import RECORD_COLUMNS
-from tidemark.operators.health import hourly_health
+from tidemark.operators.health import hourly_health, shown_overview
 from tidemark.operators.ingest import decode_events, decode_metadata, decode_metrics, inspect_features
 from tidemark.operators.skew import on_time_records
 from tidemark.plans import inputs, inputs_sql, streams, streams_sql
@@ -22,7 +25,7 @@ from tidemark.plans.lateness import metrics_replay
 from tidemark.sources import tables
 from tidemark.sources.files import Location
 from tidemark.sources.topics import FolderTopic
-from tidemark.streaming import events, late, upserts, windows
+from tidemark.streaming import events, late, upserts, viewer, windows
 from tidemark.streaming.replay import STEP_SETTING, in_steps
 from tidemark.streaming.runner import drain, run_forever
 
@@ -149,14 +152,95 @@ def test_user_features_from_a_backlog_taken_one_file_at_a_time(rig, awkward_dir)
     stream = tables.USER_EVENTS.stream(rig.spark, f"{rig.folder}/user_events.parquet", files_per_batch=1)
     drain(windows.user_features_job(stream, log, rig.state))
     assert_matches_sql(log.read(), streams_sql.STREAM_USER_FEATURES, awkward_dir)
-    assert Location(rig.spark, f"{rig.state}/stamped").names() == ["batch=000000000004"]
+    assert Location(rig.spark, f"{rig.state}/stamped").names() == []
 
 
-@pytest.mark.parametrize("name", ["stream_user_features", "stream_start_from_latest"])
-def test_a_long_log_in_unordered_files_is_replayed_in_steps(spark, awkward_dir, name):
-    with configured(spark, {STEP_SETTING: "20000"}):
-        assert len(list(in_steps(spark, tables.USER_EVENTS, tables.USER_EVENTS.path_in(awkward_dir)))) > 1
-        assert_matches_sql(getattr(streams, name)(spark, awkward_dir), getattr(streams_sql, name.upper()), awkward_dir)
+def test_runs_that_end_leave_no_stamped_events(rig):
+    for _ in rig.pieces(2):
+        drain(rig.feature_job())
+        assert Location(rig.spark, f"{rig.state}/stamped").names() == []
+
+
+def test_replay_steps_follow_the_clock_and_hold_every_row_once(spark, awkward_dir):
+    with configured(spark, {STEP_SETTING: str(DAY)}):
+        steps = in_steps(spark, awkward_dir, tables.USER_EVENTS)
+        fed = [sorted(rows_of(tables.USER_EVENTS.read_from(spark, folder))) for folder in steps]
+    assert len(fed) == len({row[1].date() for row in LOGS["user_events"]})
+    assert all(rows == LOGS["user_events"][: len(rows)] for rows in fed) and fed[-1] == LOGS["user_events"]
+
+
+def test_a_file_is_read_however_old_it_is(rig, awkward_dir):
+    table = upserts.store_table(rig.spark, rig.out)
+    for number, piece in enumerate((LOGS["feature_records"][:200], LOGS["feature_records"][200:])):
+        add_file(rig.folder, "feature_records", piece)
+        os.utime(max(rig.folder.glob("feature_records.parquet/*")), (at("12:00").timestamp() - number * 400 * DAY,) * 2)
+        drain(upserts.store_job(rig.stream(tables.FEATURE_RECORDS), table, rig.state))
+    assert_matches_sql(table.read(), streams_sql.STREAM_STORE_UPSERT, awkward_dir)
+
+
+def test_an_hour_closes_while_all_events_are_from_before_the_epoch(rig):
+    times = [at(clock).replace(year=1960) for clock in ("10:10", "11:00:30")]
+    add_file(rig.folder, "user_events", [(n, at("12:00"), "u", None, "click", 4, times[n]) for n in range(2)])
+    hour_end = at("11:00").replace(year=1960)
+    assert rows_of(streams.stream_user_features(rig.spark, str(rig.folder))) == [("u", hour_end, 1, 1.0, 4.0)]
+
+
+def test_a_quiet_batch_takes_few_spark_jobs(rig):
+    jobs, tracker = [], rig.spark.sparkContext.statusTracker()
+
+    def counted(batch, batch_id):
+        rig.spark.sparkContext.setJobGroup(f"{rig.state}-{batch_id}", "")
+        stage.handle(batch, batch_id)
+        jobs.append(len(tracker.getJobIdsForGroup(f"{rig.state}-{batch_id}")))
+
+    add_file(rig.folder, "metadata_messages", LOGS["metadata_messages"])
+    with configured(rig.spark, {FEW_ROWS_SETTING: str(DEFAULT_FEW_ROWS)}):
+        for start in (0, 200):
+            add_file(rig.folder, "event_messages", LOGS["event_messages"][start : start + 200])
+            stage = rig.feature_job()[0]
+            drain([replace(stage, handle=counted)])
+    assert 0 < jobs[1] <= 12
+
+
+def test_the_catalogue_and_its_changelog(rig, awkward_dir):
+    log, table = upserts.landed_changelog(rig.spark, f"{rig.out}-log"), upserts.catalogue_table(rig.spark, rig.out)
+    rig.run(lambda: upserts.catalogue_job(rig.spark, rig.topic(tables.METADATA_MESSAGES), log, table, rig.state))
+    for catalogue in (table.read(), current_catalogue(log.read())):
+        columns = "content_id", "arrival_seq", "arrived_at", "category", "creator_id", "publish_timestamp", "versions"
+        assert_matches_sql(catalogue.select(*columns), streams_sql.STREAM_CATALOGUE_JOB, awkward_dir)
+
+
+def test_the_viewer_jobs_survive_a_crash_in_every_step(rig, awkward_dir):
+    store = upserts.store_table(rig.spark, rig.out, displayed=True)
+    answers, refreshes = viewer.answer_log(rig.spark, f"{rig.out}-a"), viewer.refresh_table(rig.spark, f"{rig.out}-r")
+    logs = tables.FEATURE_MESSAGES, tables.METRIC_MESSAGES
+    with configured(rig.spark, {STEP_SETTING: str(2 * DAY)}):
+        for fed in in_steps(rig.spark, awkward_dir, *logs, tables.LOOKUP_REQUESTS):
+            features, metrics = (inputs.topic(log, fed) for log in logs)
+            requests = tables.LOOKUP_REQUESTS.stream_from(rig.spark, fed)
+            lookups = viewer.lookup_job(features, requests, store, answers, rig.state)
+            for stage in lookups + viewer.overview_job(rig.spark, features, metrics, refreshes, rig.state):
+                with pytest.raises(StreamingQueryException, match="made-up crash"):
+                    drain([dying(stage)])
+                drain([stage])
+    assert len(answers.batches()) > 1
+    assert_matches_sql(answers.read(), streams_sql.STREAM_LOOKUP_JOB, awkward_dir)
+    assert_matches_sql(shown_overview(refreshes.read()), streams_sql.STREAM_HEALTH_OVERVIEW_JOB, awkward_dir)
+
+
+def test_a_refresh_that_spans_two_batches_is_recorded_once(rig):
+    table, topics = viewer.refresh_table(rig.spark, rig.out), (rig.topic(tables.FEATURE_MESSAGES), rig.metrics)
+    for seq, clock in enumerate(("10:00:01.5", "09:58:00")):
+        payload = json.dumps({"entity_id": "u", "feature_name": ("click_rate", "engagement_rate")[seq]})
+        add_file(rig.folder, "feature_messages", [(seq, at(clock), None, payload)])
+        drain(viewer.overview_job(rig.spark, *topics, table, rig.state))
+    shown = at("10:00:02"), 2, 1, 2, "click_rate, engagement_rate", "0s", "2m", "Awaiting", 0, None
+    assert rows_of(shown_overview(table.read())) == [shown]
+
+
+def test_the_metrics_job_keeps_count_and_watermark_across_a_crash(rig, awkward_dir):
+    rig.run(lambda: late.metrics_job(rig.spark, rig.topic(), rig.metrics, rig.state))
+    assert_same_rows(decode_metrics(rig.metrics.read(rig.spark)).drop("arrived_at"), expected_metrics(awkward_dir))
 
 
 def test_windows_that_were_due_at_a_stop_come_out_without_new_input(rig, awkward_dir):

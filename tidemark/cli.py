@@ -18,15 +18,22 @@ from tidemark.jobs import features as feature_jobs
 from tidemark.jobs import logs as log_jobs
 from tidemark.jobs import store as store_jobs
 from tidemark.operators import ingest
-from tidemark.operators.health import overview
-from tidemark.operators.store import features_of
+from tidemark.operators.health import overview, shown_overview
 from tidemark.plans.registry import named_queries
 from tidemark.session import build_session
-from tidemark.sources.outputs import VersionedTable
-from tidemark.sources.tables import CONTENT_METADATA, FEATURE_RECORDS, USER_EVENTS
+from tidemark.sources.outputs import VersionedTable, open_table
+from tidemark.sources.tables import (
+    CONTENT_METADATA,
+    EVENT_DELIVERIES,
+    FEATURE_RECORDS,
+    LOOKUP_REQUESTS,
+    METADATA_DELIVERIES,
+    USER_EVENTS,
+    InputTable,
+)
 from tidemark.sources.topics import Start, Topic, open_topic
 from tidemark.streaming import events as event_jobs
-from tidemark.streaming import late, upserts, windows
+from tidemark.streaming import late, upserts, viewer, windows
 from tidemark.streaming.runner import TRIGGER_SECONDS, Stage, drain, run_forever
 
 
@@ -54,9 +61,13 @@ def _topic(about: str) -> dict[str, Any]:
 
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "events": _path("Parquet file or folder of decoded events"),
-    "metadata": _path("Parquet file or folder of the decoded metadata changelog"),
+    "events": _path("Parquet file or folder of decoded events; for a stream also a topic"),
+    "metadata": _path("Parquet file or folder of the decoded metadata changelog; for a stream also a topic"),
     "records": _path("Parquet file or folder of decoded feature records"),
+    "requests": _path("Parquet file or folder of lookup requests"),
+    "event_deliveries": _path("Parquet file or folder of the partitioned event topic as it was delivered"),
+    "metadata_deliveries": _path("Parquet file or folder of the metadata topic as it was delivered"),
+    "store": _path("folder of the table that stream-store or stream-lookups keeps"),
     "data": _path("folder that holds the logs as NAME.parquet"),
     "table": _path("folder of a versioned table"),
     "output": _path("folder to write to"),
@@ -72,6 +83,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "spec": {"flag": "--delay", "type": _spec, "default": STANDARD, "metavar": "SECONDS", "help": "watermark delay"},
     "grace": {"type": int, "default": late.GRACE_SECONDS, "metavar": "SECONDS", "help": "how long closed hours stay"},
     "through": {"type": _day, "default": "yesterday", "metavar": "DATE", "help": "the last complete day (yesterday)"},
+    "dates": {"type": _day, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "write only these dates"},
     "entity": {"required": True, "help": "a user or content id"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "version": {"type": int, "help": "an earlier version instead of the newest"},
@@ -124,7 +136,7 @@ def stream_enriched(
     spark: SparkSession, events: str, metadata: str, output: str, state: str, files_per_batch: int | None
 ) -> list[Stage]:
     """Append each event with its category from the live changelog."""
-    streams = USER_EVENTS.stream(spark, events, files_per_batch), CONTENT_METADATA.stream(spark, metadata)
+    streams = _live_events(spark, events, files_per_batch), _live_changelog(spark, metadata)
     return event_jobs.enrichment_job(*streams, event_jobs.enriched_log(spark, output), state)
 
 
@@ -139,7 +151,7 @@ def stream_serving_table(
     files_per_batch: int | None,
 ) -> list[Stage]:
     """Keep a table of each entity's features from its newest closed window."""
-    streams = USER_EVENTS.stream(spark, events, files_per_batch), CONTENT_METADATA.stream(spark, metadata)
+    streams = _live_events(spark, events, files_per_batch), _live_changelog(spark, metadata)
     return windows.serving_table_job(*streams, windows.serving_table(spark, output), state, spec)
 
 
@@ -148,7 +160,7 @@ def stream_user_features(
     spark: SparkSession, events: str, output: str, state: str, spec: FeatureSpec, files_per_batch: int | None
 ) -> list[Stage]:
     """Append click rate and average dwell time as each hour closes."""
-    stream = USER_EVENTS.stream(spark, events, files_per_batch)
+    stream = _live_events(spark, events, files_per_batch)
     return windows.user_features_job(stream, windows.user_feature_log(spark, output), state, spec)
 
 
@@ -157,7 +169,7 @@ def stream_engagement(
     spark: SparkSession, events: str, output: str, state: str, spec: FeatureSpec, files_per_batch: int | None
 ) -> list[Stage]:
     """Append sliding-window engagement on a watermark that moves once per micro-batch."""
-    stream = USER_EVENTS.stream(spark, events, files_per_batch)
+    stream = _live_events(spark, events, files_per_batch)
     return windows.engagement_job(stream, windows.engagement_log(spark, output), state, spec)
 
 
@@ -166,7 +178,7 @@ def stream_quarantine(
     spark: SparkSession, events: str, output: str, state: str, spec: FeatureSpec, files_per_batch: int | None
 ) -> list[Stage]:
     """Append the events that arrive after one of their windows has closed."""
-    stream = USER_EVENTS.stream(spark, events, files_per_batch)
+    stream = _live_events(spark, events, files_per_batch)
     return late.quarantine_job(stream, late.quarantine_log(spark, output), state, spec)
 
 
@@ -181,7 +193,7 @@ def stream_revisions(
     files_per_batch: int | None,
 ) -> list[Stage]:
     """Append the user features as each hour closes, and again for each late event within a grace period."""
-    stream = USER_EVENTS.stream(spark, events, files_per_batch)
+    stream = _live_events(spark, events, files_per_batch)
     return late.allowed_lateness_job(stream, late.revision_log(spark, output), state, spec, grace)
 
 
@@ -190,7 +202,7 @@ def stream_affinity(
     spark: SparkSession, events: str, metadata: str, output: str, state: str, files_per_batch: int | None
 ) -> list[Stage]:
     """Keep hourly category counts current against a fixed catalogue."""
-    inputs = USER_EVENTS.stream(spark, events, files_per_batch), _read(spark, CONTENT_METADATA, metadata)
+    inputs = _live_events(spark, events, files_per_batch), _read(spark, CONTENT_METADATA, metadata)
     return upserts.running_affinity_job(*inputs, upserts.affinity_table(spark, output), state)
 
 
@@ -198,7 +210,32 @@ def stream_affinity(
 def stream_store(spark: SparkSession, feature_topic: Topic, output: str, state: str) -> list[Stage]:
     """Keep a table of the last record of each entity and feature."""
     stream = ingest.decode_features(feature_topic.stream(spark))
-    return upserts.store_job(stream, upserts.store_table(spark, output), state)
+    return upserts.store_job(stream, upserts.store_table(spark, output, displayed=True), state)
+
+
+@command
+def stream_lookups(
+    spark: SparkSession, feature_topic: Topic, requests: str, store: str, output: str, state: str
+) -> list[Stage]:
+    """Keep the store, and append the answer to each request as it is made."""
+    outputs = upserts.store_table(spark, store, displayed=True), viewer.answer_log(spark, output)
+    return viewer.lookup_job(feature_topic, LOOKUP_REQUESTS.stream(spark, requests), *outputs, state)
+
+
+@command
+def stream_catalogue(spark: SparkSession, metadata_topic: Topic, output: str, state: str) -> list[Stage]:
+    """Land valid metadata in OUTPUT/changelog, and keep each item's last row in OUTPUT/catalogue."""
+    changelog = upserts.landed_changelog(spark, f"{output}/changelog")
+    table = upserts.catalogue_table(spark, f"{output}/catalogue")
+    return upserts.catalogue_job(spark, metadata_topic, changelog, table, state)
+
+
+@command
+def stream_overview(
+    spark: SparkSession, feature_topic: Topic, metrics_topic: Topic, output: str, state: str
+) -> list[Stage]:
+    """Keep a table of the health overview at each two-second refresh."""
+    return viewer.overview_job(spark, feature_topic, metrics_topic, viewer.refresh_table(spark, output), state)
 
 
 @command
@@ -216,9 +253,10 @@ def user_features(spark: SparkSession, event_topic: Topic, output: str) -> None:
 
 
 @command
-def backfill(spark: SparkSession, events: str, metadata: str, output: str) -> None:
-    """Write the history of all four features, late events included."""
-    feature_jobs.backfill(_read(spark, USER_EVENTS, events), _read(spark, CONTENT_METADATA, metadata), output)
+def backfill(spark: SparkSession, events: str, metadata: str, output: str, dates: tuple[date, date] | None) -> None:
+    """Write the history of all four features, late events included, or rewrite some dates of it."""
+    inputs = _read(spark, USER_EVENTS, events), _read(spark, CONTENT_METADATA, metadata)
+    feature_jobs.backfill(*inputs, output, dates=dates)
 
 
 @command
@@ -247,6 +285,16 @@ def compact(spark: SparkSession, topic: Topic, output: str) -> None:
     log_jobs.compact_log(topic.read(spark), output)
 
 
+@command
+def merge_partitions(spark: SparkSession, event_deliveries: str, metadata_deliveries: str, output: str) -> None:
+    """Put two partitioned topics in one order of arrival, as the topics OUTPUT/events and OUTPUT/metadata."""
+    deliveries = {
+        "metadata": METADATA_DELIVERIES.read(spark, metadata_deliveries),
+        "events": EVENT_DELIVERIES.read(spark, event_deliveries),
+    }
+    log_jobs.merge_partitions(deliveries, output)
+
+
 @command
 def rejects(spark: SparkSession, event_topic: Topic, metadata_topic: Topic, output: str, rows: int) -> None:
     """Quarantine the rejected input messages, and print the newest days' outcomes."""
@@ -295,16 +343,21 @@ def daily_versions(spark: SparkSession, records: str, output: str, through: date
 
 @command
 def health(spark: SparkSession, feature_topic: Topic, metrics_topic: Topic) -> None:
-    """Print the store's size and freshness, the late count and the watermark lag."""
-    report = overview(feature_topic.read(spark), metrics_topic.read(spark), now=F.current_timestamp())
-    report.withColumn("lag", lag_label(F.col("lag_seconds"))).drop("lag_seconds").show(truncate=False, vertical=True)
+    """Print the store's size and freshness, the late count and the watermark lag, from the whole of both logs."""
+    _print_overview(overview(feature_topic.read(spark), metrics_topic.read(spark), now=F.current_timestamp()))
+
+
+@command
+def current_health(spark: SparkSession, table: str) -> None:
+    """Print the same from the table that stream-overview keeps, without reading either log."""
+    _print_overview(shown_overview(viewer.last_refresh(open_table(spark, table)), now=F.current_timestamp()))
 
 
 @command
-def lookup(spark: SparkSession, feature_topic: Topic, entity: str, rows: int) -> None:
-    """Print one entity's current features."""
-    found = features_of(ingest.decode_features(feature_topic.read(spark)), entity)
-    _print(found.selectExpr("feature_name", "shown AS value", "computed_at_text AS computed_at"), rows)
+def lookup(spark: SparkSession, store: str, entity: str) -> None:
+    """Print all of one entity's current features."""
+    found = store_jobs.look_up(open_table(spark, store), entity)
+    _print(found.selectExpr("feature_name", "shown AS value", "computed_at_text AS computed_at"), found.count())
 
 
 @command
@@ -316,13 +369,35 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> None:
 @command
 def show(spark: SparkSession, table: str, version: int | None, rows: int) -> None:
     """Print the first rows of a versioned table."""
-    _print(VersionedTable.open(spark, table).read(version), rows)
+    _print(open_table(spark, table).read(version), rows)
 
 
 def _read(spark: SparkSession, log: InputTable, path: str) -> DataFrame:
     """Read a log from plain Parquet, or from a versioned table that another command has written."""
-    versioned = VersionedTable(spark, path, log.schema)
-    return versioned.read() if versioned.versions() else log.read(spark, path)
+    if VersionedTable(spark, path, log.schema).versions():
+        return open_table(spark, path).read()
+    return log.read(spark, path)
+
+
+def _is_topic(address: str) -> bool:
+    """Whether an input names raw messages, on a broker or as `PATH?format=...`, rather than decoded rows."""
+    return address.startswith("kafka://") or "format=" in address.partition("?")[2]
+
+
+def _live_events(spark: SparkSession, address: str, files_per_batch: int | None) -> DataFrame:
+    if _is_topic(address):
+        return ingest.decode_events(open_topic(address).stream(spark))
+    return USER_EVENTS.stream(spark, address, files_per_batch)
+
+
+def _live_changelog(spark: SparkSession, address: str) -> DataFrame:
+    if _is_topic(address):
+        return ingest.decode_metadata(open_topic(address).stream(spark))
+    return CONTENT_METADATA.stream(spark, address)
+
+
+def _print_overview(report: DataFrame) -> None:
+    report.withColumn("lag", lag_label(F.col("lag_seconds"))).drop("lag_seconds").show(truncate=False, vertical=True)
 
 
 def _print(result: DataFrame, rows: int) -> None:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.definitions import STANDARD, FeatureSpec
-from tidemark.functions.instants import falls_on
+from tidemark.functions.instants import falls_on, midnight
 from tidemark.jobs.calendar import arrival_dates
 from tidemark.operators import features, skew
 from tidemark.operators.catalogue import with_category_on_arrival
-from tidemark.operators.ingest import decode_events
+from tidemark.operators.ingest import ACCEPTED, inspect_events
 from tidemark.operators.lateness import QUARANTINE_SCHEMA
 from tidemark.sources.outputs import Split, VersionedTable
 from tidemark.sources.tables import RECORD_SCHEMA
@@ -29,21 +29,43 @@ def recompute_user_features(messages: DataFrame, output: str, spec: FeatureSpec
     values = "events bigint, click_rate double, avg_dwell_time double"
     schema = f"user_id string, window_start timestamp, window_end timestamp, {values}"
     table = VersionedTable(messages.sparkSession, output, schema)
-    table.replace(features.window_features(decode_events(messages).where("NOT time_is_fallback"), spec.user))
-    written = table.read()
-    log.info("read %d usable events from %d messages", written.agg(F.sum("events")).first()[0] or 0, messages.count())
-    return written
+    counts, is_usable = Observation(), F.expr(f"outcome = '{ACCEPTED}' AND NOT time_is_fallback")
+    totals = F.count_if(is_usable).alias("usable"), F.count("*").alias("all")
+    inspected = inspect_events(messages).observe(counts, *totals)
+    table.replace(features.window_features(inspected.where(is_usable), spec.user))
+    log.info("read %d usable events from %d messages", counts.get.get("usable", 0), counts.get.get("all", 0))
+    return table.read()
 
 
 def feature_history_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, RECORD_SCHEMA, Split.by_date("feature_date", "computed_at"))
 
 
-def backfill(events: DataFrame, changelog: DataFrame, output: str, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Write the history of all four features, late events included, replacing the dates that it covers."""
+def backfill(
+    events: DataFrame,
+    changelog: DataFrame,
+    output: str,
+    spec: FeatureSpec = STANDARD,
+    dates: tuple[date, date] | None = None,
+) -> DataFrame:
+    """Write the history of all four features, late events included: all, or from the first to the last of `dates`.
+
+    A window belongs to the date on which it ends, so a date also needs the last events of the day before. Pass the
+    whole history either way; only the events that the dates need are read. Without `dates`, events that do not cover
+    all that is stored are refused.
+    """
     events = features.usable_events(events)
     table = feature_history_table(events.sparkSession, output)
-    table.replace_parts(features.feature_history(events, with_category_on_arrival(events, changelog), spec))
+    days, in_range = None, F.lit(True)
+    if dates:
+        if not (days := [dates[0] + timedelta(days=later) for later in range((dates[1] - dates[0]).days + 1)]):
+            raise ValueError("the last date lies before the first")
+        start, end = midnight(days[0]), midnight(days[-1]) + timedelta(days=1)
+        longest = timedelta(seconds=max(windowing.size_seconds for windowing in spec.windowings))
+        events = events.where((F.col("event_time") >= start - longest) & (F.col("event_time") < end))
+        in_range = (F.col("computed_at") >= start) & (F.col("computed_at") < end)
+    history = features.feature_history(events, with_category_on_arrival(events, changelog), spec)
+    table.replace_parts(history.where(in_range), days)
     return table.read()
 
 

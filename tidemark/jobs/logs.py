@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, store
+from tidemark.operators.partitions import merge_deliveries
 from tidemark.operators.publish import with_feature_message
 from tidemark.session import checkpoint
 from tidemark.sources.outputs import VersionedTable
@@ -15,15 +16,39 @@ from tidemark.sources.tables import FEATURE_RECORDS, MESSAGE_SCHEMA
 
 
 def compact_log(messages: DataFrame, output: str) -> DataFrame:
-    """Keep the last message of each key in `output`. Only messages newer than the last run's are read."""
+    """Keep the last message of each key in `output`. Only messages that earlier runs have not seen are merged.
+
+    Progress through a partitioned topic is saved for each partition, and its new messages follow all earlier ones.
+    """
     table = VersionedTable(messages.sparkSession, output, MESSAGE_SCHEMA)
-    if (done := table.note().get("through_seq")) is not None:
-        messages = messages.where(F.col("arrival_seq") > done)
-    if (newest := messages.agg(F.max("arrival_seq")).first()[0]) is not None:
-        table.merge(messages.where(F.col("arrival_seq") <= newest), store.compact, through_seq=newest)
+    is_partitioned = "log_offset" in messages.columns
+    partition, position = ("string(partition_id)", "log_offset") if is_partitioned else ("'whole'", "arrival_seq")
+    done, last_seq = table.note().get("through", {}), table.note().get("last_seq", 0)
+
+    def within(positions: Mapping[str, int]) -> Column:
+        tests = (f"({partition} = '{name}' AND {position} <= {end})" for name, end in positions.items())
+        return F.expr(" OR ".join(tests) or "false")
+
+    new = messages.where(~within(done))
+    if ends := new.groupBy(F.expr(partition)).agg(F.max(position), F.max("arrival_seq")).collect():
+        shift = last_seq if is_partitioned else 0
+        through = done | {name: end for name, end, _ in ends}
+        merged = new.where(within(through)).withColumn("arrival_seq", F.col("arrival_seq") + shift)
+        table.merge(merged, store.compact, through=through, last_seq=shift + max(seq for _, _, seq in ends))
     return table.read()
 
 
+def merge_partitions(deliveries: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Replace `output/<name>` with each named topic's messages in one shared order. Any job can read it as a topic."""
+    logs = {}
+    for name, messages in merge_deliveries(deliveries).items():
+        schema = f"partition_id int, log_offset bigint, {MESSAGE_SCHEMA}"
+        table = VersionedTable(messages.sparkSession, f"{output}/{name}", schema)
+        table.replace(messages)
+        logs[name] = table.read()
+    return logs
+
+
 def quarantine_rejects(inspected: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Replace `output` with the named sources' rejected messages, and return the daily account of all messages."""
     ledger = checkpoint(ingest.outcome_ledger(inspected))

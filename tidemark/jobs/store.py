@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.definitions import STANDARD, FeatureSpec
+from tidemark.functions.display import strip_white_space
 from tidemark.functions.instants import falls_on
 from tidemark.jobs.calendar import arrival_dates
 from tidemark.operators import store
 from tidemark.operators.features import newest_numeric_records, usable_events
 from tidemark.operators.ingest import decode_features
-from tidemark.sources.outputs import VersionedTable
+from tidemark.sources.outputs import KeyedTable, Split, VersionedTable
 from tidemark.sources.tables import RECORD_SCHEMA
 
 
@@ -49,8 +49,9 @@ def merge_backfill(events: DataFrame, records: DataFrame, output: str, spec: Fea
 
 
 def daily_store_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One version of the store per day. Each marks the rows that differ from the day before in `change_kind`."""
-    return VersionedTable(spark, path, f"version_date date, {RECORD_SCHEMA}, change_kind string, arrival_seq bigint")
+    """One version of the store per day. The rows that differ from the day before have a `change_kind` and lie apart."""
+    schema = f"version_date date, {RECORD_SCHEMA}, change_kind string, arrival_seq bigint"
+    return VersionedTable(spark, path, schema, Split("is_changed", F.isnotnull("change_kind").cast("int")))
 
 
 def write_daily_versions(records: DataFrame, output: str, through: date | None = None) -> DataFrame:
@@ -63,5 +64,9 @@ def write_daily_versions(records: DataFrame, output: str, through: date | None =
     for day in arrival_dates(records, after=table.note().get("date"), through=through):
         version = store.next_version(table.read(), records.where(falls_on(F.col("arrived_at"), day)))
         table.replace(version.withColumn("version_date", F.lit(day)), date=day.isoformat())
-    history = reduce(DataFrame.unionByName, map(table.read, table.versions() or [None]))
-    return history.where("change_kind IS NOT NULL").drop("arrival_seq")
+    return table.read_history(parts=[1]).drop("arrival_seq")
+
+
+def look_up(table: KeyedTable, search_id: str) -> DataFrame:
+    """One entity's rows of a maintained store in name order. Only that entity's bucket is read."""
+    return table.read_key(strip_white_space(F.lit(search_id))).orderBy("feature_name")

@@ -102,7 +102,7 @@ def _learn_shelves(pairs: DataFrame, shelves: int) -> Lookup:
 
 
 def _count_by_shelf(pairs: DataFrame, items: Lookup) -> DataFrame:
-    """For each user and shelf, their items on it and in all, how many of those are held out, and its `average` share."""
+    """For each user and shelf, their items on it and in all, how many are held out, and its `average` share."""
     sizes = dict(items.table.groupBy("shelf").sum("users").collect())
 
     def counts_on(shelf: int) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,7 +22,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 # A table this small, such as a quiet stream's micro-batch, is not worth the jobs that cutting it would take.
-ROWS_LEFT_WHOLE = 100
+FEW_ROWS_SETTING = "spark.tidemark.fewRows"
+DEFAULT_FEW_ROWS = 10_000
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -60,11 +61,25 @@ class Cuts:
         return rows
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), slices: int | None = None) -> Cuts:
-    """Cut `rows`, sorted by `keys` and then `order`, into even slices: by default enough to keep every task busy."""
+def are_few(spark: SparkSession, count: int) -> bool:
+    return count <= int(spark.conf.get(FEW_ROWS_SETTING, str(DEFAULT_FEW_ROWS)))
+
+
+def in_one_task_if_few(rows: DataFrame, count: int | None) -> DataFrame:
+    """Put rows that are known to be few in one partition, so that nothing that is done with them needs a shuffle."""
+    return rows.coalesce(1) if count is not None and are_few(rows.sparkSession, count) else rows
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), slices: int | None = None, count: int | None = None
+) -> Cuts:
+    """Cut `rows`, sorted by `keys` and then `order`, into even slices: by default enough to keep every task busy.
+
+    A known `count` of the rows saves one of the two scans.
+    """
     columns = rows.select(*keys, *order)
-    total = columns.count()
-    if total <= ROWS_LEFT_WHOLE:
+    total = columns.count() if count is None else count
+    if are_few(rows.sparkSession, total):
         return Cuts(columns.schema, [], Counter())
     enough = max(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
     slices = min(slices or enough, MAX_SLICES)

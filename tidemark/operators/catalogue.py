@@ -28,18 +28,6 @@ def current_catalogue(changelog: DataFrame) -> DataFrame:
     return latest(listed(changelog), ["content_id"], versions=F.count("*"))
 
 
-def prune_changelog(changelog: DataFrame, position: int | None) -> DataFrame:
-    """Keep what an event after `position` can still see: each item's row in force there, and all later rows.
-
-    The row in force is moved to the very start of the order, so that an event delivered out of turn finds it too.
-    """
-    if position is None:
-        return changelog
-    settled = F.col("arrival_seq") <= position
-    in_force = latest(changelog.where(settled), ["content_id"]).withColumn("arrival_seq", F.lit(-(2**63)))
-    return in_force.unionByName(changelog.where(~settled))
-
-
 def category_intervals(changelog: DataFrame) -> DataFrame:
     """The spans of arrival order, `from_seq` up to `to_seq`, during which each item had each category."""
     rows = listed(changelog).select("content_id", "arrival_seq", or_unknown("category").alias("category"))

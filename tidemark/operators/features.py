@@ -7,6 +7,7 @@ events into windows, hours into days and a new load into a stored table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +87,13 @@ def count_windows(assigned: DataFrame, windowing: Windowing, *also_by: str) -> D
 
 
 def window_counters(events: DataFrame, windowing: Windowing, *also_by: str) -> DataFrame:
-    return count_windows(in_windows(events, windowing), windowing, *also_by)
+    """The counters of each entity and window. Sliding windows are added up from panes, so no event is repeated."""
+    pane = replace(windowing, size_seconds=windowing.slide_seconds)
+    panes = count_windows(in_windows(events, pane), pane, *also_by)
+    if pane == windowing:
+        return panes
+    ends = window_ends(plus_seconds("window_end", -pane.size_seconds), windowing)
+    return count_windows(panes.withColumn("window_end", F.explode(F.array(*ends))), windowing, *also_by)
 
 
 def window_features(events: DataFrame, windowing: Windowing) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.definitions import CATEGORY_AFFINITY, CLICK_RATE, ENGAGEMENT_RATE, FEATURE_NAMES, HOUR, STANDARD
+from tidemark.definitions import CATEGORY_AFFINITY, CLICK_RATE, DAY, ENGAGEMENT_RATE, FEATURE_NAMES, HOUR, STANDARD
+from tidemark.functions.arithmetic import floor_to
 from tidemark.functions.display import age_label, name_list
 from tidemark.functions.instants import period_start, whole_seconds_between
 from tidemark.operators.features import sums
@@ -25,7 +28,14 @@ TALLY_SCHEMA = (
     "arrival_hour timestamp, feature_updates bigint, metric_records bigint, invalid_messages bigint,"
     " last_record struct<arrival_seq:bigint,late_events_dropped:bigint,lag_seconds:double>, max_lag_seconds double"
 )
-_MESSAGE_COUNTS = ("feature_updates", "metric_records", "invalid_messages")
+REFRESH_SECONDS = 2
+REFRESH_SCHEMA = (
+    "refreshed_at timestamp, feature_updates bigint, active_entities bigint,"
+    " names struct<count:int,listed:array<string>>,"
+    " last_record struct<arrival_seq:bigint,late_events_dropped:bigint,lag_seconds:double>,"
+    + ",".join(f" {name} timestamp" for name in WATCHED_FEATURES.values())
+)
+MESSAGE_COUNTS = ("feature_updates", "metric_records", "invalid_messages")
 
 
 def last_arrival(*logs: DataFrame) -> Column:
@@ -64,6 +74,56 @@ def overview(feature_messages: DataFrame, metric_messages: DataFrame, now: Colum
     )
 
 
+def refresh_totals(previous: DataFrame, features: DataFrame, metrics: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The running totals of `REFRESH_SCHEMA` at the `previous` refresh, if any, and at each later one that sees news.
+
+    `features` and `metrics` are inspected messages and `newcomers` the entities not seen before, each with a `clock`.
+    Everything is first reduced to one row per refresh.
+    """
+    previous = checkpoint(previous)
+    next_refresh = F.timestamp_micros(-floor_to(-F.unix_micros("clock"), REFRESH_SECONDS * 1_000_000))
+    refresh = F.greatest(next_refresh, previous.agg(F.max("refreshed_at")).scalar())
+    features, metrics, newcomers = (rows.withColumn("refreshed_at", refresh) for rows in (features, metrics, newcomers))
+    is_valid = F.col("outcome") == ACCEPTED
+
+    named = features.where(is_valid).select("refreshed_at", "feature_name")
+    names_so_far = F.collect_list("feature_name").over(Window.orderBy("refreshed_at"))
+    valid_name = F.when(is_valid, F.col("feature_name"))
+    watched = {name: F.when(valid_name == name, F.col("arrived_at")) for name in WATCHED_FEATURES.values()}
+    last_record = F.when(is_valid, F.struct("arrival_seq", "late_events_dropped", "lag_seconds"))
+    news = (
+        previous,
+        features.withColumns(watched).select("refreshed_at", is_valid.cast("int").alias("feature_updates"), *watched),
+        with_lag(metrics).select("refreshed_at", last_record.alias("last_record")),
+        newcomers.select("refreshed_at", F.lit(1).alias("active_entities")),
+        named.union(previous.select("refreshed_at", F.explode("names.listed")))
+        .groupBy("feature_name")
+        .agg(F.min("refreshed_at").alias("refreshed_at"))
+        .withColumn("listed", names_so_far)
+        .selectExpr("refreshed_at", "struct(size(listed) AS count, listed) AS names"),
+    )
+    running = dict.fromkeys(["feature_updates", "active_entities"], F.sum)
+    running |= dict.fromkeys(["names", "last_record", *watched], F.max)
+    steps = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), news).fillna(0).groupBy("refreshed_at")
+    refreshes = checkpoint(steps.agg(*(merge(name).alias(name) for name, merge in running.items())))
+    totals = {name: (merge, F.col(name)) for name, merge in running.items()}
+    return Ordering.calendar("refreshed_at", DAY).through(refreshes, **totals)
+
+
+def shown_overview(totals: DataFrame, now: Column | str = "refreshed_at") -> DataFrame:
+    """Rows of `refresh_totals` with the columns of `overview`."""
+    return totals.select(
+        "refreshed_at",
+        "feature_updates",
+        "active_entities",
+        F.zeroifnull("names.count").cast("bigint").alias("feature_types"),
+        name_list(F.col("names.listed")).alias("feature_names"),
+        *(age_label(whole_seconds_between(name, now)).alias(column) for column, name in WATCHED_FEATURES.items()),
+        F.zeroifnull("last_record.late_events_dropped").alias("late_events_dropped"),
+        "last_record.lag_seconds",
+    )
+
+
 def freshness(records: DataFrame, now: Column | None = None) -> DataFrame:
     """How long before `now`, by default the last arrival, each feature was updated: overall and at its stalest."""
     now = last_arrival(records) if now is None else now
@@ -143,9 +203,10 @@ def counter_runs(metrics: DataFrame) -> DataFrame:
 
 
 def message_tallies(inspected_features: DataFrame, inspected_metrics: DataFrame) -> DataFrame:
-    """What each message of either log adds to its hour's health; `merge_tallies` adds them up."""
+    """What each message of either log adds to its hour's health: counts to sum, and values to maximise."""
     valid = F.col("outcome") == ACCEPTED
-    common = period_start("arrived_at", HOUR).alias("arrival_hour"), (~valid).cast("int").alias("invalid_messages")
+    hour = period_start("arrived_at", HOUR).alias("arrival_hour")
+    common = "arrival_seq", hour, (~valid).cast("int").alias("invalid_messages")
     features = inspected_features.select(*common, valid.cast("int").alias("feature_updates"))
     metrics = with_lag(inspected_metrics).select(
         *common,
@@ -153,19 +214,14 @@ def message_tallies(inspected_features: DataFrame, inspected_metrics: DataFrame)
         F.when(valid, F.struct("arrival_seq", "late_events_dropped", "lag_seconds")).alias("last_record"),
         F.col("lag_seconds").alias("max_lag_seconds"),
     )
-    return features.unionByName(metrics, allowMissingColumns=True).fillna(0, list(_MESSAGE_COUNTS))
-
-
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    greatest = (F.max(name).alias(name) for name in ("last_record", "max_lag_seconds"))
-    return tallies.groupBy("arrival_hour").agg(*sums(_MESSAGE_COUNTS), *greatest)
+    return features.unionByName(metrics, allowMissingColumns=True).fillna(0, list(MESSAGE_COUNTS))
 
 
 def hourly_health(tallies: DataFrame) -> DataFrame:
     """Merged tallies as a flat table of throughput, late count and lag."""
     return tallies.selectExpr(
         "arrival_hour",
-        *_MESSAGE_COUNTS,
+        *MESSAGE_COUNTS,
         "last_record.late_events_dropped",
         "last_record.lag_seconds AS last_lag_seconds",
         "max_lag_seconds",

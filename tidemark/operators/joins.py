@@ -25,6 +25,9 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 MAX_VERSIONS_TESTED = 256
 VERSIONS_PER_SLICE = 64
 
+# Up to this many keys are written into a filter, which Parquet can use to skip row groups.
+MAX_LISTED_KEYS = 1000
+
 _FIELD_BYTES = 16
 
 
@@ -91,6 +94,14 @@ class Lookup:
         return salting.join(salting.spread(facts, spread_by), self.table, how)
 
 
+def rows_for_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose `key` occurs in `wanted`."""
+    keys = wanted.select(key).dropna().distinct()
+    if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in listed]))
+    return Lookup(keys, key).join(rows, "left_semi", spread_by="*")
+
+
 def as_of_join(
     facts: DataFrame,
     versions: DataFrame,
@@ -100,14 +111,15 @@ def as_of_join(
     version_position: str = "arrival_seq",
     fact_id: str = "arrival_seq",
     costly: bool = False,
+    rank: Sequence[str] = (),
 ) -> DataFrame:
     """Give each fact the last-arrived version of its key among those positioned at or before the fact.
 
     The match is added as `match`, a struct of its `arrival_seq` and `values`; it is null if there is none, and a null
-    key matches nothing.
+    key matches nothing. With `rank` columns the greatest of those wins, and arrival only breaks ties.
     """
     offered = versions.dropna(subset=list(keys)).select(
-        *keys, F.col(version_position).alias("_position"), F.struct("arrival_seq", *values).alias("match")
+        *keys, F.col(version_position).alias("_position"), F.struct(*rank, "arrival_seq", *values).alias("match")
     )
     per_key = offered.groupBy(*keys).agg(_total_bytes(offered).alias("bytes"), F.count("*").alias("versions"))
     size, total, longest = per_key.selectExpr("sum(bytes)", "sum(versions)", "max(versions)").fillna(0).first()

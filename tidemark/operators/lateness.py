@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.definitions import HOUR, METRICS_INTERVAL_MS, MINUTE, STANDARD, FeatureSpec, Windowing
 from tidemark.functions.instants import cut_to_millis, period_start, plus_seconds
 from tidemark.functions.windows import is_closed, is_late, watermark, window_ends
+from tidemark.operators.balance import in_one_task_if_few
 from tidemark.operators.features import in_windows
 from tidemark.operators.joins import Lookup
 from tidemark.operators.ordered import Ordering
@@ -34,13 +35,13 @@ def arrival_order(events: DataFrame) -> Ordering:
     return Ordering.balanced(events, [], ["arrival_seq"])
 
 
-def with_frontier(events: DataFrame, carried_ms: int | None = None) -> DataFrame:
+def with_frontier(events: DataFrame, carried_ms: int | None = None, order: Ordering | None = None) -> DataFrame:
     """Add `frontier_ms`, the greatest event time among earlier arrivals; `carried_ms` covers those before `events`.
 
     Also add `clock`, which is `arrived_at` to the millisecond but stands still wherever that steps back.
     """
     greatest = {"frontier_ms": (F.max, F.unix_millis("event_time")), "clock": (F.max, F.col("arrived_at"))}
-    stamped = arrival_order(events).before(events, **greatest)
+    stamped = (order or arrival_order(events)).before(events, **greatest)
     frontier_ms = F.greatest("frontier_ms", F.lit(carried_ms).cast("bigint"))
     return stamped.withColumns({"frontier_ms": frontier_ms, "clock": cut_to_millis(F.greatest("clock", "arrived_at"))})
 
@@ -81,6 +82,7 @@ def metric_records(
     interval_ms: int = METRICS_INTERVAL_MS,
     late_before: int = 0,
     last_record_ms: int | None = None,
+    event_count: int | None = None,
 ) -> DataFrame:
     """The health records for events from `with_frontier`: the late count so far, the watermark and the clock.
 
@@ -90,13 +92,14 @@ def metric_records(
     late = is_late("event_time", F.col("frontier_ms"), spec.delay_seconds).cast("int")
     # Only an event that moves the clock can be due, so each millisecond needs just its first event and its late count.
     ticks = checkpoint(
-        stamped.groupBy("clock", F.unix_millis("clock").alias("tick")).agg(
+        in_one_task_if_few(stamped, event_count).groupBy("clock", F.unix_millis("clock").alias("tick")).agg(
             F.min("arrival_seq").alias("arrival_seq"),
             F.min_by("frontier_ms", "arrival_seq").alias("frontier_ms"),
             F.min_by(late, "arrival_seq").alias("first_is_late"),
             F.sum(late).alias("late"),
         )
     )
+    ticks = in_one_task_if_few(ticks, event_count)
     due = ticks if last_record_ms is None else ticks.where(F.col("tick") >= last_record_ms + interval_ms)
     counted = Ordering.calendar("clock", HOUR).before(ticks, late=(F.sum, F.col("late")))
     return counted.join(throttle(due, interval_ms), "tick", "left_semi").select(

@@ -16,6 +16,9 @@ from tidemark.session import checkpoint
 # An aggregate function that can also merge its own results, such as `F.max` or `F.sum`, and the value it is given.
 Running = tuple[Callable[[str], Column], Column]
 
+# The arrival numbers that each micro-batch has to itself. That leaves room for eight years of two-second batches.
+NUMBERS_PER_BATCH = 2**36
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -32,9 +35,9 @@ class Ordering:
     add_slice: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> Ordering:
         """Slice by the spread of `rows`, which are scanned to find it: checkpoint them first if they are costly."""
-        cuts = find_cuts(rows, keys, order)
+        cuts = find_cuts(rows, keys, order, count=count)
         is_long = key_is_among(keys, cuts.per_key) if keys else F.lit(bool(cuts.points))
         return cls(keys, order, is_long, lambda table: cuts.locate(table, is_long))
 
@@ -108,3 +111,9 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pla
     """Keep each key's first rows in `order`, numbered by `place`. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def seq_in_batch(batch_id: int, number: Column) -> Column:
+    """An arrival number that follows those of all earlier micro-batches, without anything having to be looked up."""
+    too_many = F.raise_error(F.lit("the micro-batch has more messages than can be numbered; limit its size"))
+    return F.when(number < NUMBERS_PER_BATCH, number + batch_id * NUMBERS_PER_BATCH).otherwise(too_many)

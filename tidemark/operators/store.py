@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tidemark.session import checkpoint
 
 KEY = ("entity_id", "feature_name")
 VALUE = ("computed_at", "value_double", "value_json")
+# What a viewer shows of a record that was decoded from a message.
+DISPLAYED = ("computed_at_text", "shown")
 
 
 def has_key() -> Column:
@@ -47,7 +51,8 @@ def features_of(records: DataFrame, search_id: str) -> DataFrame:
     return current_values(wanted).orderBy("feature_name")
 
 
-def _distinct_requests(requests: DataFrame, *keep: str) -> DataFrame:
+def distinct_requests(requests: DataFrame, *keep: str) -> DataFrame:
+    """Each request that names an id, once, with the `entity_id` that it asks for."""
     asked = requests.select("request_id", *keep, strip_white_space("search_id").alias("entity_id"))
     return asked.where("entity_id != ''").distinct()
 
@@ -56,30 +61,47 @@ def answer_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer each request with its entity's current features, numbered in name order."""
     by_name = Window.partitionBy("entity_id").orderBy("feature_name")
     served = current_values(records).select(*KEY, F.row_number().over(by_name).alias("name_position"), *VALUE)
-    answers = Lookup(served, "entity_id").join(_distinct_requests(requests), spread_by="request_id", costly=True)
+    answers = Lookup(served, "entity_id").join(distinct_requests(requests), spread_by="request_id", costly=True)
     return answers.select("request_id", "feature_name", "name_position", "entity_id", *VALUE)
 
 
+def _values_when_asked(asked: DataFrame, log: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per request and feature that its entity had by then, with the record in force as `match`."""
+    known_since = Lookup(log.groupBy(*KEY).agg(F.min("arrived_at").alias("since")), "entity_id")
+    known = known_since.join(asked, spread_by="request_id", costly=True).where("since <= requested_at").drop("since")
+    return as_of_join(known, log, KEY, values, "requested_at", "arrived_at", fact_id="request_id", costly=True)
+
+
 def answer_past_lookups(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Answer each request with the features that the store held when it was made, and how old they were."""
-    log = keyed_records(records)
-    known_since = Lookup(log.groupBy(*KEY).agg(F.min("arrived_at").alias("since")), "entity_id")
-    asked = known_since.join(_distinct_requests(requests, "requested_at"), spread_by="request_id", costly=True)
-    answers = as_of_join(
-        asked.where("since <= requested_at").drop("since"),
-        log,
-        KEY,
-        ["arrived_at", *VALUE],
-        fact_position="requested_at",
-        version_position="arrived_at",
-        fact_id="request_id",
-        costly=True,
-    )
+    asked = distinct_requests(requests, "requested_at")
+    answers = _values_when_asked(asked, keyed_records(records), ["arrived_at", *VALUE])
     age = whole_seconds_between("match.arrived_at", "requested_at").alias("age_seconds")
     matched = (f"match.{name}" for name in ("arrival_seq", *VALUE))
     return answers.select("request_id", "feature_name", "entity_id", *matched, age)
 
 
+def answer_live_lookups(asked: DataFrame, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Answer `distinct_requests` from `stored` rows and those newer `records` whose `clock` the request has reached.
+
+    A request for an entity without features gets one row that is not `found`.
+    """
+    values = ["value_double", "value_json", *DISPLAYED]
+    log = stored.select(*KEY, *values, "arrival_seq", F.lit(-(2**63)).alias("arrived_at")).union(
+        records.select(*KEY, *values, "arrival_seq", F.unix_micros("clock"))
+    )
+    timed = asked.withColumn("requested_at", F.unix_micros("requested_at"))
+    matches = _values_when_asked(timed, checkpoint(log), values)
+    by_name = Window.partitionBy("request_id").orderBy("feature_name")
+    return asked.join(matches.select("request_id", "feature_name", "match.*"), "request_id", "left").withColumns(
+        {
+            "name_position": F.count("feature_name").over(by_name).cast("int"),
+            "found": F.isnotnull("feature_name"),
+            "computed_at": F.col("computed_at_text"),
+        }
+    )
+
+
 def feature_vectors(records: DataFrame) -> DataFrame:
     """One wide row per entity with the current value of each of the four features."""
     name = F.col("feature_name")

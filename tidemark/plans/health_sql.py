@@ -3,12 +3,12 @@
 from tidemark.plans.inputs_sql import FEATURE_MESSAGES, METRIC_MESSAGES, RECORDS
 
 
-def _label(age: str) -> str:
+def age_label(age: str) -> str:
     return f"CASE WHEN {age} IS NULL THEN 'Awaiting' WHEN {age} < 120 THEN {age} || 's' ELSE ({age} // 60) || 'm' END"
 
 
 def _freshness(feature: str) -> str:
-    return _label(f"min(age) FILTER (feature_name = '{feature}')")
+    return age_label(f"min(age) FILTER (feature_name = '{feature}')")
 
 
 def _runs(field: str, usable: str, starts_run: str) -> str:
@@ -60,7 +60,7 @@ aged AS (
         (epoch_us((SELECT max(arrived_at) FROM all_records)) - epoch_us(max(arrived_at))) // 1000000 AS age
     FROM records GROUP BY feature_name, entity_id
 )
-SELECT feature_name, max(newest) AS last_arrived_at, min(age) AS age_seconds, {_label("min(age)")} AS age_label,
+SELECT feature_name, max(newest) AS last_arrived_at, min(age) AS age_seconds, {age_label("min(age)")} AS age_label,
     count(entity_id) AS entities, max(age) AS stalest_age_seconds
 FROM names LEFT JOIN aged USING (feature_name) GROUP BY feature_name"""
 

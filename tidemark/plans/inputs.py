@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.features import content_events, usable_events
 from tidemark.sources.tables import CONTENT_METADATA, FEATURE_RECORDS, USER_EVENTS, InputTable
-from tidemark.sources.topics import FolderTopic
+from tidemark.sources.topics import DeliveredTopic, FolderTopic
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic(table: InputTable, data_dir: str) -> FolderTopic:
-    return FolderTopic(table.path_in(data_dir))
+    kind = DeliveredTopic if table.schema == DeliveredTopic.schema else FolderTopic
+    return kind(table.path_in(data_dir))
 
 
 def messages(spark: SparkSession, table: InputTable, data_dir: str) -> DataFrame:

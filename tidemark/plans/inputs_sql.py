@@ -148,3 +148,17 @@ def streamed_where(condition: str = "true") -> str:
     return f"""WITH {EVENT_MESSAGES}, {METADATA_MESSAGES},
 valid_events AS (SELECT * FROM sent_events WHERE outcome = 'accepted' AND ({condition})),
 changelog AS (SELECT * FROM sent_metadata WHERE outcome = 'accepted'), {WINDOWS}"""
+
+
+# Like `streamed_where`, for partitioned topics. After each delivery, an item's change with the greatest offset holds.
+DELIVERED = f"""WITH
+event_messages AS (SELECT delivery_seq AS arrival_seq, delivered_at AS arrived_at, payload FROM event_deliveries),
+metadata_messages AS (SELECT delivery_seq AS arrival_seq, delivered_at AS arrived_at, * FROM metadata_deliveries),
+{EVENT_MESSAGES}, {METADATA_MESSAGES},
+valid_events AS (SELECT * FROM sent_events WHERE outcome = 'accepted'),
+changelog AS (
+    SELECT arrival_seq, content_id,
+        (max((log_offset, arrival_seq, category)) OVER (PARTITION BY content_id ORDER BY arrival_seq))[3] AS category,
+        creator_id
+    FROM sent_metadata JOIN metadata_messages USING (arrival_seq) WHERE outcome = 'accepted'
+), {WINDOWS}"""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import catalogue, features, health, lateness, messages, models, store, streams
+from tidemark.plans import catalogue, features, health, lateness, messages, models, partitions, store, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function that a query module defines."""
     return {
         name: function
-        for module in (features, catalogue, messages, lateness, store, health, streams, models)
+        for module in (features, catalogue, messages, lateness, store, health, partitions, streams, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,20 +2,20 @@
 
 from tidemark.plans.inputs_sql import RECORDS, STORED, features_where
 
-_REQUESTS = r"""
+REQUESTS = r"""
 requests AS (
     SELECT DISTINCT request_id, requested_at AT TIME ZONE 'UTC' AS requested_at,
         regexp_replace(search_id, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS entity_id
     FROM lookup_requests
 )"""
 
-ENTITY_LOOKUP = f"""WITH {RECORDS}, {_REQUESTS}
+ENTITY_LOOKUP = f"""WITH {RECORDS}, {REQUESTS}
 SELECT request_id, feature_name,
     row_number() OVER (PARTITION BY request_id ORDER BY feature_name)::INT AS name_position,
     entity_id, computed_at, value_double, value_json
 FROM requests JOIN store USING (entity_id)"""
 
-ENTITY_LOOKUP_AS_OF = f"""WITH {RECORDS}, {_REQUESTS}
+ENTITY_LOOKUP_AS_OF = f"""WITH {RECORDS}, {REQUESTS}
 SELECT request_id, feature_name, entity_id, arrival_seq, computed_at, value_double, value_json,
     (epoch_us(requested_at) - epoch_us(arrived_at)) // 1000000 AS age_seconds
 FROM requests JOIN records USING (entity_id) WHERE arrived_at <= requested_at

@@ -9,49 +9,65 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.instants import midnight, utc_date
 from tidemark.operators.features import RECORD_COLUMNS
-from tidemark.operators.health import hourly_health
-from tidemark.operators.ingest import decode_metrics, inspect_features
+from tidemark.operators.health import hourly_health, shown_overview
+from tidemark.operators.ingest import ARRIVAL, decode_metrics, inspect_features
 from tidemark.plans import inputs
 from tidemark.session import new_folder
 from tidemark.sources.tables import (
     CONTENT_METADATA,
+    EVENT_DELIVERIES,
     EVENT_MESSAGES,
     FEATURE_MESSAGES,
     FEATURE_RECORDS,
+    LOOKUP_REQUESTS,
+    METADATA_DELIVERIES,
     METADATA_MESSAGES,
     METRIC_MESSAGES,
     USER_EVENTS,
+    InputTable,
 )
 from tidemark.sources.topics import FolderTopic, Start
-from tidemark.streaming import events, late, upserts, windows
+from tidemark.streaming import events, late, upserts, viewer, windows
 from tidemark.streaming.replay import in_steps
-from tidemark.streaming.runner import drain, running
+from tidemark.streaming.runner import catch_up, drain
 
 
 def _new_topic(spark: SparkSession, label: str) -> FolderTopic:
     return FolderTopic.create(spark, new_folder(spark, label))
 
 
-def _raw_events(spark: SparkSession, data_dir: str) -> Iterator[FolderTopic]:
-    return map(FolderTopic, in_steps(spark, EVENT_MESSAGES, EVENT_MESSAGES.path_in(data_dir)))
+def _raw_events(spark: SparkSession, data_dir: str, table: InputTable = EVENT_MESSAGES) -> Iterator[FolderTopic]:
+    return (inputs.topic(table, fed) for fed in in_steps(spark, data_dir, table))
 
 
 def _decoded_events(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return (USER_EVENTS.stream(spark, path) for path in in_steps(spark, USER_EVENTS, USER_EVENTS.path_in(data_dir)))
+    return (USER_EVENTS.stream_from(spark, fed) for fed in in_steps(spark, data_dir, USER_EVENTS))
 
 
-def _published_features(spark: SparkSession, data_dir: str, metrics: FolderTopic | None, start: Start) -> DataFrame:
+def _published_features(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: FolderTopic | None,
+    start: Start = "earliest",
+    tables: tuple[InputTable, InputTable] = (EVENT_MESSAGES, METADATA_MESSAGES),
+) -> DataFrame:
     """All that the main job publishes, including the records of empty ids that the store would turn away."""
-    metadata = inputs.topic(METADATA_MESSAGES, data_dir)
+    metadata = inputs.topic(tables[1], data_dir)
     features, state = _new_topic(spark, "features"), new_folder(spark, "state")
-    for source in _raw_events(spark, data_dir):
+    for source in _raw_events(spark, data_dir, tables[0]):
         drain(windows.feature_job(spark, source, metadata, features, metrics, state, events_start=start))
     return inspect_features(features.read(spark)).select(*RECORD_COLUMNS)
 
 
 def stream_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features as the main job publishes them from the raw event and metadata streams."""
-    return _published_features(spark, data_dir, _new_topic(spark, "metrics"), "earliest")
+    return _published_features(spark, data_dir, _new_topic(spark, "metrics"))
+
+
+def stream_feature_job_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main job publishes from partitioned topics whose partitions and files can be delivered late."""
+    tables = EVENT_DELIVERIES, METADATA_DELIVERIES
+    return _published_features(spark, data_dir, _new_topic(spark, "metrics"), tables=tables)
 
 
 def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +86,7 @@ def live_broker_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     metadata, state = inputs.topic(METADATA_MESSAGES, data_dir), new_folder(spark, "state")
     sent = {name: _new_topic(spark, name) for name in ("features", "metrics")}
     for source in _raw_events(spark, data_dir):
-        with running(windows.feature_job(spark, source, metadata, *sent.values(), state), trigger_seconds=1) as queries:
-            for query in queries:
-                query.processAllAvailable()
+        catch_up(windows.feature_job(spark, source, metadata, *sent.values(), state), trigger_seconds=1)
     features, metrics = (
         topic.read(spark).select(F.lit(name).alias("topic"), "message_key", "payload") for name, topic in sent.items()
     )
@@ -131,8 +145,7 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly summary of the archive in which the raw event stream was landed."""
     archive = events.event_archive(spark, new_folder(spark, "archive"))
     rejects, state = events.reject_log(spark, new_folder(spark, "rejects")), new_folder(spark, "state")
-    for source in _raw_events(spark, data_dir):
-        drain(events.archive_job(spark, source, archive, rejects, state))
+    drain(events.archive_job(spark, inputs.topic(EVENT_MESSAGES, data_dir), archive, rejects, state))
     return events.archive_summary(archive.read())
 
 
@@ -165,3 +178,30 @@ def stream_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = inputs.topic(FEATURE_MESSAGES, data_dir), inputs.topic(METRIC_MESSAGES, data_dir)
     drain(upserts.health_job(spark, *sources, table, new_folder(spark, "state")))
     return hourly_health(table.read())
+
+
+def stream_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue, kept by landing the raw metadata stream."""
+    changelog = upserts.landed_changelog(spark, new_folder(spark, "changelog"))
+    table, state = upserts.catalogue_table(spark, new_folder(spark, "catalogue")), new_folder(spark, "state")
+    drain(upserts.catalogue_job(spark, inputs.topic(METADATA_MESSAGES, data_dir), changelog, table, state))
+    return table.read().select("content_id", *ARRIVAL, "category", "creator_id", "publish_timestamp", "versions")
+
+
+def stream_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer that each lookup got from a store kept current from the raw feature log, misses included."""
+    table = upserts.store_table(spark, new_folder(spark, "store"), displayed=True)
+    answers, state = viewer.answer_log(spark, new_folder(spark, "answers")), new_folder(spark, "state")
+    for fed in in_steps(spark, data_dir, FEATURE_MESSAGES, LOOKUP_REQUESTS):
+        sources = inputs.topic(FEATURE_MESSAGES, fed), LOOKUP_REQUESTS.stream_from(spark, fed)
+        drain(viewer.lookup_job(*sources, table, answers, state))
+    return answers.read()
+
+
+def stream_health_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the health overview showed at each two-second refresh that saw a new message."""
+    table, state = viewer.refresh_table(spark, new_folder(spark, "overview")), new_folder(spark, "state")
+    for fed in in_steps(spark, data_dir, FEATURE_MESSAGES, METRIC_MESSAGES):
+        sources = inputs.topic(FEATURE_MESSAGES, fed), inputs.topic(METRIC_MESSAGES, fed)
+        drain(viewer.overview_job(spark, *sources, table, state))
+    return shown_overview(table.read())

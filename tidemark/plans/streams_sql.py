@@ -1,6 +1,17 @@
 """What the exact queries in `streams` return, as DuckDB SQL."""
 
-from tidemark.plans.inputs_sql import FEATURE_MESSAGES, METRIC_MESSAGES, RECORDS, STORED, features_where, streamed_where
+from tidemark.plans.health_sql import age_label
+from tidemark.plans.inputs_sql import (
+    DELIVERED,
+    FEATURE_MESSAGES,
+    METADATA_MESSAGES,
+    METRIC_MESSAGES,
+    RECORDS,
+    STORED,
+    features_where,
+    streamed_where,
+)
+from tidemark.plans.store_sql import REQUESTS
 
 _PUBLISHED = features_where("closed AND NOT missed")
 
@@ -9,6 +20,8 @@ _AFTER_THE_START = """arrival_seq > ALL (
 
 STREAM_FEATURE_JOB = streamed_where() + _PUBLISHED
 
+STREAM_FEATURE_JOB_OUT_OF_ORDER = DELIVERED + _PUBLISHED
+
 STREAM_START_FROM_LATEST = streamed_where(_AFTER_THE_START) + _PUBLISHED
 
 STREAM_SERVING_TABLE_JOB = f"""{STORED}
@@ -58,3 +71,55 @@ FROM (
     SELECT *, true AS is_metric FROM sent_metrics UNION ALL BY NAME SELECT *, false AS is_metric FROM sent_features
 )
 GROUP BY arrival_hour"""
+
+STREAM_CATALOGUE_JOB = f"""WITH {METADATA_MESSAGES}
+SELECT content_id, arrival_seq, arrived_at, category, creator_id, publish_timestamp, count(*) OVER item AS versions
+FROM sent_metadata WHERE outcome = 'accepted'
+WINDOW item AS (PARTITION BY content_id)
+QUALIFY arrival_seq = max(arrival_seq) OVER item"""
+
+STREAM_LOOKUP_JOB = f"""WITH {FEATURE_MESSAGES}, {REQUESTS},
+timed AS (SELECT *, max(arrived_at) OVER (ORDER BY arrival_seq) AS clock FROM sent_features QUALIFY is_valid),
+seen AS (
+    SELECT * FROM requests JOIN timed USING (entity_id) WHERE clock <= requested_at
+    QUALIFY arrival_seq = max(arrival_seq) OVER (PARTITION BY request_id, feature_name)
+)
+SELECT request_id, count(feature_name) OVER (PARTITION BY request_id ORDER BY feature_name)::INT AS name_position,
+    entity_id, feature_name IS NOT NULL AS found, feature_name, value_double, value_json,
+    computed_at_text AS computed_at,
+    CASE WHEN kind = 'DOUBLE' THEN printf('%.4f', value_double) WHEN kind = 'OBJECT' THEN value_json
+        WHEN found THEN coalesce(sent_value ->> '$', 'None') END AS shown
+FROM requests LEFT JOIN seen USING (request_id, entity_id) WHERE entity_id <> ''"""
+
+
+def _freshness(feature: str) -> str:
+    last_us = f"max(epoch_us(arrived_at)) FILTER (is_valid AND feature_name = '{feature}') OVER so_far"
+    return age_label(f"((refresh_us - {last_us}) // 1000000)")
+
+
+STREAM_HEALTH_OVERVIEW_JOB = f"""WITH {FEATURE_MESSAGES}, {METRIC_MESSAGES},
+timed AS (
+    SELECT *, is_valid AND NOT is_metric AS is_update,
+        (max(epoch_us(arrived_at)) OVER (PARTITION BY is_metric ORDER BY arrival_seq) + 1999999) // 2000000 * 2000000
+            AS refresh_us
+    FROM (
+        SELECT *, true AS is_metric FROM sent_metrics UNION ALL BY NAME SELECT *, false AS is_metric FROM sent_features
+    )
+),
+entities AS (SELECT min(refresh_us) AS since FROM timed WHERE is_update GROUP BY entity_id),
+names AS (SELECT feature_name, min(refresh_us) AS since FROM timed WHERE is_update GROUP BY feature_name),
+refreshes AS (
+    SELECT DISTINCT refresh_us, count(*) FILTER (is_update) OVER so_far AS feature_updates,
+        {_freshness("click_rate")} AS click_freshness,
+        {_freshness("engagement_rate")} AS engagement_freshness,
+        {_freshness("category_affinity_score")} AS affinity_freshness,
+        max(arrival_seq) FILTER (is_valid AND is_metric) OVER so_far AS last_metric
+    FROM timed WINDOW so_far AS (ORDER BY refresh_us)
+)
+SELECT make_timestamp(refresh_us) AS refreshed_at, feature_updates,
+    (SELECT count(*) FROM entities WHERE since <= refresh_us) AS active_entities,
+    (SELECT count(*) FROM names WHERE since <= refresh_us) AS feature_types,
+    coalesce((SELECT string_agg(feature_name, ', ' ORDER BY feature_name) FROM names WHERE since <= refresh_us),
+        'Waiting...') AS feature_names,
+    click_freshness, engagement_freshness, affinity_freshness, coalesce(late, 0) AS late_events_dropped, lag_seconds
+FROM refreshes LEFT JOIN sent_metrics ON arrival_seq = last_metric"""

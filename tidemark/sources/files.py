@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -35,7 +41,11 @@ class Location:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The paths cross from the JVM as one string, since each call to it takes a fraction of a millisecond.
+        java = partial(_java_class, self.spark._jvm)
+        paths = java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = java("scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:

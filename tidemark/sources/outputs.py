@@ -1,6 +1,6 @@
 """Parquet outputs that a stopped or repeated write cannot damage.
 
-Both kinds write new files under a fresh name and then make them visible with one rename, so they need what Spark's own
+All kinds write new files under a fresh name and then make them visible with one rename, so they need what Spark's own
 streaming checkpoints need: storage with an atomic rename, and one writer at a time.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,10 @@ from tidemark.session import cached
 from tidemark.sources.files import Journal, Location
 from tidemark.sources.tables import stream_parquet
 
-# Into how many parts a keyed table is hashed. More of them make small upserts cheaper.
+# Into how many parts a new keyed table is hashed. A lookup reads one of them.
 BUCKETS_SETTING = "spark.tidemark.keyBuckets"
 DEFAULT_BUCKETS = 8
+LAYERS_PER_COMPACTION = 8
 
 # Over how many tasks a part is spread before adaptive execution merges the small shares and splits the large ones.
 WRITERS_PER_PART = 8
@@ -38,16 +39,38 @@ class Split(NamedTuple):
         return cls(name, utc_date(instant))
 
     @classmethod
-    def by_key(cls, spark: SparkSession, key: str) -> Split:
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    def by_key(cls, key: Column | str, buckets: int) -> Split:
+        return cls("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+
+class Merge(NamedTuple):
+    """How the rows of one key become one, in any order.
+
+    `summed` columns add up. The others come from the row that is greatest in `newest_by`, or without that each take
+    their greatest value.
+    """
+
+    keys: Sequence[str]
+    newest_by: str | None = None
+    summed: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*self.keys, *self.summed)]
+        if self.newest_by:
+            winner = F.max_by(F.struct(*others), self.newest_by)
+        else:
+            winner = F.struct(*(F.max(name).alias(name) for name in others))
+        merged = rows.groupBy(*self.keys).agg(winner.alias("_row"), *(F.sum(name).alias(name) for name in self.summed))
+        return merged.select(*(f"_row.{name}" if name in others else name for name in rows.columns))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def _write(rows: DataFrame, empty: DataFrame, split: Split | None, folder: Location) -> None:
+def _write(
+    rows: DataFrame, empty: DataFrame, split: Split | None, folder: Location, sort_by: Sequence[str] = ()
+) -> None:
     """Write the columns of `empty` to a new folder, in few files of even size if the table is split."""
     rows = empty.unionByName(rows.select(empty.columns))
     if split is None:
@@ -55,7 +78,7 @@ def _write(rows: DataFrame, empty: DataFrame, split: Split | None, folder: Locat
         return
     writer = F.pmod(F.xxhash64(*empty.columns), F.lit(WRITERS_PER_PART))
     placed = rows.withColumns({split.name: split.value, "_writer": writer}).hint("rebalance", split.name, "_writer")
-    placed.drop("_writer").write.partitionBy(split.name).parquet(folder.path)
+    placed.drop("_writer").sortWithinPartitions(split.name, *sort_by).write.partitionBy(split.name).parquet(folder.path)
 
 
 def _claim_for_stream(folder: Location) -> None:
@@ -115,33 +138,21 @@ class BatchLog:
         return self._folder / f"batch={batch_id:012d}"
 
 
-class VersionedTable:
+class _Versions:
     """A table that changes from one complete version to the next, so readers never see half an update.
 
-    A version is a journal entry that lists its folders, with a `note` in which a job records how far it has got. Parts
-    of a split table that a change does not touch are shared with the version before. All versions stay readable, unless
-    `keep` tells an endless job to drop all but that many of those it has written itself.
+    A version is a journal entry that lists its folders, with a `note` in which a job records how far it has got. All
+    versions stay readable, unless `keep` tells an endless job to drop all but that many of those it has written itself.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, split: Split | None = None, keep: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None) -> None:
         self._data = Location(spark, path) / "data"
         self._journal = Journal(spark, f"{path}/versions", keep)
         self._schema = schema
         self._empty = no_rows(spark, schema)
-        self._split = split
         self._own_writes: dict[str, Location] = {}
         self._writes_in_use: deque[set[str]] = deque(maxlen=keep)
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """Open a table that some job has written, for reading."""
-        entry = Journal(spark, f"{path}/versions").last()
-        if not entry:
-            raise FileNotFoundError(f"no table has been written to {path}")
-        return cls(spark, path, entry["schema"])
-
     def versions(self) -> list[int]:
         return self._journal.numbers()
 
@@ -153,24 +164,66 @@ class VersionedTable:
         _claim_for_stream(self._data)
         return self.note().get("batch_id", -1) >= batch_id
 
-    def read(self, version: int | None = None, parts: Collection[Any] | None = None) -> DataFrame:
-        """The newest or the given version, whole or only the given values of its split. Empty before any write."""
-        stored = self._entry(version).get("parts", {})
+    def _entry(self, version: int | None = None) -> dict[str, Any]:
+        return self._journal.last() if version is None else self._journal.entry(version)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self._data.spark.read.schema(self._schema).parquet(*folders) if folders else self._empty
+
+    def _write(self, rows: DataFrame, split: Split | None, sort_by: Sequence[str] = ()) -> tuple[str, Location]:
+        write = uuid.uuid4().hex
+        _write(rows, self._empty, split, self._data / write, sort_by)
+        self._own_writes[write] = self._data / write
+        return write, self._own_writes[write]
+
+    def _add_version(self, entry: dict[str, Any], writes: set[str]) -> None:
+        self._journal.add(max(self.versions(), default=0) + 1, {"schema": self._schema, **entry})
+        self._writes_in_use.append(writes)
+        for unused in self._own_writes.keys() - set().union(*self._writes_in_use):
+            self._own_writes.pop(unused).remove()
+
+
+class VersionedTable(_Versions):
+    """A table that batch jobs replace whole or in parts. Untouched parts are shared between versions."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, split: Split | None = None, keep: int | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, keep)
+        self._split = split
+
+    def folders(self, version: int | None = None, parts: Collection[Any] | None = None) -> list[str]:
+        """Where the newest or the given version is stored, whole or only the given values of its split."""
         wanted = None if parts is None else set(map(str, parts))
-        folders = [
+        return [
             f"{self._data.path}/{write}/{part}"
-            for part, write in stored.items()
+            for part, write in self._entry(version).get("parts", {}).items()
             if wanted is None or part.partition("=")[2] in wanted
         ]
-        return self._data.spark.read.schema(self._schema).parquet(*folders) if folders else self._empty
+
+    def read(self, version: int | None = None, parts: Collection[Any] | None = None) -> DataFrame:
+        """The rows in `folders`. Empty before any write."""
+        return self._read(self.folders(version, parts))
+
+    def read_history(self, parts: Collection[Any]) -> DataFrame:
+        """The given parts of all versions together."""
+        return self._read(sorted({folder for version in self.versions() for folder in self.folders(version, parts)}))
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, {}, note)
+        self._commit(self._write_parts(rows), note)
 
-    def replace_parts(self, rows: DataFrame, **note: Any) -> None:
-        """Replace the parts into which `rows` fall, and keep the others."""
-        self._commit(rows, self._current_parts(), note)
+    def replace_parts(self, rows: DataFrame, parts: Collection[Any] | None = None, **note: Any) -> None:
+        """Replace the named parts by `rows`, which must fall into them, and keep the others.
+
+        Without names, `rows` must reach every stored part. If they do not, they are evidently only some of the data,
+        the parts at their edges would be incomplete, and nothing is changed.
+        """
+        named = {f"{self._split.name}={part}" for part in parts or ()}
+        stored, written = self._current_parts(), self._write_parts(rows)
+        if parts is None and (missed := stored.keys() - written.keys()):
+            raise ValueError(f"the rows do not cover {min(missed)}; name the parts to replace")
+        self._commit({part: write for part, write in stored.items() if part not in named} | written, note)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any) -> None:
         """Upsert: `combine` reduces the stored rows and `updates` together. Only the parts touched are rewritten."""
@@ -182,10 +235,7 @@ class VersionedTable:
             touched = rows.agg(F.collect_set(self._split.value.cast("string"))).first()[0]
             for part in touched:
                 kept.pop(f"{self._split.name}={part}", None)
-            self._commit(combine(self.read(parts=touched).unionByName(rows)), kept, note)
-
-    def _entry(self, version: int | None = None) -> dict[str, Any]:
-        return self._journal.last() if version is None else self._journal.entry(version)
+            self._commit(kept | self._write_parts(combine(self.read(parts=touched).unionByName(rows))), note)
 
     def _current_parts(self) -> dict[str, str]:
         """The write that holds each part. Parts can only be kept by a writer that splits the table the same way."""
@@ -194,14 +244,74 @@ class VersionedTable:
             raise ValueError(f"the table in {self._data.path} was written with a different split")
         return parts
 
-    def _commit(self, rows: DataFrame, kept: dict[str, str], note: dict[str, Any]) -> None:
-        version, write = max(self.versions(), default=0) + 1, uuid.uuid4().hex
-        folder = self._data / write
-        _write(rows, self._empty, self._split, folder)
-        parts = {**kept, **dict.fromkeys(folder.names() if self._split else [""], write)}
-        self._journal.add(version, {"schema": self._schema, "parts": parts, "note": note})
+    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+        write, folder = self._write(rows, self._split)
+        return dict.fromkeys(folder.names() if self._split else [""], write)
 
-        self._own_writes[write] = folder
-        self._writes_in_use.append(set(parts.values()))
-        for unused in self._own_writes.keys() - set().union(*self._writes_in_use):
-            self._own_writes.pop(unused).remove()
+    def _commit(self, parts: dict[str, str], note: dict[str, Any]) -> None:
+        self._add_version({"parts": parts, "note": note}, set(parts.values()))
+
+
+class KeyedTable(_Versions):
+    """A table with one row per key that a stream keeps current, at a cost that follows the batch and not the table.
+
+    An upsert writes only its own rows, as a new layer, and readers merge the layers. Once `LAYERS_PER_COMPACTION` of
+    them are of similar size they are merged into one, so a row is rewritten a logarithmic number of times. Each layer
+    is hashed into buckets by the first key and sorted, so that finding a key reads little.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, keep: int | None = None) -> None:
+        super().__init__(spark, path, schema, keep)
+        if "parts" in (entry := self._entry()):
+            raise ValueError(f"{path} holds a table that is not keyed")
+        self._merge = merge
+        self._buckets = entry.get("buckets") or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        layers = self._layers(version)
+        return self.merged(self._read_layers(layers)) if len(layers) > 1 else self._read_layers(layers)
+
+    def read_key(self, value: Column) -> DataFrame:
+        """The rows whose first key equals a constant, from its bucket alone."""
+        bucket = self._data.spark.range(0, 1, 1, 1).select(Split.by_key(value, self._buckets).value).first()[0]
+        rows = self._read_layers(self._layers(), f"bucket={bucket}")
+        return self.merged(rows.where(F.col(self._merge.keys[0]) == value))
+
+    def changes(self) -> DataFrame:
+        """The rows of all layers as they were written, for picking some keys before they are `merged`."""
+        return self._read_layers(self._layers())
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge.apply(self._empty.unionByName(rows.select(self._empty.columns)))
+
+    def upsert(self, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows, **note: Any) -> None:
+        """Merge `rows` into the table. If layers are compacted, `tidy` may leave out rows that are no longer needed."""
+        layers = [*self._layers(), *self._write_layer(self.merged(rows))]
+        sizes = [layer["bytes"] for layer in layers]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers))
+        if len(layers) - first >= LAYERS_PER_COMPACTION:
+            layers[first:] = self._write_layer(tidy(self.merged(self._read_layers(layers[first:]))))
+        entry = {"merge": self._merge, "buckets": self._buckets, "layers": layers, "note": note}
+        self._add_version(entry, {layer["write"] for layer in layers})
+
+    def _layers(self, version: int | None = None) -> list[dict[str, Any]]:
+        return self._entry(version).get("layers", [])
+
+    def _read_layers(self, layers: list[dict[str, Any]], only: str | None = None) -> DataFrame:
+        folders = ((layer["write"], part) for layer in layers for part in layer["parts"] if only in (None, part))
+        return self._read([f"{self._data.path}/{write}/{part}" for write, part in folders])
+
+    def _write_layer(self, rows: DataFrame) -> list[dict[str, Any]]:
+        """The layer that holds `rows`, or none if there are none."""
+        write, folder = self._write(rows, Split.by_key(self._merge.keys[0], self._buckets), self._merge.keys)
+        return [{"write": write, "parts": parts, "bytes": folder.size()}] if (parts := folder.names()) else []
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable | KeyedTable:
+    """Open a table that some job has written, for reading."""
+    entry = Journal(spark, f"{path}/versions").last()
+    if not entry:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    if "merge" in entry:
+        return KeyedTable(spark, path, entry["schema"], Merge(*entry["merge"]))
+    return VersionedTable(spark, path, entry["schema"])

@@ -16,6 +16,13 @@ _ARRIVAL = "arrival_seq bigint, arrived_at timestamp"
 MESSAGE_SCHEMA = f"{_ARRIVAL}, message_key string, payload string"
 EVENT_FIELDS_SCHEMA = "user_id string, content_id string, event_type string, dwell_time_ms int, event_time timestamp"
 RECORD_SCHEMA = "entity_id string, feature_name string, computed_at timestamp, value_double double, value_json string"
+DELIVERY_SCHEMA = (
+    "delivery_seq bigint, delivered_at timestamp, partition_id int, log_offset bigint, sent_at timestamp,"
+    " message_key string, payload string"
+)
+
+# By default Spark ignores a new file that was modified over a week before the newest, as a restored one may have been.
+_ANY_AGE = "3650000d"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -29,7 +36,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     Each micro-batch takes all new files, so their order does not matter. Set `files_per_batch` to work through a
     backlog in steps; files are then taken oldest first and must have been written in arrival order.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
@@ -41,10 +48,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 @dataclass(frozen=True)
 class InputTable:
-    """A log with a fixed schema, stored in a data folder as `<name>.parquet`."""
+    """A log with a fixed schema, stored in a data folder as `<name>.parquet`.
+
+    `order` is the integer, and `clock` the time, by which its rows arrived.
+    """
 
     name: str
     schema: str
+    order: str = "arrival_seq"
+    clock: str = "arrived_at"
 
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -67,9 +79,18 @@ CONTENT_METADATA = InputTable(
     "content_metadata", f"{_ARRIVAL}, content_id string, category string, creator_id string, publish_timestamp string"
 )
 FEATURE_RECORDS = InputTable("feature_records", f"{_ARRIVAL}, {RECORD_SCHEMA}")
-LOOKUP_REQUESTS = InputTable("lookup_requests", "request_id bigint, requested_at timestamp, search_id string")
+LOOKUP_REQUESTS = InputTable(
+    "lookup_requests",
+    "request_id bigint, requested_at timestamp, search_id string",
+    order="unix_micros(requested_at)",
+    clock="requested_at",
+)
 
 EVENT_MESSAGES = InputTable("event_messages", MESSAGE_SCHEMA)
 METADATA_MESSAGES = InputTable("metadata_messages", MESSAGE_SCHEMA)
 FEATURE_MESSAGES = InputTable("feature_messages", MESSAGE_SCHEMA)
 METRIC_MESSAGES = InputTable("metric_messages", MESSAGE_SCHEMA)
+
+# Partitioned topics as their reader was handed them. The two share one order of delivery.
+EVENT_DELIVERIES = InputTable("event_deliveries", DELIVERY_SCHEMA, "delivery_seq", "delivered_at")
+METADATA_DELIVERIES = InputTable("metadata_deliveries", DELIVERY_SCHEMA, "delivery_seq", "delivered_at")

@@ -1,20 +1,22 @@
-"""Message topics, on a Kafka broker or in a folder. Jobs see the same four columns from either."""
+"""Message topics, on a Kafka broker or in a folder. Jobs see the same four columns from any of them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import shuffle_partitions
+from tidemark.operators.ordered import seq_in_batch
+from tidemark.operators.partitions import log_position, with_merged_order
+from tidemark.session import checkpoint, shuffle_partitions
 from tidemark.sources.files import Journal, Location
-from tidemark.sources.outputs import BatchLog
-from tidemark.sources.tables import MESSAGE_SCHEMA, read_parquet, stream_parquet
+from tidemark.sources.outputs import BatchLog, VersionedTable
+from tidemark.sources.tables import DELIVERY_SCHEMA, MESSAGE_SCHEMA, read_parquet, stream_parquet
 
 # Where a stream without saved progress begins: at the first message, after the last, as if it had been started at an
 # instant, or after an `arrival_seq`.
@@ -22,10 +24,8 @@ Start = Literal["earliest", "latest"] | datetime | int
 
 KAFKA_CONNECTOR = "kafka"
 
-# A Kafka message's arrival number is its millisecond followed by this many low bits of its offset.
-OFFSET_BITS = 21
-
-BYTES_TO_OCCUPY_A_CORE = 8 * 1024 * 1024
+# A log between these sizes, in bytes per core, is worth sharing out and too small for Spark to do so.
+SPREAD_BYTES_PER_CORE = range(16 * 1024, 8 * 1024 * 1024)
 
 
 class Topic(Protocol):
@@ -43,10 +43,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. Publishing is exactly-once."""
+    """A topic kept as Parquet, plain or as a table that a batch job wrote. Publishing is exactly-once."""
 
     path: str
     files_per_batch: int | None = None
+    schema: ClassVar[str] = MESSAGE_SCHEMA
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> FolderTopic:
@@ -55,26 +56,36 @@ class FolderTopic:
         return cls(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(read_parquet(spark, self.path, MESSAGE_SCHEMA))
+        return self._spread(self._stored(spark))
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
-        messages = self._spread(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
+        rows = stream_parquet(spark, self._files(spark), self.schema, self.files_per_batch)
+        messages = self._spread(self._as_messages(rows))
         after = self._start_position(spark, start, state_dir)
         return messages if after is None else messages.where(F.col("arrival_seq") > after)
 
     def publish(self, messages: DataFrame, order: str, batch_id: int) -> None:
-        """Messages that bring an `arrival_seq` keep it; others are numbered after the last one in the folder."""
+        """Messages that bring an `arrival_seq` keep it; others are numbered after those of earlier batches."""
         log = BatchLog(messages.sparkSession, self.path, MESSAGE_SCHEMA)
         if "arrival_seq" not in messages.columns:
-            messages = _numbered(messages, order, _next_free_seq(log))
+            messages = _numbered(messages, order, batch_id)
         log.append(messages.withColumn("arrived_at", F.current_timestamp()), batch_id)
 
     def last_seq(self, spark: SparkSession, before: datetime | None = None) -> int | None:
         """The greatest `arrival_seq` so far, or among the messages that arrived before an instant."""
-        messages = read_parquet(spark, self.path, MESSAGE_SCHEMA)
+        messages = self._stored(spark)
         passed = messages if before is None else messages.where(F.col("arrived_at") < before)
         return passed.agg(F.max("arrival_seq")).first()[0]
 
+    def _files(self, spark: SparkSession) -> str:
+        return next(iter(VersionedTable(spark, self.path, self.schema).folders()), self.path)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return self._as_messages(read_parquet(spark, self._files(spark), self.schema))
+
+    def _as_messages(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _start_position(self, spark: SparkSession, start: Start, state_dir: str | None) -> int | None:
         if start == "earliest":
             return None
@@ -90,29 +101,36 @@ class FolderTopic:
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share out a log that is too small to occupy every core. Parsing it costs far more than moving it."""
         cores = messages.sparkSession.sparkContext.defaultParallelism
-        is_small = Location(messages.sparkSession, self.path).size() < cores * BYTES_TO_OCCUPY_A_CORE
+        is_small = Location(messages.sparkSession, self.path).size() // cores in SPREAD_BYTES_PER_CORE
         return messages.repartition(cores, "arrival_seq") if is_small else messages
 
 
-def _next_free_seq(log: BatchLog) -> int:
-    lasts = (log.read(batch_id).agg(F.max("arrival_seq")).first()[0] for batch_id in reversed(log.batches()))
-    return next((last + 1 for last in lasts if last is not None), 0)
+@dataclass(frozen=True)
+class DeliveredTopic(FolderTopic):
+    """A partitioned topic that its reader has landed in a folder. A message arrives when it is delivered."""
 
+    schema: ClassVar[str] = DELIVERY_SCHEMA
 
-def _numbered(messages: DataFrame, order: str, first: int) -> DataFrame:
+    def _as_messages(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({"delivery_seq": "arrival_seq", "delivered_at": "arrived_at"}).drop("sent_at")
+
+
+def _numbered(messages: DataFrame, order: str, batch_id: int) -> DataFrame:
     """Number messages so that each key's rise in `order`. The partitions take turns, so none waits for another."""
     partitions = shuffle_partitions(messages.sparkSession)
     in_order = messages.repartition(partitions, "message_key").sortWithinPartitions(order, "payload")
     row_in_partition = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return in_order.withColumn("arrival_seq", row_in_partition * partitions + F.spark_partition_id() + first)
+    numbered = in_order.withColumn("arrival_seq", row_in_partition * partitions + F.spark_partition_id())
+    return numbered.withColumn("arrival_seq", seq_in_batch(batch_id, F.col("arrival_seq")))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka broker, reached through Spark's `spark-sql-kafka` package; `options` go to that connector.
 
-    Kafka has no order across partitions, so arrival order is taken from the message timestamps. Give input topics
-    `message.timestamp.type=LogAppendTime`, which makes those the broker's clock rather than each sender's.
+    Kafka has no order across partitions, so they are merged by their timestamps, each in the order of its offsets. A
+    stream is numbered one micro-batch at a time by the `Stage` that runs it. Messages also have their `partition_id`
+    and `log_offset`.
     """
 
     servers: str
@@ -121,7 +139,8 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(KAFKA_CONNECTOR).options(**self._connection(), subscribe=self.name)
-        return _as_messages(reader.options(startingOffsets="earliest", endingOffsets="latest").load())
+        records = _named(reader.options(startingOffsets="earliest", endingOffsets="latest").load())
+        return with_merged_order(checkpoint(records.withColumn("source", F.lit(0)))).drop("source", "sent_at")
 
     def stream(self, spark: SparkSession, start: Start = "earliest", state_dir: str | None = None) -> DataFrame:
         reader = spark.readStream.format(KAFKA_CONNECTOR).options(**self._connection(), subscribe=self.name)
@@ -132,7 +151,8 @@ class KafkaTopic:
             reader = reader.options(startingTimestamp=start_ms, startingOffsetsByTimestampStrategy="latest")
         else:
             reader = reader.options(startingOffsets=start)
-        return _as_messages(reader.load())
+        position = log_position(*map(F.col, ("partition_id", "log_offset", "sent_at")))
+        return _named(reader.load()).withColumn("arrival_seq", position).withColumnRenamed("sent_at", "arrived_at")
 
     def publish(self, messages: DataFrame, order: str, batch_id: int) -> None:
         in_order = messages.repartition("message_key").sortWithinPartitions(order)
@@ -143,21 +163,26 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def _as_messages(records: DataFrame) -> DataFrame:
+def _named(records: DataFrame) -> DataFrame:
     return records.selectExpr(
-        f"shiftleft(unix_millis(timestamp), {OFFSET_BITS}) + (offset & {(1 << OFFSET_BITS) - 1}) AS arrival_seq",
-        "timestamp AS arrived_at",
+        "partition AS partition_id",
+        "offset AS log_offset",
+        "timestamp AS sent_at",
         "string(key) AS message_key",
         "string(value) AS payload",
     )
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name[?option=value]` or at `path[?files_per_batch=n]`."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]` or at `path[?option=value]`.
+
+    A folder's options are `files_per_batch` and `format`, which is `messages` or `deliveries`.
+    """
     parts = urlsplit(address)
     options = dict(parse_qsl(parts.query))
     if parts.scheme != "kafka":
-        return FolderTopic(address.partition("?")[0], **{name: int(value) for name, value in options.items()})
+        kind = {"messages": FolderTopic, "deliveries": DeliveredTopic}[options.pop("format", "messages")]
+        return kind(address.partition("?")[0], **{name: int(value) for name, value in options.items()})
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"{address} must name both a broker and a topic")
     return KafkaTopic(parts.netloc, parts.path.strip("/"), options)

@@ -12,7 +12,7 @@ from tidemark.session import cached
 from tidemark.sources.outputs import BatchLog, Split
 from tidemark.sources.tables import EVENT_FIELDS_SCHEMA, MESSAGE_SCHEMA, USER_EVENTS
 from tidemark.sources.topics import Topic
-from tidemark.streaming.arrivals import LiveCatalogue, events_in, interleave
+from tidemark.streaming.arrivals import LiveCatalogue, arrivals_in, interleave
 from tidemark.streaming.runner import Stage
 
 
@@ -60,7 +60,7 @@ def enrichment_job(events: DataFrame, changelog: DataFrame, log: BatchLog, state
     catalogue = LiveCatalogue(events.sparkSession, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            log.append(catalogue.enrich(events_in(batch), batch, batch_id), batch_id)
+        with arrivals_in(batch, batch_id) as arrivals:
+            log.append(catalogue.enrich(arrivals.events, arrivals), batch_id)
 
     return [Stage(interleave(events, changelog), handle, f"{state_dir}/arrivals")]

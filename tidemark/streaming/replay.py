@@ -1,44 +1,63 @@
-"""Feed a stored log to a streaming job in arrival order, a bounded amount at a time."""
+"""Feed stored logs to a streaming job in arrival order, one span of arrival time after another."""
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.balance import find_cuts
-from tidemark.session import new_folder, shuffle_partitions
+from tidemark.definitions import DAY
+from tidemark.functions.instants import period_number
+from tidemark.operators.balance import Cuts
+from tidemark.session import new_folder
 from tidemark.sources.files import Location
 from tidemark.sources.tables import InputTable
 
-STEP_SETTING = "spark.tidemark.replayStepBytes"
-DEFAULT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+STEP_SETTING = "spark.tidemark.replayStepSeconds"
+DEFAULT_STEP_SECONDS = 7 * DAY
 
 
-def in_steps(spark: SparkSession, table: InputTable, path: str) -> Iterator[str]:
-    """Yield the same folder again and again, each time with the next stretch of the log added; drain the job each time.
+def in_steps(spark: SparkSession, data_dir: str, *tables: InputTable) -> Iterator[str]:
+    """Yield a data folder again and again, each time with the next step of all `tables` added; drain the job each time.
 
     Taken in one micro-batch, a long history would keep all its windows open until the end. Its files cannot be taken a
-    few at a time either, since they may be in any order. A log of more than `spark.tidemark.replayStepBytes` is
-    therefore copied once, without a shuffle, into stretches of arrival order, and the copy is removed at the end. A
-    smaller log is read where it is.
+    few at a time either, since they may be in any order. A step is what arrived while the log's clock, which stands
+    still wherever it steps back, was in one epoch-aligned span of `spark.tidemark.replayStepSeconds`. So the steps
+    depend on the rows alone, never on their size or files.
+
+    The logs are copied once, sorted into steps, and the copy is removed at the end. A single step needs no sorting.
     """
-    step_bytes = int(spark.conf.get(STEP_SETTING, str(DEFAULT_BYTES_PER_PARTITION * shuffle_partitions(spark))))
-    steps = math.ceil(Location(spark, path).size() / step_bytes)
-    if steps <= 1:
-        yield path
+    seconds = int(spark.conf.get(STEP_SETTING, str(DEFAULT_STEP_SECONDS)))
+    logs = {table: table.read_from(spark, data_dir).withColumn("_order", F.expr(table.order)) for table in tables}
+    starts = {table: _step_starts(log, table.clock, seconds) for table, log in logs.items()}
+    steps = sorted(set().union(*starts.values()))
+    if len(steps) <= 1:
+        yield data_dir
         return
 
-    log = table.read(spark, path)
-    stretches = find_cuts(log, [], ["arrival_seq"], steps).locate(log)
     waiting, fed = (Location(spark, new_folder(spark, label)) for label in ("replay-waiting", "replay-fed"))
-    named = stretches.select(*log.columns, F.format_string("%06d", "_slice").alias("stretch"))
-    named.write.partitionBy("stretch").parquet(waiting.path)
-    fed.make_folder()
-    for stretch in waiting.names():
-        (waiting / stretch).publish_as(fed / stretch)
+    for table, log in logs.items():
+        cuts = Cuts(log.select("_order").schema, [{"_order": start} for start in starts[table].values()], Counter())
+        in_order = cuts.locate(log).repartitionByRange("_order").drop("_order").withColumnRenamed("_slice", "step")
+        in_order.write.partitionBy("step").parquet(table.path_in(waiting.path))
+        Location(spark, table.path_in(fed.path)).make_folder()
+    numbers = {table: {step: number for number, step in enumerate(starts[table], 1)} for table in tables}
+    for step in steps:
+        for table in (table for table in tables if step in numbers[table]):
+            source, target = (f"{table.path_in(folder.path)}/step={numbers[table][step]}" for folder in (waiting, fed))
+            Location(spark, source).publish_as(Location(spark, target))
         yield fed.path
     waiting.remove()
     fed.remove()
+
+
+def _step_starts(log: DataFrame, clock: str, seconds: int) -> dict[int, int]:
+    """For each span that the clock reaches, in order, the first position at which it does."""
+    firsts = log.groupBy(period_number(clock, seconds)).agg(F.min("_order")).collect()
+    starts: dict[int, int] = {}
+    for span, position in sorted(firsts, key=lambda first: first[1]):
+        if not starts or span > next(reversed(starts)):
+            starts[span] = position
+    return starts

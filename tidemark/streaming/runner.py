@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.partitions import awaits_numbers, number_batch
 from tidemark.session import PARTITIONS_SETTING, shuffle_partitions
 
 TRIGGER_SECONDS = 2
@@ -31,11 +32,15 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class Stage:
-    """One streaming query. After a stop Spark repeats the last micro-batch, so `handle` must be safe to repeat."""
+    """One streaming query. After a stop Spark repeats the last micro-batch, so `handle` must be safe to repeat.
+
+    `on_caught_up` is called when the query has committed all its input and stopped.
+    """
 
     stream: DataFrame
     handle: Callable[[DataFrame, int], None]
     checkpoint_dir: str
+    on_caught_up: Callable[[], None] = lambda: None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the query, with defaults that suit it for the settings that the session leaves open."""
@@ -45,9 +50,12 @@ class Stage:
                 if spark.conf.get(name, None) is None:
                     spark.conf.set(name, value)
                     undo.callback(spark.conf.unset, name)
-            writer = self.stream.writeStream.foreachBatch(self.handle).trigger(**trigger)
+            writer = self.stream.writeStream.foreachBatch(self._handle_numbered).trigger(**trigger)
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
+    def _handle_numbered(self, batch: DataFrame, batch_id: int) -> None:
+        self.handle(number_batch(batch, batch_id) if awaits_numbers(batch) else batch, batch_id)
+
 
 def drain(stages: Sequence[Stage]) -> None:
     """Process all input that is there now, stage by stage, and stop. A later run continues where this one ended."""
@@ -57,6 +65,7 @@ def drain(stages: Sequence[Stage]) -> None:
             query.awaitTermination()
         finally:
             query.stop()
+        stage.on_caught_up()
 
 
 @contextmanager
@@ -70,6 +79,15 @@ def running(stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS) ->
         yield queries
 
 
+def catch_up(stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS) -> None:
+    """Like `drain`, but with the stages side by side on their timers."""
+    with running(stages, trigger_seconds) as queries:
+        for query in queries:
+            query.processAllAvailable()
+    for stage in stages:
+        stage.on_caught_up()
+
+
 def run_forever(stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS) -> None:
     """Run until interrupted. If one stage fails, the others are stopped and its error is raised."""
     with running(stages, trigger_seconds) as queries:

@@ -13,68 +13,86 @@ from pyspark.sql import functions as F
 
 from tidemark.definitions import STANDARD, FeatureSpec
 from tidemark.operators.catalogue import current_categories, with_current_category
-from tidemark.operators.features import in_windows, sums, usable_events
-from tidemark.operators.health import TALLY_SCHEMA, merge_tallies, message_tallies
-from tidemark.operators.ingest import ARRIVAL, inspect_features, inspect_metrics
-from tidemark.operators.ordered import latest
-from tidemark.operators.store import KEY, VALUE, keyed_records
-from tidemark.sources.outputs import Split, VersionedTable
-from tidemark.sources.tables import RECORD_SCHEMA
+from tidemark.operators.features import in_windows, usable_events
+from tidemark.operators.health import MESSAGE_COUNTS, TALLY_SCHEMA, message_tallies
+from tidemark.operators.ingest import decode_metadata, inspect_features, inspect_metrics
+from tidemark.operators.partitions import in_one_order
+from tidemark.operators.store import DISPLAYED, KEY, keyed_records
+from tidemark.sources.outputs import BatchLog, KeyedTable, Merge
+from tidemark.sources.tables import CONTENT_METADATA, RECORD_SCHEMA
 from tidemark.sources.topics import Topic
 from tidemark.streaming.runner import KEPT_VERSIONS, Stage
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def _fold_into(
-    table: VersionedTable, stream: DataFrame, combine: Transform, state_dir: str, prepare: Transform | None = None
+    table: KeyedTable, stream: DataFrame, state_dir: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> list[Stage]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has_applied(batch_id):
-            table.merge(combine(prepare(batch) if prepare else batch), combine, batch_id=batch_id)
+            table.upsert(prepare(batch), batch_id=batch_id)
 
     return [Stage(stream, handle, f"{state_dir}/upsert")]
 
 
-def store_table(spark: SparkSession, path: str) -> VersionedTable:
-    schema = f"{RECORD_SCHEMA}, arrival_seq bigint, arrived_at timestamp, updates bigint"
-    return VersionedTable(spark, path, schema, Split.by_key(spark, "entity_id"), KEPT_VERSIONS)
+def store_table(spark: SparkSession, path: str, displayed: bool = False) -> KeyedTable:
+    """The feature store. One that is kept from messages can also hold each value as it is `displayed` in a lookup."""
+    shown = "".join(f", {name} string" for name in DISPLAYED if displayed)
+    schema = f"{RECORD_SCHEMA}, arrival_seq bigint, arrived_at timestamp, updates bigint{shown}"
+    return KeyedTable(spark, path, schema, Merge(KEY, "arrival_seq", summed=["updates"]), KEPT_VERSIONS)
 
 
-def store_job(records: DataFrame, table: VersionedTable, state_dir: str) -> list[Stage]:
+def store_job(records: DataFrame, table: KeyedTable, state_dir: str) -> list[Stage]:
     """Follow a feature log and keep a `store_table` of each key's last record and number of updates."""
-    updates = keyed_records(records).select(*KEY, *VALUE, *ARRIVAL, F.lit(1).alias("updates"))
-    return _fold_into(table, updates, lambda rows: latest(rows, KEY, updates=F.sum("updates")), state_dir)
+    return _fold_into(table, keyed_records(records).withColumn("updates", F.lit(1)), state_dir)
+
+
+def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
+    merge = Merge(["content_id"], "arrival_seq", summed=["versions"])
+    return KeyedTable(spark, path, f"{CONTENT_METADATA.schema}, versions bigint", merge, KEPT_VERSIONS)
+
 
+def landed_changelog(spark: SparkSession, path: str) -> BatchLog:
+    """Decoded metadata. Its folder can be given to any job, live or batch, as the changelog."""
+    return BatchLog(spark, path, CONTENT_METADATA.schema)
+
+
+def catalogue_job(
+    spark: SparkSession, metadata: Topic, changelog: BatchLog, table: KeyedTable, state_dir: str
+) -> list[Stage]:
+    """Append accepted metadata to a `landed_changelog`, and keep a `catalogue_table` of each item's last row."""
 
-def affinity_table(spark: SparkSession, path: str) -> VersionedTable:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changelog.append(batch, batch_id)
+        if not table.has_applied(batch_id):
+            table.upsert(changelog.read(batch_id).withColumn("versions", F.lit(1)), batch_id=batch_id)
+
+    return [Stage(decode_metadata(metadata.stream(spark)), handle, f"{state_dir}/upsert")]
+
+
+def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "user_id string, window_end timestamp, category string, events bigint"
-    return VersionedTable(spark, path, schema, Split.by_date("window_date", "window_end"), KEPT_VERSIONS)
+    merge = Merge(["user_id", "window_end", "category"], summed=["events"])
+    return KeyedTable(spark, path, schema, merge, KEPT_VERSIONS)
 
 
 def running_affinity_job(
-    events: DataFrame, stored_changelog: DataFrame, table: VersionedTable, state_dir: str, spec: FeatureSpec = STANDARD
+    events: DataFrame, stored_changelog: DataFrame, table: KeyedTable, state_dir: str, spec: FeatureSpec = STANDARD
 ) -> list[Stage]:
     """Keep an `affinity_table` current as events arrive, against the catalogue as it is when the job starts."""
     categories = current_categories(stored_changelog)
     assigned = in_windows(usable_events(events), spec.user)
-    return _fold_into(
-        table,
-        assigned.select("arrival_seq", "user_id", "content_id", "window_end", "events"),
-        lambda rows: rows.groupBy("user_id", "window_end", "category").agg(*sums(["events"])),
-        state_dir,
-        prepare=lambda batch: with_current_category(batch, categories),
-    )
+    needed = assigned.select("arrival_seq", "user_id", "content_id", "window_end", "events")
+    return _fold_into(table, needed, state_dir, lambda batch: with_current_category(batch, categories))
 
 
-def health_table(spark: SparkSession, path: str) -> VersionedTable:
+def health_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row of tallies per hour; `health.hourly_health` flattens it."""
-    return VersionedTable(spark, path, TALLY_SCHEMA, keep=KEPT_VERSIONS)
+    return KeyedTable(spark, path, TALLY_SCHEMA, Merge(["arrival_hour"], summed=MESSAGE_COUNTS), KEPT_VERSIONS)
 
 
-def health_job(
-    spark: SparkSession, features: Topic, metrics: Topic, table: VersionedTable, state_dir: str
-) -> list[Stage]:
+def health_job(spark: SparkSession, features: Topic, metrics: Topic, table: KeyedTable, state_dir: str) -> list[Stage]:
     """Follow the feature and health topics together and keep a `health_table`."""
-    tallies = message_tallies(inspect_features(features.stream(spark)), inspect_metrics(metrics.stream(spark)))
-    return _fold_into(table, tallies, merge_tallies, state_dir)
+    sent, reported = in_one_order(features.stream(spark), metrics.stream(spark))
+    numbered = F.col("last_record").withField("arrival_seq", F.col("arrival_seq"))
+    tallies = message_tallies(inspect_features(sent), inspect_metrics(reported))
+    return _fold_into(table, tallies, state_dir, lambda batch: batch.withColumn("last_record", numbered))
