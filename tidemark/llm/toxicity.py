@@ -1,7 +1,7 @@
 """Score texts for toxicity by which of two zstandard dictionaries compresses their windows better.
 
 One dictionary is trained on toxic and one on ordinary text. A window's margin is the bytes that the toxic one saves
-over the other, and a text's largest margins are calibrated to a probability on rows kept out of the training.
+over the other, and a text's largest margins are calibrated to a probability by cross-validation.
 
 A toxic document is mostly ordinary words, and dictionaries trained on whole documents differ mostly by chance. Two
 steps remove that noise. Every word is first replaced by a code of fixed width, so that only whole words can match. And
@@ -10,6 +10,7 @@ each labelled document contributes only its most telling words to the training s
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ WINDOWS_COUNTED = 3
 WORDS_PER_SAMPLE = 2
 # A word is telling if it multiplies the odds of a class by this much, even two standard errors below its count.
 TOXIC_LIFT, ORDINARY_LIFT = 3.0, 1.25
-CALIBRATION_SHARE = 4
+FOLDS = 4
 
 # The lowest level that tries every position, so that no word is skipped by chance.
 _LEVEL = 5
@@ -119,61 +120,84 @@ def train(docs: DataFrame, labels: DataFrame, max_samples: int = 20_000) -> Toxi
     """Learn from all `docs` that `labels` marks by `doc_id` as `toxic`, 1 or 0.
 
     Null ids and labels are ignored, and a document labelled both ways is toxic. Word counts cover every labelled row.
-    Each dictionary is trained on its class's `max_samples` most frequent samples. The calibration comes from the
-    quarter of the rows that a first pair of dictionaries has not seen; the final pair is trained on all. Without
-    examples of both classes, all texts get the same score.
+    Each dictionary is trained on its class's `max_samples` most frequent samples. For the calibration, every labelled
+    row is measured by dictionaries that were trained without its fold. Without examples of both classes, all texts get
+    the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
-    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
-    examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id")
-    schema = "doc_id bigint, toxic boolean, words array<bigint>"
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+    examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id").withColumn("fold", fold)
+    schema = "doc_id bigint, fold int, toxic boolean, words array<bigint>"
     vocabularies = stage(map_slices(examples, _distinct_words, schema), "labelled-words")
-    trial = _train_dictionaries(vocabularies.where(~calibrates), max_samples)
+    *without_fold, final = _train_dictionaries(vocabularies, max_samples)
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        return trial.margins(batch["text"]), batch["toxic"]
+        found, folds = np.zeros(len(batch), np.int64), batch["fold"].to_numpy()
+        for number in np.unique(folds):
+            found[folds == number] = without_fold[number].margins(batch["text"].filter(folds == number))
+        return found, batch["toxic"]
 
     # A margin is a whole number of bytes in a few windows, so this histogram has a few thousand rows at most.
-    margins = map_slices(examples.where(calibrates), measure, "margin bigint, toxic boolean")
-    histogram = sorted(margins.groupBy("margin", "toxic").count().collect())
-    margin, toxic, count = np.array(histogram).reshape(-1, 3).T
-    calibration = Calibration.fit(_evidence(margin), toxic, count)
-    return ToxicityModel(_train_dictionaries(vocabularies, max_samples), calibration)
+    margins = map_slices(examples, measure, "margin bigint, toxic boolean")
+    margin, toxic, count = np.array(sorted(margins.groupBy("margin", "toxic").count().collect())).reshape(-1, 3).T
+    return ToxicityModel(final, Calibration.fit(_evidence(margin), toxic, count))
 
 
 def _distinct_words(batch: pa.RecordBatch) -> Columns:
     codes, offsets = word_codes(batch["text"])
     words = [np.unique(some) for some in np.split(codes, offsets[1:-1])]
     bounds = offsets_of(np.array([len(some) for some in words])).astype(np.int32)
-    return batch["doc_id"], batch["toxic"], pa.ListArray.from_arrays(bounds, np.concatenate(words))
+    return batch["doc_id"], batch["fold"], batch["toxic"], pa.ListArray.from_arrays(bounds, np.concatenate(words))
 
 
-def _train_dictionaries(vocabularies: DataFrame, max_samples: int) -> Dictionaries:
-    classes = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_ordinary")
-    toxic_docs, ordinary_docs = vocabularies.agg(*classes).first()
-    if not toxic_docs or not ordinary_docs:
-        return Dictionaries(_train_one([]), _train_one([]))
-    occurrences = vocabularies.select("doc_id", "toxic", F.explode("words").alias("word"))
-    in_toxic, in_ordinary, prior_odds = F.col("in_toxic"), F.col("in_ordinary"), toxic_docs / ordinary_docs
+def _train_dictionaries(vocabularies: DataFrame, max_samples: int) -> list[Dictionaries]:
+    """A `pair` of dictionaries for each fold, trained without it, and a last one trained on all, in one pass."""
+    occurrences = vocabularies.withColumn("word", F.explode("words")).drop("words")
+    telling = Lookup(_telling_words(vocabularies, occurrences), "word", "toxic").join(occurrences, spread_by="doc_id")
+    best_first = F.sort_array(F.collect_set(F.struct("lift", "word")), asc=False)["word"]
+    samples = (
+        telling.where("fold != pair")
+        .groupBy("pair", "toxic", "doc_id")
+        .agg(F.slice(best_first, 1, WORDS_PER_SAMPLE).alias("sample"))
+        .groupBy("pair", "toxic", "sample")
+        .count()
+    )
+    frequent = top(samples, ["pair", "toxic"], [F.desc("count"), "sample"], max_samples).collect()
+    chosen = defaultdict(list)
+    for row in sorted(frequent, key=lambda row: row.place):
+        chosen[row.pair, row.toxic].append(row.sample)
+    return [Dictionaries(_train_one(chosen[pair, True]), _train_one(chosen[pair, False])) for pair in range(FOLDS + 1)]
+
+
+def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """For each pair of dictionaries, the words that clearly lean to a class, with that class and their `lift`."""
+
+    def classes_without(fold: int) -> Column:
+        counts = (f"count_if({test} AND fold != {fold})" for test in ("toxic", "NOT toxic"))
+        return F.expr("struct({} AS pair, {} AS in_toxic, {} AS in_ordinary)".format(fold, *counts))
+
+    classes = F.array(*map(classes_without, range(FOLDS + 1))).alias("classes")
+    documents = vocabularies.agg(classes).first()[0]
+    odds = [toxic / ordinary if toxic and ordinary else None for _, toxic, ordinary in documents]
+    prior_odds = F.lit(odds).cast("array<double>")[F.col("pair")]
+    in_toxic, in_ordinary = F.col("in_toxic"), F.col("in_ordinary")
     leans_toxic = in_toxic > in_ordinary * prior_odds
     lift = F.when(leans_toxic, _cautious_odds(in_toxic, in_ordinary) / prior_odds).otherwise(
         _cautious_odds(in_ordinary, in_toxic) * prior_odds
     )
-    leanings = occurrences.groupBy("word").agg(*classes).select("word", leans_toxic.alias("toxic"), lift.alias("lift"))
-    is_telling = F.col("lift") >= F.when(F.col("toxic"), TOXIC_LIFT).otherwise(ORDINARY_LIFT)
-    telling = Lookup(leanings.where(is_telling), "word", "toxic").join(occurrences, spread_by="doc_id")
-
-    best_first = F.sort_array(F.collect_set(F.struct("lift", "word")), asc=False)["word"]
-    samples = telling.groupBy("toxic", "doc_id").agg(F.slice(best_first, 1, WORDS_PER_SAMPLE).alias("sample"))
-    frequent = top(samples.groupBy("toxic", "sample").count(), ["toxic"], [F.desc("count"), "sample"], max_samples)
-    rows = sorted(frequent.collect(), key=lambda row: row.place)
-    return Dictionaries(*(_train_one([row.sample for row in rows if row.toxic is kind]) for kind in (True, False)))
+    return (
+        occurrences.groupBy("word")
+        .agg(classes)
+        .select("word", F.inline("classes"))
+        .select("pair", "word", leans_toxic.alias("toxic"), lift.alias("lift"))
+        .where(F.col("lift") >= F.when(F.col("toxic"), TOXIC_LIFT).otherwise(ORDINARY_LIFT))
+    )
 
 
 def _cautious_odds(hits: Column, misses: Column) -> Column:
     """The odds of a hit at the lower end of its Wilson interval of two standard errors."""
     trials = hits + misses
-    share = (hits + 2 - 2 * F.sqrt(hits / trials * misses + 1)) / (trials + 4)
+    share = (hits + 2 - 2 * F.sqrt(F.try_divide(hits, trials) * misses + 1)) / (trials + 4)
     return share / (1 - share)
 
 
