@@ -34,7 +34,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 256, digest_bytes: int = 8) -
     separately, and exactly one row of each group is `kept`. Rows are routed by the first `digest_bytes` of the SHA-256.
     """
     local = map_slices(texts(docs), _combine_locally, _LOCAL_GROUPS, _LOCAL_BYTES)
-    salt = F.pmod(F.xxhash64("members"), F.lit(salts))
+    # A repeated task may get its rows in other batches, but it must send each of them to the same share as before.
+    salt = F.spark_partition_id() % salts
     salted = local.withColumns({"digest": F.substring("sha256", 1, digest_bytes), "salt": salt})
     shares = stage(_merge_salted(salted), "salted-copies")
     verdicts = _combine_winners(shares.where("leads_share"))
