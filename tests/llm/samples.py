@@ -33,7 +33,9 @@ AWKWARD_TEXTS = (
 )
 
 # Characters at which a tokenizer's split pattern or normaliser changes its mind.
-TRICKY_TEXT = st.text("  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u0301\u0338'stlA1.,=àéΣ日🙂", max_size=30)
+TRICKY_TEXT = st.text(
+    "  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u0301\u0338'stlA1.,=àéΣ日🙂", max_size=30
+)
 
 
 def prose(seed: int, words: int) -> str:

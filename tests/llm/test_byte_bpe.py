@@ -23,7 +23,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def both(ranks: dict[bytes, int], pattern: str) -> tuple[byte_bpe.Codec, tiktoken.Encoding]:
-    return byte_bpe.Codec(ranks, pattern), tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return byte_bpe.Codec(ranks, pattern), library
 
 
 @cache

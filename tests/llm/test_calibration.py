@@ -21,7 +21,8 @@ def test_separated_classes_give_a_steep_but_finite_curve():
 
 
 @pytest.mark.parametrize(
-    "scores, labels, share", [([], [], 1 / 2), ([1, 2], [0, 0], 1 / 4), ([1, 1], [0, 1], 1 / 2), ([1, 2], [1, 0], 1 / 2)]
+    "scores, labels, share",
+    [([], [], 1 / 2), ([1, 2], [0, 0], 1 / 4), ([1, 1], [0, 1], 1 / 2), ([1, 2], [1, 0], 1 / 2)],
 )
 def test_scores_that_tell_nothing_give_the_share_of_positives(scores, labels, share):
     assert Calibration.fit(scores, labels, [1] * len(scores)).probability([-9, 9]) == pytest.approx([share, share])

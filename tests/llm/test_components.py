@@ -37,7 +37,8 @@ def test_passes_are_few_and_no_home_is_crowded(links):
             for home in {row["node_home"], row["parent_home"]} if row["node"] != row["parent"] else ():
                 dealt[home].append({"node": row["node"], "parent": row["parent"], "home": home})
         assert max(map(len, dealt.values())) < len(links) / 2
-        results = (components._rewrite(iter([pa.RecordBatch.from_pylist(rows)]), homes, owner) for rows in dealt.values())
+        batches = map(pa.RecordBatch.from_pylist, dealt.values())
+        results = (components._rewrite(iter([batch]), homes, owner) for batch in batches)
         state = [row for result in results for row in pa.table(list(next(result)), names).to_pylist()]
         if all(row["settled"] for row in state):
             break

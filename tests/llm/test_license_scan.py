@@ -27,7 +27,8 @@ def test_phrases_are_found_wherever_their_words_stand_together(spark):
     phrases = [(template.label, words_of(template.text)) for template in BASE_PHRASES]
 
     def places(words: list[str]) -> list[tuple]:
-        return [(at, label) for at in range(len(words)) for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
+        starts = range(len(words))
+        return [(at, label) for at in starts for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
 
     found = scan_licenses(documents(spark, rows), BASE_PHRASES).collect()
     assert bag((row.doc_id, row.n_words, *((m.first_word, m.label) for m in row.matches)) for row in found) == bag(

@@ -14,7 +14,7 @@ from tests.llm.test_byte_bpe import STANDARD, public
 from tests.llm.test_packing import fills
 from tests.llm.test_simhash import brute_force, plain_fingerprint
 from tests.support.compare import assert_matches_sql
-from tidemark.llm import queries, queries_sql
+from tidemark.llm import cli, queries, queries_sql
 from tidemark.llm.tokenizing import vocabulary_path
 
 
@@ -45,7 +45,8 @@ def test_line_dedup(spark, small_dir, texts):
 
 def test_secret_spans(spark, medium_dir):
     result = queries.secret_spans(spark, medium_dir)
-    assert_matches_sql(result.select("doc_id", "n_assign", "n_access", "n_hex"), queries_sql.SECRET_RULE_COUNTS, medium_dir)
+    counts = result.select("doc_id", "n_assign", "n_access", "n_hex")
+    assert_matches_sql(counts, queries_sql.SECRET_RULE_COUNTS, medium_dir)
     rows = result.collect()
     for row in rows:
         assert row.base_sha256 == sha256(",".join(span for span in row.spans.split(",") if "learned" not in span))
@@ -90,8 +91,10 @@ def test_token_id_output(spark, small_dir, texts):
     assert bag(queries.token_id_output(spark, small_dir)) == bag(expected)
 
 
-def test_exact_dedup(spark, medium_dir):
-    assert_matches_sql(queries.exact_dedup(spark, medium_dir), queries_sql.EXACT_DEDUP, medium_dir)
+def test_exact_dedup_from_the_command_line(spark, medium_dir, tmp_path):
+    cli.main(["exact_dedup", "--data", medium_dir, "--output", f"{tmp_path}/result"], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), queries_sql.EXACT_DEDUP, medium_dir)
+    assert len(cli.named_queries()) == 10
 
 
 def test_byte_bpe_round_trip(spark, small_dir, texts):

@@ -78,7 +78,8 @@ def test_odd_rows_pass_and_a_secret_at_the_end_of_a_long_text_is_redacted(spark,
     assert bag(counts) == bag([*((doc_id, 0) for doc_id, _ in odd_documents()), (99, 3)])
     cleaned = scanner.redact(docs)
     assert cleaned.columns == docs.columns
-    assert bag(cleaned.select("doc_id", "text")) == bag([*odd_documents(), (99, f"<SECRET> {long_text} token=<SECRET>")])
+    expected = [*odd_documents(), (99, f"<SECRET> {long_text} token=<SECRET>")]
+    assert bag(cleaned.select("doc_id", "text")) == bag(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark, scanner):

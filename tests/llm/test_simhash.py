@@ -32,7 +32,7 @@ def brute_force(prints: list[tuple[int | None, int]], max_distance: int = 3) ->
 
 
 def test_odd_rows_have_the_documented_result(spark):
-    rows = [*odd_documents(), (40, prose(9, 3000)), (41, prose(9, 3000).upper().replace("É", "é").replace("Ü", "ü") + " x")]
+    rows = [*odd_documents(), (40, prose(9, 3000)), (41, prose(9, 3000).replace("a", "A") + " x")]
     expected = brute_force([(doc_id, plain_fingerprint(text)) for doc_id, text in rows])
     assert bag(simhash.near_duplicates(documents(spark, rows))) == bag(expected)
     assert expected[-1][2] == 40

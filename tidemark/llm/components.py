@@ -42,7 +42,8 @@ class Forest:
 def connected_components(links: DataFrame) -> DataFrame:
     """Given pairs of integers, return each linked `node` with its `component`, the smallest node that it can reach.
 
-    Links with a null end, and from a node to itself, are ignored.
+    Links with a null end, and from a node to itself, are ignored. Stage links that come out of a shuffle first, so
+    that a repeated task reads them in the same order.
     """
     homes = shuffle_partitions(links.sparkSession)
     proper = links.toDF("a", "b").where("a != b").selectExpr("bigint(a) AS node", "bigint(b) AS parent")

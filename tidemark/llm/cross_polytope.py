@@ -33,8 +33,8 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 class CrossPolytope:
     """As many tables as it takes to find the share `recall` of pairs right at `threshold`; closer ones are surer.
 
-    A table has (2 x width) ** `hashes` buckets, two million for 64 components and three hashes. Add a hash when a corpus
-    puts thousands of unrelated vectors in each.
+    A table has (2 x width) ** `hashes` buckets, two million for 64 components and three hashes. Add a hash when a
+    corpus puts thousands of unrelated vectors in each.
     """
 
     threshold: float = 0.95

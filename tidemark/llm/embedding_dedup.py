@@ -36,12 +36,13 @@ def near_duplicate_vectors(
     `n_links` counts the other vectors linked directly, `component_id` is the smallest id reachable, and that vector is
     `kept`. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 
-    Rows that share an id are one vector, the greatest usable one among them, and all get its result. A row without an id
-    links with nothing, has a null component and is kept.
+    Rows that share an id are one vector, the greatest usable one among them, and all get its result. A row without an
+    id links with nothing, has a null component and is kept.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}").groupBy("vec_id").agg(F.max("embedding").alias("vector"))
-    named = stage(usable.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), "vectors")
+    usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}")
+    by_id = usable.groupBy("vec_id").agg(F.max("embedding").alias("vector"))
+    named = stage(by_id.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), "vectors")
     totals = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     schema = f"digest binary, node bigint, copies bigint, vector {dict(named.dtypes)['vector']}"
     probes = "probes array<struct<bucket: bigint, is_own: boolean>>"
@@ -66,7 +67,7 @@ def near_duplicate_vectors(
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of each vector length with their vectors as a matrix, scaled by powers of two so that no square overflows."""
+    """The rows of each vector length with their vectors, scaled by powers of two so that no square overflows."""
     lengths = batch["vector"].value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = batch.filter(lengths == length)
@@ -85,7 +86,7 @@ def _probe(batches: Iterator[pa.RecordBatch], hasher: CrossPolytope) -> Iterator
 
 
 def _search(batches: Iterator[pa.RecordBatch], hasher: CrossPolytope) -> Iterator[Columns]:
-    """For each row with verified pairs that count in its bucket: a `parent` it is connected to, and their weight."""
+    """For each row with verified pairs that count in its bucket: a connected `parent`, and their weight."""
     for batch in whole_tiles(batches):
         for rows, matrix in _by_length(batch):
             node, copies, bucket = (rows[name].to_numpy() for name in ("node", "copies", "bucket"))

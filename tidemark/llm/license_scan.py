@@ -123,12 +123,10 @@ def _template_grams(
 def _hits(docs: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
     """The k-grams that a template has too, and for each document one row that `opens_row`, hit or not."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    split = texts(docs).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
-    )
-    padded = split.withColumns(
-        {"n_words": F.size("words").cast("bigint"), "words": F.concat(F.array_repeat(F.lit(""), _CONTEXT_WORDS), "words")}
-    )
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    split = texts(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    lead_in = F.array_repeat(F.lit(""), _CONTEXT_WORDS)
+    padded = split.withColumns({"n_words": F.size("words").cast("bigint"), "words": F.concat(lead_in, "words")})
     # Zipping shifted copies gives each position its neighbours, without repeating the whole text on every row.
     reach = range(max(sizes) + 2 * _CONTEXT_WORDS)
     shifted = F.arrays_zip(*(F.expr(f"slice(words, {shift + 1}, int(n_words))").alias(f"w{shift}") for shift in reach))

@@ -154,7 +154,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
 
     candidates = pairs.select(F.least("a", "b").alias("earlier"), F.greatest("a", "b").alias("later")).distinct()
     for end in ("earlier", "later"):
-        candidates = candidates.join(lines.select(F.struct(*_PLACE).alias(end), F.col("line").alias(f"{end}_line")), end)
+        candidates = candidates.join(lines.select(F.struct(*_PLACE), "line").toDF(end, f"{end}_line"), end)
     verified = map_slices(candidates.where("earlier != later"), _verify, f"later {_PLACE_TYPE}")
     return verified.select("later.*")
 

@@ -44,7 +44,7 @@ SECRET_RULE_COUNTS = r"""
 SELECT doc_id,
        len(list_filter(regexp_extract_all(coalesce(text, ''),
            '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1),
-           value -> length(value) >= 6)) AS n_assign,
+           lambda value: length(value) >= 6)) AS n_assign,
        len(regexp_extract_all(coalesce(text, ''), 'AKIA[A-Z0-9]{16,}')) AS n_access,
        len(regexp_extract_all(coalesce(text, ''), '[0-9a-f]{24,}')) AS n_hex
 FROM documents

@@ -17,6 +17,7 @@ from tidemark.llm.word_memo import WORD_LEVEL_PATTERN, WordMemo
 
 _TEXTS_PER_CALL = 1024
 
+_WORD_LEVEL_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True}
 _WORD_WISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -40,9 +41,8 @@ def _works_word_by_word(settings: dict[str, Any]) -> bool:
         return False
     first, *others = splitters
     by_bytes = first["type"] == "ByteLevel" and first["use_regex"]
-    by_words = first == {"type": "Split", "pattern": {"Regex": WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True}
     return (
-        (by_bytes or by_words)
+        (by_bytes or first == _WORD_LEVEL_SPLIT)
         and all(step["type"] == "ByteLevel" for step in others)
         and all(step in _WORD_WISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
         and all(token["special"] for token in settings["added_tokens"])
