@@ -8,14 +8,16 @@ Empty tables pass through every stage, and so do extra columns; the operators sa
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import queries
+from tidemark.llm.cli import main
 from tidemark.llm.corpus import DOCUMENTS
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.simhash import drop_near_duplicates
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import stage_step
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +58,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder, which must also hold `labels`."""
     docs = DOCUMENTS.read_from(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage_step(partial(apply, spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(query=run)
