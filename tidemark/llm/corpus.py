@@ -10,6 +10,9 @@ from tidemark.sources.tables import InputTable
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = InputTable("labels", "doc_id bigint, quality int, toxic int")
 
+# A document is named by its id and a hash of its text, so that rows with the same id, or none, can be told apart.
+IDENTITY = ["doc_rank", "text_hash"]
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -20,6 +23,15 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Each whole `row` as a struct, with its `IDENTITY`. A row without an id ranks last."""
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_rank"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+        F.struct("*").alias("row"),
+    )
+
+
 def with_text(docs: DataFrame, row: str, text: Column) -> list[Column]:
     """The columns of `docs`, taken from the struct column `row`, with a new text and, if there is one, `n_chars`.
 

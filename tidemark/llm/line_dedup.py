@@ -22,12 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import Columns, map_partitions, map_slices, offsets_of, places_within, run_starts, scramble
-from tidemark.llm.corpus import text_or_empty, with_text
+from tidemark.llm.corpus import IDENTITY, identified, with_text
 from tidemark.llm.staging import stage
 
-# A document is named by its id and a hash of its text, so that rows with the same id, or none, can be told apart.
-_DOCUMENT = ["doc_rank", "text_hash"]
-_PLACE = [*_DOCUMENT, "line_number"]
+_PLACE = [*IDENTITY, "line_number"]
 _PLACE_FIELDS = "doc_rank bigint, text_hash bigint, line_number int"
 _PLACE_TYPE = "struct<doc_rank: bigint, text_hash: bigint, line_number: int>"
 _COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats")
@@ -63,11 +61,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _decide(docs: DataFrame, max_edits: int) -> DataFrame:
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
-    keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_rank"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
+    keyed = identified(docs)
     firsts = stage(_first_occurrences(keyed), "first-lines")
     marks = firsts.select(*_PLACE, F.lit(False).alias("is_near"))
     if max_edits:
@@ -92,7 +86,7 @@ def _is_blank(line: Column) -> Column:
 
 def _first_occurrences(keyed: DataFrame) -> DataFrame:
     """The place of each distinct line's first occurrence, with the hashes of its halves."""
-    lines = keyed.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_number", "line"))
+    lines = keyed.select(*IDENTITY, F.posexplode(_lines()).alias("line_number", "line"))
     return (
         lines.where(~_is_blank(F.col("line")))
         .withColumn("chars", F.length("line"))
@@ -131,17 +125,17 @@ def _sharing_a_half(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
     wanted = (
         firsts.select(*_PLACE, F.size("halves").alias("shared"))
         .union(unshared.select(*_PLACE, F.lit(-1)))
-        .repartition(*_DOCUMENT)
+        .repartition(*IDENTITY)
         .groupBy(*_PLACE)
         .agg(F.sum("shared").alias("shared"))
         .where("shared > 0")
-        .groupBy(*_DOCUMENT)
+        .groupBy(*IDENTITY)
         .agg(F.collect_list("line_number").alias("numbers"))
     )
     return (
-        keyed.join(wanted, _DOCUMENT)
-        .select(*_DOCUMENT, "numbers", _lines().alias("lines"))
-        .selectExpr(*_DOCUMENT, "inline(transform(numbers, n -> struct(n AS line_number, lines[n] AS line)))")
+        keyed.join(wanted, IDENTITY)
+        .select(*IDENTITY, "numbers", _lines().alias("lines"))
+        .selectExpr(*IDENTITY, "inline(transform(numbers, n -> struct(n AS line_number, lines[n] AS line)))")
     )
 
 
@@ -205,14 +199,14 @@ def _verify(batch: pa.RecordBatch) -> Columns:
 
 def _rewrite(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     """Keep each document's blank lines, and its first occurrences that are not near repeats."""
-    decisions = marks.groupBy(*_DOCUMENT).agg(
+    decisions = marks.groupBy(*IDENTITY).agg(
         F.expr("collect_list(line_number) FILTER (WHERE NOT is_near) AS firsts"),
         F.expr("collect_set(line_number) FILTER (WHERE is_near) AS near"),
     )
     nothing = F.array().cast("array<int>")
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
     return (
-        keyed.join(decisions, _DOCUMENT, "left")
+        keyed.join(decisions, IDENTITY, "left")
         .select("row", _lines().alias("lines"), *(F.coalesce(name, nothing).alias(name) for name in ("firsts", "near")))
         .withColumn("staying", F.sort_array(F.concat(F.array_except("firsts", "near"), blanks)))
         .withColumn("remaining", F.expr(r"array_join(transform(staying, n -> lines[n]), '\n')"))
