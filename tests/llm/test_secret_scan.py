@@ -36,6 +36,10 @@ def test_rules_find_leftmost_matches_and_drop_the_short_ones(text, expected):
     assert [(span.kind, span.start, span.end) for span in all_spans(text) if span.kind] == expected
 
 
+def test_what_a_rule_has_found_is_no_candidate_again():
+    assert all(span.kind for span in all_spans(f"Use password={HEX[:18]} or {ACCESS}."))
+
+
 def test_gradients_are_those_of_the_loss():
     random = np.random.default_rng(0)
     network = CharCnn({name: matrix.astype(float) for name, matrix in CharCnn.untrained(random).weights.items()})

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from tidemark.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, Excerpt
 
 _TOKEN = r"[A-Za-z0-9+/_.=-]"
+_KEY = r"[A-Za-z0-9+/_.-]"
 
 # For each kind, a pattern whose group is the secret, and the secret's least length.
 RULES = {
@@ -21,8 +22,8 @@ _CANDIDATES = (
     # Whatever is assigned to a name, and the password in a URL.
     re.compile(r"""[:=] *["']?([^\s"'`,;:=<>|/][^\s"'`,;<>|]{5,})"""),
     re.compile(r"://[^\s:/@]*:([^\s/@]{6,})@"),
-    # A long run of token characters that is no ordinary word, as it has a digit or a capital after its start.
-    re.compile(rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(.[a-z+/_.=-]*+[A-Z0-9]{_TOKEN}*)"),
+    # A long run of key characters that is no ordinary word, as it has a digit or a capital after its start.
+    re.compile(rf"(?<!{_KEY})(?={_KEY}{{16}})(.[a-z+/_.-]*+[A-Z0-9]{_KEY}*=*)(?<!\.)"),
 )
 
 
