@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import io
 import posixpath
+import shutil
 import tempfile
 import threading
 import uuid
@@ -62,14 +64,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out, in which case a temporary folder is used.
+    Only a single-machine session may leave the setting out, and then has a temporary folder until it exits.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if named and (in_use is None or posixpath.normpath(urlsplit(named).path) not in in_use):
         context.setCheckpointDir(named)
     elif in_use is None and _is_single_machine(spark):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        temporary = tempfile.mkdtemp(prefix="tidemark-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     elif in_use is None:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return context.getCheckpointDir()
