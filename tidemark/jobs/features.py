@@ -33,8 +33,11 @@ def recompute_user_features(messages: DataFrame, output: str, spec: FeatureSpec
     totals = F.count_if(is_usable).alias("usable"), F.count("*").alias("all")
     inspected = inspect_events(messages).observe(counts, *totals)
     table.replace(features.window_features(inspected.where(is_usable), spec.user))
-    log.info("read %d usable events from %d messages", counts.get.get("usable", 0), counts.get.get("all", 0))
-    return table.read()
+    written = table.read()
+    # Spark drops an observation together with a branch that turns out to be empty.
+    read = {"usable": 0, "all": messages.count()} if written.isEmpty() else counts.get
+    log.info("read %(usable)d usable events from %(all)d messages", read)
+    return written
 
 
 def feature_history_table(spark: SparkSession, path: str) -> VersionedTable:
