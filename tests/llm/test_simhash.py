@@ -25,10 +25,10 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def brute_force(prints: list[tuple[int | None, int]], max_distance: int = 3) -> list[tuple]:
-    named = [row for row in prints if row[0] is not None]
-    near = [(i, j) for (i, a), (j, b) in combinations(named, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
-    smallest = smallest_reachable(near)
-    return [(doc_id, bits, smallest.get(doc_id, doc_id)) for doc_id, bits in prints]
+    values = {bits for _, bits in prints}
+    root = smallest_reachable((a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= max_distance)
+    smallest = {root[bits]: doc_id for doc_id, bits in sorted(row for row in prints if row[0] is not None)[::-1]}
+    return [(doc_id, bits, smallest.get(root[bits])) for doc_id, bits in prints]
 
 
 def test_odd_rows_have_the_documented_result(spark):
@@ -63,10 +63,11 @@ def test_at_every_size_some_grid_ignores_any_three_bits(points):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d"), (1, "A  b c d"), (1, "A  b c d"), (2, prose(1, 50)), (5, None), (4, ""), (None, "a b c d")]
-    docs = documents(spark, rows)
+    docs = documents(spark, [*rows, (3, prose(2, 50)), (None, prose(3, 50))])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id")) == bag([(1,), (2,), (4,), (None,)])
+    expected = [(1, "A  b c d"), (2, prose(1, 50)), (3, prose(2, 50)), (4, ""), (None, prose(3, 50))]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

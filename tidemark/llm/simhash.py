@@ -16,13 +16,13 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.batches import Columns, map_partitions, map_slices, run_starts
+from tidemark.llm.batches import Columns, map_column, map_partitions, run_starts
 from tidemark.llm.components import Forest, connected_components
-from tidemark.llm.corpus import texts
+from tidemark.llm.corpus import IDENTITY, identified, texts
 from tidemark.llm.spreading import into_tiles, join_groups, whole_tiles
 from tidemark.llm.staging import stage
 
@@ -49,33 +49,24 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > total).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """`doc_id` and `fingerprint`, its 64 bits as a signed integer, for every row."""
-
-    def run(batch: pa.RecordBatch) -> Columns:
-        values = batch["text"].cast(pa.large_binary()).to_pylist()
-        return batch["doc_id"], [fingerprint(text, shingle_words) for text in values]
-
-    return map_slices(texts(docs), run, "doc_id bigint, fingerprint bigint")
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id` for every row; see `group_fingerprints`.
+    """`doc_id`, `fingerprint` as a signed integer, and `component_id` for every row; see `group_fingerprints`.
 
     Null, empty and blank texts have fingerprint 0 and link like any other.
     """
-    return group_fingerprints(stage(fingerprints(docs, shingle_words), "fingerprints"), max_distance)
+    return group_fingerprints(_fingerprinted(texts(docs), shingle_words), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each component: that with the smallest id, and of rows that share it, the smallest text.
+    """Keep the row with the smallest id of each component; a row without an id ranks last.
 
-    A row without an id is in no component, and stays.
+    Should several rows have that id, one stays for each distinct text among them.
     """
-    losers = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id")
-    left = docs.select("doc_id", F.struct("*").alias("row")).join(losers, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return left.withColumn("place", place).where("place = 1 OR doc_id IS NULL").select("row.*")
+    keyed = identified(docs)
+    ranked = keyed.selectExpr("doc_rank AS doc_id", "text_hash", "coalesce(row.text, '') AS text")
+    groups = group_fingerprints(_fingerprinted(ranked, shingle_words), max_distance)
+    winners = groups.where("doc_id = component_id").selectExpr("doc_id AS doc_rank", "text_hash")
+    return keyed.join(winners, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*")
 
 
 def group_fingerprints(
@@ -83,28 +74,37 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add `component_id`, the smallest `doc_id` reachable over fingerprints at most `max_distance` bits apart.
 
-    Rows that share an id are one document with several fingerprints. A row without an id links with nothing and has a
-    null component. `segment_bits` and `block_rows` change how the work is divided, never the result.
+    Each row is placed by its own `fingerprint`, whether its id is null or repeated. A component without any id has a
+    null `component_id`. `segment_bits` and `block_rows` change how the work is divided, never the result.
     """
     if 64 % segment_bits or not 0 <= max_distance < 64 // segment_bits:
         raise ValueError("segments must divide 64 bits and outnumber max_distance")
-    named = prints.where("doc_id IS NOT NULL").select("doc_id", "fingerprint")
-    totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    distinct = stage(named.groupBy("fingerprint").agg(*totals), "distinct-fingerprints")
-
+    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     masks = F.array(*map(F.lit, grid_masks(distinct.count(), max_distance, segment_bits))).cast("array<bigint>")
     cells = (
-        distinct.select("first_id", "fingerprint", _point(segment_bits).alias("point"))
+        distinct.select("fingerprint", _point(segment_bits).alias("point"))
         .select("*", F.explode(masks).alias("mask"))
-        .select("first_id", "fingerprint", "point", F.expr("xxhash64(mask, point & mask) AS bucket"))
+        .select("fingerprint", "point", F.expr("xxhash64(mask, point & mask) AS bucket"))
     )
     search = partial(_links_in_tiles, max_distance=max_distance)
-    near = map_partitions(into_tiles(cells, block_rows, "fingerprint"), search, "a bigint, b bigint")
-    equal = join_groups(named, distinct.where("copies > 1"), "fingerprint", "doc_id").select("doc_id", "first_id")
-    components = connected_components(stage(near.union(equal).where("a != b"), "fingerprint-links"))
+    links = map_partitions(into_tiles(cells, block_rows, "fingerprint"), search, "a bigint, b bigint")
+
+    components = connected_components(stage(links, "fingerprint-links")).toDF("fingerprint", "component")
+    linked = components.join(distinct, "fingerprint")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    named = join_groups(components, smallest, "component", "fingerprint")
+    groups = distinct.join(named, "fingerprint", "left").withColumn("component_id", F.coalesce("smallest", "first_id"))
+    return join_groups(prints, groups, "fingerprint", "doc_id").select(*prints.columns, "component_id")
+
+
+def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with a `fingerprint` in place of their `text`."""
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in values.cast("binary").to_pylist()], pa.int64())
 
-    found = prints.join(components, F.col("doc_id") == F.col("node"), "left")
-    return found.select("doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
+    bits = map_column(rows.sparkSession, F.col("text"), run, "bigint")
+    return stage(rows.withColumn("fingerprint", bits).drop("text"), "fingerprints")
 
 
 def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
@@ -133,11 +133,11 @@ def _point(segment_bits: int) -> Column:
 def _links_in_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[Columns]:
     """A spanning forest of the verified pairs, so that a dense group gives one link per member, not one per pair."""
     for batch in whole_tiles(batches):
-        ids, side = batch["first_id"].to_numpy(), batch["side"].to_numpy()
+        side = batch["side"].to_numpy()
         point, bits = (batch[name].to_numpy().view(np.uint64) for name in ("point", "fingerprint"))
-        rows = np.arange(len(ids))
+        rows = np.arange(len(batch))
         earlier = rows - run_starts(batch["bucket"].to_numpy(), batch["tile"].to_numpy())
-        forest, active = Forest(len(ids)), rows
+        forest, active = Forest(len(batch)), rows
         for gap in range(1, earlier.max() + 1):
             active = active[earlier[active] >= gap]
             in_range = active[np.bitwise_count(point[active] ^ point[active - gap]) <= max_distance]
@@ -145,4 +145,4 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
             verified = facing[np.bitwise_count(bits[facing] ^ bits[facing - gap]) <= max_distance]
             forest.link(verified, verified - gap)
         linked = forest.root != rows
-        yield ids[linked], ids[forest.root[linked]]
+        yield bits[linked].view(np.int64), bits[forest.root[linked]].view(np.int64)
