@@ -10,7 +10,6 @@ each labelled document contributes only its most telling words to the training s
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ from tidemark.llm.calibration import Calibration
 from tidemark.llm.corpus import text_or_empty, texts
 from tidemark.llm.staging import stage
 from tidemark.operators.joins import Lookup
-from tidemark.operators.ordered import top
 
 THRESHOLD = 0.7
 WINDOW_WORDS = 32
@@ -116,20 +114,20 @@ def _evidence(margins: np.ndarray) -> np.ndarray:
     return np.arcsinh(margins)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_samples: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> ToxicityModel:
     """Learn from all `docs` that `labels` marks by `doc_id` as `toxic`, 1 or 0.
 
     Null ids and labels are ignored, and a document labelled both ways is toxic. Word counts cover every labelled row.
-    Each dictionary is trained on its class's `max_samples` most frequent samples. For the calibration, every labelled
-    row is measured by dictionaries that were trained without its fold. Without examples of both classes, all texts get
-    the same score.
+    A dictionary holds the `max_words` words that the most samples of its class have. For the calibration, every
+    labelled row is measured by dictionaries that were trained without its fold. Without examples of both classes, all
+    texts get the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
     examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id").withColumn("fold", fold)
     schema = "doc_id bigint, fold int, toxic boolean, words array<bigint>"
     vocabularies = stage(map_slices(examples, _distinct_words, schema), "labelled-words")
-    *without_fold, final = _train_dictionaries(vocabularies, max_samples)
+    *without_fold, final = _train_dictionaries(vocabularies, max_words)
 
     def measure(batch: pa.RecordBatch) -> Columns:
         found, folds = np.zeros(len(batch), np.int64), batch["fold"].to_numpy()
@@ -150,23 +148,21 @@ def _distinct_words(batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], batch["fold"], batch["toxic"], pa.ListArray.from_arrays(bounds, np.concatenate(words))
 
 
-def _train_dictionaries(vocabularies: DataFrame, max_samples: int) -> list[Dictionaries]:
+def _train_dictionaries(vocabularies: DataFrame, max_words: int) -> list[Dictionaries]:
     """A `pair` of dictionaries for each fold, trained without it, and a last one trained on all, in one pass."""
     occurrences = vocabularies.withColumn("word", F.explode("words")).drop("words")
     telling = Lookup(_telling_words(vocabularies, occurrences), "word", "toxic").join(occurrences, spread_by="doc_id")
     best_first = F.sort_array(F.collect_set(F.struct("lift", "word")), asc=False)["word"]
-    samples = (
-        telling.where("fold != pair")
-        .groupBy("pair", "toxic", "doc_id")
-        .agg(F.slice(best_first, 1, WORDS_PER_SAMPLE).alias("sample"))
-        .groupBy("pair", "toxic", "sample")
-        .count()
-    )
-    frequent = top(samples, ["pair", "toxic"], [F.desc("count"), "sample"], max_samples).collect()
-    chosen = defaultdict(list)
-    for row in sorted(frequent, key=lambda row: row.place):
-        chosen[row.pair, row.toxic].append(row.sample)
-    return [Dictionaries(_train_one(chosen[pair, True]), _train_one(chosen[pair, False])) for pair in range(FOLDS + 1)]
+    samples = telling.where("fold != pair").groupBy("pair", "toxic", "doc_id").agg(best_first.alias("words"))
+    sampled = samples.withColumn("word", F.explode(F.slice("words", 1, WORDS_PER_SAMPLE)))
+    totals = F.count("*").alias("samples"), F.collect_set("pair").alias("pairs")
+    uses = stage(sampled.groupBy("toxic", "word").agg(*totals), "sampled-words")
+
+    def of_class(toxic: bool) -> list[bytes]:
+        ranked = uses.where(F.col("toxic") == toxic).orderBy(F.desc("samples"), "word").take(max_words)
+        return [_dictionary([row.word for row in ranked if pair in row.pairs]) for pair in range(FOLDS + 1)]
+
+    return list(map(Dictionaries, of_class(True), of_class(False)))
 
 
 def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -201,7 +197,6 @@ def _cautious_odds(hits: Column, misses: Column) -> Column:
     return share / (1 - share)
 
 
-def _train_one(samples: Sequence[Sequence[int]]) -> bytes:
-    """A content-only dictionary: each word of the samples once, the most useful last, where a match costs least."""
-    words = dict.fromkeys(word for sample in samples for word in sample)
-    return _BOOKEND + np.array([*reversed(words)], np.int64).tobytes() + _BOOKEND
+def _dictionary(words: Sequence[int]) -> bytes:
+    """A content-only dictionary of words in order of use. The most used goes last, where a match costs least."""
+    return _BOOKEND + np.array(words[::-1], np.int64).tobytes() + _BOOKEND
