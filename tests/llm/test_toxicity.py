@@ -25,8 +25,11 @@ def document(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
+    """A third of the labelled rows are copies and near copies of one toxic document."""
+    copies = [(5000 + number, f"{document(4)} {prose(number, number % 3)}") for number in range(400)]
     labels = [(number, int(number % 4 == 0)) for number in range(100, 900)] + [(None, 1), (101, None), (104, 1), (0, 0)]
-    docs = documents(spark, [(number, document(number)) for number in range(100, 900)] + odd_documents())
+    docs = documents(spark, [(number, document(number)) for number in range(100, 900)] + copies + odd_documents())
+    labels += [(number, 1) for number, _ in copies]
     return toxicity.train(docs, spark.createDataFrame(labels, LABELS).coalesce(1))
 
 

@@ -6,6 +6,9 @@ over the other, and a text's largest margins are calibrated to a probability by
 A toxic document is mostly ordinary words, and dictionaries trained on whole documents differ mostly by chance. Two
 steps remove that noise. Every word is first replaced by a code of fixed width, so that only whole words can match. And
 each labelled document contributes only its most telling words to the training samples of its class.
+
+A document that was copied thousands of times would make all its words look telling. So a family of copies counts once,
+and a word enters a dictionary only if it is still telling when it is credited with just the samples that it is in.
 """
 
 from __future__ import annotations
@@ -17,24 +20,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.batches import Columns, byte_strings, flat_bytes, map_column, map_slices, offsets_of, places_within
+from tidemark.llm.batches import Columns, byte_strings, flat_bytes, map_column, map_slices, places_within
 from tidemark.llm.calibration import Calibration
 from tidemark.llm.corpus import text_or_empty, texts
 from tidemark.llm.staging import stage
 from tidemark.operators.joins import Lookup
+from tidemark.operators.ordered import latest
 
 THRESHOLD = 0.7
 WINDOW_WORDS = 32
 # A text is judged by this many of its windows, so that length neither hides a passage nor adds up chance matches.
 WINDOWS_COUNTED = 3
-WORDS_PER_SAMPLE = 2
+WORDS_PER_SAMPLE = 4
 # A word is telling if it multiplies the odds of a class by this much, even two standard errors below its count.
 TOXIC_LIFT, ORDINARY_LIFT = 3.0, 1.25
 FOLDS = 4
+SHINGLE_WORDS = 5
 
 # The lowest level that tries every position, so that no word is skipped by chance.
 _LEVEL = 5
@@ -123,40 +129,53 @@ def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> Toxici
     texts get the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
-    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
-    examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id").withColumn("fold", fold)
-    schema = "doc_id bigint, fold int, toxic boolean, words array<bigint>"
-    vocabularies = stage(map_slices(examples, _distinct_words, schema), "labelled-words")
-    *without_fold, final = _train_dictionaries(vocabularies, max_words)
+    examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id")
+    worded = map_slices(examples, _distinct_words, "doc_id bigint, family bigint, toxic boolean, words array<bigint>")
+    one_of_each = latest(worded, ["family", "toxic"], by="doc_id").withColumn("fold", F.pmod("family", F.lit(FOLDS)))
+    *without_fold, final = _train_dictionaries(stage(one_of_each, "labelled-words"), max_words)
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        found, folds = np.zeros(len(batch), np.int64), batch["fold"].to_numpy()
-        for number in np.unique(folds):
-            found[folds == number] = without_fold[number].margins(batch["text"].filter(folds == number))
-        return found, batch["toxic"]
+        found, families = np.zeros(len(batch), np.int64), np.array(list(map(_family, _coded_texts(batch))))
+        for fold in np.unique(families % FOLDS):
+            in_fold = families % FOLDS == fold
+            found[in_fold] = without_fold[fold].margins(batch["text"].filter(in_fold))
+        return families, found, batch["toxic"]
 
     # A margin is a whole number of bytes in a few windows, so this histogram has a few thousand rows at most.
-    margins = map_slices(examples, measure, "margin bigint, toxic boolean")
+    margins = map_slices(examples, measure, "family bigint, margin bigint, toxic boolean").distinct()
     margin, toxic, count = np.array(sorted(margins.groupBy("margin", "toxic").count().collect())).reshape(-1, 3).T
     return ToxicityModel(final, Calibration.fit(_evidence(margin), toxic, count))
 
 
-def _distinct_words(batch: pa.RecordBatch) -> Columns:
+def _coded_texts(batch: pa.RecordBatch) -> list[np.ndarray]:
     codes, offsets = word_codes(batch["text"])
-    words = [np.unique(some) for some in np.split(codes, offsets[1:-1])]
-    bounds = offsets_of(np.array([len(some) for some in words])).astype(np.int32)
-    return batch["doc_id"], batch["fold"], batch["toxic"], pa.ListArray.from_arrays(bounds, np.concatenate(words))
+    return np.split(codes, offsets[1:-1])
+
+
+def _family(words: np.ndarray) -> int:
+    """The smallest hash of a text's shingles, which its copies and most of its near copies share."""
+    return int(sliding_window_view(words, min(len(words), SHINGLE_WORDS)).sum(axis=1).min())
+
+
+def _distinct_words(batch: pa.RecordBatch) -> Columns:
+    coded = _coded_texts(batch)
+    return batch["doc_id"], list(map(_family, coded)), batch["toxic"], list(map(np.unique, coded))
 
 
 def _train_dictionaries(vocabularies: DataFrame, max_words: int) -> list[Dictionaries]:
     """A `pair` of dictionaries for each fold, trained without it, and a last one trained on all, in one pass."""
     occurrences = vocabularies.withColumn("word", F.explode("words")).drop("words")
     telling = Lookup(_telling_words(vocabularies, occurrences), "word", "toxic").join(occurrences, spread_by="doc_id")
-    best_first = F.sort_array(F.collect_set(F.struct("lift", "word")), asc=False)["word"]
-    samples = telling.where("fold != pair").groupBy("pair", "toxic", "doc_id").agg(best_first.alias("words"))
-    sampled = samples.withColumn("word", F.explode(F.slice("words", 1, WORDS_PER_SAMPLE)))
-    totals = F.count("*").alias("samples"), F.collect_set("pair").alias("pairs")
-    uses = stage(sampled.groupBy("toxic", "word").agg(*totals), "sampled-words")
+    best_first = F.sort_array(F.collect_list(F.struct("lift", "word", "misses", "least_odds")), asc=False)
+    samples = telling.where("fold != pair").groupBy("pair", "toxic", "family").agg(best_first.alias("words"))
+    confirmed = (
+        samples.select("pair", "toxic", F.inline(F.slice("words", 1, WORDS_PER_SAMPLE)))
+        .groupBy("pair", "toxic", "word", "misses", "least_odds")
+        .agg(F.count("*").alias("hits"))
+        .where(_cautious_odds() >= F.col("least_odds"))
+    )
+    totals = F.sum("hits").alias("samples"), F.collect_set("pair").alias("pairs")
+    uses = stage(confirmed.groupBy("toxic", "word").agg(*totals), "sampled-words")
 
     def of_class(toxic: bool) -> list[bytes]:
         ranked = uses.where(F.col("toxic") == toxic).orderBy(F.desc("samples"), "word").take(max_words)
@@ -166,7 +185,10 @@ def _train_dictionaries(vocabularies: DataFrame, max_words: int) -> list[Diction
 
 
 def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """For each pair of dictionaries, the words that clearly lean to a class, with that class and their `lift`."""
+    """For each pair of dictionaries, the words that clearly lean to a class, with that class and their `lift`.
+
+    `misses` counts the documents of the other class that have the word, and `least_odds` is what makes it telling.
+    """
 
     def classes_without(fold: int) -> Column:
         counts = (f"count_if({test} AND fold != {fold})" for test in ("toxic", "NOT toxic"))
@@ -176,24 +198,28 @@ def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame
     documents = vocabularies.agg(classes).first()[0]
     odds = [toxic / ordinary if toxic and ordinary else None for _, toxic, ordinary in documents]
     prior_odds = F.lit(odds).cast("array<double>")[F.col("pair")]
-    in_toxic, in_ordinary = F.col("in_toxic"), F.col("in_ordinary")
-    leans_toxic = in_toxic > in_ordinary * prior_odds
-    lift = F.when(leans_toxic, _cautious_odds(in_toxic, in_ordinary) / prior_odds).otherwise(
-        _cautious_odds(in_ordinary, in_toxic) * prior_odds
-    )
     return (
         occurrences.groupBy("word")
         .agg(classes)
         .select("word", F.inline("classes"))
-        .select("pair", "word", leans_toxic.alias("toxic"), lift.alias("lift"))
-        .where(F.col("lift") >= F.when(F.col("toxic"), TOXIC_LIFT).otherwise(ORDINARY_LIFT))
+        .withColumn("prior", prior_odds)
+        .selectExpr(
+            "pair",
+            "word",
+            "in_toxic > in_ordinary * prior AS toxic",
+            "if(toxic, in_toxic, in_ordinary) AS hits",
+            "if(toxic, in_ordinary, in_toxic) AS misses",
+            f"if(toxic, {TOXIC_LIFT} * prior, {ORDINARY_LIFT} / prior) AS least_odds",
+        )
+        .withColumn("lift", _cautious_odds() / F.col("least_odds"))
+        .where("lift >= 1")
+        .drop("hits")
     )
 
 
-def _cautious_odds(hits: Column, misses: Column) -> Column:
-    """The odds of a hit at the lower end of its Wilson interval of two standard errors."""
-    trials = hits + misses
-    share = (hits + 2 - 2 * F.sqrt(F.try_divide(hits, trials) * misses + 1)) / (trials + 4)
+def _cautious_odds() -> Column:
+    """The odds of `hits` against `misses` at the lower end of their Wilson interval of two standard errors."""
+    share = F.expr("(hits + 2 - 2 * sqrt(try_divide(hits, hits + misses) * misses + 1)) / (hits + misses + 4)")
     return share / (1 - share)
 
 
