@@ -8,7 +8,7 @@ with a number of links and a pointer that keeps the vector connected. Crowded bu
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tidemark.llm.cross_polytope import CrossPolytope, first_meeting
 from tidemark.llm.spreading import into_tiles, join_groups, whole_tiles
 from tidemark.llm.staging import stage
 
+_FOUND = "node bigint, parent bigint, links bigint"
 _PAIRS_AT_ONCE = 200_000
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
@@ -28,7 +29,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, hasher: CrossPolytope = CrossPolytope(), block_rows: int = 512
+    vectors: DataFrame, hasher: CrossPolytope = CrossPolytope(), block_rows: int = 512, probes_per_pass: int = 8
 ) -> DataFrame:
     """For every row of `vec_id` and `embedding`: `n_links`, `component_id` and `kept`. Other columns are not read.
 
@@ -38,6 +39,8 @@ def near_duplicate_vectors(
 
     Rows that share an id are one vector, the greatest usable one among them, and all get its result. A row without an
     id links with nothing, has a null component and is kept.
+
+    A vector is shuffled once for each of its probes, so they are worked through `probes_per_pass` at a time.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}")
@@ -49,9 +52,13 @@ def near_duplicate_vectors(
     hashed = map_partitions(named.groupBy("digest").agg(*totals), partial(_probe, hasher=hasher), f"{schema}, {probes}")
     distinct = stage(hashed, "distinct-vectors")
 
-    tiles = into_tiles(distinct.select("node", "copies", "vector", F.inline("probes")), block_rows, "node")
-    search = partial(_search, hasher=hasher)
-    found = stage(map_partitions(tiles, search, "node bigint, parent bigint, links bigint"), "vector-links")
+    def search(first_probe: int) -> DataFrame:
+        probing = distinct.select("node", "copies", "vector", F.inline(F.slice("probes", first_probe, probes_per_pass)))
+        tiles = into_tiles(probing, block_rows, "node")
+        return stage(map_partitions(tiles, partial(_search, hasher=hasher), _FOUND), "vector-links")
+
+    most_probes = distinct.agg(F.max(F.size("probes"))).first()[0] or 1
+    found = reduce(DataFrame.union, map(search, range(1, most_probes + 1, probes_per_pass)))
     groups = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.select("node", "parent")), "node", "left")
