@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.logs import add_file, at, write_logs
+from tidemark.functions.instants import plus_seconds
 from tidemark.plans import catalogue, features, lateness
 from tidemark.sources.tables import USER_EVENTS
 from tidemark.streaming import windows
@@ -113,4 +114,5 @@ def test_an_hour_is_published_exactly_when_it_closes(spark, tmp_path):
     assert published_after(EVENTS[8:9]) == closed
     assert published_after(EVENTS[9:]) == closed
     state = spark.read.format("statestore").load(f"{tmp_path}/state/windows")
-    assert rows_of(state.select("key.window.end", "key.user_id")) == [(at("12:00"), "u2")]
+    window_end = plus_seconds("key.window.end", -windows.SHIFT_SECONDS)
+    assert rows_of(state.select(window_end, "key.user_id")) == [(at("12:00"), "u2")]
