@@ -53,6 +53,11 @@ def test_edited_notices_are_found_across_diagonals_and_scraps_are_not(spark):
     ]
 
 
+def test_a_text_that_opens_with_words_of_several_templates_gives_one_row(spark):
+    found = scan_licenses(documents(spark, [(1, "Creative Commons Attribution-ShareAlike")]), NOTICES)
+    assert bag(found.selectExpr("doc_id", "array_join(matches.label, ',')")) == bag([(1, "cc-by-sa")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

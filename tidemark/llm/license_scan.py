@@ -65,7 +65,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
     matches = map_slices(_bands(hits.where("template IS NOT NULL")), verify, f"row bigint, {_MATCH}")
     listed = F.sort_array(F.collect_set(F.struct(*matches.columns[1:]))).alias("matches")
-    found = hits.where("opens_row").join(matches.groupBy("row").agg(listed), "row", "left")
+    opened = hits.where("opens_row").select("row", "doc_id", "n_words").dropDuplicates(["row"])
+    found = opened.join(matches.groupBy("row").agg(listed), "row", "left")
     return found.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
 
 
@@ -121,7 +122,7 @@ def _template_grams(
 
 
 def _hits(docs: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
-    """The k-grams that a template has too, and for each document one row that `opens_row`, hit or not."""
+    """The k-grams that a template has too, and the one that `opens_row` for each document, hit or not."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
     split = texts(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
