@@ -90,6 +90,11 @@ def test_an_empty_table_gives_no_rows(spark, scanner):
     assert scanner.scan(documents(spark, [])).isEmpty() and scanner.redact(documents(spark, [])).isEmpty()
 
 
+def test_a_corpus_of_one_repeated_row_still_gives_varied_findings(spark):
+    repeated = spark.range(5000).selectExpr("1L AS doc_id", "'the same text' AS text")
+    assert starter_findings(repeated, count=400).select("span").distinct().count() > 200
+
+
 def test_findings_without_secrets_are_refused(spark):
     with pytest.raises(ValueError):
         secret_scan.train(spark.createDataFrame([(None, "x", None, False), ("", "y", "", None)], FINDINGS).coalesce(1))

@@ -112,7 +112,7 @@ def _search(batches: Iterator[pa.RecordBatch], hasher: CrossPolytope) -> Iterato
 
 
 def _verified_pairs(rows: pa.RecordBatch, matrix: np.ndarray, threshold: float) -> Iterator[Pairs]:
-    """Tile by tile, the rows whose cosine reaches the threshold. Of two that only probe the bucket, none is compared."""
+    """Tile by tile, the rows whose cosine reaches the threshold. Two that only probe the bucket are not compared."""
     is_own, side = rows["is_own"].to_numpy(zero_copy_only=False), rows["side"].to_numpy()
     norms = np.linalg.norm(matrix, axis=1)
     starts, sizes = np.unique(run_starts(rows["bucket"].to_numpy(), rows["tile"].to_numpy()), return_counts=True)

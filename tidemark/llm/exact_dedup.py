@@ -38,10 +38,10 @@ def exact_duplicates(docs: DataFrame, salts: int = 256, digest_bytes: int = 8) -
     salt = F.spark_partition_id() % salts
     salted = local.withColumns({"digest": F.substring("sha256", 1, digest_bytes), "salt": salt})
     shares = stage(_merge_salted(salted), "salted-copies")
-    verdicts = _combine_winners(shares.where("leads_share"))
+    outcomes = _combine_winners(shares.where("leads_share"))
     return (
         shares.drop("content")
-        .join(verdicts, "share")
+        .join(outcomes, "share")
         .select("*", F.posexplode("members").alias("place", "doc_id"))
         .selectExpr(
             "doc_id",

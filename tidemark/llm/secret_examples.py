@@ -18,6 +18,7 @@ from tidemark.llm.batches import Columns, map_slices
 from tidemark.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE
 from tidemark.llm.corpus import texts
 from tidemark.llm.secret_rules import all_spans
+from tidemark.llm.staging import stage
 
 FINDINGS = "before string, span string, after string, is_secret boolean"
 
@@ -69,15 +70,14 @@ _FIELD = re.compile(r"\{(\w)(\d*)-?(\d*)\}")
 def starter_findings(docs: DataFrame, count: int = 12_000, seed: int = 0) -> DataFrame:
     """About `count` made-up secrets and look-alikes, each set into a passage of `docs`, as the scanner would find them.
 
-    The passages come from documents chosen by a hash of their text. An empty corpus gives examples without context.
+    The passages come from distinct documents chosen by hash. One more is empty, so an empty corpus has findings too.
     """
-    total = docs.count()
-    is_chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(total, 1))) < count
-    passage = F.expr("substr(text, pmod(xxhash64(text), greatest(length(text) - 200, 1)) + 1, 200) AS passage")
-    passages = texts(docs).where(is_chosen).select(passage, F.xxhash64("doc_id", "text", F.lit(seed)).alias("seed"))
-    if not total:
-        passages = docs.sparkSession.range(1).selectExpr("'' AS passage", f"{seed}L AS seed")
-    per_passage = -(-count // max(total, 1))
+    seeded = texts(docs).withColumn("seed", F.xxhash64("doc_id", "text", F.lit(seed)))
+    chosen = seeded.where(F.pmod("seed", F.lit(max(docs.count(), 1))) < count)
+    passage = "substr(text, pmod(xxhash64(seed), greatest(length(text) - 200, 1)) + 1, 200) AS passage"
+    without_context = docs.sparkSession.range(0, 1, 1, 1).selectExpr("''", f"{seed}L")
+    passages = stage(chosen.selectExpr(passage, "seed").union(without_context).distinct(), "passages")
+    per_passage = max(1, round(count / passages.count()))
 
     def run(batch: pa.RecordBatch) -> Columns:
         rows = [row for place in batch.to_pylist() for row in made_up_findings(**place, count=per_passage)]
