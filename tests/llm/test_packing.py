@@ -55,6 +55,24 @@ def test_underfull_bins_are_merged_up_the_tree(spark):
     assert fills(Packer(1000, group_size=8, fan_in=2).pack(items).collect(), 1000) == [640]
 
 
+def test_small_bins_find_room_when_every_bin_is_underfull(spark):
+    items = spark.range(208).selectExpr("id", "CASE WHEN id < 8 THEN 45 WHEN id < 24 THEN 52 ELSE 60 END AS length")
+    emptiest_two = sorted(fills(Packer(100, group_size=8, fan_in=8).pack(items).collect(), 100))[:2]
+    assert sum(emptiest_two) > 100
+
+
+def test_crowded_pools_are_split_and_lose_no_item(spark):
+    items = spark.range(120).selectExpr("id", "if(id % 2 = 0, 26, 51) AS length")
+    packed = Packer(100, group_size=4, fan_in=4).pack(items).collect()
+    assert sorted(row.id for row in packed) == list(range(120))
+    assert sum(sorted(fills(packed, 100))[:2]) > 100
+
+
+def test_bins_that_fit_no_other_stay_as_they_are(spark):
+    items = spark.range(40).selectExpr("id", "60 AS length")
+    assert fills(Packer(100, group_size=4, fan_in=2).pack(items).collect(), 100) == [60] * 40
+
+
 @pytest.mark.parametrize("length", ["0", "11", "int(NULL)"])
 def test_an_item_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError):

@@ -2,7 +2,7 @@
 
 Pieces are dealt into groups of a bounded size, and each group is packed on its own by best fit decreasing. Its nearly
 full bins are finished. The underfull ones climb a tree: those of several groups meet as the items of another best fit,
-and so on up to a single group.
+and so on until a single group is left or no two underfull bins fit together.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 class Packer:
     """Packs items into sequences of at most `capacity`, with about `group_size` items in memory in any task.
 
-    A bin filled to less than the share `nearly_full` is underfull, and `fan_in` groups pool theirs. So that the pool is
-    no larger than a group, each sends up its emptiest `group_size / fan_in`; its other bins are finished as they are.
+    A bin filled to less than the share `nearly_full` is underfull, and `fan_in` groups pool theirs. Every one goes up
+    that has room for any other. Pools that would be larger than a group are dealt into several.
     """
 
     capacity: int = 2048
@@ -102,26 +102,36 @@ class Packer:
         """The final place of each `item` of one level, found by packing its underfull bins on the next."""
         schema = StructType([*items.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
         fitted = stage(items.groupBy("group").applyInArrow(lambda group: self._fit(group, level), schema), "bins")
-        if groups == 1:
+        count, fullest = self._mergeable_bins(fitted) if groups > 1 else (0, 0)
+        if count < 2:
             return fitted.select("item", "sequence_id", "offset")
-        unfinished = fitted.where("open_fill IS NOT NULL")
-        bins = unfinished.where("offset = 0").selectExpr(
-            "sequence_id AS item", "open_fill AS length", "sequence_id AS lot", f"group div {self.fan_in} AS group"
+        parents = math.ceil(groups / self.fan_in)
+        parts = math.ceil(count / (parents * self.group_size))
+        pool = f"pmod(xxhash64(sequence_id), {parts}) * {parents} + group div {self.fan_in} AS group"
+        goes_up = F.coalesce(F.col("open_fill") <= fullest, F.lit(False))
+        bins = fitted.where(goes_up & (F.col("offset") == 0)).selectExpr(
+            "sequence_id AS item", "open_fill AS length", "sequence_id AS lot", pool
         )
-        moves = self._place(bins, math.ceil(groups / self.fan_in), level + 1).toDF("sequence_id", "target", "shift")
-        moved = unfinished.join(moves, "sequence_id").selectExpr("item", "target", "offset + shift")
-        return fitted.where("open_fill IS NULL").select("item", "sequence_id", "offset").union(moved)
+        moves = self._place(bins, parents * parts, level + 1).toDF("sequence_id", "target", "shift")
+        moved = fitted.where(goes_up).join(moves, "sequence_id").selectExpr("item", "target", "offset + shift")
+        return fitted.where(~goes_up).select("item", "sequence_id", "offset").union(moved)
+
+    def _mergeable_bins(self, fitted: DataFrame) -> tuple[int, int]:
+        """How many underfull bins have room for the emptiest one, and the greatest fill that leaves such room."""
+        # One row for each fill, so fewer than `capacity`.
+        by_fill = dict(fitted.where("open_fill IS NOT NULL AND offset = 0").groupBy("open_fill").count().collect())
+        fullest = self.capacity - min(by_fill, default=self.capacity)
+        return sum(count for fill, count in by_fill.items() if fill <= fullest), fullest
 
     def _fit(self, group: pa.Table, level: int) -> pa.Table:
-        """Pack one group. `open_fill` is the fill of the item's bin if that goes up a level, and otherwise null."""
+        """Pack one group. `open_fill` is the fill of the item's bin if that is underfull, and otherwise null."""
         group = group.sort_by("lot")
         lengths = group["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, self.capacity)
         fill = np.bincount(bins, lengths).astype(np.int64)
-        emptiest = np.argsort(fill, kind="stable")[: self.group_size // self.fan_in]
-        goes_up = np.isin(bins, emptiest) & (fill[bins] < self.nearly_full * self.capacity)
+        is_finished = fill[bins] >= self.nearly_full * self.capacity
         first_id = level << _LEVEL_SHIFT | group["group"][0].as_py() << _GROUP_SHIFT
-        placement = pa.array(first_id + bins), pa.array(offsets), pa.array(fill[bins], mask=~goes_up)
+        placement = pa.array(first_id + bins), pa.array(offsets), pa.array(fill[bins], mask=is_finished)
         return pa.table([*group.columns, *placement], [*group.column_names, *_PLACEMENT])
 
 
