@@ -54,6 +54,13 @@ def test_components_across_partitions(spark):
         assert bag(components.connected_components(table)) == bag(smallest_reachable(links).items())
 
 
+def test_more_links_get_more_homes_than_the_session_has_partitions(spark):
+    links = GRAPHS["sparse"][:300]
+    found = components.connected_components(spark.createDataFrame(links).coalesce(2), links_per_home=30)
+    assert bag(found) == bag(smallest_reachable(links).items())
+    assert len(found.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_members_of_a_hot_group_get_its_row_once(spark, no_broadcast):
     members = spark.range(300).selectExpr("id", "if(id < 200, 0, id) AS key")
     groups = spark.sql("SELECT * FROM VALUES (0L, 'hot'), (250L, 'cold'), (999L, 'unused') AS t(key, name)")

@@ -8,6 +8,7 @@ at the component's (Park et al., 2016), so a huge component stays spread over al
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import cycle
@@ -39,18 +40,21 @@ class Forest:
                 self.root = above
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_home: int = 1_000_000) -> DataFrame:
     """Given pairs of integers, return each linked `node` with its `component`, the smallest node that it can reach.
 
     Links with a null end, and from a node to itself, are ignored. Stage links that come out of a shuffle first, so
-    that a repeated task reads them in the same order.
+    that a repeated task reads them in the same order. A task holds its homes' links in memory, so there is a home for
+    every `links_per_home`, however few shuffle partitions the session has.
     """
-    homes = shuffle_partitions(links.sparkSession)
+    needed = math.ceil(links.count() / links_per_home)
+    homes = max(needed, shuffle_partitions(links.sparkSession))
     proper = links.toDF("a", "b").where("a != b").selectExpr("bigint(a) AS node", "bigint(b) AS parent")
     pointers = map_partitions(proper, partial(_contract, homes=homes), _POINTERS)
     for owner in cycle(("parent", "node")):
         at_both_ends = F.explode(F.array_distinct(F.array("node_home", "parent_home")))
-        dealt = pointers.select("node", "parent", at_both_ends.alias("home")).repartition("home")
+        addressed = pointers.select("node", "parent", at_both_ends.alias("home"))
+        dealt = addressed.repartition(homes, "home") if needed > 1 else addressed.repartition("home")
         rewrite = partial(_rewrite, homes=homes, owner=owner)
         state = stage(map_partitions(dealt, rewrite, f"{_POINTERS}, component bigint, settled boolean"), "components")
         if state.where("NOT settled").isEmpty():
