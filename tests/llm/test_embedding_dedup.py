@@ -35,6 +35,19 @@ def test_pairs_right_at_the_threshold_meet_and_unrelated_ones_do_not(length):
     assert np.mean(first_meeting(buckets, own, np.roll(own, 1)) != 0) < (0.01 if length > 3 else 0.3)
 
 
+def test_a_huge_corpus_gets_finer_buckets_at_the_same_recall():
+    random, own = np.random.default_rng(2), np.arange(2000)
+    first = unit(random.normal(size=(len(own), 64)))
+    vectors = np.vstack((first, at_cosine(first, 0.95, random), at_cosine(first, 0.7, random)))
+    small, huge = (CrossPolytope(vectors=count).buckets(vectors) for count in (10**4, 10**10))
+
+    def share_met(buckets: np.ndarray, block: int) -> float:
+        return np.mean(first_meeting(buckets, own, own + block * len(own)) != 0)
+
+    assert share_met(huge, 1) >= 0.99
+    assert share_met(huge, 2) < share_met(small, 2) / 5
+
+
 def test_links_and_components_match_all_pairs(spark, no_broadcast):
     random = np.random.default_rng(0)
     spread = unit(random.normal(size=(150, 64)))

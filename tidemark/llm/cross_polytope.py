@@ -18,6 +18,8 @@ from tidemark.llm.batches import scramble
 # Below this width, three passes do not mix well enough to act as a random rotation.
 _LEAST_WIDTH = 32
 _TRIAL_PAIRS = 2000
+# With this many buckets for each probe of a table, few unrelated vectors meet.
+_BUCKETS_PER_PROBE = 8
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -33,8 +35,8 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 class CrossPolytope:
     """As many tables as it takes to find the share `recall` of pairs right at `threshold`; closer ones are surer.
 
-    A table has (2 x width) ** `hashes` buckets, two million for 64 components and three hashes. Add a hash when a
-    corpus puts thousands of unrelated vectors in each.
+    A table has (2 x width) ** `hashes` buckets, two million for 64 components and three hashes. Hashes are added when
+    `vectors`, the size of the corpus, would crowd them, and then tables too, so that the recall is the same at any size.
     """
 
     threshold: float = 0.95
@@ -42,6 +44,7 @@ class CrossPolytope:
     hashes: int = 3
     probes: int = 4
     seed: int = 0
+    vectors: int = 1
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe. The first probe is the vector's own bucket."""
@@ -53,7 +56,8 @@ class CrossPolytope:
         width = max(_LEAST_WIDTH, 1 << (length - 1).bit_length())
         padded = np.zeros((width, count), np.float32)
         padded[:length] = units.T
-        signs = np.random.default_rng((self.seed, table)).choice(np.float32([-1, 1]), (self.hashes, 3, width, 1))
+        hashes = max(self.hashes, math.ceil(math.log(self.vectors * self.probes * _BUCKETS_PER_PROBE, 2 * width)))
+        signs = np.random.default_rng((self.seed, table)).choice(np.float32([-1, 1]), (hashes, 3, width, 1))
         keys, costs = scramble(np.full((count, 1), length << 24 | table)), np.zeros((count, 1), np.float32)
         for flips in signs:
             rotated = padded

@@ -8,6 +8,7 @@ with a number of links and a pointer that keeps the vector connected. Crowded bu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -46,6 +47,7 @@ def near_duplicate_vectors(
     usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}")
     by_id = usable.groupBy("vec_id").agg(F.max("embedding").alias("vector"))
     named = stage(by_id.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), "vectors")
+    hasher = replace(hasher, vectors=max(hasher.vectors, named.count()))
     totals = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     schema = f"digest binary, node bigint, copies bigint, vector {dict(named.dtypes)['vector']}"
     probes = "probes array<struct<bucket: bigint, is_own: boolean>>"
