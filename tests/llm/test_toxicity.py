@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import bag, documents, odd_documents, prose
+from tests.support.settings import NO_BROADCAST, configured
 from tidemark.llm import toxicity
 
 INSULTS = "blorf snargle grumkin zzyx wumpus dreck".split()
@@ -59,6 +60,14 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_and_odd_rows_stay(spark, m
     assert bag(kept.select("doc_id", "text")) == bag(odd_documents())
 
 
+def test_labels_too_many_to_broadcast_train_the_same_model(spark):
+    docs = documents(spark, [(number, document(number)) for number in range(300)])
+    labels = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    with configured(spark, NO_BROADCAST):
+        shuffled = toxicity.train(docs, labels)
+    assert shuffled == toxicity.train(docs, labels)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     untrained = toxicity.train(documents(spark, []), spark.createDataFrame([], LABELS).coalesce(1))
     assert bag(untrained.score(documents(spark, [(1, "blorf")]))) == bag([(1, 0.5, 0)])

@@ -129,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> Toxici
     texts get the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
-    examples = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id")
+    examples = _labelled_texts(docs, Lookup(known, "doc_id"))
     worded = map_slices(examples, _distinct_words, "doc_id bigint, family bigint, toxic boolean, words array<bigint>")
     one_of_each = latest(worded, ["family", "toxic"], by="doc_id").withColumn("fold", F.pmod("family", F.lit(FOLDS)))
     *without_fold, final = _train_dictionaries(stage(one_of_each, "labelled-words"), max_words)
@@ -147,6 +147,12 @@ def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> Toxici
     return ToxicityModel(final, Calibration.fit(_evidence(margin), toxic, count))
 
 
+def _labelled_texts(docs: DataFrame, labels: Lookup) -> DataFrame:
+    """Training reads these twice, so they are staged if finding them takes a shuffle of the whole corpus."""
+    examples = labels.join(texts(docs), spread_by="doc_id")
+    return examples if labels.fits_broadcast else stage(examples, "labelled-texts")
+
+
 def _coded_texts(batch: pa.RecordBatch) -> list[np.ndarray]:
     codes, offsets = word_codes(batch["text"])
     return np.split(codes, offsets[1:-1])
