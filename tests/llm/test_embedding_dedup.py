@@ -48,7 +48,8 @@ def test_a_huge_corpus_gets_finer_buckets_at_the_same_recall():
     assert share_met(huge, 2) < share_met(small, 2) / 5
 
 
-def test_links_and_components_match_all_pairs(spark, no_broadcast):
+@pytest.mark.parametrize("probes_per_pass", [8, 7])
+def test_links_and_components_match_all_pairs(spark, no_broadcast, probes_per_pass):
     random = np.random.default_rng(0)
     spread = unit(random.normal(size=(150, 64)))
     near = at_cosine(spread[:40], 0.97, random)
@@ -60,7 +61,12 @@ def test_links_and_components_match_all_pairs(spark, no_broadcast):
     smallest = smallest_reachable((ids[i], ids[j]) for i, j in np.argwhere(is_link))
     expected = [(i, links, smallest.get(i, i), smallest.get(i, i) == i) for i, links in zip(ids, is_link.sum(axis=1))]
     table = spark.createDataFrame(list(zip(ids, vectors.tolist())), SCHEMA).coalesce(2)
-    assert bag(near_duplicate_vectors(table, block_rows=16)) == bag(expected)
+    assert bag(near_duplicate_vectors(table, block_rows=16, probes_per_pass=probes_per_pass)) == bag(expected)
+
+
+def test_vectors_that_meet_no_other_are_all_kept(spark):
+    table = spark.createDataFrame(list(enumerate(np.eye(64)[:5].tolist())), SCHEMA).coalesce(1)
+    assert bag(near_duplicate_vectors(table)) == bag((number, 0, number, True) for number in range(5))
 
 
 def test_odd_rows_have_the_documented_result(spark):

@@ -36,7 +36,7 @@ class CrossPolytope:
     """As many tables as it takes to find the share `recall` of pairs right at `threshold`; closer ones are surer.
 
     A table has (2 x width) ** `hashes` buckets, two million for 64 components and three hashes. Hashes are added when
-    `vectors`, the size of the corpus, would crowd them, and then tables too, so that the recall is the same at any size.
+    `vectors`, the size of the corpus, would crowd them, and then tables too, to keep the recall at any size.
     """
 
     threshold: float = 0.95

@@ -3,10 +3,13 @@
 Equal vectors are searched once, with a weight. A pair can meet in many buckets but counts only in the first, which the
 task works out from the two vectors. So pairs never leave the task that compares them: it hands on one row per vector,
 with a number of links and a pointer that keeps the vector connected. Crowded buckets are split into tiles.
+
+Most probes meet nothing. That is found out from their 8-byte keys alone, and a vector travels only for the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial, reduce
@@ -21,7 +24,9 @@ from tidemark.llm.components import Forest, connected_components
 from tidemark.llm.cross_polytope import CrossPolytope, first_meeting
 from tidemark.llm.spreading import into_tiles, join_groups, whole_tiles
 from tidemark.llm.staging import stage
+from tidemark.operators.joins import Lookup
 
+_PROBED = "digest binary, node bigint, copies bigint, probes array<struct<bucket: bigint, is_own: boolean>>"
 _FOUND = "node bigint, parent bigint, links bigint"
 _PAIRS_AT_ONCE = 200_000
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
@@ -41,7 +46,8 @@ def near_duplicate_vectors(
     Rows that share an id are one vector, the greatest usable one among them, and all get its result. A row without an
     id links with nothing, has a null component and is kept.
 
-    A vector is shuffled once for each of its probes, so they are worked through `probes_per_pass` at a time.
+    A vector is shuffled once for each probe that meets another. To bound the disk that this takes, the buckets are
+    searched in passes, each with at most `probes_per_pass` probes of the average vector.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     usable = rows.where(f"vec_id IS NOT NULL AND {_IS_USABLE}")
@@ -49,18 +55,20 @@ def near_duplicate_vectors(
     named = stage(by_id.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))), "vectors")
     hasher = replace(hasher, vectors=max(hasher.vectors, named.count()))
     totals = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    schema = f"digest binary, node bigint, copies bigint, vector {dict(named.dtypes)['vector']}"
-    probes = "probes array<struct<bucket: bigint, is_own: boolean>>"
-    hashed = map_partitions(named.groupBy("digest").agg(*totals), partial(_probe, hasher=hasher), f"{schema}, {probes}")
-    distinct = stage(hashed, "distinct-vectors")
-
-    def search(first_probe: int) -> DataFrame:
-        probing = distinct.select("node", "copies", "vector", F.inline(F.slice("probes", first_probe, probes_per_pass)))
-        tiles = into_tiles(probing, block_rows, "node")
+    hashed = map_partitions(named.groupBy("digest").agg(*totals), partial(_probe, hasher=hasher), _PROBED)
+    distinct = stage(hashed, "vector-probes")
+    meeting = named.selectExpr("vec_id AS node", "vector").join(_probes_that_meet(distinct), "node")
+    searched = stage(meeting, "searched-vectors")
+
+    probe_count = searched.agg(F.sum(F.size("probes"))).first()[0] or 1
+    passes = math.ceil(probe_count / (hasher.vectors * probes_per_pass))
+
+    def search(number: int) -> DataFrame:
+        probing = searched.select("node", "copies", "vector", F.inline("probes"))
+        tiles = into_tiles(probing.where(f"pmod(bucket, {passes}) = {number}"), block_rows, "node")
         return stage(map_partitions(tiles, partial(_search, hasher=hasher), _FOUND), "vector-links")
 
-    most_probes = distinct.agg(F.max(F.size("probes"))).first()[0] or 1
-    found = reduce(DataFrame.union, map(search, range(1, most_probes + 1, probes_per_pass)))
+    found = reduce(DataFrame.union, map(search, range(passes)))
     groups = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.select("node", "parent")), "node", "left")
@@ -75,6 +83,15 @@ def near_duplicate_vectors(
     )
 
 
+def _probes_that_meet(distinct: DataFrame) -> DataFrame:
+    """Each vector's probes of the buckets that hold a pair: they are one vector's own, and a second comes there too."""
+    probes = distinct.select("node", "copies", F.inline("probes"))
+    buckets = probes.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(is_own) AS has_pair"))
+    with_pair = Lookup(stage(buckets.where("has_pair").select("bucket"), "vector-buckets"), "bucket")
+    listed = F.sort_array(F.collect_list(F.struct("bucket", "is_own"))).alias("probes")
+    return with_pair.join(probes, "left_semi", spread_by="node").groupBy("node", "copies").agg(listed)
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length with their vectors, scaled by powers of two so that no square overflows."""
     lengths = batch["vector"].value_lengths().to_numpy()
@@ -91,7 +108,7 @@ def _probe(batches: Iterator[pa.RecordBatch], hasher: CrossPolytope) -> Iterator
             is_own = np.arange(buckets.size) % buckets.shape[2] == 0
             probes = pa.StructArray.from_arrays([buckets.ravel(), is_own], ["bucket", "is_own"])
             bounds = np.arange(0, buckets.size + 1, buckets[0].size, dtype=np.int32)
-            yield *rows.columns, pa.ListArray.from_arrays(bounds, probes)
+            yield *rows.drop_columns("vector").columns, pa.ListArray.from_arrays(bounds, probes)
 
 
 def _search(batches: Iterator[pa.RecordBatch], hasher: CrossPolytope) -> Iterator[Columns]:
