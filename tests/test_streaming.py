@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,7 +28,7 @@ from tidemark.sources.files import Location
 from tidemark.sources.topics import FolderTopic
 from tidemark.streaming import events, late, upserts, viewer, windows
 from tidemark.streaming.replay import STEP_SETTING, in_steps
-from tidemark.streaming.runner import drain, run_forever
+from tidemark.streaming.runner import Stage, drain, run_forever
 
 LOGS = awkward_logs()
 
@@ -390,6 +391,14 @@ def test_stages_that_run_side_by_side_publish_the_same(spark, awkward_dir):
     assert_same_rows(metrics, [record[1:] for record in expected_metrics(awkward_dir)])
 
 
+def test_a_drain_runs_independent_stages_at_once(rig):
+    add_file(rig.folder, "user_events", LOGS["user_events"][:5])
+    both, met = Barrier(2, timeout=60), []
+    first = Stage(rig.stream(), lambda batch, batch_id: met.append(both.wait()), f"{rig.state}/first")
+    drain([first, replace(first, checkpoint_dir=f"{rig.state}/second", beside_previous=True)])
+    assert sorted(met) == [0, 1]
+
+
 def test_a_failing_stage_stops_the_others(rig):
     add_file(rig.folder, "user_events", LOGS["user_events"][:5])
     first, second = windows.user_features_job(rig.stream(), windows.user_feature_log(rig.spark, rig.out), rig.state)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from threading import Lock
 from typing import Any
 
@@ -34,13 +35,15 @@ _STARTING = Lock()
 class Stage:
     """One streaming query. After a stop Spark repeats the last micro-batch, so `handle` must be safe to repeat.
 
-    `on_caught_up` is called when the query has committed all its input and stopped.
+    `on_caught_up` is called when the query has committed all its input and stopped. A stage that reads nothing which
+    the one before it writes can run `beside_previous` even when the job is drained.
     """
 
     stream: DataFrame
     handle: Callable[[DataFrame, int], None]
     checkpoint_dir: str
     on_caught_up: Callable[[], None] = lambda: None
+    beside_previous: bool = False
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the query, with defaults that suit it for the settings that the session leaves open."""
@@ -59,26 +62,31 @@ class Stage:
 
 def drain(stages: Sequence[Stage]) -> None:
     """Process all input that is there now, stage by stage, and stop. A later run continues where this one ended."""
-    for stage in stages:
-        query = stage.start(availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        stage.on_caught_up()
+    starts = [number for number, stage in enumerate(stages) if number == 0 or not stage.beside_previous]
+    for start, end in pairwise([*starts, len(stages)]):
+        with _started(stages[start:end], availableNow=True) as queries:
+            for stage, query in zip(stages[start:end], queries):
+                query.awaitTermination()
+                stage.on_caught_up()
 
 
 @contextmanager
-def running(stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS) -> Iterator[list[StreamingQuery]]:
-    """Run all stages side by side for the length of a block."""
+def _started(stages: Sequence[Stage], **trigger: Any) -> Iterator[list[StreamingQuery]]:
     with ExitStack() as stop:
         queries = []
         for stage in stages:
-            queries.append(stage.start(processingTime=f"{trigger_seconds} seconds"))
+            queries.append(stage.start(**trigger))
             stop.callback(queries[-1].stop)
         yield queries
 
 
+def running(
+    stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS
+) -> AbstractContextManager[list[StreamingQuery]]:
+    """Run all stages side by side for the length of a block."""
+    return _started(stages, processingTime=f"{trigger_seconds} seconds")
+
+
 def catch_up(stages: Sequence[Stage], trigger_seconds: int = TRIGGER_SECONDS) -> None:
     """Like `drain`, but with the stages side by side on their timers."""
     with running(stages, trigger_seconds) as queries:
