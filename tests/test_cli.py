@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import shlex
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support.logs import add_file, as_messages
 from tidemark.cli import main
 from tidemark.operators.catalogue import with_category_on_arrival
 from tidemark.operators.features import RECORD_COLUMNS
@@ -53,6 +55,16 @@ def test_from_raw_messages_to_a_lookup(spark, run, awkward_dir, tmp_path, capsys
     assert "only showing top 1 row" in printed
 
 
+def test_a_lookup_prints_every_feature_of_its_entity(run, tmp_path, capsys):
+    names = [f"feature_{number:02d}" for number in range(45)]
+    payloads = (json.dumps({"entity_id": "u", "feature_name": name, "feature_value": 1}) for name in names)
+    add_file(tmp_path, "feature_messages", as_messages(payloads))
+    run("stream-store --feature-topic {out}/feature_messages.parquet --output {out}/store", ONCE)
+    run("lookup --entity u --store {out}/store")
+    printed = capsys.readouterr().out
+    assert all(name in printed for name in names)
+
+
 def test_the_overview_is_shown_from_its_table(run, capsys):
     run("stream-overview", FEATURE_TOPIC, METRICS_TOPIC, "--output {out}/overview", ONCE)
     run("current-health --table {out}/overview")

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -92,6 +93,20 @@ def test_without_tastes_the_recommender_keeps_the_order_of_popularity(spark, see
     assert np.median([abs(score / users_of[item] - 1) for _, _, item, score in listed]) < 0.1
 
 
+def test_the_recommender_is_fitted_on_all_pairs_after_tuning(spark, monkeypatch):
+    random, fit, fitted_rows = Random(0), ALS.fit, []
+
+    def counting_fit(als, rows):
+        fitted_rows.append(rows.count())
+        return fit(als, rows)
+
+    monkeypatch.setattr(ALS, "fit", counting_fit)
+    pairs = [(f"u{user}", f"i{user % 4}-{item}") for user in range(120) for item in random.sample(range(20), 10)]
+    by_learned_taste(frame(spark, pairs, "user_id string, content_id string"), shelves=4)
+    tuning, final = fitted_rows
+    assert tuning < final == len(pairs)
+
+
 def test_segments_that_have_not_settled_are_not_returned(spark):
     with pytest.raises(RuntimeError, match="not settled"):
         segment_users(frame(spark, [("u", "News")], "user_id string, category string"), tolerance=-1, max_iterations=1)
@@ -171,6 +186,17 @@ def test_the_forecast_is_close_to_fixed_shrinkage_or_better(spark, data_dir):
     assert error <= 1.1 * allowed
 
 
+def test_the_forecast_is_tuned_on_little_traffic_too(spark):
+    """Half the items are liked at every view and the others never, so the least shrinkage predicts best."""
+    days = at("10:00"), at("10:00", day=2), at("10:00", day=3)
+    acts = [(f"i{item}", kind, day) for item in range(40) for kind in ("view", "like")[: 1 + item % 2] for day in days]
+    rows = [(n, day, "u", item, kind, 5, day) for n, (item, kind, day) in enumerate(acts)]
+    forecast = predict.engagement_predictions(frame(spark, rows, USER_EVENTS.schema))
+    weight = min(predict.PRIOR_WEIGHTS)
+    assert weight != predict.PRIOR_WEIGHTS[0]
+    assert forecast.where("content_id = 'i0'").first().predicted_rate == pytest.approx(weight / 2 / (2 + weight))
+
+
 def test_the_forecast_never_sees_the_last_day(spark, medium_dir):
     events = inputs.item_events(spark, medium_dir)
     later_click = (F.col("event_time") > last_day_cutoff(events)) & (F.col("event_type") == "click")
