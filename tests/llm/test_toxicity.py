@@ -60,6 +60,18 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_and_odd_rows_stay(spark, m
     assert bag(kept.select("doc_id", "text")) == bag(odd_documents())
 
 
+def test_rare_insults_beside_commoner_ones_are_learned_and_chance_words_are_not(spark):
+    rare = "fleem quonk vrask yurgle".split()
+    texts = [prose(number, 40) for number in range(400)]
+    for place, number in enumerate(range(0, 400, 10)):
+        texts[number] = " ".join([*INSULTS[:4], rare[place % 4], texts[number], "teapot" * (place < 2)])
+    labels = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    trained = toxicity.train(documents(spark, enumerate(texts)), labels)
+    *rude, chance = trained.dictionaries.margins(pa.array([f"xx {word} yy" for word in [*rare, "teapot"]]))
+    assert min(rude) > chance == 0
+    assert trained.score(documents(spark, [(1, f" {prose(1, 5)} ".join(rare))])).first().predicted == 1
+
+
 def test_labels_too_many_to_broadcast_train_the_same_model(spark):
     docs = documents(spark, [(number, document(number)) for number in range(300)])
     labels = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")

@@ -5,10 +5,9 @@ over the other, and a text's largest margins are calibrated to a probability by
 
 A toxic document is mostly ordinary words, and dictionaries trained on whole documents differ mostly by chance. Two
 steps remove that noise. Every word is first replaced by a code of fixed width, so that only whole words can match. And
-each labelled document contributes only its most telling words to the training samples of its class.
+a dictionary holds only the words that, counted over all labelled documents, lean to its class beyond chance.
 
-A document that was copied thousands of times would make all its words look telling. So a family of copies counts once,
-and a word enters a dictionary only if it is still telling when it is credited with just the samples that it is in.
+A document that was copied thousands of times would make all its words look telling. So a family of copies counts once.
 """
 
 from __future__ import annotations
@@ -36,9 +35,10 @@ THRESHOLD = 0.7
 WINDOW_WORDS = 32
 # A text is judged by this many of its windows, so that length neither hides a passage nor adds up chance matches.
 WINDOWS_COUNTED = 3
-WORDS_PER_SAMPLE = 4
 # A word is telling if it multiplies the odds of a class by this much, even two standard errors below its count.
 TOXIC_LIFT, ORDINARY_LIFT = 3.0, 1.25
+# Its counts must also pass a G-test at the 0.1% level, since many of a corpus's rare words fall in one class by chance.
+LEAST_G_STATISTIC = 10.83
 FOLDS = 4
 SHINGLE_WORDS = 5
 
@@ -124,9 +124,9 @@ def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> Toxici
     """Learn from all `docs` that `labels` marks by `doc_id` as `toxic`, 1 or 0.
 
     Null ids and labels are ignored, and a document labelled both ways is toxic. Word counts cover every labelled row.
-    A dictionary holds the `max_words` words that the most samples of its class have. For the calibration, every
-    labelled row is measured by dictionaries that were trained without its fold. Without examples of both classes, all
-    texts get the same score.
+    A dictionary holds the `max_words` telling words that the most documents of its class have. For the calibration,
+    every labelled row is measured by dictionaries that were trained without its fold. Without examples of both classes,
+    all texts get the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
     examples = _labelled_texts(docs, Lookup(known, "doc_id"))
@@ -170,30 +170,20 @@ def _distinct_words(batch: pa.RecordBatch) -> Columns:
 
 def _train_dictionaries(vocabularies: DataFrame, max_words: int) -> list[Dictionaries]:
     """A `pair` of dictionaries for each fold, trained without it, and a last one trained on all, in one pass."""
-    occurrences = vocabularies.withColumn("word", F.explode("words")).drop("words")
-    telling = Lookup(_telling_words(vocabularies, occurrences), "word", "toxic").join(occurrences, spread_by="doc_id")
-    best_first = F.sort_array(F.collect_list(F.struct("lift", "word", "misses", "least_odds")), asc=False)
-    samples = telling.where("fold != pair").groupBy("pair", "toxic", "family").agg(best_first.alias("words"))
-    confirmed = (
-        samples.select("pair", "toxic", F.inline(F.slice("words", 1, WORDS_PER_SAMPLE)))
-        .groupBy("pair", "toxic", "word", "misses", "least_odds")
-        .agg(F.count("*").alias("hits"))
-        .where(_cautious_odds() >= F.col("least_odds"))
-    )
-    totals = F.sum("hits").alias("samples"), F.collect_set("pair").alias("pairs")
-    uses = stage(confirmed.groupBy("toxic", "word").agg(*totals), "sampled-words")
+    totals = F.sum("hits").alias("hits"), F.collect_set("pair").alias("pairs")
+    uses = stage(_telling_words(vocabularies).groupBy("toxic", "word").agg(*totals), "telling-words")
 
     def of_class(toxic: bool) -> list[bytes]:
-        ranked = uses.where(F.col("toxic") == toxic).orderBy(F.desc("samples"), "word").take(max_words)
+        ranked = uses.where(F.col("toxic") == toxic).orderBy(F.desc("hits"), "word").take(max_words)
         return [_dictionary([row.word for row in ranked if pair in row.pairs]) for pair in range(FOLDS + 1)]
 
     return list(map(Dictionaries, of_class(True), of_class(False)))
 
 
-def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """For each pair of dictionaries, the words that clearly lean to a class, with that class and their `lift`.
+def _telling_words(vocabularies: DataFrame) -> DataFrame:
+    """For each pair of dictionaries, the words that clearly lean to a class, with that class.
 
-    `misses` counts the documents of the other class that have the word, and `least_odds` is what makes it telling.
+    `hits` and `misses` count the documents of that class and of the other that have the word.
     """
 
     def classes_without(fold: int) -> Column:
@@ -205,7 +195,8 @@ def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame
     odds = [toxic / ordinary if toxic and ordinary else None for _, toxic, ordinary in documents]
     prior_odds = F.lit(odds).cast("array<double>")[F.col("pair")]
     return (
-        occurrences.groupBy("word")
+        vocabularies.select("toxic", "fold", F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(classes)
         .select("word", F.inline("classes"))
         .withColumn("prior", prior_odds)
@@ -215,11 +206,10 @@ def _telling_words(vocabularies: DataFrame, occurrences: DataFrame) -> DataFrame
             "in_toxic > in_ordinary * prior AS toxic",
             "if(toxic, in_toxic, in_ordinary) AS hits",
             "if(toxic, in_ordinary, in_toxic) AS misses",
+            "if(toxic, prior, 1 / prior) AS chance_odds",
             f"if(toxic, {TOXIC_LIFT} * prior, {ORDINARY_LIFT} / prior) AS least_odds",
         )
-        .withColumn("lift", _cautious_odds() / F.col("least_odds"))
-        .where("lift >= 1")
-        .drop("hits")
+        .where((_cautious_odds() >= F.col("least_odds")) & (_g_statistic() >= LEAST_G_STATISTIC))
     )
 
 
@@ -229,6 +219,14 @@ def _cautious_odds() -> Column:
     return share / (1 - share)
 
 
+def _g_statistic() -> Column:
+    """Twice the log-likelihood ratio of `hits` and `misses` at their own odds and at `chance_odds`."""
+    return F.expr(
+        "2 * (hits * ln(greatest(hits, 1) / chance_odds) + misses * ln(greatest(misses, 1))"
+        " - (hits + misses) * ln(greatest(hits + misses, 1) / (1 + chance_odds)))"
+    )
+
+
 def _dictionary(words: Sequence[int]) -> bytes:
     """A content-only dictionary of words in order of use. The most used goes last, where a match costs least."""
     return _BOOKEND + np.array(words[::-1], np.int64).tobytes() + _BOOKEND
