@@ -53,6 +53,40 @@ def test_edited_notices_are_found_across_diagonals_and_scraps_are_not(spark):
     ]
 
 
+def test_words_between_close_edits_count_as_kept(spark):
+    # This rewording of the BSD notice is made up for the test.
+    text = (
+        "Redistribution and usage in source or binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met"
+    )
+    rows = [(1, text), (1, text), (1, f"{prose(1, 10)} {text}"), (None, text)]
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(matches)").drop("template")
+    expected = [(1, 0), (1, 0), (1, 10), (None, 0)]
+    assert bag(found) == bag((doc_id, start, start + 21, "bsd", 1 - 2 / 21) for doc_id, start in expected)
+
+
+def test_scores_equal_a_plain_search_of_the_whole_text(spark, either_join):
+    template = next(template for template in NOTICES if template.label == "bsd")
+    notice, draw, rows, expected = words_of(template.text), random.Random(0), [], []
+    for number in range(1500):
+        # The edits are made up for the test.
+        body = list(notice)
+        for _ in range(number % 7):
+            at = draw.randrange(len(body))
+            body[at : at + 1] = draw.choice([[], ["other"], ["extra", body[at]]])
+        rows.append((number, text := f"{prose(number, number % 5)} {' '.join(body)} {prose(number, number % 3)}"))
+        column, edits = list(range(len(notice) + 1)), len(notice)
+        for word in words_of(text):
+            previous, column = column, [0]
+            for at, wanted in enumerate(notice):
+                column.append(min(previous[at] + (word != wanted), previous[at + 1] + 1, column[at] + 1))
+            edits = min(edits, column[-1])
+        score = 1 - edits / len(notice)
+        expected.append((number, score if score >= template.min_score else None))
+    found = scan_licenses(documents(spark, rows), [template])
+    assert bag(found.selectExpr("doc_id", "array_max(matches.score)")) == bag(expected)
+
+
 def test_a_text_that_opens_with_words_of_several_templates_gives_one_row(spark):
     found = scan_licenses(documents(spark, [(1, "Creative Commons Attribution-ShareAlike")]), NOTICES)
     assert bag(found.selectExpr("doc_id", "array_join(matches.label, ',')")) == bag([(1, "cc-by-sa")])

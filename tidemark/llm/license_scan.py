@@ -5,7 +5,7 @@ hit votes for its diagonal, the document's position less the template's. An unch
 diagonal, and inserted or deleted words move the rest to a neighbouring one. Neighbours are therefore merged into bands,
 and the span of each band with enough votes is verified by its word-level edit distance to the template.
 
-Each hit carries the few words around it. That is enough to verify a span, so the texts are never shuffled.
+Hits carry no words. The few documents that have such a band are read again, to verify its span on the real words.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from tidemark.llm.batches import Columns, map_slices
 from tidemark.llm.corpus import texts
 from tidemark.llm.license_templates import TEMPLATES, Template
 from tidemark.llm.staging import stage
+from tidemark.operators.joins import rows_for_keys
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The k-grams of all templates are broadcast, at about 50 bytes each.
 MAX_TEMPLATE_WORDS = 500_000
 
-_CONTEXT_WORDS = 2
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _MATCH = "first_word bigint, end_word bigint, template int, label string, score double"
 
@@ -44,26 +44,28 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
     Each match has `first_word` and `end_word` (from 0, end exclusive), the index and `label` of its `template`, and a
     `score`: one less the word edits per template word. A notice is found if it keeps at least one run of `gram_words`
-    words, or all of a shorter template; words over two places from any such run count as edited. An empty or null text
-    has no words and no matches. Null and repeated ids are passed through.
+    words, or all of a shorter template. An empty or null text has no words and no matches. Null and repeated ids are
+    passed through. `docs` is read twice and must give the same rows both times, in any order.
     """
     patterns = [words_of(template.text) for template in templates]
     if not patterns or not all(patterns) or sum(map(len, patterns)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"every template needs words, and all together at most {MAX_TEMPLATE_WORDS}")
     index = _template_grams(docs.sparkSession, templates, patterns, gram_words)
     sizes = sorted({min(gram_words, len(pattern)) for pattern in patterns})
-    hits = stage(_hits(docs, index, sizes), "license-hits")
+    named = texts(docs).withColumn("identity", F.xxhash64("doc_id", "text"))
+    hits = stage(_hits(named, index, sizes), "license-hits")
+    bands = stage(_bands(hits.where("template IS NOT NULL")), "license-bands")
 
     def verify(batch: pa.RecordBatch) -> Columns:
         rows = []
         for band in batch.to_pylist():
             template, pattern = templates[band["template"]], patterns[band["template"]]
-            first, end, edits = best_span(pattern, _known_words(band["hits"]), band["diagonal"])
+            first, end, edits = best_span(pattern, dict(enumerate(band["words"], band["start"])), band["diagonal"])
             if edits <= _edits_allowed(template, pattern):
                 rows.append((band["row"], first, end, band["template"], template.label, 1 - edits / len(pattern)))
         return [[row[column] for row in rows] for column in range(6)]
 
-    matches = map_slices(_bands(hits.where("template IS NOT NULL")), verify, f"row bigint, {_MATCH}")
+    matches = map_slices(_with_words(bands, named), verify, f"row bigint, {_MATCH}")
     listed = F.sort_array(F.collect_set(F.struct(*matches.columns[1:]))).alias("matches")
     opened = hits.where("opens_row").select("row", "doc_id", "n_words").dropDuplicates(["row"])
     found = opened.join(matches.groupBy("row").agg(listed), "row", "left")
@@ -94,15 +96,14 @@ def _edit_distances(pattern: list[str], words: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _known_words(hits: list[dict]) -> dict[int, str]:
-    around = (enumerate(hit["around"], hit["position"] - _CONTEXT_WORDS) for hit in hits)
-    return {position: word for words in around for position, word in words if word}
-
-
 def _edits_allowed(template: Template, pattern: list[str]) -> int:
     return math.floor((1 - template.min_score) * len(pattern) + 1e-9)
 
 
+def _text_words() -> Column:
+    return F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+
+
 def _gram_hash(words: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(len(words)), *words)
 
@@ -115,54 +116,66 @@ def _template_grams(
     for number, (template, pattern) in enumerate(zip(templates, patterns)):
         size, edits = min(gram_words, len(pattern)), _edits_allowed(template, pattern)
         grams = len(pattern) - size + 1
-        shared = {"template": number, "edits": edits, "quorum": max(1, grams - size * edits)}
+        shared = {"template": number, "length": len(pattern), "edits": edits, "quorum": max(1, grams - size * edits)}
         rows += [{**shared, "offset": at, "words": pattern[at : at + size]} for at in range(grams)]
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
     return table.withColumn("gram", F.xxhash64(F.size("words"), "words")).drop("words")
 
 
-def _hits(docs: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
+def _hits(named: DataFrame, index: DataFrame, sizes: list[int]) -> DataFrame:
     """The k-grams that a template has too, and the one that `opens_row` for each document, hit or not."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    split = texts(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    lead_in = F.array_repeat(F.lit(""), _CONTEXT_WORDS)
-    padded = split.withColumns({"n_words": F.size("words").cast("bigint"), "words": F.concat(lead_in, "words")})
+    split = named.withColumns({"row": F.monotonically_increasing_id(), "words": _text_words()})
+    counted = split.withColumn("n_words", F.size("words").cast("bigint"))
     # Zipping shifted copies gives each position its neighbours, without repeating the whole text on every row.
-    reach = range(max(sizes) + 2 * _CONTEXT_WORDS)
+    reach = range(max(sizes))
     shifted = F.arrays_zip(*(F.expr(f"slice(words, {shift + 1}, int(n_words))").alias(f"w{shift}") for shift in reach))
-    around = [F.col(f"near.w{shift}") for shift in reach]
-    grams = F.array(*(_gram_hash(around[_CONTEXT_WORDS : _CONTEXT_WORDS + size]) for size in sizes))
+    ahead = [F.col(f"near.w{shift}") for shift in reach]
+    grams = F.array(*(_gram_hash(ahead[:size]) for size in sizes))
     return (
-        padded.select("doc_id", "row", "n_words", F.posexplode_outer(shifted).alias("position", "near"))
+        counted.select("doc_id", "identity", "row", "n_words", F.posexplode_outer(shifted).alias("position", "near"))
         .select("*", F.posexplode(grams).alias("size_number", "gram"))
         .join(F.broadcast(index), "gram", "left")
         .withColumn("opens_row", F.expr("coalesce(position, 0) = 0 AND size_number = 0"))
         .where("opens_row OR template IS NOT NULL")
-        .withColumn("around", F.when(F.col("template").isNotNull(), F.array(*around)))
         .drop("gram", "near", "size_number")
     )
 
 
 def _bands(hits: DataFrame) -> DataFrame:
-    """The hits of each run of neighbouring diagonals that has enough votes. Neighbours differ by the edits allowed."""
+    """Each run of neighbouring diagonals that has enough votes. Neighbours differ by the edits allowed.
+
+    Any match through one of a band's hits lies within the words from its `start` to before its `stop`.
+    """
     diagonals = (
         hits.withColumn("diagonal", F.col("position") - F.col("offset"))
         .repartition("row", "template")
-        .groupBy("row", "template", "edits", "quorum", "diagonal")
-        .agg(F.count("*").alias("votes"), F.collect_list(F.struct("position", "around")).alias("hits"))
+        .groupBy("row", "identity", "template", "length", "edits", "quorum", "diagonal")
+        .agg(F.count("*").alias("votes"))
     )
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("edits")
     return (
         diagonals.withColumn("is_apart", is_apart)
         .withColumn("band", F.count_if("is_apart").over(in_order))
-        .groupBy("row", "template", "quorum", "band")
+        .groupBy("row", "identity", "template", "quorum", "band")
         .agg(
             F.sum("votes").alias("total"),
             F.max_by("diagonal", F.struct("votes", "diagonal")).alias("diagonal"),
-            F.flatten(F.collect_list("hits")).alias("hits"),
+            F.expr("int(greatest(min(diagonal - edits), 0)) AS start"),
+            F.expr("int(max(diagonal + length + edits)) AS stop"),
         )
         .where("total >= quorum")
-        .select("row", "template", "diagonal", "hits")
+        .select("row", "identity", "template", "diagonal", "start", "stop")
     )
+
+
+def _with_words(bands: DataFrame, named: DataFrame) -> DataFrame:
+    """Each band with its `words`. A text is fetched and split once, however many bands it has.
+
+    It is found by its `identity`, since a second read may number the rows differently.
+    """
+    wanted = rows_for_keys(named, bands, "identity").select("identity", "text").distinct()
+    listed = F.collect_list(F.struct("template", "diagonal", "start", "stop")).alias("bands")
+    joined = bands.groupBy("row", "identity").agg(listed).join(wanted, "identity")
+    cut = "struct(b.template, b.diagonal, b.start, slice(words, b.start + 1, b.stop - b.start) AS words)"
+    return joined.withColumn("words", _text_words()).selectExpr("row", f"inline(transform(bands, b -> {cut}))")
