@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -72,6 +73,20 @@ def test_rare_insults_beside_commoner_ones_are_learned_and_chance_words_are_not(
     assert trained.score(documents(spark, [(1, f" {prose(1, 5)} ".join(rare))])).first().predicted == 1
 
 
+def test_only_verified_copies_are_left_out_of_the_counts_and_the_calibration(spark, monkeypatch):
+    """Documents that share a line all count. Those that repeat a whole text, with or without another word, do not."""
+    rows = [(number, f"{prose(9000, 60)}\n{prose(number, 20)}") for number in range(200)]
+    rows += [(200 + number, f"{prose(9001, 100)} teapot {prose(number, number % 2)}") for number in range(200)]
+    labels = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "int(id % 10 = 0 OR id >= 200) AS toxic")
+    monkeypatch.setattr(toxicity, "_train_dictionaries", counted := Mock(wraps=toxicity._train_dictionaries))
+    monkeypatch.setattr(toxicity.Calibration, "fit", fitted := Mock(wraps=toxicity.Calibration.fit))
+    trained = toxicity.train(documents(spark, rows), labels)
+    assert bag(counted.call_args.args[0].groupBy("toxic").count()) == bag([(True, 21), (False, 180)])
+    _, toxic, count = fitted.call_args.args
+    assert (count @ toxic, count.sum()) == (21, 201)
+    assert trained.dictionaries.margins(pa.array(["xx teapot yy"])).tolist() == [0]
+
+
 def test_labels_too_many_to_broadcast_train_the_same_model(spark):
     docs = documents(spark, [(number, document(number)) for number in range(300)])
     labels = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")

@@ -7,7 +7,8 @@ A toxic document is mostly ordinary words, and dictionaries trained on whole doc
 steps remove that noise. Every word is first replaced by a code of fixed width, so that only whole words can match. And
 a dictionary holds only the words that, counted over all labelled documents, lean to its class beyond chance.
 
-A document that was copied thousands of times would make all its words look telling. So a family of copies counts once.
+A document that was copied thousands of times would make all its words look telling. So copies count once. Min-hashes
+only suggest them: a document is left out if its text equals another's, or if their shingles are found to be similar.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.batches import Columns, byte_strings, flat_bytes, map_column, map_slices, places_within
+from tidemark.llm.batches import Columns, byte_strings, flat_bytes, map_column, map_slices, places_within, scramble
 from tidemark.llm.calibration import Calibration
 from tidemark.llm.corpus import text_or_empty, texts
+from tidemark.llm.spreading import join_groups
 from tidemark.llm.staging import stage
-from tidemark.operators.joins import Lookup
-from tidemark.operators.ordered import latest
+from tidemark.operators.joins import Lookup, rows_for_keys
 
 THRESHOLD = 0.7
 WINDOW_WORDS = 32
@@ -41,6 +42,8 @@ TOXIC_LIFT, ORDINARY_LIFT = 3.0, 1.25
 LEAST_G_STATISTIC = 10.83
 FOLDS = 4
 SHINGLE_WORDS = 5
+# Two texts are copies if they have at least this share of all their shingles in common.
+COPY_SIMILARITY = 0.8
 
 # The lowest level that tries every position, so that no word is skipped by chance.
 _LEVEL = 5
@@ -51,6 +54,10 @@ _BOOKEND = b"\xff" * 16
 _WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # The first byte and the size in UTF-8 of the blocks of punctuation and symbols beyond ASCII.
 _WIDE_PUNCTUATION = {0xC2: 2, 0xE2: 3}
+# A factor for each place in a shingle, so that its hash depends on the order of its words.
+_PLACE_FACTORS = scramble(np.arange(SHINGLE_WORDS)).view(np.int64) | 1
+# Eight bands of two min-hashes. All but 3 in 10,000 pairs at the least similarity of copies agree in one of them.
+_BAND_FACTORS = (scramble(SHINGLE_WORDS + np.arange(16)).view(np.int64) | 1).reshape(8, 2)
 
 
 def word_codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,49 +130,81 @@ def _evidence(margins: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, max_words: int = 20_000) -> ToxicityModel:
     """Learn from all `docs` that `labels` marks by `doc_id` as `toxic`, 1 or 0.
 
-    Null ids and labels are ignored, and a document labelled both ways is toxic. Word counts cover every labelled row.
-    A dictionary holds the `max_words` telling words that the most documents of its class have. For the calibration,
-    every labelled row is measured by dictionaries that were trained without its fold. Without examples of both classes,
-    all texts get the same score.
+    Null ids and labels are ignored, and a document labelled both ways is toxic. Word counts and calibration cover every
+    labelled row but the verified copies of another in its class. A dictionary holds the `max_words` telling words that
+    the most documents of its class have. For the calibration, each row is measured by dictionaries that were trained
+    without its fold. Without examples of both classes, all texts get the same score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("bool_or(toxic = 1) AS toxic"))
-    examples = _labelled_texts(docs, Lookup(known, "doc_id"))
-    worded = map_slices(examples, _distinct_words, "doc_id bigint, family bigint, toxic boolean, words array<bigint>")
-    one_of_each = latest(worded, ["family", "toxic"], by="doc_id").withColumn("fold", F.pmod("family", F.lit(FOLDS)))
-    *without_fold, final = _train_dictionaries(stage(one_of_each, "labelled-words"), max_words)
+    labelled = Lookup(known, "doc_id").join(texts(docs), spread_by="doc_id")
+    examples = _without_copies(labelled)
+    vocabularies = map_slices(examples, _distinct_words, "fold bigint, toxic boolean, words array<bigint>")
+    *without_fold, final = _train_dictionaries(stage(vocabularies, "labelled-words"), max_words)
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        found, families = np.zeros(len(batch), np.int64), np.array(list(map(_family, _coded_texts(batch))))
-        for fold in np.unique(families % FOLDS):
-            in_fold = families % FOLDS == fold
-            found[in_fold] = without_fold[fold].margins(batch["text"].filter(in_fold))
-        return families, found, batch["toxic"]
+        found, folds = np.zeros(len(batch), np.int64), batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            found[folds == fold] = without_fold[fold].margins(batch["text"].filter(folds == fold))
+        return found, batch["toxic"]
 
     # A margin is a whole number of bytes in a few windows, so this histogram has a few thousand rows at most.
-    margins = map_slices(examples, measure, "family bigint, margin bigint, toxic boolean").distinct()
+    margins = map_slices(examples, measure, "margin bigint, toxic boolean")
     margin, toxic, count = np.array(sorted(margins.groupBy("margin", "toxic").count().collect())).reshape(-1, 3).T
     return ToxicityModel(final, Calibration.fit(_evidence(margin), toxic, count))
 
 
-def _labelled_texts(docs: DataFrame, labels: Lookup) -> DataFrame:
-    """Training reads these twice, so they are staged if finding them takes a shuffle of the whole corpus."""
-    examples = labels.join(texts(docs), spread_by="doc_id")
-    return examples if labels.fits_broadcast else stage(examples, "labelled-texts")
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The `text`, `toxic` and `fold` of each distinct text that is not a near copy of an earlier one of its class."""
+    distinct = labelled.select("text", "toxic").distinct()
+    hashed = map_slices(distinct, _min_hashed, "text string, toxic boolean, fold bigint, bands array<bigint>")
+    examples = stage(hashed.withColumn("example", F.xxhash64("text", "toxic")), "labelled-texts")
+    kept = Lookup(_near_copies(examples), "example").join(examples, "left_anti", spread_by="example")
+    return kept.select("text", "toxic", "fold")
 
 
-def _coded_texts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    codes, offsets = word_codes(batch["text"])
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """Each `example` whose shingles are similar to those of the `first` of its class that shares one of its bands."""
+    banded = examples.select("example", "toxic", F.explode("bands").alias("band"))
+    shared = banded.groupBy("toxic", "band").agg(F.min("example").alias("first"), F.count("*").alias("members"))
+    matched = Lookup(shared.where("members > 1").drop("members"), "toxic", "band").join(banded, spread_by="example")
+    pairs = Lookup(matched.where("example != first").select("example", "first").distinct(), "example")
+    candidates = pairs.join(examples.select("example", "text"), spread_by="example")
+    firsts = rows_for_keys(examples.selectExpr("example AS first", "text AS original"), pairs.table, "first")
+
+    def verify(batch: pa.RecordBatch) -> Columns:
+        similarities = map(_similarity, _coded_texts(batch["text"]), _coded_texts(batch["original"]))
+        return [batch["example"].filter(np.fromiter(similarities, float) >= COPY_SIMILARITY)]
+
+    return map_slices(join_groups(candidates, firsts, "first", "example"), verify, "example bigint").distinct()
+
+
+def _coded_texts(values: pa.Array) -> list[np.ndarray]:
+    codes, offsets = word_codes(values)
     return np.split(codes, offsets[1:-1])
 
 
-def _family(words: np.ndarray) -> int:
-    """The smallest hash of a text's shingles, which its copies and most of its near copies share."""
-    return int(sliding_window_view(words, min(len(words), SHINGLE_WORDS)).sum(axis=1).min())
+def _shingles(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of `SHINGLE_WORDS` words, or of all of a shorter text."""
+    size = min(len(words), SHINGLE_WORDS)
+    return sliding_window_view(words, size) @ _PLACE_FACTORS[:size]
+
+
+def _similarity(words: np.ndarray, others: np.ndarray) -> float:
+    ours, theirs = set(_shingles(words).tolist()), set(_shingles(others).tolist())
+    common = len(ours & theirs)
+    return common / (len(ours) + len(theirs) - common)
+
+
+def _min_hashed(batch: pa.RecordBatch) -> Columns:
+    """A text's fold follows from its smallest shingle, so that similar texts are seldom measured against each other."""
+    shingles = list(map(_shingles, _coded_texts(batch["text"])))
+    flat, starts = np.concatenate(shingles), np.cumsum([0, *map(len, shingles[:-1])])
+    bands = [sum(np.minimum.reduceat(flat * factor, starts) for factor in factors) for factors in _BAND_FACTORS]
+    return batch["text"], batch["toxic"], np.minimum.reduceat(flat, starts) % FOLDS, list(np.column_stack(bands))
 
 
 def _distinct_words(batch: pa.RecordBatch) -> Columns:
-    coded = _coded_texts(batch)
-    return batch["doc_id"], list(map(_family, coded)), batch["toxic"], list(map(np.unique, coded))
+    return batch["fold"], batch["toxic"], list(map(np.unique, _coded_texts(batch["text"])))
 
 
 def _train_dictionaries(vocabularies: DataFrame, max_words: int) -> list[Dictionaries]:
