@@ -11,7 +11,7 @@ from tidemark.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, Excerpt
 _TOKEN = r"[A-Za-z0-9+/_.=-]"
 _KEY = r"[A-Za-z0-9+/_.-]"
 
-# For each kind, a pattern whose group is the secret, and the secret's least length.
+# For each kind, a pattern whose match is the span and whose group is the secret, and the secret's least length.
 RULES = {
     "assign": (re.compile(rf"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?({_TOKEN}+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
@@ -28,29 +28,34 @@ _CANDIDATES = (
 
 
 class Span(NamedTuple):
-    """Code points from `start` up to `end`. `kind` names the rule that found it, and is None for a mere candidate."""
+    """Code points from `start` up to `end`. `kind` names the rule that found it, and is None for a mere candidate.
+
+    The secret itself begins at `secret_start`, which in an assignment is after the name and the sign.
+    """
 
     start: int
     end: int
     kind: str | None
+    secret_start: int
 
     def excerpt(self, text: str) -> Excerpt:
-        before, after = text[max(self.start - CHARS_BEFORE, 0) : self.start], text[self.end : self.end + CHARS_AFTER]
-        return before, text[self.start : self.end], after
+        start, end = self.secret_start, self.end
+        return text[max(start - CHARS_BEFORE, 0) : start], text[start:end], text[end : end + CHARS_AFTER]
 
 
 def rule_spans(text: str) -> Iterator[Span]:
     """Each rule's leftmost non-overlapping matches, less those that are too short."""
     for kind, (pattern, least) in RULES.items():
-        yield from (Span(*match.span(1), kind) for match in pattern.finditer(text) if len(match[1]) >= least)
+        matches = (match for match in pattern.finditer(text) if len(match[1]) >= least)
+        yield from (Span(*match.span(), kind, match.start(1)) for match in matches)
 
 
 def all_spans(text: str) -> list[Span]:
-    """The rules' spans and the candidates that these do not cover, by start and then in the order of the rules."""
+    """The rules' spans and the candidates that their secrets do not cover, by start and then in the rules' order."""
     spans = list(rule_spans(text))
     covered = bytearray(len(text))
-    for start, end, _ in spans:
+    for _, end, _, start in spans:
         covered[start:end] = b"\1" * (end - start)
     candidates = sorted({match.span(1) for pattern in _CANDIDATES for match in pattern.finditer(text)})
-    spans += [Span(start, end, None) for start, end in candidates if 0 in covered[start:end]]
+    spans += [Span(start, end, None, start) for start, end in candidates if 0 in covered[start:end]]
     return sorted(spans, key=lambda span: span.start)

@@ -25,7 +25,7 @@ from tidemark.llm.staging import stage
 LEARNED = "learned"
 PLACEHOLDER = "<SECRET>"
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double, secret_start: bigint>>"
 # Logits are counted in steps of this size up to this bound, which keeps their histogram small.
 _LOGIT_STEP, _LOGIT_BOUND = 1 / 32, 64
 
@@ -41,8 +41,9 @@ class SecretScanner:
     def scan(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `spans` for every row: the `kind`, `start`, `end` and `probability` of each secret, by start.
 
-        Positions are code points, and the end is exclusive. The kind is a rule's name or `learned`. An empty or null
-        text has no spans. Null and repeated ids are passed through.
+        Positions are code points, and the end is exclusive. The kind is a rule's name or `learned`. A rule's span is
+        its whole match; `secret_start` tells where an assignment's value begins, and is otherwise the start. An empty
+        or null text has no spans. Null and repeated ids are passed through.
         """
 
         def run(batch: pa.RecordBatch) -> Columns:
@@ -58,10 +59,10 @@ class SecretScanner:
 
         def clean(text: str) -> str:
             parts, done = [], 0
-            for span in self.find(text):
-                if span["start"] > done or not parts:
-                    parts += text[done : span["start"]], placeholder
-                done = max(done, span["end"])
+            for start, end in sorted((span["secret_start"], span["end"]) for span in self.find(text)):
+                if start > done or not parts:
+                    parts += text[done:start], placeholder
+                done = max(done, end)
             return "".join(parts) + text[done:]
 
         def clean_all(values: pa.Array) -> pa.Array:
@@ -77,7 +78,7 @@ class SecretScanner:
             return []
         logits = self.network.logits([span.excerpt(text) for span in spans])
         return [
-            {"kind": span.kind or LEARNED, "start": span.start, "end": span.end, "probability": probability}
+            span._asdict() | {"kind": span.kind or LEARNED, "probability": probability}
             for span, logit, probability in zip(spans, logits, self.calibration.probability(logits).tolist())
             if span.kind or logit >= self.threshold
         ]
