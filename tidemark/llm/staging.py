@@ -1,45 +1,5 @@
-"""Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
+"""Intermediate tables in the shared folder, as the corpus operators use them."""
 
-from __future__ import annotations
+from tidemark.staging import stage, stage_step
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from contextvars import ContextVar
-
-from pyspark.sql import DataFrame
-
-from tidemark.session import new_folder
-from tidemark.sources.files import Location
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_written_for_step: ContextVar[list[Location]] = ContextVar("written_for_step")
-
-
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` once as Parquet and continue from there.
-
-    Nothing can need the shuffle files behind a written table again, so unless the session says otherwise they are
-    released as soon as it is complete. The executors then need disk for a job's largest step, not for all of them.
-    """
-    spark = rows.sparkSession
-    folder = Location(spark, new_folder(spark, label))
-    with ExitStack() as undo:
-        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            undo.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
-        rows.write.parquet(folder.path, compression="zstd")
-    _written_for_step.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
-
-
-def stage_step(step: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage the result of `step`, and then remove the tables that it staged on the way."""
-    written: list[Location] = []
-    with ExitStack() as undo:
-        undo.callback(_written_for_step.reset, _written_for_step.set(written))
-        rows = step()
-    result = stage(rows, label)
-    for folder in written:
-        folder.remove()
-    return result
+__all__ = ["stage", "stage_step"]

@@ -1,6 +1,6 @@
 """Iterative scores over the graphs that events draw between users and items.
 
-The edges are reduced and salted once and stay partitioned for every iteration; only the scores move.
+PageRank's edges are reduced and salted once and stay partitioned for every iteration; only the scores move.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.definitions import UNKNOWN
+from tidemark.models.propagation import propagate
 from tidemark.operators.catalogue import current_categories, with_current_category
 from tidemark.operators.features import sums
 from tidemark.operators.joins import Lookup, Salting
 from tidemark.operators.ordered import Ordering
 from tidemark.session import cached, checkpoint, shuffle_partitions
+from tidemark.staging import stage, stage_step
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -99,27 +101,32 @@ def spread_categories(events: DataFrame, changelog: DataFrame, iterations: int =
     In each iteration a user takes the mean score of their events' items, and then each unknown item takes the mean
     score of its events' users. Known items stay at 1 for their own category.
     """
-    counted = events.groupBy("user_id", "content_id").agg(F.count("*").alias("events"))
-    pairs = checkpoint(with_current_category(counted, current_categories(changelog), spread_by="user_id", costly=True))
     is_unknown = F.col("category") == UNKNOWN
 
-    def shares_of(rows: DataFrame, owner: str, other: str) -> DataFrame:
-        totals = Lookup(rows.groupBy(owner).agg(F.sum("events").alias("total")), owner)
-        return totals.join(rows, spread_by=other).withColumn("weight", F.expr("events / total"))
-
-    def add_up(scores: DataFrame, holder: str) -> DataFrame:
-        return scores.groupBy(holder, "category").agg(*sums(["score"]))
-
-    def step(items: DataFrame) -> DataFrame:
-        from_unknown = to_items(add_up(to_users(items), "user_id"))
-        return add_up(from_unknown.unionByName(from_known), "content_id")
-
-    of_users = shares_of(pairs, "user_id", "content_id")
-    known_shares = add_up(of_users.where(~is_unknown).withColumnRenamed("weight", "score"), "user_id")
-    with (
-        _flow_along(of_users.where(is_unknown), "content_id", "user_id") as to_users,
-        _flow_along(shares_of(pairs.where(is_unknown), "content_id", "user_id"), "user_id", "content_id") as to_items,
-    ):
-        # What comes from the known items is the whole of the first iteration, and the same in every later one.
-        from_known = checkpoint(add_up(to_items(known_shares), "content_id"))
-        return _iterate(step, from_known, iterations - 1)
+    def count_events() -> DataFrame:
+        """Each user's events by unknown item and by known category, whose items all score alike."""
+        pairs = stage(events.groupBy("user_id", "content_id").agg(F.count("*").alias("events")), "pairs")
+        return (
+            with_current_category(pairs, current_categories(changelog), spread_by="user_id")
+            .groupBy("user_id", "category", F.when(is_unknown, F.col("content_id")).alias("content_id"))
+            .agg(*sums(["events"]))
+        )
+
+    counts = stage_step(count_events, "counts")
+    known, unknown = counts.where(~is_unknown), counts.where(is_unknown)
+    totals = F.sum("events").alias("user_events"), F.count("content_id").alias("user_links")
+    users = Lookup(counts.groupBy("user_id").agg(*totals).where("user_links > 0"), "user_id")
+    items = Lookup(unknown.groupBy("content_id").agg(F.sum("events").alias("item_events")), "content_id")
+    names = checkpoint(known.select("category").distinct())
+    numbered = Ordering.balanced(names, [], ["category"]).numbered(names, "number")
+    labels = Lookup(numbered.selectExpr("category", "number - 1 AS label"), "category")
+
+    shares = users.join(counts, spread_by="content_id").withColumn("of_user", F.expr("events / user_events"))
+    links = items.join(shares.where(is_unknown), spread_by="user_id", costly=True)
+    fixed = labels.join(shares.where(~is_unknown), spread_by="user_id", costly=True)
+    scores = propagate(
+        links.withColumn("of_item", F.expr("events / item_events")),
+        fixed.selectExpr("user_id", "label", "of_user AS score"),
+        iterations,
+    )
+    return labels.on("label").join(scores, spread_by="content_id").select("content_id", "category", "score")
