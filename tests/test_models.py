@@ -52,6 +52,27 @@ def test_first_unseen_is_exact_however_much_a_user_has_seen(spark):
     assert_same_rows(found.select("user_id", "content_id"), expected)
 
 
+@pytest.mark.parametrize("places", [4, 64, 70])
+def test_first_unseen_is_exact_around_the_end_of_a_shelfs_front(spark, places):
+    items = [(f"i{shelf}-{rank:03d}", shelf, -rank) for shelf in (0, 1) for rank in range(150)]
+    seen = {f"first {count}": items[:count] for count in (0, 59, 60, 61, 64, 65, 148, 300)}
+    seen |= {"last of the front": items[4:64], "across its end": items[3:70], "behind it": items[64:]}
+    found = first_unseen(
+        frame(spark, items, "content_id string, shelf int, merit int"),
+        [F.col("merit")],
+        frame(spark, [(user, item[0]) for user in seen for item in seen[user]], "user_id string, content_id string"),
+        frame(spark, [(user, shelf) for user in seen for shelf in (0, 1)], "user_id string, shelf int"),
+        places,
+    )
+    expected = [
+        (user, item[0])
+        for user in seen
+        for shelf in (0, 1)
+        for item in [item for item in items if item[1] == shelf and item not in seen[user]][:places]
+    ]
+    assert_same_rows(found.select("user_id", "content_id"), expected)
+
+
 def test_the_recommender_fills_every_list_and_beats_popularity(spark, data_dir):
     past, future = defaultdict(set), set()
     query = f"{STORED} SELECT user_id, content_id, {IS_PAST} FROM valid_events WHERE content_id IS NOT NULL"

@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.settings import configured
 from tidemark import cli
+from tidemark.models.recommend import first_unseen
+from tidemark.operators.joins import BROADCAST_LIMIT_SETTING
 from tidemark.operators.store import features_of
 from tidemark.plans import catalogue, features, inputs, lateness, messages, models
 
@@ -63,6 +67,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(models.trending_content(spark, small_dir))
 
 
+def test_candidates_stay_in_place_when_the_items_are_too_many_to_broadcast(spark, plan_of):
+    items = spark.range(2000).selectExpr("string(id) AS content_id", "0 AS shelf", "-id AS merit")
+    seen = spark.range(20).selectExpr("string(id) AS user_id", "string(id) AS content_id")
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        found = first_unseen(items, [F.col("merit")], seen, seen.selectExpr("user_id", "0 AS shelf"), places=10)
+    assert not any("rank" in keys for keys in shuffles(plan_of(found)))
+    assert found.count() == 200
+
+
 def test_a_single_lookup_reaches_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(entity_id,guest)" in plan_of(features_of(inputs.records(spark, small_dir), " guest\t"))
 

@@ -27,6 +27,8 @@ HELD_OUT_SHARE = 0.1
 # Tastes are used only if they predict the held-out pairs better than popularity by this many standard errors.
 STANDARD_ERRORS = 3
 
+# The front of a shelf is its best items, as many as a long has bits.
+_FRONT = 64
 _PAST_THE_END = 2**62
 
 
@@ -35,15 +37,45 @@ def first_unseen(
 ) -> DataFrame:
     """For each user and shelf in `tastes`, the shelf's best `places` items that the user has not seen.
 
-    Items rank by `merit` descending, then by id. Unseen ranks are read from the gaps between seen ones, so the work
-    follows the number of seen items even for a user who has seen nearly everything. All columns of `items` and
-    `tastes` are kept.
+    Items rank by `merit` descending, then by id. Most users find enough at the front of a shelf, which stays small
+    however large the catalogue grows. For the others the whole shelf is searched. All columns of `items` and `tastes`
+    are kept.
     """
     keys = {f"_key_{index}": -value for index, value in enumerate(merit)}
     keyed = checkpoint(items.withColumns(keys))
     ordering = Ordering.balanced(keyed, ["shelf"], [*keys, "content_id"])
     by_rank = Lookup(ordering.numbered(keyed, "rank").drop(*keys), "shelf", "rank")
-
+    if places > _FRONT:
+        return _unseen_in_gaps(by_rank, seen, tastes, places)
+
+    seen = seen.select("user_id", "content_id")
+    front = Lookup(by_rank.table.where(F.col("rank") <= _FRONT), "shelf", "rank")
+    seen_in_front = front.on("content_id").join(seen, spread_by="user_id").groupBy("user_id", "shelf")
+    taken = checkpoint(seen_in_front.agg(F.expr("bit_or(shiftleft(1L, int(rank) - 1)) AS _taken")))
+    marked = tastes.dropna(subset="user_id").join(taken, ["user_id", "shelf"], "left").fillna(0, "_taken")
+    runs_out = F.bit_count("_taken") + places > _FRONT
+    found = _unseen_in_front(front, marked.where(~runs_out), places)
+
+    deep = Lookup(taken.where(runs_out).select("user_id", "shelf"), "user_id", "shelf")
+    if deep.table.isEmpty():
+        return found
+    deep_seen = checkpoint(deep.on("user_id").join(seen, "left_semi", spread_by="content_id"))
+    deep_tastes = checkpoint(deep.join(tastes, "left_semi", spread_by="shelf"))
+    return found.unionByName(_unseen_in_gaps(by_rank, deep_seen, deep_tastes, places))
+
+
+def _unseen_in_front(front: Lookup, tastes: DataFrame, places: int) -> DataFrame:
+    """Read unseen ranks from the clear bits of `_taken`. A user's rows come out together, so they rank cheaply."""
+    by_user = tastes.repartition(shuffle_partitions(tastes.sparkSession), "user_id").sortWithinPartitions("user_id")
+    # Keeps the bits up to the rank's own, which becomes the sign.
+    so_far = F.expr(f"shiftleft(_taken, {_FRONT} - rank)")
+    ranks = by_user.withColumn("rank", F.explode(F.sequence(F.lit(1), F.bit_count("_taken") + places)))
+    free = ranks.where((so_far >= 0) & (F.col("rank") - F.bit_count(so_far) <= places))
+    return front.join(free.drop("_taken"), spread_by="user_id", costly=True).drop("rank")
+
+
+def _unseen_in_gaps(by_rank: Lookup, seen: DataFrame, tastes: DataFrame, places: int) -> DataFrame:
+    """Read unseen ranks from the gaps between seen ones, so that the work follows the number of seen items."""
     taken = by_rank.on("content_id").join(seen.select("user_id", "content_id"), spread_by="user_id")
     ends = tastes.select("user_id", "shelf", F.lit(_PAST_THE_END).alias("rank"))
     marks = checkpoint(taken.select(ends.columns).unionByName(ends))
@@ -75,25 +107,31 @@ def by_affinity(events: DataFrame, changelog: DataFrame, places: int = 5) -> Dat
     return ranked.selectExpr("user_id", "place", "content_id", "shelf AS category", "score")
 
 
-def _learn_shelves(pairs: DataFrame, shelves: int) -> Lookup:
-    """Each item's number of `users` and its `shelf`: the strongest of its non-negative ALS factors.
+def _with_aliases(pairs: DataFrame) -> DataFrame:
+    """Add `user_id_alias` and `content_id_alias`.
 
     ALS wants integer ids and handles all pairs of one id in one task. Ids are therefore hashed, and a hot one takes
-    part under several aliases. A hash collision can misplace an item but cannot lose it. While pairs are held
-    out, an item that has no others goes on shelf 0.
+    part under several aliases. A hash collision can misplace an item but cannot lose it.
     """
     aliased = pairs
     for column, other in (("user_id", "content_id"), ("content_id", "user_id")):
         aliased = Salting(pairs, [column]).spread(aliased, other).withColumn(f"{column}_alias", F.hash(column, "_salt"))
+    return aliased.drop("_salt")
+
+
+def _learn_shelves(pairs: DataFrame, audiences: DataFrame, shelves: int) -> Lookup:
+    """Each item's number of `users` and its `shelf`: the strongest of its non-negative ALS factors.
+
+    `audiences` has the `count` of users of each of an item's aliases. While pairs are held out, an item that has no
+    others goes on shelf 0.
+    """
     blocks = shuffle_partitions(pairs.sparkSession)
     als = ALS(userCol="user_id_alias", itemCol="content_id_alias", numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
     als.setParams(rank=shelves, implicitPrefs=True, nonnegative=True, alpha=10.0, regParam=0.1, maxIter=6)
-    factors = als.fit(aliased.where("NOT is_held_out").withColumn("rating", F.lit(1.0))).itemFactors
+    factors = als.fit(pairs.where("NOT is_held_out").withColumn("rating", F.lit(1.0))).itemFactors
     strongest = factors.selectExpr("id AS content_id_alias", "array_position(features, array_max(features)) AS shelf")
     items = (
-        aliased.groupBy("content_id", "content_id_alias")
-        .count()
-        .join(strongest, "content_id_alias", "left")
+        audiences.join(strongest, "content_id_alias", "left")
         .fillna(0, "shelf")
         .groupBy("content_id")
         .agg(F.sum("count").alias("users"), F.min_by("shelf", "content_id_alias").cast("int").alias("shelf"))
@@ -111,12 +149,14 @@ def _count_by_shelf(pairs: DataFrame, items: Lookup) -> DataFrame:
         return F.struct(F.lit(shelf).alias("shelf"), average, *map(F.expr, counts))
 
     totals = F.count("*").alias("all_seen"), F.count_if("is_held_out").alias("all_held")
-    return checkpoint(
+    counted = checkpoint(
         items.join(pairs, spread_by="user_id")
+        # The pairs are much narrower than the counts, so they are brought together first.
+        .repartition(shuffle_partitions(pairs.sparkSession), "user_id_alias")
         .groupBy("user_id")
         .agg(*totals, F.array(*map(counts_on, sizes)).alias("shelves"))
-        .select("user_id", "all_seen", "all_held", F.inline("shelves"))
     )
+    return counted.select("user_id", "all_seen", "all_held", F.inline("shelves"))
 
 
 def _lift(weight: int) -> Column:
@@ -124,14 +164,14 @@ def _lift(weight: int) -> Column:
     return F.expr(f"((seen - held) / average + {weight}) / (all_seen - all_held + {weight})")
 
 
-def _tune_weight(pairs: DataFrame, shelves: int) -> int | None:
+def _tune_weight(pairs: DataFrame, audiences: DataFrame, shelves: int) -> int | None:
     """The weight of the average taste that best predicts held-out pairs, or None if none clearly beats popularity."""
     trial = pairs.withColumn("is_held_out", F.hash("user_id", "content_id") / 2**32 + 0.5 < HELD_OUT_SHARE)
     if trial.where("NOT is_held_out").isEmpty():
         return None
     gains, held = (F.log(_lift(weight)) for weight in AVERAGE_TASTE_WEIGHTS), F.col("held")
     assured = (F.sum(held * gain) - STANDARD_ERRORS * F.sqrt(F.sum(held * gain**2)) for gain in gains)
-    results = _count_by_shelf(trial, _learn_shelves(trial, shelves)).agg(*assured).first()
+    results = _count_by_shelf(trial, _learn_shelves(trial, audiences, shelves)).agg(*assured).first()
     gain, weight = max(zip(results, AVERAGE_TASTE_WEIGHTS, strict=True))
     return weight if gain > 0 else None
 
@@ -144,11 +184,13 @@ def by_learned_taste(past: DataFrame, places: int = 10, shelves: int = TASTE_SHE
     the user.
     """
     pairs = checkpoint(past.select("user_id", "content_id").distinct().withColumn("is_held_out", F.lit(False)))
-    if (weight := _tune_weight(pairs, shelves)) is None:
-        items = pairs.groupBy("content_id").agg(F.count("*").alias("users"), F.lit(0).alias("shelf"))
+    pairs = _with_aliases(pairs)
+    audiences = checkpoint(pairs.groupBy("content_id", "content_id_alias").count())
+    if (weight := _tune_weight(pairs, audiences, shelves)) is None:
+        items = audiences.groupBy("content_id").agg(F.sum("count").alias("users"), F.lit(0).alias("shelf"))
         tastes = pairs.groupBy("user_id").agg(F.lit(0).alias("shelf"), F.expr("count(*) / (count(*) + 1) AS lift"))
     else:
-        shelved = _learn_shelves(pairs, shelves)
+        shelved = _learn_shelves(pairs, audiences, shelves)
         items = shelved.table
         tastes = _count_by_shelf(pairs, shelved).select("user_id", "shelf", _lift(weight).alias("lift"))
     candidates = first_unseen(items, [F.col("users")], pairs, tastes, places)
